@@ -1,0 +1,27 @@
+"""Event time for streams that arrive in order of ``received_at``.
+
+An event is *timely* if it was received no earlier than it happened and at most ``MAX_DELAY_SECONDS`` later. Every
+later timely event is then at most that much older than the newest one seen, so a watermark over timely events
+bounds the state without ever dropping one of them. Filtering first also keeps a far-future time from moving it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quadrat.functions.clock import SECONDS_PER_DAY, epoch_seconds, plus_seconds
+
+MAX_DELAY_SECONDS = SECONDS_PER_DAY
+
+
+def is_timely(time: str) -> Column:
+    """Whether the row was received within the allowed delay after the wall-clock time in column ``time``."""
+    return F.col("received_at").between(F.col(time), plus_seconds(F.col(time), MAX_DELAY_SECONDS))
+
+
+def timely_events(rows: DataFrame, time: str, name: str = "event_time") -> DataFrame:
+    """The timely rows, plus a watermarked instant ``name`` that reads the wall clock as if it were UTC."""
+    timely = rows.where(is_timely(time)).withColumn(name, F.timestamp_seconds(epoch_seconds(F.col(time))))
+    # Spark counts a row exactly at the watermark as late, hence the extra second.
+    return timely.withWatermark(name, f"{MAX_DELAY_SECONDS + 1} seconds")
