@@ -18,6 +18,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Corner = tuple[int, int]
 
 
+def without_repeats(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep one row for each ``key`` within each batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+
 def link_to_lowest(batches: Iterable[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:
     """Replace each run of about ``most_edges`` edges by one edge from every node to the lowest node it reaches."""
     held, edges = [], 0

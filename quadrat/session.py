@@ -12,7 +12,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These three shorten planning: no call-site capture per column, and generated code is compiled only once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quadrat.plans.frames import small_table
 from quadrat.sources.folders import exists, read_note, write_note
 from quadrat.sources.sinks import write_table
 
@@ -27,11 +28,17 @@ class VersionedTables:
     spark: SparkSession
     path: str
 
-    def read(self, name: str) -> DataFrame | None:
-        """One table of the current version; None before the first version."""
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._current() is not None
+
+    def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
+        """One table of the current version. Before the first, that is an error, or no rows of ``empty_schema``."""
         manifest = self._current()
         if manifest is None:
-            return None
+            if empty_schema is None:
+                raise FileNotFoundError(f"nothing has been published in {self.path}")
+            return small_table(self.spark, [], empty_schema)
         schema = StructType.fromJson(manifest["schemas"][name])
         return self.spark.read.schema(schema).parquet(f"{self._slot(manifest['version'])}/{name}")
 

@@ -23,22 +23,18 @@ class CorrectedPickups:
 
     def merge(self, fixes: DataFrame) -> None:
         """Merge fixes into the saved table, or into the trips the first time."""
-        versions, rejected = self._tables.read("versions"), fixes.where(~is_known_fix())
-        if versions is None:
-            versions = trip_versions(self._trips)
-        else:
-            rejected = rejected.unionByName(self.rejected_fixes())
-        self._tables.publish(versions=latest_versions(versions.unionByName(fix_versions(fixes))), rejected=rejected.distinct())
+        versions, rejected = trip_versions(self._trips), fixes.where(~is_known_fix())
+        if self._tables.exists():
+            versions, rejected = self._tables.read("versions"), rejected.unionByName(self.rejected_fixes())
+        merged = latest_versions(versions.unionByName(fix_versions(fixes)))
+        self._tables.publish(versions=merged, rejected=rejected.distinct())
 
     def pickups(self) -> DataFrame:
-        """The trips that are not deleted, with the ``fix_id`` that last changed each."""
-        versions = self._tables.read("versions")
-        if versions is None:
-            versions = latest_versions(trip_versions(self._trips))
-        return versions.where("NOT is_deleted").select(*PICKUP, "fix_id")
-
-    def rejected_fixes(self) -> DataFrame | None:
-        """The fixes of unknown kind; None before the first merge."""
+        """As of the last merge, the trips that are not deleted, with the ``fix_id`` that last changed each."""
+        return self._tables.read("versions").where("NOT is_deleted").select(*PICKUP, "fix_id")
+
+    def rejected_fixes(self) -> DataFrame:
+        """The fixes of unknown kind of all merges."""
         return self._tables.read("rejected")
 
 
@@ -61,7 +57,7 @@ class CorrectedZoneCounts:
 
     def apply(self, fixes: DataFrame) -> None:
         """Take each touched trip out of the zones where it was and add it to those where it is now."""
-        if self.counts() is None:
+        if not self._tables.exists():
             self.recount()
         applied, incoming = self._tables.read("applied"), checkpointed(latest_versions(fix_versions(fixes)))
         history = balanced_join(trip_versions(self._trips).unionByName(applied), incoming.select("trip_id"), ["trip_id"])
@@ -78,6 +74,6 @@ class CorrectedZoneCounts:
         )
         self._tables.publish(counts=counts, applied=latest_versions(applied.unionByName(incoming)))
 
-    def counts(self) -> DataFrame | None:
-        """Each ``rectangle`` text's current ``count`` and its ``count_before`` any fix; None before the first count."""
+    def counts(self) -> DataFrame:
+        """Each ``rectangle`` text's current ``count``, and its ``count_before`` any fix."""
         return self._tables.read("counts")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quadrat.functions.clock import wall_clock
 from quadrat.operators.grid import CELL, Grid, clip_to_grid
 from quadrat.operators.parsing import timed_pickups
-from quadrat.plans.frames import small_table
 from quadrat.sources.versioned import VersionedTables
 from quadrat.study import CITY_AREA
 
@@ -59,4 +58,4 @@ class DailyCountStore:
 
     def counts(self) -> DataFrame:
         """The current table; empty before the first load."""
-        return self._tables.read("counts") or small_table(self._tables.spark, [], _SCHEMA)
+        return self._tables.read("counts", _SCHEMA)

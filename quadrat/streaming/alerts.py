@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadrat.functions.geometry import PLANE
 from quadrat.operators.geofences import fence_hits
 from quadrat.operators.parsing import timed_pickups
+from quadrat.streaming.events import distinct_trips
 from quadrat.streaming.job import StreamJob
 
 
@@ -19,7 +20,7 @@ class GeofenceAlerts(StreamJob):
         self._fences = fences
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        trips = timed_pickups(stream).select("trip_id", "pickup_ts", *PLANE).dropDuplicates(["trip_id"])
+        trips = distinct_trips(timed_pickups(stream).select("trip_id", "pickup_ts", *PLANE))
         return [self._append(fence_hits(self._fences, trips), "alerts")]
 
     def alerts(self) -> DataFrame:

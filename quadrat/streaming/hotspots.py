@@ -11,8 +11,8 @@ from quadrat.operators.grid import Grid, cell_counts
 from quadrat.operators.hotspots import hottest_cells
 from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import located_pickups, timed_pickups
-from quadrat.plans.frames import small_table
 from quadrat.sources.versioned import VersionedTables
+from quadrat.streaming.events import distinct_trips
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_CUBE, HOT_CELL_COUNT
 
@@ -29,7 +29,7 @@ class LiveHotZones(StreamJob):
         self._saved = VersionedTables(spark, f"{folder}/report")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        trips = located_pickups(stream).select("trip_id", *PLANE, "received_at").dropDuplicates(["trip_id"])
+        trips = distinct_trips(located_pickups(stream).select("trip_id", *PLANE, "received_at"))
         counts = (
             box_join(self._zones, trips)
             .groupBy("rectangle")
@@ -40,8 +40,7 @@ class LiveHotZones(StreamJob):
 
     def report(self) -> DataFrame:
         """The counts as of the last batch."""
-        schema = "rectangle string, count bigint, last_received_at timestamp_ntz"
-        return self._saved.read("zones") or small_table(self.spark, [], schema)
+        return self._saved.read("zones", "rectangle string, count bigint, last_received_at timestamp_ntz")
 
 
 class LiveHotCells(StreamJob):
@@ -59,7 +58,7 @@ class LiveHotCells(StreamJob):
     def report(self) -> DataFrame:
         """The ranked cells as of the last batch."""
         cell = ", ".join(f"{name} bigint" for name in self._grid.columns)
-        return self._saved.read("cells") or small_table(self.spark, [], f"cell_rank int, {cell}, g_score double")
+        return self._saved.read("cells", f"cell_rank int, {cell}, g_score double")
 
     def _rank(self, counts: DataFrame, batch: int) -> None:
         hottest = hottest_cells(counts, self._grid, HOT_CELL_COUNT)

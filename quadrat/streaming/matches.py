@@ -11,7 +11,7 @@ from quadrat.operators.counting import SPACE_TIME
 from quadrat.operators.grid import Grid, clip_to_grid
 from quadrat.operators.meshes import SHORTEST_SIDE, Mesh, box_cells, cell_keys, on_meshes, point_cells
 from quadrat.operators.parsing import timed_dropoffs, timed_pickups
-from quadrat.streaming.event_time import timely_events
+from quadrat.streaming.events import distinct_timely_events
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_AREA
 
@@ -73,7 +73,5 @@ class DropoffPickupMatches(StreamJob):
         return self._table("matches", "dropoff_trip_id bigint, pickup_trip_id bigint, wait_seconds bigint, distance double")
 
     def _events(self, ends: DataFrame, end: str) -> DataFrame:
-        trip, moment = f"{end}_trip_id", f"{end}_at"
-        events = timely_events(clip_to_grid(ends, self._area), f"{end}_ts", moment)
-        once = events.select(F.col("trip_id").alias(trip), moment, *PLANE).dropDuplicates([trip, moment])
-        return once.withColumn("t", F.unix_seconds(moment))
+        events = distinct_timely_events(clip_to_grid(ends, self._area), f"{end}_ts", PLANE, f"{end}_at")
+        return events.withColumnRenamed("trip_id", f"{end}_trip_id").withColumn("t", F.unix_seconds(f"{end}_at"))

@@ -10,7 +10,7 @@ from quadrat.functions.clock import from_epoch_seconds
 from quadrat.operators.grid import CELL, Grid, clip_to_grid
 from quadrat.operators.parsing import timed_pickups
 from quadrat.plans.lineage import checkpointed
-from quadrat.streaming.event_time import MAX_DELAY_SECONDS, timely_events
+from quadrat.streaming.events import MAX_DELAY_SECONDS, distinct_timely_events
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_AREA
 
@@ -33,9 +33,8 @@ class BusySpells(StreamJob):
         self._area = area
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        events = timely_events(clip_to_grid(timed_pickups(stream), self._area), "pickup_ts")
-        once = events.select("trip_id", "event_time", *CELL).dropDuplicates(["trip_id", "event_time"])
-        return [self._launch(once.writeStream.foreachBatch(self._extend), "spells")]
+        events = distinct_timely_events(clip_to_grid(timed_pickups(stream), self._area), "pickup_ts", CELL)
+        return [self._launch(events.writeStream.foreachBatch(self._extend), "spells")]
 
     def spells(self, min_pickups: int = 2) -> DataFrame:
         """The spells so far, open ones included, with their first and last pickup times."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadrat.functions.clock import from_epoch_seconds
 from quadrat.operators.grid import CELL, Grid, clip_to_grid
 from quadrat.operators.parsing import timed_pickups
-from quadrat.streaming.event_time import is_timely, timely_events
+from quadrat.streaming.events import is_timely, with_watermark
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_AREA
 
@@ -30,7 +30,7 @@ class CellWindows(StreamJob):
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         pickups = clip_to_grid(timed_pickups(stream), self._area).select("trip_id", "pickup_ts", *CELL, "received_at")
         updates = (
-            timely_events(pickups, "pickup_ts")
+            with_watermark(pickups.where(is_timely("pickup_ts")), "pickup_ts")
             .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), *CELL)
             .agg(F.count("*").alias("pickups"))
             .select(from_epoch_seconds(F.unix_seconds("window.start")).alias("window_start"), *CELL, "pickups")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import os
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from quadrat.plans.frames import small_table
 from quadrat.sources.tables import SCHEMAS
 
 
@@ -45,3 +51,58 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> N
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=field.name)
         elif not found.equals(wanted):
             assert found.to_pylist() == wanted.to_pylist(), f"{field.name} differs"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def point_table(spark: SparkSession, points: Iterable[Sequence[float]], key: str = "point_id") -> DataFrame:
+    """Typed points, numbered from 0."""
+    return small_table(spark, [(n, *point) for n, point in enumerate(points)], f"{key} bigint, x double, y double")
+
+
+def box_table(spark: SparkSession, boxes: Iterable[Sequence[float]]) -> DataFrame:
+    """Typed boxes, numbered from 0."""
+    schema = "box_id bigint, min_x double, min_y double, max_x double, max_y double"
+    return small_table(spark, [(n, *box) for n, box in enumerate(boxes)], schema)
+
+
+def trip(trip_id: int, time: str | None = "2012-01-15 12:00:00", point: str | None = "(-73.985,40.755)", **more) -> dict:
+    """A raw trip row."""
+    return {"trip_id": trip_id, "pickup_time": time, "pickup_point": point, "received_at": datetime(2012, 1, 15, 13), **more}
+
+
+def arrow_table(name: str, rows: Sequence[Mapping | Sequence]) -> pa.Table:
+    """Rows of a raw table, given by column name or in column order; missing values are null."""
+    types = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+    schema = pa.schema([(column, types[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
+    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def raw_table(spark: SparkSession, name: str, rows: Sequence[Mapping | Sequence]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def write_tables(folder: Path, **tables: Sequence[Mapping | Sequence]) -> str:
+    """Save raw tables in a folder that jobs can read."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def report_lines(folder: Path | str) -> list[str]:
+    """The lines of the one file in a report folder."""
+    (file,) = Path(folder).glob("part-*")
+    return file.read_text(encoding="utf-8").splitlines()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
