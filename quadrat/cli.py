@@ -19,12 +19,12 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrat.functions.geometry import BOX, PLANE, Point, Rectangle
+from quadrat.functions.geometry import Point, Rectangle
 from quadrat.functions.text import number_argument
 from quadrat.jobs import inputs
 from quadrat.jobs.cube import hot_cell_analysis
 from quadrat.jobs.zones import hot_zone_analysis
-from quadrat.operators.counting import box_pair_count, distance_pair_count, distinct_places
+from quadrat.operators.counting import box_pair_count, distance_pair_count
 from quadrat.operators.filters import points_in_rectangle, points_within, row_count
 from quadrat.session import build_session
 from quadrat.sources.sinks import write_count_report
@@ -39,7 +39,7 @@ class Task(NamedTuple):
 
 
 def _points(spark: SparkSession, path: str) -> DataFrame:
-    return inputs.points(spark, {"points": path}).select(*PLANE)
+    return inputs.points(spark, {"points": path})
 
 
 def _range_query(spark: SparkSession, task: Task) -> None:
@@ -49,8 +49,8 @@ def _range_query(spark: SparkSession, task: Task) -> None:
 
 def _range_join(spark: SparkSession, task: Task) -> None:
     points, rectangles = task.arguments
-    boxes = inputs.rectangles(spark, {"rectangles": rectangles}).select(*BOX)
-    write_count_report(box_pair_count(boxes, distinct_places(_points(spark, points))), task.name, task.output)
+    boxes = inputs.rectangles(spark, {"rectangles": rectangles})
+    write_count_report(box_pair_count(boxes, _points(spark, points)), task.name, task.output)
 
 
 def _distance_query(spark: SparkSession, task: Task) -> None:
@@ -60,8 +60,8 @@ def _distance_query(spark: SparkSession, task: Task) -> None:
 
 def _distance_join(spark: SparkSession, task: Task) -> None:
     left, right, distance = task.arguments
-    total = distance_pair_count(distinct_places(_points(spark, left)), _points(spark, right), distance)
-    write_count_report(total, task.name, task.output)
+    points = {path: _points(spark, path) for path in {left, right}}
+    write_count_report(distance_pair_count(points[left], points[right], distance), task.name, task.output)
 
 
 def _hot_zones(spark: SparkSession, task: Task) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.functions.geometry import BOX, PLANE, Point, Rectangle
+from quadrat.functions.geometry import PLANE, Point, Rectangle
 from quadrat.functions.text import number_argument
 from quadrat.jobs import inputs
 from quadrat.operators import joins
@@ -70,10 +70,10 @@ def distance_self_join(
 
 def result_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The ``count`` of each of the four kinds of ``query`` with the example parameters; no pair is listed."""
-    points = inputs.points_to_pair(spark, source).select(*PLANE)
+    points = inputs.points(spark, source)
     counts = {
         "rangequery": row_count(points_in_rectangle(points, Rectangle.parse(WINDOW))),
-        "rangejoinquery": box_pair_count(inputs.rectangles(spark, source).select(*BOX), points),
+        "rangejoinquery": box_pair_count(inputs.rectangles(spark, source), points),
         "distancequery": row_count(points_within(points, Point.parse(CENTER), SEARCH_DISTANCE)),
         "distancejoinquery": distance_pair_count(points, points, JOIN_DISTANCE),
     }
@@ -84,7 +84,7 @@ def site_pair_report(
     spark: SparkSession, source: Source, distance: float = JOIN_DISTANCE, output: str | None = None
 ) -> DataFrame:
     """Save only the count report of ``distance_join``, without listing its pairs, and return the saved lines."""
-    total = distance_pair_count(inputs.points_to_pair(spark, source), inputs.points(spark, source, "sites"), distance)
+    total = distance_pair_count(inputs.points(spark, source), inputs.points(spark, source, "sites"), distance)
     return write_count_report(total, "distancejoinquery", output_folder(spark, output, "distancejoinquery"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.functions.sql import MOST_CELLS, register_sql_functions
+from quadrat.functions.text import number_argument
 from quadrat.plans.frames import spread
 from quadrat.plans.sizing import broadcast_if_small
 from quadrat.sources.tables import Source, read_table
@@ -68,7 +69,7 @@ def sql_within(spark: SparkSession, source: Source, reach: float = 0.005) -> Dat
     stands = read_table(spark, source, "stands").select("stand_id", "point")
     return spark.sql(
         STAND_PICKUP_STATEMENT,
-        args={"reach": reach},
+        args={"reach": number_argument(str(reach))},
         stands=broadcast_if_small(stands, copies=MOST_CELLS),
         all_stands=stands,
         trips=spread(read_table(spark, source, "trips")),

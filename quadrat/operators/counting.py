@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import AS_CENTER, BOX, CENTER, PLANE, box_contains, center_distance, circle_box
-from quadrat.functions.logic import all_of, or_zero
+from quadrat.functions.logic import or_zero
 from quadrat.operators.crowds import Descent, candidates, farthest_in_node, nearest_in_node
 from quadrat.plans.frames import spread
 from quadrat.plans.lineage import checkpointed
@@ -64,14 +64,15 @@ def with_circle_counts(circles: DataFrame, points: DataFrame, name: str) -> Data
 
 def box_pair_count(boxes: DataFrame, points: DataFrame) -> DataFrame:
     """The number of rows of ``box_join``, as one row with a ``count``."""
-    return box_matches(boxes, points).agg(or_zero(F.sum("weight")).alias("count"))
+    return box_matches(boxes.select(*BOX), distinct_places(points)).agg(or_zero(F.sum("weight")).alias("count"))
 
 
 def distance_pair_count(left: DataFrame, right: DataFrame, distance: float) -> DataFrame:
     """The number of rows of ``distance_join``, as one row with a ``count``."""
-    circles = distinct_places(right).withColumnsRenamed({**AS_CENTER, "weight": "copies"})
-    matches = circle_matches(circles.withColumn("radius", F.lit(distance)), left)
-    return matches.agg(or_zero(F.expr("sum(copies * weight)")).alias("count"))
+    places = distinct_places(left)
+    centers = places if right is left else distinct_places(right)
+    circles = centers.withColumnsRenamed({**AS_CENTER, "weight": "copies"}).withColumn("radius", F.lit(distance))
+    return circle_matches(circles, places).agg(or_zero(F.expr("sum(copies * weight)")).alias("count"))
 
 
 def neighbor_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame:
@@ -82,14 +83,15 @@ def neighbor_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame:
     """
     places = distinct_places(points)
     circles = places.withColumnsRenamed({**AS_CENTER, "weight": "copies"}).withColumns(circle_box(max(radii)))
-    nearest, farthest = nearest_in_node(), farthest_in_node()
+    span = F.inline(F.array(F.struct(nearest_in_node().alias("_nearest"), farthest_in_node().alias("_farthest"))))
     descent = Descent(
-        prune=lambda pairs: pairs.where(nearest <= max(radii)),
-        settled=all_of((farthest <= radius) | (nearest > radius) for radius in radii),
+        prune=lambda pairs: pairs.select("*", span).where(F.col("_nearest") <= max(radii)),
+        settled=F.expr(" AND ".join(f"(_farthest <= {radius}D OR _nearest > {radius}D)" for radius in radii)),
     )
     found = candidates(circles, places, descent).withColumn("_distance", center_distance())
+    near = found.where(F.col("_distance") <= max(radii))
     within = [F.expr(f"sum(if(_distance <= {radius}D, weight, 0)) - 1") for radius in radii]
-    return found.where(F.col("_distance") <= max(radii)).groupBy(*CENTER, "copies").agg(F.array(*within).alias("neighbors"))
+    return near.groupBy(*CENTER, "copies").agg(F.array(*within).alias("neighbors"))
 
 
 def with_companions(events: DataFrame, distance: float, seconds: int) -> DataFrame:

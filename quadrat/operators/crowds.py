@@ -4,28 +4,28 @@ A cell in which one side has few rows costs linear time when joined pair by pair
 are summarised, level by level, as *nodes*: bounding boxes with a total ``weight``. A shape descends only into the
 nodes that its border cuts, so its cost follows the length of that border instead of the number of points inside.
 
-A node keeps its low corner in the point columns (``x``, ``y``) and its high corner in ``upper_<axis>``; a point
-is a node without extent.
+A node keeps its low corner in the point columns (``x``, ``y``) and its high corner in ``upper_<axis>``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
 from quadrat.operators.meshes import box_cells, cell_keys, fit_meshes, join_on_cells, point_cells
-from quadrat.plans.frames import union_all
+from quadrat.plans.frames import shuffle_tasks, union_all
 from quadrat.plans.lineage import checkpointed, stored
-from quadrat.plans.skew import balanced_join
+from quadrat.plans.skew import Join, join_sized_for
 
 CROWD_SETTING = "spark.quadrat.crowdRows"
 DEFAULT_CROWD_ROWS = 1_024
-LEAVES_PER_CROWD = 4
-CHILDREN_PER_NODE = 64
+# A node with over a quarter of a crowd's rows is cut into parts of about an eighth of that, or into this many.
+MOST_PARTS = 256
 MAX_DEPTH = 12
 
 
@@ -42,6 +42,14 @@ class Descent:
     axes: Sequence[str] = PLANE
 
 
+class _Level(NamedTuple):
+    """What lies under one level's nodes, keyed by ``_parent``: the points of small nodes and the parts of full ones."""
+
+    points: DataFrame
+    parts: DataFrame | None
+    join: Join
+
+
 def nearest_in_node() -> Column:
     """The least distance from the row's circle centre to the row's node."""
     gaps = [f"greatest({axis} - center_{axis}, center_{axis} - upper_{axis}, 0)" for axis in PLANE]
@@ -91,51 +99,51 @@ def split_off_crowds(
         return shapes, []
 
     shape_columns, point_columns = ([name for name in side.columns if name not in keys] for side in (shapes, points))
-    flagged = balanced_join(shapes, roots.selectExpr(*keys, "_node AS _parent"), keys, "left")
-    frontier = flagged.where("_parent IS NOT NULL").select(*shape_columns, "_parent")
+    join = join_sized_for(roots)
+    flagged = join(shapes, roots.selectExpr(*keys, "_node AS _parent"), keys, "left")
     # Each of these rows is about to fan out widely, so they are dealt evenly to all tasks.
-    frontier = frontier.repartition(int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    frontier = flagged.where("_parent IS NOT NULL").select(*shape_columns, "_parent").repartition(shuffle_tasks(shapes))
     found = []
-    for children in _levels(points, roots, keys, descent.axes, max(limit // LEAVES_PER_CROWD, 1)):
-        met = descent.prune(balanced_join(frontier, children, ["_parent"]))
-        done = F.col("_node").isNull() | descent.settled
-        found.append(met.where(done).select(*shape_columns, *point_columns))
-        frontier = met.where(~done).select(*shape_columns, F.col("_node").alias("_parent"))
-    return flagged.where("_parent IS NULL").drop("_parent"), found
-
-
-def _levels(
-    points: DataFrame, nodes: DataFrame, keys: Sequence[str], axes: Sequence[str], leaf_points: int
-) -> Iterator[DataFrame]:
-    """Yield the children of each level's nodes: smaller nodes for a full node, and its points for any other."""
+    for level in _levels(points, roots, keys, descent.axes, join):
+        found.append(level.join(frontier, level.points, ["_parent"]))
+        if level.parts is not None:
+            met = descent.prune(level.join(frontier, level.parts, ["_parent"]))
+            found.append(met.where(descent.settled))
+            frontier = met.where(~descent.settled).select(*shape_columns, F.col("_node").alias("_parent"))
+    quiet = flagged.where("_parent IS NULL").drop("_parent")
+    return quiet, [rows.select(*shape_columns, *point_columns) for rows in found]
+
+
+def _levels(points: DataFrame, nodes: DataFrame, keys: Sequence[str], axes: Sequence[str], join: Join) -> Iterator[_Level]:
+    """Cut full nodes into equal parts of their own bounding box, which zooms in on a tight cluster at once."""
     point_columns = [name for name in points.columns if name not in keys]
-    cuts = round(CHILDREN_PER_NODE ** (1 / len(axes)))
-    parts = [f"least(floor(try_divide({axis} - _from_{axis}, _span_{axis}) * {cuts}), {cuts - 1})" for axis in axes]
-    part = " + ".join(f"{index} * {cuts**place}" for place, index in enumerate(parts))
-    has_extent = " OR ".join(f"upper_{axis} > {axis}" for axis in axes)
-
-    for depth in range(MAX_DEPTH + 1):
+    full = crowd_rows(points.sparkSession) / 4
+    is_full = f"_points > {full} AND ({' OR '.join(f'upper_{axis} > {axis}' for axis in axes)})"
+    cuts = f"ceil(pow(least(_points / {full / 8}D, {MOST_PARTS}), 1 / {len(axes)}))"
+    part = "0"
+    for axis in axes:
+        part = f"({part}) * _cuts + least(floor(try_divide({axis} - _from_{axis}, _span_{axis}) * _cuts), _cuts - 1)"
+
+    for depth in range(1, MAX_DEPTH + 1):
+        is_last = depth == MAX_DEPTH or (depth > 1 and nodes.where(is_full).isEmpty())
         frames = nodes.selectExpr(
             *keys,
             "_node",
-            f"_points > {leaf_points} AND ({has_extent}) AND {depth < MAX_DEPTH} AS _is_full",
+            f"CASE WHEN {is_full} AND NOT {is_last} THEN {cuts} END AS _cuts",
             *[f"{axis} AS _from_{axis}" for axis in axes],
             *[f"upper_{axis} - {axis} AS _span_{axis}" for axis in axes],
         )
-        members = stored(
-            balanced_join(points, frames, keys).selectExpr(
-                *point_columns, "_node AS _parent", f"CASE WHEN _is_full THEN {part} END AS _part"
-            )
-        )
-        leaves = members.where("_part IS NULL").selectExpr(
-            *point_columns, "_parent", "bigint(NULL) AS _node", *[f"{axis} AS upper_{axis}" for axis in axes]
-        )
-        if frames.where("_is_full").isEmpty():
-            yield leaves
+        members = stored(join(points, frames, keys).selectExpr(*point_columns, "_node AS _parent", f"{part} AS _part"))
+        if depth == 1:
+            # Deeper levels have no more rows than this, and a node is less than twice as wide as a point.
+            join = join_sized_for(members, copies=2)
+        if is_last:
+            yield _Level(members, None, join)
             return
         points, keys = members.where("_part IS NOT NULL"), ["_parent", "_part"]
         nodes = _numbered(points.groupBy(*keys).agg(*_node_summary(axes)))
-        yield leaves.unionByName(nodes.drop("_part", "_points"), allowMissingColumns=True)
+        like_points = nodes.withColumns({name: F.lit(None) for name in point_columns if name not in nodes.columns})
+        yield _Level(members.where("_part IS NULL"), like_points, join)
 
 
 def _node_summary(axes: Sequence[str]) -> list[Column]:

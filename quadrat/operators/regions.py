@@ -11,7 +11,7 @@ from quadrat.functions.in_task import trace_rings
 from quadrat.operators.components import connected_components
 from quadrat.operators.grid import Grid
 from quadrat.operators.joins import box_join, overlapping_pairs
-from quadrat.plans.frames import union_all
+from quadrat.plans.frames import shuffle_tasks, union_all
 from quadrat.plans.lineage import checkpointed
 from quadrat.plans.skew import balanced_join
 
@@ -40,9 +40,8 @@ def _thin_piles(boxes: DataFrame, key: str) -> tuple[DataFrame, list[DataFrame]]
 
     The first pass is salted, which spreads a huge pile over all tasks.
     """
-    tasks = int(boxes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     outer, links = boxes.select(F.col(key).alias("id"), *BOX), []
-    for salts in (tasks, 1):
+    for salts in (shuffle_tasks(boxes), 1):
         piled = checkpointed(_piles(outer, salts))
         links.append(piled.selectExpr("id AS left_id", "pile AS right_id"))
         outer = piled.where("sticks_out").select("id", *BOX)

@@ -23,6 +23,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Into how many tasks the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for a scan or checkpoint that has few partitions but feeds heavy work per row.
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrat.plans.frames import shuffle_tasks
 from quadrat.plans.lineage import checkpointed
 from quadrat.plans.sizing import fits_broadcast
 
@@ -30,9 +31,9 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return join_sized_for(lookup)(rows, lookup, keys, how)
 
 
-def join_sized_for(largest_lookup: DataFrame) -> Join:
-    """Measure once, and return the ``balanced_join`` to use with this lookup and with any no larger than it."""
-    return _broadcast_join if fits_broadcast(largest_lookup) else salted_join
+def join_sized_for(lookup: DataFrame, copies: int = 1) -> Join:
+    """Measure once, and return the ``balanced_join`` for any lookup up to ``copies`` times as large as this one."""
+    return _broadcast_join if fits_broadcast(lookup, copies) else salted_join
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,9 +61,7 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool) -> DataFrame:
     """Into how many slices to cut each side of the hottest keys. The sample steers balance only, not results."""
-    settings = left.sparkSession.conf
-    rows_per_slice = int(settings.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    rows_per_slice = int(left.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     rate = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
 
     sample = left.sample(rate, seed=0).selectExpr(*keys, "true AS _is_left")
@@ -73,7 +72,7 @@ def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], spli
         F.expr(f"greatest(count_if(NOT _is_left) / {rate * rows_per_slice}D, 1) AS _right"),
     )
     # More than a few slices per task would only add copies.
-    most = 4 * tasks
+    most = 4 * shuffle_tasks(left)
     scale = f"least(sqrt({most} / (_left * _right)), 1)"
     slices = [f"int(least(ceil(_{side} * {scale}), {most})) AS _{side}_slices" for side in ("left", "right")]
     hottest = wanted.where("_left * _right > 1").orderBy(F.expr("_left * _right").desc()).limit(MAX_HOT_KEYS)
