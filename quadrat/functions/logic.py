@@ -1,20 +1,11 @@
-"""Small combinators over boolean columns."""
+"""Defaults for null values."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every one of at least one condition holds."""
-    return reduce(operator.and_, conditions)
-
-
 def or_false(condition: Column) -> Column:
     """The condition, with null read as false."""
     return F.coalesce(condition, F.lit(False))

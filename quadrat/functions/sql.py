@@ -7,27 +7,29 @@ and the other functions null.
 * ``ST_Within(point, point, distance)``: whether two points are at most that far apart.
 * ``strip_parens(text)``: the text without parentheses, which makes a pickup a point.
 * ``CalculateX(pickup)``, ``CalculateY(pickup)``, ``CalculateZ(time)``: the cell, and the day of the month.
-* ``rectangle_cells(rectangle)``, ``circle_cells(point, distance)``: the cells that a shape touches, of a size
-  that suits it.
-* ``point_cells(point, sizes)``: the cell of a point at each of these cell sizes.
+* ``parse_point(point)``: the point as a struct of ``x`` and ``y``.
+* ``rectangle_cells(rectangle)``, ``circle_cells(point, distance)``: the cells that a shape touches, of a ``size``
+  that suits it, each with ``cell_x, cell_y`` and the shape's bounding box.
 
-A join on a predicate alone compares all pairs. Adding equality of the cells makes it an equi-join with the same
-result; ``quadrat.jobs.statements`` shows how.
+A join on a predicate alone parses and compares all pairs. Adding equality of cells makes it an equi-join with the
+same result; ``quadrat.jobs.statements`` shows how.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from quadrat.functions.geometry import BOX, PLANE
 from quadrat.functions.text import COORDINATE_LIMIT, in_range, number_at, starts_with_numbers, time_of, without_parens
 
 CELLS_PER_SIDE = 8
 MOST_CELLS = (CELLS_PER_SIDE + 2) ** 2
-_CELLS = "ARRAY<STRUCT<size: DOUBLE, x: BIGINT, y: BIGINT>>"
-_CORNERS = ("x1", "y1", "x2", "y2")
-_POINT = ("x", "y")
+_CELLS = (
+    "ARRAY<STRUCT<size: DOUBLE, cell_x: BIGINT, cell_y: BIGINT, "
+    "min_x: DOUBLE, min_y: DOUBLE, max_x: DOUBLE, max_y: DOUBLE>>"
+)
 
 
 def register_sql_functions(spark: SparkSession, step: float = 0.01) -> None:
@@ -37,47 +39,49 @@ def register_sql_functions(spark: SparkSession, step: float = 0.01) -> None:
 
 
 def _definitions(step: float) -> dict[str, str]:
-    contains = _with_numbers(
-        {"rectangle": _CORNERS, "point": _POINT},
-        "n.x1 <= n.x AND n.x <= n.x2 AND n.y1 <= n.y AND n.y <= n.y2 "
-        "OR n.x2 <= n.x AND n.x <= n.x1 AND n.y2 <= n.y AND n.y <= n.y1",
-    )
-    within = _with_numbers(
-        {"one": ("x1", "y1"), "other": ("x2", "y2")},
-        "sqrt((n.x1 - n.x2) * (n.x1 - n.x2) + (n.y1 - n.y2) * (n.y1 - n.y2)) <= nanvl(distance, -1)",
-    )
-    pickup = {without_parens("pickup"): _POINT}
-    rectangle_cells = _cells_between("n.x1", "n.y1", "n.x2", "n.y2")
+    pickup = without_parens("pickup")
+    cell_x, cell_y = (_if_valid(pickup, 2, f"int(floor({value} / {step}D))") for value in _numbers(pickup, 2))
+    (x1, y1, x2, y2), (x, y) = _numbers("rectangle", 4), _numbers("point", 2)
+
+    def between(first_x: str, first_y: str, last_x: str, last_y: str) -> str:
+        return f"{first_x} <= {x} AND {x} <= {last_x} AND {first_y} <= {y} AND {y} <= {last_y}"
+
+    inside = f"{between(x1, y1, x2, y2)} OR {between(x2, y2, x1, y1)}"
+    contains = _if_valid("rectangle", 4, f"{starts_with_numbers('point', 2)} AND ({inside})")
+    other_x, other_y = _numbers("other", 2)
+    near = f"sqrt(pow({x} - {other_x}, 2) + pow({y} - {other_y}, 2)) <= nanvl(distance, -1)"
+    within = _if_valid("point", 2, _if_valid("other", 2, near))
+
+    rectangle_box = [f"{pick}({one}, {other})" for pick in ("least", "greatest") for one, other in ((x1, x2), (y1, y2))]
     reach = f"least(abs(distance) * 1.000001D + 1E-150, {4 * COORDINATE_LIMIT}D)"
-    circle_cells = _cells_between(*[f"(n.{axis} {sign} {reach})" for sign in "-+" for axis in _POINT])
-    point_cells = "transform(sizes, size -> named_struct('size', size, 'x', floor(n.x / size), 'y', floor(n.y / size)))"
+    circle_box = [f"{value} {sign} {reach}" for sign in "-+" for value in (x, y)]
     return {
         "ST_Contains(rectangle STRING, point STRING) RETURNS BOOLEAN": f"coalesce({contains}, false)",
-        "ST_Within(one STRING, other STRING, distance DOUBLE) RETURNS BOOLEAN": f"coalesce({within}, false)",
+        "ST_Within(point STRING, other STRING, distance DOUBLE) RETURNS BOOLEAN": f"coalesce({within}, false)",
         "strip_parens(text STRING) RETURNS STRING": without_parens("text"),
-        "CalculateX(pickup STRING) RETURNS INT": _with_numbers(pickup, f"try_cast(floor(n.x / {step}D) AS INT)"),
-        "CalculateY(pickup STRING) RETURNS INT": _with_numbers(pickup, f"try_cast(floor(n.y / {step}D) AS INT)"),
+        "CalculateX(pickup STRING) RETURNS INT": cell_x,
+        "CalculateY(pickup STRING) RETURNS INT": cell_y,
         "CalculateZ(moment STRING) RETURNS INT": f"dayofmonth({time_of('moment')})",
-        f"rectangle_cells(rectangle STRING) RETURNS {_CELLS}": _with_numbers({"rectangle": _CORNERS}, rectangle_cells),
-        f"circle_cells(point STRING, distance DOUBLE) RETURNS {_CELLS}": _with_numbers({"point": _POINT}, circle_cells),
-        f"point_cells(point STRING, sizes ARRAY<DOUBLE>) RETURNS {_CELLS}": _with_numbers({"point": _POINT}, point_cells),
+        "parse_point(point STRING) RETURNS STRUCT<x: DOUBLE, y: DOUBLE>": _if_valid("point", 2, f"struct({x}, {y})"),
+        f"rectangle_cells(rectangle STRING) RETURNS {_CELLS}": _if_valid("rectangle", 4, _cells_of(rectangle_box)),
+        f"circle_cells(point STRING, distance DOUBLE) RETURNS {_CELLS}": _if_valid("point", 2, _cells_of(circle_box)),
     }
 
 
-def _with_numbers(texts: Mapping[str, Sequence[str]], result: str) -> str:
-    """``result``, with the leading numbers of each text named ``n.<name>``; null unless all are valid.
+def _numbers(text: str, count: int) -> list[str]:
+    return [number_at(text, position) for position in range(1, count + 1)]
+
 
-    A lambda over a one-element array gives the parsed numbers a name, so that each is parsed only once.
-    """
-    spelt = " AND ".join(starts_with_numbers(text, len(names)) for text, names in texts.items())
-    numbers = {name: number_at(text, position) for text, names in texts.items() for position, name in enumerate(names, 1)}
-    fields = ", ".join(f"'{name}', {number}" for name, number in numbers.items())
-    checked = f"CASE WHEN {in_range([f'n.{name}' for name in numbers])} THEN {result} END"
-    return f"CASE WHEN {spelt} THEN transform(array(named_struct({fields})), n -> {checked})[0] END"
+def _if_valid(text: str, count: int, result: str) -> str:
+    """``result`` if the text starts with that many valid numbers, and otherwise null."""
+    return f"CASE WHEN {starts_with_numbers(text, count)} AND {in_range(_numbers(text, count))} THEN {result} END"
 
 
-def _cells_between(x1: str, y1: str, x2: str, y2: str) -> str:
-    size = f"pow(4, ceil(log(4, greatest(abs({x2} - {x1}), abs({y2} - {y1}), 1E-6) / {CELLS_PER_SIDE})))"
-    across, up = (f"sequence(floor({first} / size), floor({last} / size))" for first, last in ((x1, x2), (y1, y2)))
-    cells = f"flatten(transform({across}, i -> transform({up}, j -> named_struct('size', size, 'x', i, 'y', j))))"
-    return f"transform(array({size}), size -> {cells})[0]"
+def _cells_of(box: Sequence[str]) -> str:
+    """The cells of a box. Lambdas over one-element arrays give names to the box, ``b``, and to the cell size."""
+    named_box = f"struct({', '.join(f'{bound} AS {name}' for bound, name in zip(box, BOX))})"
+    size = f"pow(4, ceil(log(4, greatest(b.max_x - b.min_x, b.max_y - b.min_y, 1E-6) / {CELLS_PER_SIDE})))"
+    columns, rows = (f"sequence(floor(b.min_{axis} / size), floor(b.max_{axis} / size))" for axis in PLANE)
+    cell = "struct(size, i, j, b.min_x, b.min_y, b.max_x, b.max_y)"
+    cells = f"flatten(transform({columns}, i -> transform({rows}, j -> {cell})))"
+    return f"transform(array({named_box}), b -> transform(array({size}), size -> {cells})[0])[0]"

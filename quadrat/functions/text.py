@@ -14,8 +14,8 @@ import re
 from collections.abc import Sequence
 
 COORDINATE_LIMIT = 1e7
-NUMBER_PATTERN = r" *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
-TIME_PATTERN = r" *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] *+"
+NUMBER_PATTERN = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
+TIME_PATTERN = r" *(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d *"
 
 
 def without_parens(text: str) -> str:
@@ -45,7 +45,7 @@ def time_of(text: str) -> str:
 
 def number_argument(text: str) -> float:
     """Read a job parameter by the same grammar as the data; raise ``ValueError`` if it is no number."""
-    if not re.fullmatch(NUMBER_PATTERN, text) or abs(float(text)) >= COORDINATE_LIMIT:
+    if not re.fullmatch(NUMBER_PATTERN, text, re.ASCII) or abs(float(text)) >= COORDINATE_LIMIT:
         raise ValueError(f"{text!r} is not a number")
     return float(text)
 

@@ -9,7 +9,7 @@ from quadrat.functions.geometry import BOX, PLANE
 from quadrat.jobs import inputs
 from quadrat.operators.counting import distinct_places, with_box_counts
 from quadrat.operators.geofences import fence_hits
-from quadrat.operators.joins import overlapping_pairs
+from quadrat.operators.overlaps import overlapping_pairs
 from quadrat.operators.ranking import with_descending_rank
 from quadrat.operators.regions import box_groups, points_outside
 from quadrat.sources.tables import Source, read_table
@@ -30,7 +30,7 @@ def uncovered_points(spark: SparkSession, source: Source) -> DataFrame:
 
 def rectangle_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every pair of rectangles that overlap or touch, and so could count the same point twice."""
-    return overlapping_pairs(inputs.rectangles(spark, source), "rect_id")
+    return overlapping_pairs(inputs.rectangles_to_pair(spark, source), "rect_id")
 
 
 def rectangle_groups(spark: SparkSession, source: Source) -> DataFrame:

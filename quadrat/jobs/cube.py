@@ -98,13 +98,17 @@ def monthly_hot_cells(
     return report
 
 
-def fine_hot_cells(spark: SparkSession, source: Source, grid: Grid = STREET_HOURS, k: int = HOT_CELL_COUNT) -> DataFrame:
+def fine_hot_cells(
+    spark: SparkSession, source: Source, grid: Grid = STREET_HOURS, k: int = HOT_CELL_COUNT
+) -> DataFrame:
     """The hottest cells of a grid too large to fill in, by default one of street-sized cells and single hours."""
     hottest = hotspots.hottest_sparse_cells(inputs.cube_counts(spark, source, grid), grid, k)
     return hottest.selectExpr("cell_rank", *grid.columns, "block_sum AS block_pickups", "g_score")
 
 
-def dropoff_hot_cells(spark: SparkSession, source: Source, grid: Grid = CITY_CUBE, k: int = HOT_CELL_COUNT) -> DataFrame:
+def dropoff_hot_cells(
+    spark: SparkSession, source: Source, grid: Grid = CITY_CUBE, k: int = HOT_CELL_COUNT
+) -> DataFrame:
     """The hottest cells by passengers dropped off. Trips without a plausible passenger count are left out."""
     dropoffs = with_number(timed_dropoffs(read_table(spark, source, "trips")), "passenger_count", "riders")
     plausible = dropoffs.where(f"riders BETWEEN 1 AND {MAX_PASSENGERS} AND riders = floor(riders)")

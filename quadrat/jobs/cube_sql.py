@@ -23,7 +23,8 @@ def scored_cubes(counts: str, maps: str = "(SELECT 0 AS map)") -> str:
             FROM (FROM {maps}, {CUBE_CELLS}) LEFT JOIN ({counts}) USING (map, {CELLS})
         ), moments AS (SELECT map, avg(c) AS mean, stddev_pop(c) AS s FROM dense GROUP BY ALL),
         blocks(map, {CELLS}, l, w) AS (
-            SELECT map, cell_x + dx, cell_y + dy, cell_z + dz, sum(c)::BIGINT, count(*) FROM dense, {CUBE_STEPS} GROUP BY ALL
+            SELECT map, cell_x + dx, cell_y + dy, cell_z + dz, sum(c)::BIGINT, count(*)
+            FROM dense, {CUBE_STEPS} GROUP BY ALL
         )
         SELECT *, {gi_star(102_951)} AS g_score,
             row_number() OVER (PARTITION BY map ORDER BY g_score DESC, {CELLS})::INT AS cell_rank
@@ -104,5 +105,9 @@ TOP_STREET_HOURS = _top_sparse_cells(
 )
 
 TOP_WORLD_CELLS = _top_sparse_cells(
-    f"SELECT {CELL_OF_POINT} FROM {POINTS}", {"x": (-18000, 17999), "y": (-9000, 8999)}, 648_000_000, "block_points", 1000
+    f"SELECT {CELL_OF_POINT} FROM {POINTS}",
+    {"x": (-18000, 17999), "y": (-9000, 8999)},
+    648_000_000,
+    "block_points",
+    1000,
 )

@@ -16,6 +16,7 @@ from quadrat.operators.grid import CELL, Grid
 from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import located_pickups
 from quadrat.plans.frames import small_table
+from quadrat.plans.lineage import stored
 from quadrat.sources.tables import Source, read_table
 from quadrat.study import CITY_AREA
 
@@ -25,17 +26,19 @@ PREVIEW_PICKUPS = 300_000
 
 def approx_range_join_count(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the size of the range join to within 10%, next to the exact sizes of its inputs."""
-    rectangles = inputs.rectangles(spark, source).select("rect_id", *BOX)
-    points = inputs.points(spark, source).select("point_id", *PLANE)
+    rectangles = stored(inputs.rectangles(spark, source).select("rect_id", *BOX))
+    points = stored(inputs.points(spark, source).select("point_id", *PLANE))
     rectangle_rows, point_rows = rectangles.count(), points.count()
     pairs = estimates.estimate_pair_count(rectangles, points, box_contains(), point_rows)
     schema = "rectangle_rows bigint, point_rows bigint, pair_estimate bigint"
     return small_table(spark, [(rectangle_rows, point_rows, pairs)], schema)
 
 
-def approx_distance_join_count(spark: SparkSession, source: Source, distances: Sequence[float] = (0.1, 1.0, 10.0)) -> DataFrame:
+def approx_distance_join_count(
+    spark: SparkSession, source: Source, distances: Sequence[float] = (0.1, 1.0, 10.0)
+) -> DataFrame:
     """Estimate the size of the distance self-join to within 10%, also where its pairs are too many to list."""
-    points = inputs.points(spark, source).select("point_id", *PLANE)
+    points = stored(inputs.points(spark, source).select("point_id", *PLANE))
     centers = points.withColumnsRenamed({**AS_CENTER, "point_id": "center_id"})
     rows = []
     pairs = point_rows = points.count()

@@ -27,6 +27,11 @@ def rectangles(spark: SparkSession, source: Source, table: str = "rectangles") -
     return valid_rectangles(read_table(spark, source, table))
 
 
+def rectangles_to_pair(spark: SparkSession, source: Source) -> DataFrame:
+    """Like ``rectangles``, spread over all cores for a join in which each finds many partners."""
+    return valid_rectangles(spread(read_table(spark, source, "rectangles")))
+
+
 def zones(spark: SparkSession, source: Source) -> DataFrame:
     """The valid zones."""
     return rectangles(spark, source, "zones")

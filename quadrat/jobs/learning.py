@@ -15,7 +15,7 @@ from quadrat.models.mixture import fit_mixture
 from quadrat.models.travel_time import LONGEST_SECONDS, fit_travel_time, predict_travel_time
 from quadrat.operators.grid import CELL, Grid, clip_to_grid
 from quadrat.operators.parsing import timed_dropoffs
-from quadrat.plans.lineage import checkpointed
+from quadrat.plans.lineage import checkpointed, stored
 from quadrat.sources.folders import output_folder
 from quadrat.sources.sinks import write_table
 from quadrat.sources.tables import Source
@@ -67,7 +67,7 @@ def travel_time_model(
     test_start: date = TRAVEL_TEST_START,
 ) -> DataFrame:
     """Learn travel times from the period's trips before ``test_start``, save the model, and predict the others."""
-    trips = checkpointed(_completed_trips(spark, source, area, period))
+    trips = stored(_completed_trips(spark, source, area, period))
     is_earlier = F.col("pickup_ts").cast("date") < test_start
     if trips.where(is_earlier).isEmpty():
         return trips.selectExpr("trip_id", "actual_seconds", "double(NULL) AS predicted_seconds").where(F.lit(False))
@@ -78,8 +78,9 @@ def travel_time_model(
 
 def _completed_trips(spark: SparkSession, source: Source, area: Grid, period: Period) -> DataFrame:
     """The distinct trips of the period that start and end in the area and have a plausible duration."""
-    started = clip_to_grid(inputs.pickups_with_time(spark, source), area).where(period.holds(F.col("pickup_ts").cast("date")))
-    ended = clip_to_grid(timed_dropoffs(started.withColumnsRenamed({"x": "from_x", "y": "from_y"})), area)
+    in_period = inputs.pickups_with_time(spark, source).where(period.holds(F.col("pickup_ts").cast("date")))
+    started = clip_to_grid(in_period, area).withColumnsRenamed({"x": "from_x", "y": "from_y"})
+    ended = clip_to_grid(timed_dropoffs(started), area).withColumnsRenamed({"x": "to_x", "y": "to_y"})
     seconds = seconds_between(F.col("pickup_ts"), F.col("dropoff_ts"))
     plausible = ended.withColumn("actual_seconds", seconds).where(seconds.between(1, LONGEST_SECONDS))
-    return plausible.selectExpr("trip_id", "from_x", "from_y", "x AS to_x", "y AS to_y", "pickup_ts", "actual_seconds").distinct()
+    return plausible.select("trip_id", "from_x", "from_y", "to_x", "to_y", "pickup_ts", "actual_seconds").distinct()

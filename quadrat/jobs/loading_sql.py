@@ -7,7 +7,8 @@ SPLIT_LINES = """(
 )"""
 
 CLASSIFIED_POINTS = f"""
-SELECT point_id, CASE WHEN coalesce(point, '') = '' THEN 'missing' WHEN x IS NULL THEN 'malformed' ELSE 'ok' END AS status,
+SELECT point_id,
+    CASE WHEN coalesce(point, '') = '' THEN 'missing' WHEN x IS NULL THEN 'malformed' ELSE 'ok' END AS status,
     x, y, label
 FROM (SELECT *, {coordinates("point")} FROM points)
 """

@@ -27,7 +27,9 @@ def cell_pyramid(
     return write_table(named, output_folder(spark, output, "pyramid"), partition_by=["zoom_level"])
 
 
-def pickup_density_surface(spark: SparkSession, source: Source, area: Grid = CITY_AREA, bandwidth: float = 0.02) -> DataFrame:
+def pickup_density_surface(
+    spark: SparkSession, source: Source, area: Grid = CITY_AREA, bandwidth: float = 0.02
+) -> DataFrame:
     """A smooth density, in pickups per squared degree, from the exact positions rather than from cell counts."""
     return kernel_density(inputs.pickups(spark, source), area, bandwidth)
 
@@ -47,7 +49,11 @@ def quadtree_zones(
 
 
 def hot_region_outlines(
-    spark: SparkSession, source: Source, output: str | None = None, area: Grid = CITY_AREA, min_score: float = SCORE_AT_95
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    area: Grid = CITY_AREA,
+    min_score: float = SCORE_AT_95,
 ) -> DataFrame:
     """Outline each day's regions of hot cells that share edges, as polygons with holes.
 
@@ -65,6 +71,8 @@ def hot_region_outlines(
 
     properties = ["pickup_date", "region_no", "cells", "pickups", "peak_score", "holes"]
     geometry = F.struct(F.lit("Polygon").alias("type"), F.col("rings").alias("coordinates"))
-    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), F.struct(*properties).alias("properties"))
+    feature = F.struct(
+        F.lit("Feature").alias("type"), geometry.alias("geometry"), F.struct(*properties).alias("properties")
+    )
     write_lines(regions, F.to_json(feature), output_folder(spark, output, "outlines"))
     return regions.select(*properties, polygon_wkt("rings").alias("outline"))

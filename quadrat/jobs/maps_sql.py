@@ -49,7 +49,8 @@ descent AS (
     FROM used
     UNION ALL
     SELECT x, y, depth + 1, 2 * tile_x + (x >= mid_x)::INT, 2 * tile_y + (y >= mid_y)::INT,
-        if(x >= mid_x, mid_x, min_x), if(y >= mid_y, mid_y, min_y), if(x >= mid_x, max_x, mid_x), if(y >= mid_y, max_y, mid_y)
+        if(x >= mid_x, mid_x, min_x), if(y >= mid_y, mid_y, min_y),
+        if(x >= mid_x, max_x, mid_x), if(y >= mid_y, max_y, mid_y)
     FROM (
         SELECT *, (min_x + max_x) / 2 AS mid_x, (min_y + max_y) / 2 AS mid_y FROM descent WHERE depth < 20
         QUALIFY count(*) OVER (PARTITION BY tile_x, tile_y) > (SELECT count(*) / 200 FROM used)

@@ -11,7 +11,7 @@ from quadrat.functions.clock import epoch_seconds
 from quadrat.functions.geometry import PLANE, Point
 from quadrat.jobs import inputs
 from quadrat.jobs.searches import CENTER
-from quadrat.operators.counting import neighbor_counts, with_companions
+from quadrat.operators.counting import companion_counts, neighbor_counts
 from quadrat.operators.coverage import greedy_cover
 from quadrat.operators.density_clusters import dbscan
 from quadrat.operators.filters import points_nearest_to
@@ -71,7 +71,7 @@ def pickup_companions(
     """For each trip in the area, how many other trips were picked up close by at nearly the same moment."""
     pickups = clip_to_grid(inputs.pickups_with_time(spark, source), area)
     events = pickups.select("trip_id", *PLANE, epoch_seconds(F.col("pickup_ts")).alias("t")).distinct()
-    return with_companions(events, distance, seconds).select("trip_id", "companions")
+    return companion_counts(events, "trip_id", distance, seconds)
 
 
 def stand_catchments(spark: SparkSession, source: Source, area: Grid = CITY_AREA) -> DataFrame:
@@ -88,5 +88,6 @@ def stand_catchments(spark: SparkSession, source: Source, area: Grid = CITY_AREA
 
 def stand_placement(spark: SparkSession, source: Source, reach: float = 0.01, stands: int = 20) -> DataFrame:
     """Choose stands one by one, each putting the most pickups within reach that no earlier choice does."""
-    picks = greedy_cover(inputs.points(spark, source, "stands"), inputs.pickups(spark, source), "stand_id", reach, stands)
+    choices = inputs.points(spark, source, "stands")
+    picks = greedy_cover(choices, inputs.pickups(spark, source), "stand_id", reach, stands)
     return picks.withColumnsRenamed({"new_points": "new_pickups", "covered_points": "covered_pickups"})

@@ -23,7 +23,9 @@ def significant_cells(spark: SparkSession, source: Source, grid: Grid = CITY_CUB
     return significant_scores(scores.select(*grid.columns, "g_score"), tests=grid.size)
 
 
-def hot_cell_permutation_test(spark: SparkSession, source: Source, grid: Grid = CITY_CUBE, trials: int = 999) -> DataFrame:
+def hot_cell_permutation_test(
+    spark: SparkSession, source: Source, grid: Grid = CITY_CUBE, trials: int = 999
+) -> DataFrame:
     """Test each block's total against random shuffles, as pickups are too skewed for normal tail probabilities."""
     tested = permutation_p_values(inputs.cube_counts(spark, source, grid), grid, trials)
     return tested.withColumnRenamed("block_sum", "block_pickups")
@@ -40,7 +42,9 @@ def daily_autocorrelation(spark: SparkSession, source: Source, area: Grid = CITY
     return days.withColumnRenamed("total", "pickups")
 
 
-def hot_regions(spark: SparkSession, source: Source, grid: Grid = CITY_CUBE, min_score: float = SCORE_AT_99) -> DataFrame:
+def hot_regions(
+    spark: SparkSession, source: Source, grid: Grid = CITY_CUBE, min_score: float = SCORE_AT_99
+) -> DataFrame:
     """Merge adjacent hot cells into space-time regions, each reported once under its highest-scoring cell."""
     hot = getis_ord(inputs.cube_counts(spark, source, grid), grid).where(F.col("g_score") > min_score)
     regions = with_regions(hot, grid).groupBy("region")
@@ -54,12 +58,16 @@ def hot_regions(spark: SparkSession, source: Source, grid: Grid = CITY_CUBE, min
     ).selectExpr(*[f"peak.{name}" for name in grid.columns], "* EXCEPT (region, peak)")
 
 
-def emerging_hot_spots(spark: SparkSession, source: Source, area: Grid = CITY_AREA, period: Period = QUARTER) -> DataFrame:
+def emerging_hot_spots(
+    spark: SparkSession, source: Source, area: Grid = CITY_AREA, period: Period = QUARTER
+) -> DataFrame:
     """Tell which of the places that are ever hot are rising, fading or steady over the period."""
     return hot_spot_trends(inputs.daily_counts(spark, source, area, period), area, period, SCORE_AT_95)
 
 
-def hot_spot_stability(spark: SparkSession, source: Source, area: Grid = CITY_AREA, period: Period = QUARTER) -> DataFrame:
+def hot_spot_stability(
+    spark: SparkSession, source: Source, area: Grid = CITY_AREA, period: Period = QUARTER
+) -> DataFrame:
     """Measure how much the set of hottest cells changes between any two weeks."""
     return weekly_hot_set_overlaps(inputs.daily_counts(spark, source, area, period), area, period, HOT_CELL_COUNT)
 

@@ -51,7 +51,8 @@ links AS MATERIALIZED (
     SELECT cell_rank, cell_rank FROM links GROUP BY cell_rank HAVING min(other) = cell_rank
     UNION SELECT other, seed FROM reached JOIN links USING (cell_rank)
 ), regions AS (
-    SELECT peak, count(*) AS cells, sum(c)::BIGINT AS pickups, min(cell_z)::INT AS first_day, max(cell_z)::INT AS last_day
+    SELECT peak, count(*) AS cells, sum(c)::BIGINT AS pickups,
+        min(cell_z)::INT AS first_day, max(cell_z)::INT AS last_day
     FROM (SELECT cell_rank, min(seed) AS peak FROM reached GROUP BY ALL) JOIN hot USING (cell_rank) GROUP BY ALL
 )
 SELECT {CELLS}, g_score AS peak_score, regions.* EXCLUDE (peak) FROM regions JOIN hot ON peak = cell_rank

@@ -44,7 +44,7 @@ def distance_query(
 
 def range_join(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every pair of a rectangle and a point inside it."""
-    pairs = joins.box_join(inputs.rectangles(spark, source), inputs.points(spark, source).drop("label"))
+    pairs = joins.box_join(inputs.rectangles(spark, source), inputs.points_to_pair(spark, source).drop("label"))
     return _reported(pairs.select("rect_id", "point_id", "rectangle", "point"), "rangejoinquery", output)
 
 

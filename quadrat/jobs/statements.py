@@ -14,35 +14,39 @@ from quadrat.plans.frames import spread
 from quadrat.plans.sizing import broadcast_if_small
 from quadrat.sources.tables import Source, read_table
 
-# Given shapes that are `listed` by cell: each pickup with its cell at every size that they use.
-_LOCATED_PICKUPS = """
-pickups AS (
-    SELECT trip_id, strip_parens(pickup_point) AS point, (SELECT collect_set(size) FROM listed) AS sizes
-    FROM {trips}
-),
+# From `shapes` with their `cells` and `pickups` with a `point`: the pairs with the point in the bounding box.
+_CANDIDATES = """
+listed AS (SELECT * EXCEPT (cells), inline(cells) FROM shapes),
+parsed AS (SELECT *, parse_point(point) AS place, (SELECT collect_set(size) FROM listed) AS sizes FROM pickups),
 located AS (
-    SELECT trip_id, point, inline(cells) FROM (SELECT *, point_cells(point, sizes) AS cells FROM pickups)
+    SELECT *, floor(x / size) AS cell_x, floor(y / size) AS cell_y
+    FROM (SELECT * EXCEPT (place, sizes), inline(array(place)), explode(sizes) AS size FROM parsed)
+),
+candidates AS (
+    SELECT * FROM located JOIN listed USING (size, cell_x, cell_y)
+    WHERE x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y
 )"""
 
 ZONE_PICKUP_STATEMENT = f"""
-WITH listed AS (
-    SELECT zone_id, rectangle, inline(cells) FROM (SELECT *, rectangle_cells(rectangle) AS cells FROM {{zones}})
-), {_LOCATED_PICKUPS}
-SELECT zone_id, trip_id, rectangle, point
-FROM located JOIN listed USING (size, x, y)
-WHERE ST_Contains(rectangle, point)
+WITH shapes AS (SELECT zone_id, rectangle, rectangle_cells(rectangle) AS cells FROM {{zones}}),
+pickups AS (SELECT trip_id, strip_parens(pickup_point) AS point FROM {{trips}}),
+{_CANDIDATES}
+SELECT zone_id, trip_id, rectangle, point FROM candidates WHERE ST_Contains(rectangle, point)
 """
 
 STAND_PICKUP_STATEMENT = f"""
-WITH listed AS (
-    SELECT stand_id, point AS stand, inline(cells) FROM (SELECT *, circle_cells(point, :reach) AS cells FROM {{stands}})
-), {_LOCATED_PICKUPS},
-near AS (
-    SELECT stand_id, 1 AS pickups FROM located JOIN listed USING (size, x, y) WHERE ST_Within(stand, point, :reach)
+WITH shapes AS (SELECT stand_id, point AS stand, circle_cells(point, :reach) AS cells FROM {{stands}}),
+pickups AS (
+    SELECT point, count(*) AS trips FROM (SELECT strip_parens(pickup_point) AS point FROM {{trips}}) GROUP BY point
+),
+{_CANDIDATES}
+SELECT stand_id, sum(trips) AS pickups
+FROM (
+    SELECT stand_id, trips FROM candidates WHERE ST_Within(stand, point, :reach)
     UNION ALL
     SELECT stand_id, 0 FROM {{all_stands}}
 )
-SELECT stand_id, sum(pickups) AS pickups FROM near GROUP BY stand_id
+GROUP BY stand_id
 """
 
 TRIP_CELL_STATEMENT = """
@@ -72,7 +76,7 @@ def sql_within(spark: SparkSession, source: Source, reach: float = 0.005) -> Dat
         args={"reach": number_argument(str(reach))},
         stands=broadcast_if_small(stands, copies=MOST_CELLS),
         all_stands=stands,
-        trips=spread(read_table(spark, source, "trips")),
+        trips=read_table(spark, source, "trips"),
     )
 
 

@@ -33,7 +33,9 @@ def update_daily_counts(spark: SparkSession, source: Source, output: str | None
     return store.counts()
 
 
-def tiled_point_store(spark: SparkSession, source: Source, output: str | None = None, window: str = WINDOW) -> DataFrame:
+def tiled_point_store(
+    spark: SparkSession, source: Source, output: str | None = None, window: str = WINDOW
+) -> DataFrame:
     """Save the points by tile. Returns the directory, with the points that a query for ``window`` finds per tile."""
     rectangle = Rectangle.parse(window)
     store = TiledPointStore(spark, output_folder(spark, output, "point-store"))
@@ -44,7 +46,8 @@ def tiled_point_store(spark: SparkSession, source: Source, output: str | None =
 
 def merge_trip_fixes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge corrections and deletions into the trips, and return the current pickup table."""
-    table = CorrectedPickups(spark, output_folder(spark, output, "corrected-pickups"), read_table(spark, source, "trips"))
+    folder = output_folder(spark, output, "corrected-pickups")
+    table = CorrectedPickups(spark, folder, read_table(spark, source, "trips"))
     table.merge(read_table(spark, source, "trip_fixes"))
     return table.pickups()
 

@@ -36,7 +36,8 @@ WITH units AS (
     SELECT rectangle, min_x, min_y, max_x, max_y, count(trip_id) AS pickups
     FROM (SELECT DISTINCT * EXCLUDE (zone_id) FROM {ZONES}) LEFT JOIN {TRIPS} ON {IN_BOX} GROUP BY ALL
 ), blocks AS (
-    SELECT a.rectangle, a.pickups, count(*) AS w, sum(b.pickups) AS l FROM units a JOIN units b ON {BOXES_TOUCH} GROUP BY ALL
+    SELECT a.rectangle, a.pickups, count(*) AS w, sum(b.pickups) AS l
+    FROM units a JOIN units b ON {BOXES_TOUCH} GROUP BY ALL
 ), moments AS (SELECT count(*) AS n, avg(pickups) AS mean, stddev_pop(pickups) AS s FROM units)
 SELECT rectangle, pickups, w AS neighbors,
     CASE WHEN s > 0 AND w < n THEN (l - mean * w) / (s * sqrt((n * w - w * w) / (n - 1))) END AS g_score
@@ -67,7 +68,8 @@ WITH counts AS (
     SELECT pickup_date, rectangle, count(*) AS count FROM {ZONES} JOIN {TRIPS} ON {IN_BOX}
     WHERE pickup_ts IS NOT NULL GROUP BY ALL
 )
-SELECT a.pickup_date, row_number() OVER (PARTITION BY a.pickup_date ORDER BY a.count DESC, a.rectangle)::INT AS zone_rank,
+SELECT a.pickup_date,
+    row_number() OVER (PARTITION BY a.pickup_date ORDER BY a.count DESC, a.rectangle)::INT AS zone_rank,
     a.rectangle, a.count, a.count - coalesce(b.count, 0) AS count_change
 FROM counts a LEFT JOIN counts b ON a.rectangle = b.rectangle AND a.pickup_date = b.pickup_date + 1
 QUALIFY zone_rank <= 10
@@ -79,7 +81,9 @@ WITH used AS (
     FROM {TRIPS} WHERE x IS NOT NULL AND pickup_ts IS NOT NULL
 ), overall AS (
     SELECT day_of_week, hour_of_day, count(*) / (SELECT count(*) FROM used) AS usual FROM used GROUP BY 1, 2
-), counts AS (SELECT zone_id, day_of_week, hour_of_day, count(*) AS pickups FROM {ZONES} JOIN used ON {IN_BOX} GROUP BY ALL)
+), counts AS (
+    SELECT zone_id, day_of_week, hour_of_day, count(*) AS pickups FROM {ZONES} JOIN used ON {IN_BOX} GROUP BY ALL
+)
 SELECT counts.*, pickups / sum(pickups) OVER (PARTITION BY zone_id) AS share, share / usual AS lift
 FROM counts JOIN overall USING (day_of_week, hour_of_day)
 """

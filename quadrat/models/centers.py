@@ -66,7 +66,9 @@ def _converge(places: DataFrame, centers: list[Point], k: int, tolerance: float)
         assigned = _with_nearest(places, centers).groupBy("cluster_no", "center_x", "center_y")
         clusters = sorted(assigned.agg(*map(F.expr, figures)).collect())
 
-        gain = sum(row.weight * ((row.mean_x - row.center_x) ** 2 + (row.mean_y - row.center_y) ** 2) for row in clusters)
+        gain = sum(
+            row.weight * ((row.mean_x - row.center_x) ** 2 + (row.mean_y - row.center_y) ** 2) for row in clusters
+        )
         widest = sorted((row for row in clusters if row.reach > 0), key=lambda row: -row.error)[: k - len(clusters)]
         if len(clusters) == len(centers) and not widest and gain <= tolerance * sum(row.error for row in clusters):
             return clusters

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -26,22 +27,24 @@ def forecast_demand(daily: DataFrame, past: Period, future: Period) -> DataFrame
     The expected count is the cell's recent level times its weekday pattern. The forecast is the median of a
     Poisson count with that mean, as the median has the least absolute error.
     """
+    if past.days < DAYS_PER_WEEK:
+        raise ValueError("a forecast needs at least a week to learn from")
     history = daily.where(past.holds(F.col("pickup_date"))).withColumns(
         {"weekday": F.weekday("pickup_date"), "age": F.datediff(F.lit(past.last), "pickup_date")}
     )
-    weekday_totals = dict(history.groupBy("weekday").agg(F.sum("count")).collect())
+
+    # The whole city's week: its total, share and daily mean for each weekday.
+    city = Counter(dict(history.groupBy("weekday").agg(F.sum("count")).collect()))
     weekday_at_age = [(past.last - timedelta(age)).weekday() for age in range(past.days)]
-    week = range(DAYS_PER_WEEK)
-    total = max(sum(weekday_totals.values()), 1)
-    usual = [weekday_totals.get(day, 0) / weekday_at_age.count(day) if day in weekday_at_age else total / past.days for day in week]
-    recent_total = sum(usual[day] * 0.5 ** (age / HALF_LIFE_DAYS) for age, day in enumerate(weekday_at_age))
+    city_share = [city[day] / max(city.total(), 1) for day in range(DAYS_PER_WEEK)]
+    city_mean = [city[day] / weekday_at_age.count(day) for day in range(DAYS_PER_WEEK)]
+    city_lately = sum(city_mean[day] * 0.5 ** (age / HALF_LIFE_DAYS) for age, day in enumerate(weekday_at_age))
 
-    recent_share = f"sum(count * pow(0.5, age / {HALF_LIFE_DAYS})) / {recent_total}D"
-    means = [
-        f"{recent_share} * {usual[day]}D * (sum(if(weekday = {day}, count, 0)) + {PRIOR_PICKUPS})"
-        f" / (sum(count) * {weekday_totals.get(day, 0) / total}D + {PRIOR_PICKUPS})"
-        for day in week
-    ]
+    share_of_city = f"sum(count * pow(0.5, age / {HALF_LIFE_DAYS})) / {city_lately}D"
+    means = []
+    for day in range(DAYS_PER_WEEK):
+        seen, usual = f"sum(if(weekday = {day}, count, 0))", f"sum(count) * {city_share[day]}D"
+        means.append(f"{share_of_city} * {city_mean[day]}D * ({seen} + {PRIOR_PICKUPS}) / ({usual} + {PRIOR_PICKUPS})")
     return (
         history.groupBy(*CELL)
         .agg(F.expr(f"array({', '.join(means)}) AS means"))
@@ -64,7 +67,8 @@ def forecast_hot_days(daily: DataFrame, area: Grid, period: Period, start: date,
     days = with_every_cell(calendar, area).join(scores, [*CELL, "pickup_date"], "left").fillna(0, ["g_score"])
 
     timeline = "PARTITION BY cell_x, cell_y ORDER BY pickup_date"
-    week, recent = (f"OVER ({timeline} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)" for n in (DAYS_PER_WEEK, RECENT_DAYS))
+    week = f"OVER ({timeline} ROWS BETWEEN {DAYS_PER_WEEK} PRECEDING AND 1 PRECEDING)"
+    recent = f"OVER ({timeline} ROWS BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"
     margin = f"(avg(g_score) {recent} - {critical_score}D) / (stddev_pop(g_score) {recent} + 0.01)"
     signs = {
         "yesterday": f"lag(int(is_hot), 1) OVER ({timeline})",
@@ -81,4 +85,5 @@ def forecast_hot_days(daily: DataFrame, area: Grid, period: Period, start: date,
     )
     model = fit_linear(examples.where(F.col("pickup_date") < start), list(signs), "is_hot")
     chance = F.greatest(F.least(linear_prediction(model, list(signs)), F.lit(1.0)), F.lit(0.0))
-    return examples.where(F.col("pickup_date") >= start).select(*CELL, "pickup_date", "is_hot", chance.alias("hot_chance"))
+    ahead = examples.where(F.col("pickup_date") >= start)
+    return ahead.select(*CELL, "pickup_date", "is_hot", chance.alias("hot_chance"))

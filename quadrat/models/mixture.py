@@ -72,7 +72,8 @@ def _first_components(tiles: DataFrame, k: int) -> list[Component]:
     if overall.fullest.weight * 2 * k > overall.points and k > 1:
         narrow.append(Component(1 / k, overall.fullest.x, overall.fullest.y, *[100 * VARIANCE_FLOOR] * 2, 0.0))
     variance = overall.variance / (4 * k) + VARIANCE_FLOOR
-    return narrow + [Component(1 / k, *seed, variance, variance, 0.0) for seed in spread_out_seeds(tiles, k - len(narrow))]
+    seeds = spread_out_seeds(tiles, k - len(narrow))
+    return narrow + [Component(1 / k, *seed, variance, variance, 0.0) for seed in seeds]
 
 
 def _with_log_density(tiles: DataFrame, components: Sequence[Component]) -> DataFrame:

@@ -21,5 +21,6 @@ def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearRe
 
 def linear_prediction(model: LinearRegressionModel, features: Sequence[str]) -> Column:
     """The model as plain arithmetic, so that scoring builds no vectors."""
-    terms = [f"{weight}D * double({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features, strict=True)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight}D * double({feature})" for weight, feature in zip(weights, features, strict=True)]
     return F.expr(" + ".join([f"{model.intercept}D", *terms]))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.in_task import link_to_lowest
 from quadrat.plans.lineage import checkpointed, stored
-from quadrat.plans.skew import join_sized_for
+from quadrat.plans.skew import Join, join_sized_for
+from quadrat.settings import EDGES_PER_TASK
 
-TASK_EDGES_SETTING = "spark.quadrat.edgesPerTask"
-DEFAULT_EDGES_PER_TASK = 2_000_000
 _EDGE = "left_id bigint, right_id bigint"
 
 
@@ -27,20 +26,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
-    most_edges = int(edges.sparkSession.conf.get(TASK_EDGES_SETTING, str(DEFAULT_EDGES_PER_TASK)))
+    most_edges = EDGES_PER_TASK.of(edges)
     to_stars = partial(link_to_lowest, most_edges=most_edges)
     stars = stored(edges.mapInArrow(to_stars, _EDGE))
     if stars.count() <= most_edges:
         return checkpointed(stars.coalesce(1).mapInArrow(to_stars, _EDGE).toDF("node", "component"))
 
     join = join_sized_for(stars)
-    # Each node picks the neighbour, or itself, that hashes lowest; nodes with the same pick become one.
-    options = stars.selectExpr("explode(array(left_id, right_id)) AS node", "explode(array(left_id, right_id)) AS pick")
-    picks = stored(options.groupBy("node").agg(F.expr(f"min_by(pick, xxhash64(pick, {depth})) AS pick")))
-    merged = stored(join(picks, picks.groupBy("pick").agg(F.min("node").alias("merged")), ["pick"]).select("node", "merged"))
-
+    merged = stored(_merge_neighbors(stars, depth, join))
     half_renamed = join(stars, merged.toDF("left_id", "a"), ["left_id"])
     renamed = join(half_renamed, merged.toDF("right_id", "b"), ["right_id"]).where("a <> b")
     smaller = renamed.selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id").distinct()
-    labels = _components(smaller, depth + 1).toDF("merged", "component")
-    return stored(join(merged, labels, ["merged"], "left").selectExpr("node", "coalesce(component, merged) AS component"))
+    labelled = join(merged, _components(smaller, depth + 1).toDF("merged", "component"), ["merged"], "left")
+    return stored(labelled.selectExpr("node", "coalesce(component, merged) AS component"))
+
+
+def _merge_neighbors(edges: DataFrame, seed: int, join: Join) -> DataFrame:
+    """Each ``node`` picks the neighbour, or itself, that hashes lowest; it is ``merged`` into the lowest to agree."""
+    ends = "explode(array(left_id, right_id))"
+    options = edges.selectExpr(f"{ends} AS node", f"{ends} AS pick")
+    picks = stored(options.groupBy("node").agg(F.expr(f"min_by(pick, xxhash64(pick, {seed})) AS pick")))
+    names = picks.groupBy("pick").agg(F.min("node").alias("merged"))
+    return join(picks, names, ["pick"]).select("node", "merged")

@@ -18,7 +18,9 @@ def is_known_fix() -> Column:
 
 def trip_versions(trips: DataFrame) -> DataFrame:
     """The trips as first versions, which any fix supersedes."""
-    return trips.selectExpr(*PICKUP, "bigint(NULL) AS fix_id", "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at", "false AS is_deleted")
+    return trips.selectExpr(
+        *PICKUP, "bigint(NULL) AS fix_id", "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at", "false AS is_deleted"
+    )
 
 
 def fix_versions(fixes: DataFrame) -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from quadrat.functions.geometry import AS_CENTER, BOX, CENTER, PLANE, box_contains, center_distance, circle_box
 from quadrat.functions.logic import or_zero
 from quadrat.operators.crowds import Descent, candidates, farthest_in_node, nearest_in_node
-from quadrat.plans.frames import spread
-from quadrat.plans.lineage import checkpointed
+from quadrat.plans.frames import spread, with_computed_once
+from quadrat.plans.lineage import checkpointed, stored
 from quadrat.plans.skew import balanced_join
 
 SPACE_TIME = ("x", "y", "t")
 
 
-def distinct_places(points: DataFrame, axes: Sequence[str] = PLANE) -> DataFrame:
+def distinct_places(points: DataFrame) -> DataFrame:
     """One row per position, with its number of rows as ``weight``; computed once, for repeated use."""
-    return spread(checkpointed(points.groupBy(*axes).agg(F.count("*").alias("weight"))))
+    return spread(checkpointed(points.groupBy(*PLANE).agg(F.count("*").alias("weight"))))
 
 
 def box_matches(boxes: DataFrame, points: DataFrame) -> DataFrame:
@@ -83,9 +83,9 @@ def neighbor_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame:
     """
     places = distinct_places(points)
     circles = places.withColumnsRenamed({**AS_CENTER, "weight": "copies"}).withColumns(circle_box(max(radii)))
-    span = F.inline(F.array(F.struct(nearest_in_node().alias("_nearest"), farthest_in_node().alias("_farthest"))))
+    span = {"_nearest": nearest_in_node(), "_farthest": farthest_in_node()}
     descent = Descent(
-        prune=lambda pairs: pairs.select("*", span).where(F.col("_nearest") <= max(radii)),
+        prune=lambda pairs: with_computed_once(pairs, span).where(F.col("_nearest") <= max(radii)),
         settled=F.expr(" AND ".join(f"(_farthest <= {radius}D OR _nearest > {radius}D)" for radius in radii)),
     )
     found = candidates(circles, places, descent).withColumn("_distance", center_distance())
@@ -94,25 +94,19 @@ def neighbor_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame:
     return near.groupBy(*CENTER, "copies").agg(F.array(*within).alias("neighbors"))
 
 
-def with_companions(events: DataFrame, distance: float, seconds: int) -> DataFrame:
-    """Add ``companions``: how many other events are within ``distance`` of ``x, y`` and ``seconds`` of ``t``."""
-    events = checkpointed(events)
-    places = distinct_places(events, SPACE_TIME)
-    centers = [f"center_{axis}" for axis in SPACE_TIME]
-    cylinders = (
-        places.select(*SPACE_TIME)
-        .toDF(*centers)
-        .withColumns(circle_box(distance))
-        .selectExpr("*", f"center_t - {seconds} AS min_t", f"center_t + {seconds} AS max_t")
-    )
+def companion_counts(events: DataFrame, key: str, distance: float, seconds: int) -> DataFrame:
+    """For the ``key`` of each event (``x, y, t``), its ``companions``: the others within both limits."""
+    events = stored(events)
+    circles = events.withColumnsRenamed(AS_CENTER).withColumns(circle_box(distance))
+    cylinders = circles.selectExpr(key, *CENTER, *BOX, f"t - {seconds} AS min_t", f"t + {seconds} AS max_t")
     descent = Descent(
         prune=lambda pairs: pairs.where(nearest_in_node() <= distance).where("t <= max_t AND upper_t >= min_t"),
         settled=(farthest_in_node() <= distance) & F.expr("t >= min_t AND upper_t <= max_t"),
         axes=SPACE_TIME,
     )
-    near = candidates(cylinders, places, descent).where(box_contains(["t"]) & (center_distance() <= distance))
-    counts = near.groupBy(*centers).agg(F.sum("weight") - 1).toDF(*SPACE_TIME, "companions")
-    return balanced_join(events, checkpointed(counts), SPACE_TIME).select(*events.columns, "companions")
+    found = candidates(cylinders, events.selectExpr(*SPACE_TIME, "1L AS weight"), descent)
+    near = found.where(box_contains(["t"]) & (center_distance() <= distance))
+    return near.groupBy(key).agg((F.sum("weight") - 1).alias("companions"))
 
 
 def _with_counts(shapes: DataFrame, matches: DataFrame, shape: Sequence[str], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import AS_CENTER, PLANE, circle_box
-from quadrat.operators.joins import with_covering_boxes
+from quadrat.operators.joins import with_covering_shapes
 from quadrat.plans.frames import small_table
 from quadrat.plans.lineage import checkpointed
 
@@ -19,20 +19,18 @@ def greedy_cover(sites: DataFrame, points: DataFrame, site_key: str, radius: flo
     """
     distinct = sites.groupBy(*PLANE).agg(F.min(site_key).alias("site"))
     circles = distinct.withColumnsRenamed(AS_CENTER).withColumns(circle_box(radius))
-    distance = "sqrt((x - c.center_x) * (x - c.center_x) + (y - c.center_y) * (y - c.center_y))"
-    uncovered = checkpointed(
-        with_covering_boxes(points.select(*PLANE), circles, "circles")
-        .groupBy(F.expr(f"sort_array(filter(circles, c -> {distance} <= {radius}D).site)").alias("sites"))
-        .count()
-    )
+    in_reach = f"sqrt(pow(x - shape.center_x, 2) + pow(y - shape.center_y, 2)) <= {radius}D"
+    reached = with_covering_shapes(points.select(*PLANE), circles, "circles", in_reach)
+    groups = checkpointed(reached.groupBy(F.sort_array("circles.site").alias("sites")).count())
 
     chosen, covered = [], 0
     while len(chosen) < picks:
         taken = F.lit([site for _, site, _, _ in chosen]).cast("array<bigint>")
-        offers = uncovered.where(~F.arrays_overlap("sites", taken)).select(F.explode("sites").alias("site"), "count")
+        offers = groups.where(~F.arrays_overlap("sites", taken)).select(F.explode("sites").alias("site"), "count")
         best = offers.groupBy("site").agg(F.sum("count").alias("gain")).orderBy(F.desc("gain"), "site").first()
         if best is None:
             break
         covered += best.gain
         chosen.append((len(chosen) + 1, best.site, best.gain, covered))
-    return small_table(sites.sparkSession, chosen, f"pick_no int, {site_key} bigint, new_points bigint, covered_points bigint")
+    schema = f"pick_no int, {site_key} bigint, new_points bigint, covered_points bigint"
+    return small_table(sites.sparkSession, chosen, schema)

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
@@ -21,11 +20,14 @@ from quadrat.operators.meshes import box_cells, cell_keys, fit_meshes, join_on_c
 from quadrat.plans.frames import shuffle_tasks, union_all
 from quadrat.plans.lineage import checkpointed, stored
 from quadrat.plans.skew import Join, join_sized_for
+from quadrat.settings import CROWD_ROWS
 
-CROWD_SETTING = "spark.quadrat.crowdRows"
-DEFAULT_CROWD_ROWS = 1_024
-# A node with over a quarter of a crowd's rows is cut into parts of about an eighth of that, or into this many.
+SAMPLED_ROWS_PER_CROWD = 32
+# A node is full above a quarter of a crowd's rows, and is then cut into parts of about an eighth of that.
+FULL_NODES_PER_CROWD = 4
+PARTS_PER_FULL_NODE = 8
 MOST_PARTS = 256
+# Nodes at this depth are joined point by point, however full they are.
 MAX_DEPTH = 12
 
 
@@ -34,127 +36,144 @@ class Descent:
     """How one kind of search treats a shape paired with a node.
 
     ``prune`` drops the pairs in which no point of the node can matter. ``settled`` is true where all points of the
-    node give the same answer, so that one row with their total weight may stand in for them.
+    node give the same answer, so that one row with their total weight may stand in for them. A cell with at most
+    ``few_shapes`` shapes, by default as many as make a crowd, is always joined pair by pair.
     """
 
     prune: Callable[[DataFrame], DataFrame]
     settled: Column
     axes: Sequence[str] = PLANE
-
-
-class _Level(NamedTuple):
-    """What lies under one level's nodes, keyed by ``_parent``: the points of small nodes and the parts of full ones."""
-
-    points: DataFrame
-    parts: DataFrame | None
-    join: Join
+    few_shapes: int | None = None
 
 
 def nearest_in_node() -> Column:
     """The least distance from the row's circle centre to the row's node."""
-    gaps = [f"greatest({axis} - center_{axis}, center_{axis} - upper_{axis}, 0)" for axis in PLANE]
-    return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")
+    dx, dy = (f"greatest({axis} - center_{axis}, center_{axis} - upper_{axis}, 0)" for axis in PLANE)
+    return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")
 
 
 def farthest_in_node() -> Column:
     """The greatest distance from the row's circle centre to the row's node."""
-    gaps = [f"greatest(center_{axis} - {axis}, upper_{axis} - center_{axis})" for axis in PLANE]
-    return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")
+    dx, dy = (f"greatest(center_{axis} - {axis}, upper_{axis} - center_{axis})" for axis in PLANE)
+    return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")
 
 
-def crowd_rows(spark: SparkSession) -> int:
-    """Above how many shapes and points a cell counts as crowded."""
-    return int(spark.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
-
-
-def candidates(shapes: DataFrame, points: DataFrame, descent: Descent, few_shapes: int | None = None) -> DataFrame:
+def candidates(shapes: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
     """Pair shapes, which have box columns, with the weighted points and settled nodes that may matter to them.
 
-    The caller applies the exact test, to which a settled node answers like each of its points. A cell with at
-    most ``few_shapes`` shapes is always joined pair by pair; the default is ``crowd_rows``.
+    The caller applies the exact test, to which a settled node answers like each of its points.
     """
     axes, keys = descent.axes, cell_keys(descent.axes)
-    few_shapes = crowd_rows(shapes.sparkSession) if few_shapes is None else few_shapes
     meshed, meshes = fit_meshes(shapes, axes)
-    listed, located = box_cells(meshed, axes), point_cells(points, meshes, axes)
-    from_crowds = []
-    if busy := [mesh for mesh in meshes if mesh.boxes > few_shapes]:
-        listed, from_crowds = split_off_crowds(listed, point_cells(points, busy, axes), keys, descent, few_shapes)
-    return union_all([join_on_cells(located, listed, meshes, axes).drop(*keys), *from_crowds])
+    listed, from_crowds = box_cells(meshed, axes), []
+    if busy := [mesh for mesh in meshes if mesh.boxes > _few_shapes(shapes, descent)]:
+        listed, from_crowds = split_off_crowds(listed, point_cells(points, busy, axes), keys, descent)
+    pair_by_pair = join_on_cells(point_cells(points, meshes, axes), listed, meshes, axes)
+    return union_all([pair_by_pair.drop(*keys), *from_crowds])
 
 
 def split_off_crowds(
-    shapes: DataFrame, points: DataFrame, keys: Sequence[str], descent: Descent, few_shapes: int
+    shapes: DataFrame, points: DataFrame, keys: Sequence[str], descent: Descent
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Handle the crowded ones among cells named by ``keys``.
+    """Handle the crowded ones among the cells named by ``keys``.
 
     Returns the shapes of the other cells, which are left to a plain join, and the candidates found in crowds.
     """
-    limit = crowd_rows(shapes.sparkSession)
-    rows = points.unionByName(shapes.select(*keys), allowMissingColumns=True)
-    cells = rows.groupBy(*keys).agg(F.expr("count_if(weight IS NULL) AS _shapes"), *_node_summary(descent.axes))
-    crowded = f"_shapes > {few_shapes} AND _points > {limit} AND double(_shapes) * _points > {limit * limit}"
-    roots = _numbered(cells.where(crowded).drop("_shapes"))
-    if roots.isEmpty():
+    crowded = checkpointed(_crowded_cells(shapes, points, keys, _few_shapes(shapes, descent)))
+    if crowded.isEmpty():
         return shapes, []
 
-    shape_columns, point_columns = ([name for name in side.columns if name not in keys] for side in (shapes, points))
-    join = join_sized_for(roots)
+    # No lookup below has more rows than the crowds have points, and none is twice as wide.
+    members = stored(join_sized_for(crowded)(points, crowded, keys))
+    join = join_sized_for(members, copies=2)
+    roots = _summarize(members, keys, descent.axes)
     flagged = join(shapes, roots.selectExpr(*keys, "_node AS _parent"), keys, "left")
+
+    shape_columns = [name for name in shapes.columns if name not in keys]
+    point_columns = [name for name in points.columns if name not in keys]
     # Each of these rows is about to fan out widely, so they are dealt evenly to all tasks.
-    frontier = flagged.where("_parent IS NOT NULL").select(*shape_columns, "_parent").repartition(shuffle_tasks(shapes))
+    frontier = flagged.where("_parent IS NOT NULL").drop(*keys).repartition(shuffle_tasks(shapes))
     found = []
-    for level in _levels(points, roots, keys, descent.axes, join):
-        found.append(level.join(frontier, level.points, ["_parent"]))
-        if level.parts is not None:
-            met = descent.prune(level.join(frontier, level.parts, ["_parent"]))
+    for leaves, parts in _levels(members, roots, keys, descent.axes, join):
+        found.append(join(frontier, leaves, ["_parent"]))
+        if parts is not None:
+            met = descent.prune(join(frontier, parts, ["_parent"]))
             found.append(met.where(descent.settled))
-            frontier = met.where(~descent.settled).select(*shape_columns, F.col("_node").alias("_parent"))
+            frontier = met.where(~descent.settled).selectExpr(*shape_columns, "_node AS _parent")
     quiet = flagged.where("_parent IS NULL").drop("_parent")
     return quiet, [rows.select(*shape_columns, *point_columns) for rows in found]
 
 
-def _levels(points: DataFrame, nodes: DataFrame, keys: Sequence[str], axes: Sequence[str], join: Join) -> Iterator[_Level]:
-    """Cut full nodes into equal parts of their own bounding box, which zooms in on a tight cluster at once."""
+def _few_shapes(shapes: DataFrame, descent: Descent) -> int:
+    return descent.few_shapes or CROWD_ROWS.of(shapes)
+
+
+def _crowded_cells(shapes: DataFrame, points: DataFrame, keys: Sequence[str], few_shapes: int) -> DataFrame:
+    """The keys of the cells that a sample shows to be crowded. A wrong guess costs time, but changes no result."""
+
+    def sampled(rows: DataFrame, threshold: int, name: str) -> DataFrame:
+        rate = min(SAMPLED_ROWS_PER_CROWD / threshold, 1.0)
+        return rows.sample(rate, seed=0).selectExpr(*keys, f"{1 / rate}D AS {name}")
+
+    crowd = CROWD_ROWS.of(points)
+    shape_rows, point_rows = sampled(shapes, few_shapes, "_shapes"), sampled(points, crowd, "_points")
+    return (
+        shape_rows.unionByName(point_rows, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.sum("_shapes").alias("_shapes"), F.sum("_points").alias("_points"))
+        .where(f"_shapes > {few_shapes} AND _points > {crowd} AND _shapes * _points > {crowd * crowd}")
+        .select(*keys)
+    )
+
+
+def _levels(
+    points: DataFrame, nodes: DataFrame, keys: Sequence[str], axes: Sequence[str], join: Join
+) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """Yield what lies under each level's nodes, by ``_parent``: the points of small nodes, the parts of full ones.
+
+    A full node is cut into equal parts of its own bounding box, which zooms in on a tight cluster at once.
+    """
     point_columns = [name for name in points.columns if name not in keys]
-    full = crowd_rows(points.sparkSession) / 4
-    is_full = f"_points > {full} AND ({' OR '.join(f'upper_{axis} > {axis}' for axis in axes)})"
-    cuts = f"ceil(pow(least(_points / {full / 8}D, {MOST_PARTS}), 1 / {len(axes)}))"
-    part = "0"
-    for axis in axes:
-        part = f"({part}) * _cuts + least(floor(try_divide({axis} - _from_{axis}, _span_{axis}) * _cuts), _cuts - 1)"
+    full = CROWD_ROWS.of(points) / FULL_NODES_PER_CROWD
+    has_extent = " OR ".join(f"upper_{axis} > {axis}" for axis in axes)
+    is_full = f"_points > {full} AND ({has_extent})"
+    cuts_per_axis = f"ceil(pow(least(_points / {full / PARTS_PER_FULL_NODE}D, {MOST_PARTS}), 1 / {len(axes)}))"
 
     for depth in range(1, MAX_DEPTH + 1):
-        is_last = depth == MAX_DEPTH or (depth > 1 and nodes.where(is_full).isEmpty())
+        is_last = depth == MAX_DEPTH or nodes.where(is_full).isEmpty()
         frames = nodes.selectExpr(
             *keys,
             "_node",
-            f"CASE WHEN {is_full} AND NOT {is_last} THEN {cuts} END AS _cuts",
+            f"CASE WHEN {is_full} THEN {cuts_per_axis} END AS _cuts",
             *[f"{axis} AS _from_{axis}" for axis in axes],
             *[f"upper_{axis} - {axis} AS _span_{axis}" for axis in axes],
         )
-        members = stored(join(points, frames, keys).selectExpr(*point_columns, "_node AS _parent", f"{part} AS _part"))
-        if depth == 1:
-            # Deeper levels have no more rows than this, and a node is less than twice as wide as a point.
-            join = join_sized_for(members, copies=2)
+        members = join(points, frames, keys).selectExpr(*point_columns, "_node AS _parent", _part_number(axes))
+        members = stored(members)
         if is_last:
-            yield _Level(members, None, join)
+            yield members, None
             return
         points, keys = members.where("_part IS NOT NULL"), ["_parent", "_part"]
-        nodes = _numbered(points.groupBy(*keys).agg(*_node_summary(axes)))
+        nodes = _summarize(points, keys, axes)
         like_points = nodes.withColumns({name: F.lit(None) for name in point_columns if name not in nodes.columns})
-        yield _Level(members.where("_part IS NULL"), like_points, join)
+        yield members.where("_part IS NULL"), like_points
 
 
-def _node_summary(axes: Sequence[str]) -> list[Column]:
-    return [
-        F.count("weight").alias("_points"),
+def _part_number(axes: Sequence[str]) -> str:
+    """Which part of its node a point is in; null if the node is not cut."""
+    number = "0"
+    for axis in axes:
+        index = f"least(floor(try_divide({axis} - _from_{axis}, _span_{axis}) * _cuts), _cuts - 1)"
+        number = f"({number}) * _cuts + {index}"
+    return f"{number} AS _part"
+
+
+def _summarize(points: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """One node per key. The checkpoint fixes their ids before anything reads them."""
+    nodes = points.groupBy(*keys).agg(
+        F.count("*").alias("_points"),
         F.sum("weight").alias("weight"),
         *[F.min(axis).alias(axis) for axis in axes],
         *[F.max(axis).alias(f"upper_{axis}") for axis in axes],
-    ]
-
-
-def _numbered(nodes: DataFrame) -> DataFrame:
-    """Give each node an id. The checkpoint fixes the ids before anything reads them."""
+    )
     return checkpointed(nodes.withColumn("_node", F.monotonically_increasing_id()))

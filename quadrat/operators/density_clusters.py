@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.geometry import PLANE, cell_index, center_distance
+from quadrat.functions.geometry import AS_CENTER, CENTER, PLANE, cell_index, center_distance
 from quadrat.operators.components import connected_components
 from quadrat.operators.counting import circle_descent
-from quadrat.operators.crowds import crowd_rows, nearest_in_node, split_off_crowds
+from quadrat.operators.crowds import nearest_in_node, split_off_crowds
 from quadrat.operators.grid import CELL
 from quadrat.operators.joins import distance_join
 from quadrat.plans.frames import spread, union_all
@@ -22,6 +22,7 @@ from quadrat.plans.skew import Join, join_sized_for
 
 # The diagonal of a cell is then 0.94 of the radius, and near points are at most two cells apart.
 CELLS_PER_RADIUS = 1.5
+_TARGET = ["target_x", "target_y"]
 _FORWARD_STEPS = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
 
@@ -56,44 +57,49 @@ def dbscan(points: DataFrame, key: str, radius: float, min_points: int) -> DataF
 
 
 def _cluster_cores(cores: DataFrame, radius: float, join: Join) -> DataFrame:
-    """Add ``cluster_id`` to the core places. A cell stands in the graph as its lowest core place."""
-    outermost = ", ".join(
-        f"named_struct('x', {pick}(x, {axis}), 'y', {pick}(y, {axis}))" for axis in PLANE for pick in ("min_by", "max_by")
-    )
-    cells = checkpointed(cores.groupBy(*CELL).agg(F.min("place").alias("node"), F.expr(f"array({outermost}) AS rim")))
-    lone = cells.selectExpr("node AS left_id", "node AS right_id")
-    labels = connected_components(union_all([lone, *_cell_links(cells, cores, radius, join)]))
-    cell_clusters = join(cells, labels, ["node"]).selectExpr(*CELL, "component AS cluster_id")
-    return join(cores, cell_clusters, CELL).select("place", *PLANE, "cluster_id")
-
+    """Add ``cluster_id`` to the core places, by linking the cells that have core points near each other.
 
-def _cell_links(cells: DataFrame, cores: DataFrame, radius: float, join: Join) -> list[DataFrame]:
-    """The pairs of cells that have core points near each other.
-
-    The ``rim`` (a cell's westmost, eastmost, southmost and northmost core) settles most pairs. For the rest,
-    each core of one cell searches the other.
+    A cell stands in the graph as its lowest core place. Its ``rim`` is its westmost, eastmost, southmost and
+    northmost core, which are enough to find most links.
     """
+    rim = [
+        F.expr(f"struct({pick}(x, {axis}) AS x, {pick}(y, {axis}) AS y)")
+        for axis in PLANE
+        for pick in ("min_by", "max_by")
+    ]
+    cells = checkpointed(cores.groupBy(*CELL).agg(F.min("place").alias("node"), F.array(*rim).alias("rim")))
+    pairs = checkpointed(_neighboring_cells(cells, radius))
+    links = [
+        cells.selectExpr("node AS left_id", "node AS right_id"),
+        pairs.where("rims_touch").select("left_id", "right_id"),
+        _linked_by_any_cores(pairs.where("NOT rims_touch"), cores, radius, join),
+    ]
+    clusters = join(cells, connected_components(union_all(links)), ["node"]).selectExpr(*CELL, "component")
+    return join(cores, clusters, CELL).selectExpr("place", *PLANE, "component AS cluster_id")
+
+
+def _neighboring_cells(cells: DataFrame, radius: float) -> DataFrame:
+    """Each cell with every later *target* cell in its reach, that cell's bounds as a node, and ``rims_touch``."""
     steps = ", ".join(f"struct(cell_x + {dx}, cell_y + {dy})" for dx, dy in _FORWARD_STEPS)
-    looking = cells.selectExpr(
-        "node AS left_id", "rim AS own_rim", "cell_x AS own_x", "cell_y AS own_y", f"inline(array({steps})) AS (x, y)"
-    ).withColumnsRenamed({"x": "cell_x", "y": "cell_y"})
+    looking = cells.selectExpr("*", f"inline(array({steps})) AS (target_x, target_y)")
+    targets = cells.select(*CELL, "node", "rim").toDF(*_TARGET, "right_id", "other")
     gap = "sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))"
-    pairs = checkpointed(
-        looking.join(cells, list(CELL)).selectExpr(
-            "left_id",
-            "node AS right_id",
-            f"exists(own_rim, a -> exists(rim, b -> {gap} <= {radius}D)) AS is_linked",
-            *("own_x AS cell_x", "own_y AS cell_y"),
-            *("rim[0].x AS x", "rim[1].x AS upper_x", "rim[2].y AS y", "rim[3].y AS upper_y"),
-            *("cell_x AS target_x", "cell_y AS target_y"),
-        )
+    return looking.join(targets, _TARGET).selectExpr(
+        *CELL,
+        *_TARGET,
+        "node AS left_id",
+        "right_id",
+        f"exists(rim, a -> exists(other, b -> {gap} <= {radius}D)) AS rims_touch",
+        *[f"other[{index}].{name[-1]} AS {name}" for index, name in enumerate(("x", "upper_x", "y", "upper_y"))],
     )
 
-    target = ["target_x", "target_y"]
-    centers = cores.selectExpr(*CELL, "x AS center_x", "y AS center_y")
-    seekers = join(pairs.where("NOT is_linked"), centers, CELL).where(nearest_in_node() <= radius)
-    seekers = seekers.select("left_id", "right_id", "center_x", "center_y", *target)
-    members = cores.selectExpr("cell_x AS target_x", "cell_y AS target_y", *PLANE, "weight")
-    seekers, from_crowds = split_off_crowds(seekers, members, target, circle_descent(radius), crowd_rows(cores.sparkSession))
-    searched = union_all([join(seekers, members, target).drop(*target), *from_crowds]).where(center_distance() <= radius)
-    return [pairs.where("is_linked").select("left_id", "right_id"), searched.select("left_id", "right_id").distinct()]
+
+def _linked_by_any_cores(pairs: DataFrame, cores: DataFrame, radius: float, join: Join) -> DataFrame:
+    """Settle pairs of cells exactly: each core of the first that is in reach of the target searches it."""
+    centers = cores.select(*CELL, *PLANE).withColumnsRenamed(AS_CENTER)
+    seekers = join(pairs, centers, CELL).where(nearest_in_node() <= radius)
+    seekers = seekers.select("left_id", "right_id", *CENTER, *_TARGET)
+    members = cores.select(*CELL, *PLANE, "weight").toDF(*_TARGET, *PLANE, "weight")
+    seekers, from_crowds = split_off_crowds(seekers, members, _TARGET, circle_descent(radius))
+    searched = union_all([join(seekers, members, _TARGET).drop(*_TARGET), *from_crowds])
+    return searched.where(center_distance() <= radius).select("left_id", "right_id").distinct()

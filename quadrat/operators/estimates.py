@@ -28,7 +28,8 @@ def estimate_pair_count(boxes: DataFrame, points: DataFrame, matches: Column, po
     holds most of them, and the work stays linear however large the join is. Too few hits are retried with fewer
     colours, which for a small join ends in the exact count.
     """
-    meshed, meshes = fit_meshes(boxes)
+    # Colours make tests rare, so large cells with few copies of each box are cheapest.
+    meshed, meshes = fit_meshes(boxes, halvings=-3)
     colours = max(min(point_rows, sum(mesh.boxes for mesh in meshes)) // FIRST_PARTNERS_PER_ROW, 1)
     while True:
         listed = box_cells(meshed.withColumn("_cell_colour", F.pmod(F.xxhash64(F.lit("box"), *boxes.columns), colours)))
@@ -82,6 +83,7 @@ def stratified_sample(rows: DataFrame, key: str, strata: Sequence[str], size: in
     The keys with the lowest hashes are drawn, so neither row order nor partitioning changes the sample.
     """
     members = rows.select(key, *strata).distinct()
-    drawn = top_ranked(members.withColumn("_lot", F.xxhash64(F.lit(seed), key)), ["_lot", key], size, "_draw", by=strata)
+    lots = members.withColumn("_lot", F.xxhash64(F.lit(seed), key))
+    drawn = top_ranked(lots, ["_lot", key], size, "_draw", by=strata)
     sizes = members.groupBy(*strata).count()
     return drawn.join(sizes, list(strata)).selectExpr(key, *strata, f"count / least(count, {size}) AS weight")

@@ -69,7 +69,8 @@ class Grid:
 
     def holds(self) -> Column:
         """True for rows whose cell is in the grid."""
-        return F.expr(" AND ".join(f"{name} >= {first} AND {name} <= {last}" for name, (first, last) in self.ranges.items()))
+        bounds = [f"{name} >= {first} AND {name} <= {last}" for name, (first, last) in self.ranges.items()]
+        return F.expr(" AND ".join(bounds))
 
     def block_cells(self) -> Column:
         """How many cells of the grid are at most one step from the row's cell on every axis, itself included."""

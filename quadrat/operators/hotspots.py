@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.statistics import getis_ord_score
@@ -71,7 +71,9 @@ def local_moran(counts: DataFrame, grid: Grid) -> DataFrame:
         "((block_sum - count) / (block_cells - 1) - mean) / deviation AS _lag",
     )
     return standardised.selectExpr(
-        "* EXCEPT (_own, _lag)", "_own * _lag AS moran_i", "if(_own > 0, 'H', 'L') || if(_lag > 0, 'H', 'L') AS quadrant"
+        "* EXCEPT (_own, _lag)",
+        "_own * _lag AS moran_i",
+        "if(_own > 0, 'H', 'L') || if(_lag > 0, 'H', 'L') AS quadrant",
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +23,14 @@ from quadrat.functions.geometry import (
     great_circle_km,
     unit_vector,
 )
-from quadrat.operators.meshes import Mesh, box_cells, cell_keys, fit_meshes, join_on_cells, point_cells, size_columns
-from quadrat.plans.frames import small_table
-from quadrat.plans.lineage import checkpointed
-from quadrat.plans.sizing import broadcast_limit
+from quadrat.operators.meshes import box_cells, cell_keys, fit_meshes, join_on_cells, point_cells
+from quadrat.plans.frames import with_computed_once
+from quadrat.plans.lineage import stored
 from quadrat.plans.skew import salted_join
+from quadrat.settings import BROADCAST_BYTES
 
 _SPACE = ("u", "v", "w")
+_IN_SHAPE_BOX = "x >= shape.min_x AND x <= shape.max_x AND y >= shape.min_y AND y <= shape.max_y"
 
 
 def box_join(boxes: DataFrame, points: DataFrame, axes: Sequence[str] = PLANE) -> DataFrame:
@@ -65,68 +65,40 @@ def great_circle_join(left: DataFrame, right: DataFrame, kilometres: float) -> D
     left, right = _prefix_shared_columns(left.where(on_globe), right.where(on_globe))
     here, there = (F.col("left_x"), F.col("left_y")), (F.col("right_x"), F.col("right_y"))
     chord = 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2) + 1e-12
-    centers = right.withColumns({f"center_{axis}": value for axis, value in zip(_SPACE, unit_vector(*there))})
-    places = left.withColumns(dict(zip(_SPACE, unit_vector(*here))))
+    centers = with_computed_once(right, {f"center_{axis}": value for axis, value in zip(_SPACE, unit_vector(*there))})
+    places = with_computed_once(left, dict(zip(_SPACE, unit_vector(*here))))
+    squared_chord = " + ".join(f"({axis} - center_{axis}) * ({axis} - center_{axis})" for axis in _SPACE)
     pairs = box_join(centers.withColumns(circle_box(chord, _SPACE)), places, _SPACE)
-    measured = pairs.select(*left.columns, *right.columns, great_circle_km(*here, *there).alias("distance_km"))
+    near = pairs.where(f"{squared_chord} <= {chord * chord}D").select(*left.columns, *right.columns)
+    measured = with_computed_once(near, {"distance_km": great_circle_km(*here, *there)})
     return measured.where(F.col("distance_km") <= kilometres)
 
 
-def overlapping_pairs(boxes: DataFrame, key: str) -> DataFrame:
-    """Every pair of boxes that share a point, once, as ``left_id < right_id`` (their ``key``) and ``overlap_area``.
+def with_covering_shapes(
+    points: DataFrame, shapes: DataFrame, name: str, holds_point: str = _IN_SHAPE_BOX
+) -> DataFrame:
+    """Add to every point, null ones included, the array ``name`` of the rows of ``shapes`` that hold it.
 
-    Two size classes meet on a mesh that is coarse enough for both. A pair may share several of its cells, and is
-    reported by the one that holds the low corner of the overlap.
-    """
-    meshed, meshes = fit_meshes(boxes.select(F.col(key).alias("id"), *BOX))
-    class_pairs = list(combinations_with_replacement(meshes, 2))
-    shared_meshes = [
-        Mesh(number, tuple(map(max, rare.cell_sizes, common.cell_sizes)), rare.boxes, rare.listed_bytes)
-        for number, (rare, common) in enumerate(class_pairs)
-    ]
-    meetings = small_table(
-        boxes.sparkSession,
-        [(rare.number, common.number, mesh.number, *mesh.cell_sizes) for (rare, common), mesh in zip(class_pairs, shared_meshes)],
-        "_rare int, _common int, _mesh int, _size_x double, _size_y double",
-    ).selectExpr("*", "_rare = _common AS _same_class")
-
-    def listed_as(role: str) -> DataFrame:
-        members = meshed.drop(*size_columns()).withColumnRenamed("_mesh", role).join(F.broadcast(meetings), role)
-        return box_cells(members.selectExpr("*", *[f"floor(min_{a} / _size_{a}) AS first_{a}" for a in PLANE]))
-
-    others = listed_as("_rare").selectExpr(*cell_keys(), *[f"{c} AS other_{c}" for c in ("id", *BOX, "first_x", "first_y")])
-    width, height = (f"(least(max_{a}, other_max_{a}) - greatest(min_{a}, other_min_{a}))" for a in PLANE)
-    return (
-        join_on_cells(listed_as("_common"), others, shared_meshes)
-        .where("_cell_x = greatest(first_x, other_first_x) AND _cell_y = greatest(first_y, other_first_y)")
-        .where(f"(id < other_id OR NOT _same_class) AND {width} >= 0 AND {height} >= 0")
-        .selectExpr(
-            "least(id, other_id) AS left_id", "greatest(id, other_id) AS right_id", f"{width} * {height} AS overlap_area"
-        )
-    )
-
-
-def with_covering_boxes(points: DataFrame, boxes: DataFrame, name: str) -> DataFrame:
-    """Add to every point, null ones included, the array ``name`` of the rows of ``boxes`` that hold it.
-
-    This keeps one row per point without needing a key. While the boxes fit a broadcast, each point reads its
+    Shapes have box columns; ``holds_point`` may narrow the box down, as SQL over ``x``, ``y`` and ``shape``.
+    This keeps one row per point without needing a key. While the shapes fit a broadcast, each point reads its
     cell's short list and nothing is shuffled; beyond that, distinct places are joined and the lists joined back.
     """
-    meshed, meshes = fit_meshes(boxes)
-    listing = F.collect_list(F.struct(*boxes.columns))
-    if sum(mesh.listed_bytes for mesh in meshes) > broadcast_limit(boxes.sparkSession):
-        places = checkpointed(points.select(*PLANE).distinct())
-        covers = box_join(boxes, places).groupBy(*PLANE).agg(listing.alias(name))
-        return salted_join(points, covers, PLANE, "left").selectExpr(*points.columns, f"coalesce({name}, array()) AS {name}")
-
-    lists = box_cells(meshed).groupBy(*cell_keys()).agg(listing.alias("_listed"))
+    # Lists are filtered outside generated code, so short ones are worth extra copies.
+    meshed, meshes = fit_meshes(shapes, halvings=2)
+    shape = F.struct(*shapes.columns)
+    if sum(mesh.listed_bytes for mesh in meshes) > BROADCAST_BYTES.of(shapes):
+        pairs = box_join(shapes, stored(points.select(*PLANE).distinct())).withColumn("shape", shape)
+        covers = pairs.where(holds_point).groupBy(*PLANE).agg(F.collect_list("shape").alias(name))
+        joined = salted_join(points, covers, PLANE, "left")
+        return joined.selectExpr(*points.columns, f"coalesce({name}, array()) AS {name}")
+
+    lists = box_cells(meshed).groupBy(*cell_keys()).agg(F.collect_list(shape).alias("_listed"))
     found = points
     for mesh in meshes:
         nearby = point_cells(found, [mesh]).join(F.broadcast(lists), cell_keys(), "left")
         found = nearby.selectExpr(*found.columns, f"coalesce(_listed, array()) AS _near_{mesh.number}")
-    candidates = f"concat({', '.join(f'_near_{mesh.number}' for mesh in meshes)})"
-    holds_point = " AND ".join(f"{axis} >= box.min_{axis} AND {axis} <= box.max_{axis}" for axis in PLANE)
-    return found.selectExpr(*points.columns, f"explode(array(filter({candidates}, box -> {holds_point}))) AS {name}")
+    holders = " || ".join(f"filter(_near_{mesh.number}, shape -> {holds_point})" for mesh in meshes)
+    return found.selectExpr(*points.columns, f"explode(array({holders})) AS {name}")
 
 
 def _prefix_shared_columns(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,6 @@ a point meet in at most one cell, so no pair has to be removed as a repeat.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,10 +18,12 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
 from quadrat.plans.frames import union_all
-from quadrat.plans.sizing import broadcast_limit, row_bytes
+from quadrat.plans.sizing import row_bytes
 from quadrat.plans.skew import salted_join
+from quadrat.settings import BROADCAST_BYTES
 
-# Lengths are handled as powers of two, and these three constants are exponents.
+# Lengths are handled as powers of two, and these three constants are exponents: a box more than 8 usual cells
+# long moves to a mesh whose cells are 16 times as long, and so on.
 SHORTEST_SIDE = -24
 MOST_CELLS_PER_SIDE = 3
 CELL_GROWTH = 4
@@ -49,11 +50,12 @@ def size_columns(axes: Sequence[str] = PLANE) -> list[str]:
     return [f"_size_{axis}" for axis in axes]
 
 
-def fit_meshes(boxes: DataFrame, axes: Sequence[str] = PLANE) -> tuple[DataFrame, list[Mesh]]:
+def fit_meshes(boxes: DataFrame, axes: Sequence[str] = PLANE, halvings: int = 0) -> tuple[DataFrame, list[Mesh]]:
     """Choose meshes from a histogram of side lengths, in one pass over the boxes.
 
     Returns the boxes with their mesh (``_mesh`` and ``size_columns``) and at least one mesh, smallest first.
-    Boxes with null, infinite or inverted bounds hold no point and are left out.
+    Boxes with null, infinite or inverted bounds hold no point and are left out. Each of the ``halvings`` of the
+    cells, which may be negative, trades more copies of a box for fewer needless tests.
     """
     usable = boxes.where(" AND ".join(f"max_{axis} - min_{axis} BETWEEN 0 AND 1e300" for axis in axes))
     sides = [f"int(ceil(log2(greatest(max_{axis} - min_{axis}, pow(2, {SHORTEST_SIDE})))))" for axis in axes]
@@ -63,18 +65,18 @@ def fit_meshes(boxes: DataFrame, axes: Sequence[str] = PLANE) -> tuple[DataFrame
         .collect()
     )
     # In the plane, cells of half the usual side save more tests than their copies cost; in space they do not.
-    finest = [_median_side(histogram, axis) - (1 if len(axes) <= 2 else 0) for axis in axes]
+    usual = [_median_side(histogram, axis) - (1 if len(axes) <= 2 else 0) for axis in axes]
 
     growths = [
         f"int(greatest(ceil(({side} - ({cell + MOST_CELLS_PER_SIDE})) / {CELL_GROWTH}), 0))"
-        for side, cell in zip(sides, finest)
+        for side, cell in zip(sides, usual)
     ]
     number = " + ".join(f"{growth} * {_AXIS_RADIX**place}" for place, growth in enumerate(growths))
     sizes = [
-        f"pow(2, {cell} + {CELL_GROWTH} * {growth}) AS {name}"
-        for cell, growth, name in zip(finest, growths, size_columns(axes))
+        f"pow(2, {cell - halvings} + {CELL_GROWTH} * {growth}) AS {name}"
+        for cell, growth, name in zip(usual, growths, size_columns(axes))
     ]
-    return usable.selectExpr("*", f"{number} AS _mesh", *sizes), _meshes_in_use(histogram, axes, finest)
+    return usable.selectExpr("*", f"{number} AS _mesh", *sizes), _meshes_in_use(histogram, axes, usual, halvings)
 
 
 def box_cells(meshed_boxes: DataFrame, axes: Sequence[str] = PLANE) -> DataFrame:
@@ -97,7 +99,9 @@ def point_cells(points: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] =
     return on_meshes(points, meshes, axes).selectExpr(f"* EXCEPT ({', '.join(size_columns(axes))})", *cells)
 
 
-def join_on_cells(probes: DataFrame, listed: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] = PLANE) -> DataFrame:
+def join_on_cells(
+    probes: DataFrame, listed: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] = PLANE
+) -> DataFrame:
     """Join rows keyed by ``cell_keys`` with the listed boxes of their cell.
 
     As many meshes as fit the broadcast limit are broadcast, so a few oddly sized boxes never cause a shuffle of
@@ -106,7 +110,7 @@ def join_on_cells(probes: DataFrame, listed: DataFrame, meshes: Sequence[Mesh],
     keys = cell_keys(axes)
     smallest_first = sorted(meshes, key=lambda mesh: mesh.listed_bytes)
     totals = accumulate(mesh.listed_bytes for mesh in smallest_first)
-    limit = broadcast_limit(listed.sparkSession)
+    limit = BROADCAST_BYTES.of(listed)
     small = [mesh.number for mesh, total in zip(smallest_first, totals) if total <= limit]
     if len(small) == len(meshes):
         return probes.join(F.broadcast(listed), keys)
@@ -124,21 +128,15 @@ def _median_side(histogram: list[Row], axis: str) -> int:
     return next((row[axis] for row, boxes in zip(ordered, reached) if boxes >= half), 0)
 
 
-def _meshes_in_use(histogram: list[Row], axes: Sequence[str], finest: Sequence[int]) -> list[Mesh]:
-    boxes, listed_bytes = Counter(), Counter()
+def _meshes_in_use(histogram: list[Row], axes: Sequence[str], usual: Sequence[int], halvings: int) -> list[Mesh]:
+    meshes: dict[int, Mesh] = {}
     for row in histogram:
-        spans = [row[axis] - cell for axis, cell in zip(axes, finest)]
-        growths = tuple(max(math.ceil((span - MOST_CELLS_PER_SIDE) / CELL_GROWTH), 0) for span in spans)
-        copies = math.prod(2 ** max(span - CELL_GROWTH * growth, 0) + 1 for span, growth in zip(spans, growths))
-        boxes[growths] += row["boxes"]
-        listed_bytes[growths] += copies * row["bytes"]
-    meshes = [
-        Mesh(
-            number=sum(growth * _AXIS_RADIX**place for place, growth in enumerate(growths)),
-            cell_sizes=tuple(2.0 ** (cell + CELL_GROWTH * growth) for cell, growth in zip(finest, growths)),
-            boxes=boxes[growths],
-            listed_bytes=listed_bytes[growths],
-        )
-        for growths in list(boxes) or [(0,) * len(axes)]
-    ]
-    return sorted(meshes, key=lambda mesh: (mesh.listed_bytes, mesh.number))
+        sides = [row[axis] for axis in axes]
+        excesses = [side - cell - MOST_CELLS_PER_SIDE for side, cell in zip(sides, usual)]
+        growths = [max(math.ceil(excess / CELL_GROWTH), 0) for excess in excesses]
+        cells = [cell - halvings + CELL_GROWTH * growth for cell, growth in zip(usual, growths)]
+        copies = math.prod(2 ** max(side - cell, 0) + 1 for side, cell in zip(sides, cells))
+        number = sum(growth * _AXIS_RADIX**place for place, growth in enumerate(growths))
+        _, sizes, boxes, listed_bytes = meshes.get(number, Mesh(number, tuple(2.0**cell for cell in cells)))
+        meshes[number] = Mesh(number, sizes, boxes + row["boxes"], listed_bytes + copies * row["bytes"])
+    return sorted(meshes.values(), key=lambda mesh: (mesh.listed_bytes, mesh.number)) or [Mesh(0, (1.0,) * len(axes))]

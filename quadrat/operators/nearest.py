@@ -27,6 +27,7 @@ from quadrat.plans.skew import balanced_join
 EVERYWHERE = 4 * COORDINATE_LIMIT
 # Candidates have to be sorted, not just tested, so even a handful of circles should descend into a full cell.
 FEW_CIRCLES = 4
+# Up to this many sites are listed by tile, the extent being cut into these numbers of tiles per side in turn.
 MAX_RASTER_SITES = 20_000
 RASTER_SIDES = (4, 16, 128)
 
@@ -48,12 +49,12 @@ def nearest_join(points: DataFrame, sites: DataFrame, site_key: str, k: int) ->
         in_reach = nearest_in_node() <= F.col("radius")
         return stored(pairs.where(in_reach).withColumn("radius", F.least("radius", enough)).where(in_reach))
 
-    boxed = circles.withColumns(circle_box(F.col("radius")))
-    found = candidates(boxed, contenders, Descent(shrink, settled=F.lit(False)), FEW_CIRCLES)
+    descent = Descent(shrink, settled=F.lit(False), few_shapes=FEW_CIRCLES)
+    found = candidates(circles.withColumns(circle_box(F.col("radius"))), contenders, descent)
     measured = found.withColumn("distance", center_distance()).where("distance <= radius")
-    nearest = top_ranked(measured.select(*CENTER, site_key, "distance"), ["distance", site_key], k, "near_rank", by=CENTER)
-    answers = checkpointed(nearest.withColumnsRenamed(AS_POINT))
-    return balanced_join(points, answers, PLANE).select(*points.columns, "near_rank", site_key, "distance")
+    offers = measured.select(*CENTER, site_key, "distance").withColumnsRenamed(AS_POINT)
+    nearest = checkpointed(top_ranked(offers, ["distance", site_key], k, "near_rank", by=PLANE))
+    return balanced_join(points, nearest, PLANE).select(*points.columns, "near_rank", site_key, "distance")
 
 
 def with_nearest_site(points: DataFrame, sites: DataFrame, site_key: str, extent: Rectangle) -> DataFrame:
@@ -81,22 +82,21 @@ def _search_circles(places: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     along = "IGNORE NULLS OVER (PARTITION BY _stretch ORDER BY _coarse, _fine)"
     beside = [f"{side}(_site, {steps}) {along}" for side in ("lag", "lead") for steps in range(1, k + 1)]
     distances = "transform(array_compact(_beside), s -> sqrt((s.x - x) * (s.x - x) + (s.y - y) * (s.y - y)))"
+    radius = f"coalesce(get(sort_array({distances}), {k - 1}), {EVERYWHERE}D)"
     return (
         stretches.selectExpr("*", f"array({', '.join(beside)}) AS _beside")
         .where("_site IS NULL")
-        .selectExpr(
-            "x AS center_x", "y AS center_y", f"coalesce(get(sort_array({distances}), {k - 1}), {EVERYWHERE}D) AS radius"
-        )
+        .selectExpr("x AS center_x", "y AS center_y", f"{radius} AS radius")
     )
 
 
 def _z_order() -> dict[str, Column]:
     """The position of ``x, y`` on a Z-order curve, in two words. Reading bits as base-4 digits spaces them out."""
-    scaled = [f"floor(({axis} + {COORDINATE_LIMIT}D) * {2**30})" for axis in PLANE]
-    words = {"_coarse": [f"{value} DIV {2**28}" for value in scaled], "_fine": [f"{value} % {2**28}" for value in scaled]}
+    x, y = (f"floor(({axis} + {COORDINATE_LIMIT}D) * {2**30})" for axis in PLANE)
+    words = {"_coarse": f"DIV {2**28}", "_fine": f"% {2**28}"}
     return {
-        name: F.expr(f"2 * bigint(conv(bin({x}), 4, 10)) + bigint(conv(bin({y}), 4, 10))")
-        for name, (x, y) in words.items()
+        name: F.expr(f"2 * bigint(conv(bin({x} {word}), 4, 10)) + bigint(conv(bin({y} {word}), 4, 10))")
+        for name, word in words.items()
     }
 
 
@@ -112,7 +112,8 @@ def _possible_nearest(sites: DataFrame, site_key: str, extent: Rectangle) -> Dat
         cuts, intervals = fine // coarse, []
         for axis, size in _tile_size(extent, fine).items():
             tile = f"_tile_{axis}"
-            listed = listed.withColumn(tile, F.expr(f"explode(sequence({tile} * {cuts}, {tile} * {cuts} + {cuts - 1}))"))
+            children = F.expr(f"sequence({tile} * {cuts}, {tile} * {cuts} + {cuts - 1})")
+            listed = listed.withColumn(tile, F.explode(children))
             # The margin covers points that floating-point error puts just outside their tile.
             lower, upper = (F.expr(f"{origin[axis]}D + ({tile} + {edge}D) * {size}D") for edge in (-1e-3, 1 + 1e-3))
             intervals.append((F.col(axis), lower, upper))
@@ -129,11 +130,19 @@ def _nearest_by_tile(points: DataFrame, tiles: DataFrame, site_key: str, extent:
         f"_tile_{axis}": F.greatest(F.least(cell_index(F.col(axis) - origin[axis], size), F.lit(side - 1)), F.lit(0))
         for axis, size in _tile_size(extent, side).items()
     }
-    lists = tiles.groupBy(*tile_of).agg(F.collect_list(F.struct(site_key, *PLANE)).alias("_sites"))
-    offer = f"struct(sqrt((x - s.x) * (x - s.x) + (y - s.y) * (y - s.y)) AS distance, s.{site_key})"
+
+    def offers(role: str) -> tuple[DataFrame, Column, Column]:
+        listed = F.broadcast(tiles.select([F.col(name).alias(f"_{role}_{name.lstrip('_')}") for name in tiles.columns]))
+        same_tile = F.expr(f"_tile_x = _{role}_tile_x AND _tile_y = _{role}_tile_y")
+        return listed, same_tile, length(F.expr(f"x - _{role}_x"), F.expr(f"y - _{role}_y"))
+
+    # The nearest site is the one that no rival beats. An anti join finds it without grouping, so without a shuffle.
+    (sites, site_tile, distance), (rivals, rival_tile, rival_distance) = offers("site"), offers("rival")
+    wins_tie = (rival_distance == F.col("distance")) & (F.col(f"_rival_{site_key}") < F.col(site_key))
     return (
         points.withColumns(tile_of)
-        .join(F.broadcast(lists), list(tile_of))
-        .selectExpr(*points.columns, f"inline(array(array_min(transform(_sites, s -> {offer}))))")
+        .join(sites, site_tile)
+        .withColumns({"distance": distance, site_key: F.col(f"_site_{site_key}")})
+        .join(rivals, rival_tile & ((rival_distance < F.col("distance")) | wins_tie), "left_anti")
         .select(*points.columns, site_key, "distance")
     )

@@ -10,7 +10,8 @@ from quadrat.functions.geometry import BOX, PLANE
 from quadrat.functions.in_task import trace_rings
 from quadrat.operators.components import connected_components
 from quadrat.operators.grid import Grid
-from quadrat.operators.joins import box_join, overlapping_pairs
+from quadrat.operators.joins import box_join
+from quadrat.operators.overlaps import overlapping_pairs
 from quadrat.plans.frames import shuffle_tasks, union_all
 from quadrat.plans.lineage import checkpointed
 from quadrat.plans.skew import balanced_join
@@ -105,12 +106,13 @@ def region_polygons(cells: DataFrame, grid: Grid) -> DataFrame:
         return borders.map(lambda steps: [[list(corner) for corner in ring] for ring in trace_rings(map(tuple, steps))])
 
     trace = F.pandas_udf(to_rings, "array<array<array<bigint>>>")
-    traced = border.groupBy("region").agg(F.collect_list("side").alias("sides")).select("region", trace("sides").alias("rings"))
+    borders = border.groupBy("region").agg(F.collect_list("side").alias("sides"))
+    # Decimal arithmetic gives corners such as -73.93 rather than -73.93000000000001.
     scaled = f"transform(rings, ring -> transform(ring, corner -> transform(corner, i -> double(i * {grid.step}BD))))"
-    return traced.selectExpr("region", f"{scaled} AS rings")
+    return borders.select("region", trace("sides").alias("rings")).selectExpr("region", f"{scaled} AS rings")
 
 
 def polygon_wkt(rings: str) -> Column:
     """The well-known text of a ``rings`` column."""
-    ring_texts = f"transform({rings}, ring -> '(' || array_join(transform(ring, c -> c[0] || ' ' || c[1]), ', ') || ')')"
-    return F.expr(f"'POLYGON (' || array_join({ring_texts}, ', ') || ')'")
+    corners = "array_join(transform(ring, corner -> corner[0] || ' ' || corner[1]), ', ')"
+    return F.expr(f"'POLYGON (' || array_join(transform({rings}, ring -> '(' || {corners} || ')'), ', ') || ')'")

@@ -10,7 +10,10 @@ from quadrat.operators.parsing import classify_rectangles, with_number, with_num
 from quadrat.plans.frames import union_all
 from quadrat.plans.lineage import checkpointed
 
-_ARITY = r"CASE WHEN query_name RLIKE r'(?i)^rangequery\z' THEN 1 WHEN query_name RLIKE r'(?i)^distancequery\z' THEN 2 END"
+_ARITY = r"""CASE
+    WHEN query_name RLIKE r'(?i)^rangequery\z' THEN 1
+    WHEN query_name RLIKE r'(?i)^distancequery\z' THEN 2
+END"""
 _STATUS = """CASE
     WHEN arity IS NULL THEN 'unknown_name'
     WHEN size(arguments) <> arity THEN 'wrong_arity'

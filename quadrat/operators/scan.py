@@ -13,10 +13,15 @@ from quadrat.plans.frames import small_table, spread
 from quadrat.plans.lineage import checkpointed
 
 SHORTLIST = 5_000
-_WINDOW = "cell_x bigint, cell_y bigint, reach int, first_day int, day_count int, pickups bigint, expected double, score double"
+_PICK = (
+    "pick_no int, cell_x bigint, cell_y bigint, reach int, start_date int, day_count int, "
+    "pickups bigint, expected double, score double"
+)
 
 
-def strongest_outbreaks(daily: DataFrame, area: Grid, period: Period, picks: int, max_reach: int, max_days: int) -> DataFrame:
+def strongest_outbreaks(
+    daily: DataFrame, area: Grid, period: Period, picks: int, max_reach: int, max_days: int
+) -> DataFrame:
     """Pick, one by one, the highest-scoring windows that share no cell day with an earlier pick.
 
     A window is the cells within ``reach`` of a centre over ``day_count`` days. It is expected to hold its cells'
@@ -24,55 +29,62 @@ def strongest_outbreaks(daily: DataFrame, area: Grid, period: Period, picks: int
     returns a shortlist of the best; whenever the picks use that up, it is asked for the best of what is left.
     """
     daily = checkpointed(daily.select(*CELL, period.index_of(F.col("pickup_date")).alias("day"), "count"))
-    windows = _scored_windows(daily, area, period, max_reach, max_days)
+    day_totals = dict(daily.groupBy("day").agg(F.sum("count")).collect())
+    squares = spread(checkpointed(_series_of_squares(spread(daily), area, period, max_reach)))
+    windows = _scored_windows(squares, [day_totals.get(day, 0) for day in range(period.days)], max_days)
     best_first = [F.desc("score"), "reach", "day_count", "first_day", *CELL]
 
     chosen: list[Row] = []
     while len(chosen) < picks:
         shortlist = windows.orderBy(*best_first).limit(SHORTLIST).collect()
         for window in shortlist:
-            if len(chosen) < picks and not any(_overlap(window, pick) for pick in chosen):
+            if len(chosen) < picks and not any(_overlaps(window, pick) for pick in chosen):
                 chosen.append(window)
-                windows = windows.where(~_overlap(windows, window))
+                windows = windows.where(~_overlaps(windows, window))
         if len(shortlist) < SHORTLIST:
             break
 
-    numbered = small_table(daily.sparkSession, [(n, *pick) for n, pick in enumerate(chosen, 1)], f"pick_no int, {_WINDOW}")
-    return numbered.withColumn("first_day", period.date_at(F.col("first_day"))).withColumnRenamed("first_day", "start_date")
+    numbered = small_table(daily.sparkSession, [(number, *pick) for number, pick in enumerate(chosen, 1)], _PICK)
+    return numbered.withColumn("start_date", period.date_at(F.col("start_date")))
 
 
-def _overlap(window: Row | DataFrame, pick: Row) -> bool | Column:
+def _overlaps(window: Row | DataFrame, pick: Row) -> bool | Column:
     """Whether a window, or each row of a DataFrame of windows, shares a cell day with a pick."""
-    shares = (window["first_day"] < pick.first_day + pick.day_count) & (window["first_day"] + window["day_count"] > pick.first_day)
+    start, end = window["first_day"], window["first_day"] + window["day_count"]
+    shares = (start < pick.first_day + pick.day_count) & (end > pick.first_day)
     for axis in CELL:
         apart, reach = window[axis] - pick[axis], window["reach"] + pick.reach
         shares = shares & (apart <= reach) & (-apart <= reach)
     return shares
 
 
-def _scored_windows(daily: DataFrame, area: Grid, period: Period, max_reach: int, max_days: int) -> DataFrame:
-    day_totals = dict(daily.groupBy("day").agg(F.sum("count")).collect())
-    before_day = [0, *accumulate(day_totals.get(day, 0) for day in range(period.days))]
-    total, before = f"{before_day[-1]}L", f"array({', '.join(f'{count}L' for count in before_day)})"
-
+def _series_of_squares(daily: DataFrame, area: Grid, period: Period, max_reach: int) -> DataFrame:
+    """For each centre and ``reach``: the ``series`` of the square's daily counts, and their ``square_total``."""
     within_reach = [F.expr(f"sum(if(steps <= {reach}, count, 0))") for reach in range(max_reach + 1)]
-    squares = (
-        scatter(spread(daily), area, max_reach)
+    series = f"transform(sequence(0, {period.days - 1}), day -> coalesce(by_day[day][reach], 0))"
+    return (
+        scatter(daily, area, max_reach)
         .groupBy(*CELL, "day")
         .agg(F.array(*within_reach).alias("sums"))
         .groupBy(*CELL)
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "sums"))).alias("by_day"))
         .selectExpr("*", f"explode(sequence(0, {max_reach})) AS reach")
-        .selectExpr(*CELL, "reach", f"transform(sequence(0, {period.days - 1}), d -> coalesce(by_day[d][reach], 0)) AS series")
-        .selectExpr("*", "aggregate(series, 0L, (sum, count) -> sum + count) AS square_total")
+        .selectExpr(*CELL, "reach", f"{series} AS series")
+        .selectExpr("*", "aggregate(series, 0L, (total, count) -> total + count) AS square_total")
     )
+
+
+def _scored_windows(squares: DataFrame, day_totals: list[int], max_days: int) -> DataFrame:
+    """Every run of up to ``max_days`` days of every square that holds more than expected, with its score."""
+    total = f"{sum(day_totals)}L"
+    before = f"array({', '.join(f'{count}L' for count in accumulate(day_totals, initial=0))})"
+    days_total = f"({before}[first_day + day_count] - {before}[first_day])"
     observed = " + ".join(f"if(day_count > {day}, series[first_day + {day}], 0)" for day in range(max_days))
-    expected = f"try_divide(double(square_total) * ({before}[first_day + day_count] - {before}[first_day]), {total})"
+    expected = f"try_divide(double(square_total) * {days_total}, {total})"
     score = f"pickups * ln(pickups / expected) + ({total} - pickups) * ln(({total} - pickups) / ({total} - expected))"
     return (
-        checkpointed(spread(checkpointed(squares)))
-        .selectExpr("*", f"explode(sequence(0, {period.days - 1})) AS first_day")
-        .selectExpr("*", f"explode(sequence(1, least({max_days}, {period.days} - first_day))) AS day_count")
+        squares.selectExpr("*", "explode(sequence(0, size(series) - 1)) AS first_day")
+        .selectExpr("*", f"explode(sequence(1, least({max_days}, size(series) - first_day))) AS day_count")
         .selectExpr(*CELL, "reach", "first_day", "day_count", f"{observed} AS pickups", f"{expected} AS expected")
         .where("pickups > expected")
         .selectExpr("*", f"{score} AS score")

@@ -27,16 +27,19 @@ def significant_scores(scores: DataFrame, tests: int, confidences: Sequence[int]
     """
     scores = checkpointed(scores.withColumn("_strength", F.abs("g_score")))
     positions = value_positions(scores, "_strength").withColumn("_p", two_sided_p(F.col("_strength")))
-    weakest = [
-        f"min(_strength) FILTER (WHERE _p <= {(100 - level) / 100}D * (rows_above + rows_equal) / {tests}) AS at_{level}"
-        for level in confidences
+    levels = sorted(confidences, reverse=True)
+    share_of_tests = f"(rows_above + rows_equal) / {tests}"
+    weakest_to_pass = [
+        f"min(_strength) FILTER (WHERE _p <= {(100 - level) / 100}D * {share_of_tests}) AS at_{level}"
+        for level in levels
     ]
-    cutoffs = positions.selectExpr(*weakest).select(F.struct("*"))
-    passes = " ".join(f"WHEN _strength >= _cutoffs.at_{level} THEN {level}" for level in sorted(confidences, reverse=True))
+    cutoffs = positions.selectExpr(*weakest_to_pass).select(F.struct("*"))
+    passes = " ".join(f"WHEN _strength >= _cutoffs.at_{level} THEN {level}" for level in levels)
     return (
         scores.withColumn("_cutoffs", cutoffs.scalar())
-        .selectExpr("* EXCEPT (_strength, _cutoffs)", "if(g_score > 0, 'hot', 'cold') AS kind", f"CASE {passes} END AS confidence")
+        .selectExpr("*", "if(g_score > 0, 'hot', 'cold') AS kind", f"CASE {passes} END AS confidence")
         .where("confidence IS NOT NULL")
+        .drop("_strength", "_cutoffs")
     )
 
 
@@ -47,9 +50,9 @@ def permutation_p_values(counts: DataFrame, grid: Grid, trials: int = 999, seed:
     All cells share each trial's draw. The few that find themselves in it take a spare cell instead.
     """
     counts = checkpointed(counts)
-    draws = checkpointed(_random_neighbours(counts, grid, trials, seed))
-    blocks = block_sums(spread(counts), grid).withColumns({"_cell": grid.cell_number(), "_need": F.expr("block_sum - count")})
-    blocks = checkpointed(blocks)
+    draws = checkpointed(_random_neighbors(counts, grid, trials, seed))
+    blocks = block_sums(spread(counts), grid).selectExpr("*", "block_sum - count AS _need")
+    blocks = checkpointed(blocks.withColumn("_cell", grid.cell_number()))
 
     # Both tables of draws are bounded by the number of trials.
     drawn_sums = draws.groupBy("block_cells").agg(F.collect_list("_sum").alias("_sums"))
@@ -72,7 +75,7 @@ def permutation_p_values(counts: DataFrame, grid: Grid, trials: int = 999, seed:
     )
 
 
-def _random_neighbours(counts: DataFrame, grid: Grid, trials: int, seed: int) -> DataFrame:
+def _random_neighbors(counts: DataFrame, grid: Grid, trials: int, seed: int) -> DataFrame:
     """Per trial and block size: different random ``_cells``, the ``_sum`` of their counts, and a ``_spare`` count."""
     sizes = sorted({math.prod(sides) for sides in product(*[{min(2, cells), min(3, cells)} for cells in grid.lengths])})
     picks = _PICKS_PER_CELL * sizes[-1] if grid.size < 1_000 else 2 * sizes[-1]

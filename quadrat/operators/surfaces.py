@@ -40,13 +40,14 @@ def kernel_density(points: DataFrame, area: Grid, bandwidth: float) -> DataFrame
     for axis, (cell, (first, last)) in zip(PLANE, area.ranges.items()):
         lowest = f"greatest(ceil(({axis} - {bandwidth}D) / {area.step}D - 0.5), {first})"
         highest = f"least(floor(({axis} + {bandwidth}D) / {area.step}D - 0.5), {last})"
-        reached = reached.where(f"{lowest} <= {highest}").selectExpr("*", f"explode(sequence({lowest}, {highest})) AS {cell}")
+        reached = reached.where(f"{lowest} <= {highest}")
+        reached = reached.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS {cell}")
     dx, dy = (F.expr(f"{axis} - ({cell} + 0.5D) * {area.step}D") for axis, cell in zip(PLANE, CELL))
     closeness = F.greatest(1 - (dx * dx + dy * dy) / (bandwidth * bandwidth), F.lit(0.0))
-    shares = reached.select(*CELL, (3 / (math.pi * bandwidth * bandwidth) * closeness * closeness).alias("density"))
-    nothing = with_every_cell(points.sparkSession.range(1, numPartitions=1), area).selectExpr(*CELL, "0D AS density")
-    total = F.sum("density")
-    return shares.unionByName(nothing).groupBy(*CELL).agg(F.when(total < NEGLIGIBLE_DENSITY, 0.0).otherwise(total).alias("density"))
+    shares = reached.select(*CELL, (3 / (math.pi * bandwidth * bandwidth) * closeness * closeness).alias("share"))
+    nothing = with_every_cell(points.sparkSession.range(1, numPartitions=1), area).selectExpr(*CELL, "0D AS share")
+    density = F.expr(f"if(sum(share) < {NEGLIGIBLE_DENSITY}D, 0, sum(share))")
+    return shares.unionByName(nothing).groupBy(*CELL).agg(density.alias("density"))
 
 
 def quadtree_leaves(points: DataFrame, parts: int, max_depth: int) -> DataFrame:
@@ -90,21 +91,30 @@ def climb_to_peaks(points: DataFrame, step: float) -> DataFrame:
     Height is the count of the tile's 3x3 block. A tile leads to the highest occupied tile of that block, the lowest
     indexes winning ties. Every pass lets each tile jump to its target's target, which halves the way that is left.
     """
-    tiles = Grid(step, _UNBOUNDED, _UNBOUNDED)
+    ways = stored(_first_steps(points, Grid(step, _UNBOUNDED, _UNBOUNDED)))
+    while not ways.where("NOT arrived").isEmpty():
+        onward = ways.select(*TILE, F.struct("peak_x", "peak_y", "hops", "arrived")).toDF("peak_x", "peak_y", "next")
+        jumped = (
+            ways.where("NOT arrived")
+            .join(onward, ["peak_x", "peak_y"])
+            .selectExpr(*TILE, "height", "next.peak_x", "next.peak_y", "hops + next.hops AS hops", "next.arrived")
+        )
+        ways = stored(ways.where("arrived").unionByName(jumped))
+    return ways.drop("arrived")
+
+
+def _first_steps(points: DataFrame, tiles: Grid) -> DataFrame:
+    """Each occupied tile offers itself to its block, and takes the best offer as its peak so far."""
     counts = spread(checkpointed(assign_cells(points, tiles).groupBy(*CELL).count()))
-    heights = block_sums(counts, tiles).where("count > 0")
-    offers = scatter(heights.selectExpr(*CELL, "block_sum AS height", "cell_x AS peak_x", "cell_y AS peak_y"), tiles)
-    ways = (
-        offers.groupBy(*CELL)
-        .agg(F.expr("max(if(steps = 0, height, NULL)) AS height"), F.expr("min(struct(-height, peak_x, peak_y, steps)) AS lead"))
+    occupied = block_sums(counts, tiles).where("count > 0")
+    offers = scatter(occupied.selectExpr(*CELL, "block_sum AS height", "cell_x AS peak_x", "cell_y AS peak_y"), tiles)
+    return (
+        offers.withColumnsRenamed(dict(zip(CELL, TILE)))
+        .groupBy(*TILE)
+        .agg(
+            F.expr("max(if(steps = 0, height, NULL)) AS height"),
+            F.expr("min(struct(-height, peak_x, peak_y, int(steps) AS hops)) AS best"),
+        )
         .where("height IS NOT NULL")
-        .selectExpr("cell_x AS tile_x", "cell_y AS tile_y", "height", "lead.peak_x", "lead.peak_y", "int(lead.steps) AS hops")
-        .withColumn("arrived", F.col("hops") == 0)
+        .selectExpr(*TILE, "height", "best.peak_x", "best.peak_y", "best.hops", "best.hops = 0 AS arrived")
     )
-    while not (climbing := (ways := stored(ways)).where("NOT arrived")).isEmpty():
-        onward = ways.selectExpr("tile_x AS peak_x", "tile_y AS peak_y", "struct(peak_x, peak_y, hops, arrived) AS next")
-        jumped = climbing.join(onward, ["peak_x", "peak_y"]).selectExpr(
-            *TILE, "height", "next.peak_x", "next.peak_y", "hops + next.hops AS hops", "next.arrived"
-        )
-        ways = ways.where("arrived").unionByName(jumped)
-    return ways.drop("arrived")

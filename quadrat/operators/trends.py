@@ -33,12 +33,14 @@ def hot_spot_trends(daily: DataFrame, area: Grid, period: Period, critical_score
     )
     series = f"transform(sequence(0, {period.days - 1}), day -> coalesce(_by_day[day], 0))"
     s, z = F.col("trend_s"), F.col("trend_z")
+    standardised = F.when(s == 0, 0.0).otherwise((s - F.sign(s)) / F.sqrt(mann_kendall_variance("_series")))
+    verdict = F.when(z > critical_score, "rising").when(z < -critical_score, "fading").otherwise("steady")
     return (
         cells.where("hot_days > 0")
         .withColumn("_series", F.expr(series))
         .withColumn("trend_s", mann_kendall_s("_series"))
-        .withColumn("trend_z", F.when(s == 0, 0.0).otherwise((s - F.sign(s)) / F.sqrt(mann_kendall_variance("_series"))))
-        .withColumn("trend", F.when(z > critical_score, "rising").when(z < -critical_score, "fading").otherwise("steady"))
+        .withColumn("trend_z", standardised)
+        .withColumn("trend", verdict)
         .drop("_by_day", "_series")
     )
 
@@ -47,19 +49,18 @@ def weekly_hot_set_overlaps(daily: DataFrame, area: Grid, period: Period, k: int
     """For each pair of weeks of the period, from 1: how many of their ``k`` hottest cells they share, and Jaccard."""
     week = F.floor(period.index_of(F.col("pickup_date")) / DAYS_PER_WEEK).cast("int") + 1
     weekly = daily.groupBy(week.alias("week"), *CELL).agg(F.sum("count").alias("count"))
-    hot_sets = hottest_cells(weekly, area, k, by=["week"]).groupBy("week").agg(F.collect_list(area.cell_number()).alias("cells"))
+    hottest = hottest_cells(weekly, area, k, by=["week"])
+    hot_sets = hottest.groupBy("week").agg(F.collect_list(area.cell_number()).alias("cells"))
 
     weeks = range(1, (period.days - 1) // DAYS_PER_WEEK + 2)
     pairs = small_table(daily.sparkSession, combinations(weeks, 2), "week_a int, week_b int")
-    both = (
+    return (
         pairs.selectExpr("*", "explode(array(week_a, week_b)) AS week")
         .join(hot_sets, "week", "left")
         .groupBy("week_a", "week_b")
         .agg(F.flatten(F.collect_list("cells")).alias("cells"))
-        .selectExpr("*", "size(array_distinct(cells)) AS either")
-    )
-    return both.selectExpr(
-        "week_a", "week_b", "size(cells) - either AS shared_cells", "try_divide(size(cells) - either, either) AS jaccard"
+        .selectExpr("*", "size(cells) - size(array_distinct(cells)) AS shared_cells")
+        .selectExpr("* EXCEPT (cells)", "try_divide(shared_cells, size(cells) - shared_cells) AS jaccard")
     )
 
 

@@ -14,7 +14,8 @@ from quadrat.functions.statistics import getis_ord_score
 from quadrat.functions.text import COORDINATE_LIMIT
 from quadrat.operators.counting import box_matches, totals
 from quadrat.operators.grid import count_moments
-from quadrat.operators.joins import box_join, overlapping_pairs, with_covering_boxes
+from quadrat.operators.joins import box_join, with_covering_shapes
+from quadrat.operators.overlaps import overlapping_pairs
 from quadrat.operators.ranking import top_ranked, with_descending_rank
 from quadrat.plans.lineage import checkpointed
 from quadrat.plans.skew import balanced_join
@@ -41,8 +42,9 @@ def zone_scores(zones: DataFrame, points: DataFrame) -> DataFrame:
     units = checkpointed(zones.groupBy("rectangle", *BOX).agg(F.min("zone_id").alias("unit")))
     counts = checkpointed(totals(units, box_matches(units, points), ["unit", "rectangle"], "count"))
 
-    both_ways = "inline(array(named_struct('to', left_id, 'unit', right_id), named_struct('to', right_id, 'unit', left_id)))"
-    links = overlapping_pairs(units, "unit").selectExpr(both_ways).unionByName(units.selectExpr("unit AS `to`", "unit"))
+    both_ways = "array(named_struct('to', left_id, 'unit', right_id), named_struct('to', right_id, 'unit', left_id))"
+    to_others = overlapping_pairs(units, "unit").selectExpr(f"inline({both_ways})")
+    links = to_others.unionByName(units.selectExpr("unit AS `to`", "unit"))
     blocks = (
         balanced_join(links, counts.select("unit", "count"), ["unit"])
         .groupBy(F.col("to").alias("unit"))
@@ -64,8 +66,8 @@ def with_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
     Every row is kept; one in no zone gets null and 0.
     """
     distinct = zones.groupBy(*BOX).agg(F.min("zone_id").alias("zone_id"), F.count("*").alias("listings"))
-    covered = with_covering_boxes(points, distinct.select(box_area().alias("area"), "zone_id", "listings", *BOX), "_zones")
-    return covered.selectExpr(
+    smallest_first = distinct.select(box_area().alias("area"), "zone_id", "listings", *BOX)
+    return with_covering_shapes(points, smallest_first, "_zones").selectExpr(
         *points.columns,
         "array_min(_zones).zone_id AS zone_id",
         "aggregate(_zones.listings, 0L, (total, listings) -> total + listings) AS zone_matches",
@@ -80,7 +82,8 @@ def flows_between_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     for end in ("from", "to"):
         located = with_zone(trips.withColumnsRenamed({f"{end}_{axis}": axis for axis in PLANE}), zones)
-        trips = located.where("zone_id IS NOT NULL").withColumnRenamed("zone_id", f"{end}_zone_id").drop(*PLANE, "zone_matches")
+        in_a_zone = located.where("zone_id IS NOT NULL").drop(*PLANE, "zone_matches")
+        trips = in_a_zone.withColumnRenamed("zone_id", f"{end}_zone_id")
     pair = ["from_zone_id", "to_zone_id"]
     histogram = trips.groupBy(*pair, "seconds").count()
     return histogram.groupBy(*pair).agg(
@@ -99,7 +102,7 @@ def top_zones_by_day(zones: DataFrame, pickups: DataFrame, k: int) -> DataFrame:
 
 
 def weekly_profiles(zones: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Each zone's ``pickups`` and ``share`` by hour of the week, and the ``lift`` over that hour's share of all pickups.
+    """Each zone's ``pickups`` and ``share`` by hour of the week, and the ``lift`` over the hour's overall share.
 
     An extra zone without an id holds every pickup, so the overall shares come from the same scan.
     """

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-BROADCAST_SETTING = "spark.quadrat.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_FIELD_BYTES = 8
-
+from quadrat.settings import BROADCAST_BYTES
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that one join may broadcast."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+_FIELD_BYTES = 8
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -29,8 +24,8 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Measure the rows, in one pass, against the broadcast limit."""
-    return copies * (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+    """Measure the rows in one pass, and say whether that many copies of them are within the broadcast limit."""
+    return copies * (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= BROADCAST_BYTES.of(rows)
 
 
 def broadcast_if_small(rows: DataFrame, copies: int) -> DataFrame:

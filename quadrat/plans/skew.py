@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from quadrat.plans.frames import shuffle_tasks
 from quadrat.plans.lineage import checkpointed
 from quadrat.plans.sizing import fits_broadcast
+from quadrat.settings import ROWS_PER_SLICE
 
-SLICE_SETTING = "spark.quadrat.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 5_000
 SAMPLED_ROWS_PER_SLICE = 50
+# This bounds the broadcast table of hot keys. Any further key holds a negligible share and is joined unsalted.
 MAX_HOT_KEYS = 100_000
 
 Join = Callable[..., DataFrame]
+"""Called like ``balanced_join``."""
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,7 +62,7 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool) -> DataFrame:
     """Into how many slices to cut each side of the hottest keys. The sample steers balance only, not results."""
-    rows_per_slice = int(left.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    rows_per_slice = ROWS_PER_SLICE.of(left)
     rate = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
 
     sample = left.sample(rate, seed=0).selectExpr(*keys, "true AS _is_left")

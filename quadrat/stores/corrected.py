@@ -60,14 +60,14 @@ class CorrectedZoneCounts:
         if not self._tables.exists():
             self.recount()
         applied, incoming = self._tables.read("applied"), checkpointed(latest_versions(fix_versions(fixes)))
-        history = balanced_join(trip_versions(self._trips).unionByName(applied), incoming.select("trip_id"), ["trip_id"])
-        before = checkpointed(latest_versions(history))
+        known = trip_versions(self._trips).unionByName(applied)
+        before = checkpointed(latest_versions(balanced_join(known, incoming.select("trip_id"), ["trip_id"])))
         after = latest_versions(before.unionByName(incoming))
         moves = before.selectExpr("*", "-1L AS weight").unionByName(after.selectExpr("*", "1L AS weight"))
-        changes = hot_zones(self._zones, located_pickups(moves.where("NOT is_deleted"))).selectExpr("*", "0L AS count_before")
+        changes = hot_zones(self._zones, located_pickups(moves.where("NOT is_deleted")))
         counts = (
             self.counts()
-            .unionByName(changes)
+            .unionByName(changes.selectExpr("*", "0L AS count_before"))
             .groupBy("rectangle")
             .agg(F.sum("count").alias("count"), F.sum("count_before").alias("count_before"))
             .where("count > 0 OR count_before > 0")

@@ -26,7 +26,8 @@ def monthly_loads(trips: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     received = F.col("received_at")
     for year, month in sorted(trips.select(F.year(received), F.month(received)).distinct().collect()):
         start = wall_clock(datetime(year, month, 1))
-        yield f"{year:04d}-{month:02d}", trips.where((received >= start) & (received < start + F.expr("INTERVAL 1 MONTH")))
+        end = start + F.expr("INTERVAL 1 MONTH")
+        yield f"{year:04d}-{month:02d}", trips.where((received >= start) & (received < end))
 
 
 class DailyCountStore:
@@ -48,7 +49,9 @@ class DailyCountStore:
         pickups = clip_to_grid(timed_pickups(trips), self._area)
         once = pickups.selectExpr("trip_id", "date(pickup_ts) AS pickup_date", *CELL, "received_at").distinct()
         rows = once.selectExpr(*_KEY, "1L AS pickups", "received_at AS last_received_at").unionByName(self.counts())
-        counts = rows.groupBy(*_KEY).agg(F.sum("pickups").alias("pickups"), F.max("last_received_at").alias("last_received_at"))
+        counts = rows.groupBy(*_KEY).agg(
+            F.sum("pickups").alias("pickups"), F.max("last_received_at").alias("last_received_at")
+        )
         self._tables.publish([*merged, load], counts=counts)
         return True
 

@@ -29,14 +29,17 @@ class MonthlyPickupStore:
     path: str
 
     def load(self, trips: DataFrame, through: str = _LAST_MONTH) -> None:
-        """Load, in one pass, all months up to ``through`` (``yyyy-MM``) that are not loaded yet."""
+        """Load, in one pass, the months up to ``through`` that are not loaded yet; after the last, the quarantine."""
         month = F.col("pickup_month")
-        self._write(trips, (month <= through) & ~month.isin(self.months()))
+        pickups = self._pickups(trips, (month <= check_month(through)) & ~month.isin(self.months()))
+        writer = pickups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("pickup_month").parquet(f"{self.path}/pickups")
         for written in self._month_folders():
             if written <= through and not exists(self.spark, self._marker(written)):
                 write_note(self.spark, self._marker(written))
-        rejected = classify_trips(trips).where("status <> 'ok'")
-        write_table(rejected.select(*trips.columns, F.col("status").alias("reason")).distinct(), f"{self.path}/quarantine")
+        if through == _LAST_MONTH:
+            rejected = classify_trips(trips).where("status <> 'ok'").selectExpr(*trips.columns, "status AS reason")
+            write_table(rejected.distinct(), f"{self.path}/quarantine")
 
     def reload(self, trips: DataFrame, month: str) -> None:
         """Replace one month by its pickups among ``trips``, even if there are none now."""
@@ -70,10 +73,6 @@ class MonthlyPickupStore:
         """The raw trips that could not be loaded, with the ``reason``."""
         return self.spark.read.parquet(f"{self.path}/quarantine")
 
-    def _write(self, trips: DataFrame, wanted: Column) -> None:
-        writer = self._pickups(trips, wanted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("pickup_month").parquet(f"{self.path}/pickups")
-
     @staticmethod
     def _pickups(trips: DataFrame, wanted: Column) -> DataFrame:
         dated = with_time(trips).withColumn("pickup_month", month_label(F.col("pickup_ts"))).where(wanted)

@@ -32,18 +32,13 @@ class TiledPointStore:
 
     def replace(self, points: DataFrame) -> None:
         """Save ``point_id, x, y, label`` in place of what was there. A full tile is split over many files."""
-        placed = points.selectExpr(
-            "point_id",
-            *PLANE,
-            "label",
-            *[f"floor({axis}) AS tile_{axis}" for axis in PLANE],
-            *[
-                f"int(greatest(least(floor({axis} / {BLOCK_DEGREES}), {OUTERMOST_BLOCK}), -{OUTERMOST_BLOCK})) AS block_{axis}"
-                for axis in PLANE
-            ],
-        )
+        placed = points.select("point_id", *PLANE, "label")
+        for axis in PLANE:
+            block = f"greatest(least(floor({axis} / {BLOCK_DEGREES}), {OUTERMOST_BLOCK}), -{OUTERMOST_BLOCK})"
+            placed = placed.selectExpr("*", f"floor({axis}) AS tile_{axis}", f"int({block}) AS block_{axis}")
         order = [*_BLOCK, *TILE, *PLANE, "point_id"]
-        saved = write_table(placed.repartitionByRange(*order).sortWithinPartitions(*order), f"{self.path}/points", _BLOCK)
+        arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        saved = write_table(arranged, f"{self.path}/points", partition_by=_BLOCK)
         extremes = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for bound in ("min", "max") for axis in PLANE]
         write_table(saved.groupBy(*TILE).agg(F.count("*").alias("point_count"), *extremes), f"{self.path}/directory")
 

@@ -26,7 +26,8 @@ class TripIngest(StreamJob):
 
     def summary(self) -> DataFrame:
         """The ``line_count`` of each file and status, with the first and last pickup time of its ok lines."""
-        lines = self.pickups().withColumn("status", F.lit("ok")).unionByName(self.quarantine(), allowMissingColumns=True)
+        pickups = self.pickups().withColumn("status", F.lit("ok"))
+        lines = pickups.unionByName(self.quarantine(), allowMissingColumns=True)
         return lines.groupBy("file_name", "status").agg(
             F.count("*").alias("line_count"),
             F.min("pickup_ts").alias("first_pickup"),

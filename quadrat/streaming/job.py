@@ -75,5 +75,8 @@ class StreamJob(ABC):
     def _last_batch(self, name: str) -> int:
         """The latest batch that ``_save_batch`` has finished for a table; -1 if there is none."""
         folder = f"{self.folder}/{name}"
-        batches = sorted((int(child.removeprefix(_BATCH_PREFIX)) for child in subfolders(self.spark, folder)), reverse=True)
-        return next((n for n in batches if exists(self.spark, f"{folder}/{_BATCH_PREFIX}{n}/{_BATCH_MARKER}")), -1)
+        batches = [int(child.removeprefix(_BATCH_PREFIX)) for child in subfolders(self.spark, folder)]
+        for batch in sorted(batches, reverse=True):
+            if exists(self.spark, f"{folder}/{_BATCH_PREFIX}{batch}/{_BATCH_MARKER}"):
+                return batch
+        return -1

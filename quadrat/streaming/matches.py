@@ -70,7 +70,9 @@ class DropoffPickupMatches(StreamJob):
 
     def matches(self) -> DataFrame:
         """All matches found so far."""
-        return self._table("matches", "dropoff_trip_id bigint, pickup_trip_id bigint, wait_seconds bigint, distance double")
+        return self._table(
+            "matches", "dropoff_trip_id bigint, pickup_trip_id bigint, wait_seconds bigint, distance double"
+        )
 
     def _events(self, ends: DataFrame, end: str) -> DataFrame:
         events = distinct_timely_events(clip_to_grid(ends, self._area), f"{end}_ts", PLANE, f"{end}_at")

@@ -26,7 +26,12 @@ class BusySpells(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, interval: str | None = None, gap_seconds: int = 600, area: Grid = CITY_AREA
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        gap_seconds: int = 600,
+        area: Grid = CITY_AREA,
     ) -> None:
         super().__init__(spark, folder, interval)
         self._gap = gap_seconds
@@ -39,8 +44,9 @@ class BusySpells(StreamJob):
     def spells(self, min_pickups: int = 2) -> DataFrame:
         """The spells so far, open ones included, with their first and last pickup times."""
         last = self._last_batch("spells")
-        saved = self._table("spells", f"{_SPELL}, batch bigint").where(f"batch = {last} OR (batch < {last} AND NOT is_open)")
-        return saved.where(F.col("pickups") >= min_pickups).select(
+        saved = self._table("spells", f"{_SPELL}, batch bigint")
+        current = saved.where(f"batch = {last} OR (batch < {last} AND NOT is_open)")
+        return current.where(F.col("pickups") >= min_pickups).select(
             *CELL,
             from_epoch_seconds(F.col("first")).alias("spell_start"),
             from_epoch_seconds(F.col("last")).alias("spell_end"),

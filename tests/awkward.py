@@ -29,7 +29,13 @@ BROKEN_TIMES = [
 # The first is skipped, and the second repeated, by daylight saving in New York.
 ODD_TIMES = [
     *("2012-03-11 02:30:00", "2012-11-04 01:30:00", " 2012-02-29 12:30:00 ", "2011-12-31 23:59:59"),
-    *("2012-03-31 23:59:59", "2012-04-01 00:00:00", "1969-12-31 23:59:59", "1582-10-10 00:00:00", "9999-12-31 23:59:59"),
+    *(
+        "2012-03-31 23:59:59",
+        "2012-04-01 00:00:00",
+        "1969-12-31 23:59:59",
+        "1582-10-10 00:00:00",
+        "9999-12-31 23:59:59",
+    ),
 ]
 
 
@@ -74,7 +80,9 @@ def _rectangles(chance: random.Random) -> list[str | None]:
     corners = [(chance.gauss(-88.33, 0.01), chance.gauss(32.27, 0.01)) for _ in range(60)]
     pile = [f"{x:.4f},{y:.4f},{x + 0.06:.4f},{y + 0.05:.4f}" for x, y in corners] + ["-88.3,32.3,-88.2,32.4"] * 30
     staircase = [f"{20 + step},{step},{21 + step},{step + 1}" for step in range(25)]
-    shapes = ["0,0,0,0", "0.1,-1,0.1,1", "-1,0.02,1,0.02", "0.5,0.06,0.3,0", "-180,4.99,180,5", "-1e6,-9e6,9999999.9,-80"]
+    shapes = [
+        "0,0,0,0", "0.1,-1,0.1,1", "-1,0.02,1,0.02", "0.5,0.06,0.3,0", "-180,4.99,180,5", "-1e6,-9e6,9999999.9,-80"
+    ]
     return [*pile, *staircase, *shapes, ' 0, 0 ,.2,2e-2,"extra"', "0,2,2,0", "0,0,NaN,2", "0,0,2", " ", "", None]
 
 
@@ -93,7 +101,9 @@ def _trips(chance: random.Random) -> list[dict]:
         start = datetime(2012, 3, 11, 1, 50) + timedelta(seconds=20 * chance.randrange(90))
         near_stand = f"({-73.99 + chance.randrange(4) * 0.0005:.4f},{40.75 + chance.randrange(3) * 0.0005:.4f})"
         end = start + timedelta(minutes=chance.randrange(12))
-        rows.append({"pickup_time": str(start), "pickup_point": near_stand, "dropoff_time": str(end), "received_at": end})
+        rows.append(
+            {"pickup_time": str(start), "pickup_point": near_stand, "dropoff_time": str(end), "received_at": end}
+        )
     usual = {"dropoff_time": "2012-01-15 12:05:00", "dropoff_point": "(-73.99,40.75)", "passenger_count": "2"}
     trips = [{**trip(FIRST_ID + number, **usual), **row} for number, row in enumerate(rows)]
     return trips + trips[-1:] * 300
@@ -101,7 +111,16 @@ def _trips(chance: random.Random) -> list[dict]:
 
 def _lines() -> list[str | None]:
     lines = [f"V;{time};;;;(-73.99,40.75)" for time in BROKEN_TIMES + ODD_TIMES if time and "\n" not in time]
-    return [*lines, None, "", " ", ";;;;", ";;;;;", '"V;2012-01-05 10:00:00;;;;(-73.99,40.75);;;;', "V;2012-01-05 10:00:00;;;;"]
+    return [
+        *lines,
+        None,
+        "",
+        " ",
+        ";;;;",
+        ";;;;;",
+        '"V;2012-01-05 10:00:00;;;;(-73.99,40.75);;;;',
+        "V;2012-01-05 10:00:00;;;;",
+    ]
 
 
 def _fixes() -> list[tuple]:
@@ -124,7 +143,9 @@ def _fences() -> list[tuple]:
 
 def _requests(chance: random.Random) -> list[tuple]:
     ranges = ["  0,0,1,1 ", "0,1,1,0", "1,1,0,0,x", "0, 0,1,1", "0,0,1", "", None, "-9e6,-9e6,9e6,9e6"]
-    circles = ["0,0 0", "0,0   .1", "0,0 -1", "0,0 -0", "0,0 1,2", "0,0", "0,0 1 2", "0 1", "0,0\t1", "0,0 9e6", "0,0 1e7"]
+    circles = [
+        "0,0 0", "0,0   .1", "0,0 -1", "0,0 -0", "0,0 1,2", "0,0", "0,0 1 2", "0 1", "0,0\t1", "0,0 9e6", "0,0 1e7"
+    ]
     circles += [f"{chance.gauss(-88.3, 0.02):.4f},32.3 0.05" for _ in range(40)] + ["-88.3,32.3 0.05"] * 10
     misspelt = [(name, "0,0 1") for name in (None, " distancequery", "dİstancequery", "distancequery\n")]
     return [*[("RangeQuery", text) for text in ranges], *[("DISTANCEquery", text) for text in circles], *misspelt]

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from quadrat.operators.components import TASK_EDGES_SETTING
-from quadrat.operators.crowds import CROWD_SETTING
-from quadrat.plans.sizing import BROADCAST_SETTING
-from quadrat.plans.skew import SLICE_SETTING
 from quadrat.session import build_session, temporary_settings
+from quadrat.settings import BROADCAST_BYTES, CROWD_ROWS, EDGES_PER_TASK, ROWS_PER_SLICE
 from tests.awkward import write_awkward_tables
 
 SETTINGS = {
@@ -37,12 +34,12 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def without_broadcasts(spark):
     """Send small inputs through the salted shuffles that large ones take."""
-    with temporary_settings(spark, {BROADCAST_SETTING: "0", SLICE_SETTING: "20"}):
+    with temporary_settings(spark, {BROADCAST_BYTES.key: "0", ROWS_PER_SLICE.key: "20"}):
         yield
 
 
 @pytest.fixture
 def small_crowds(spark):
     """Make a few dozen rows a crowd, and a graph of a hundred edges too large for one task."""
-    with temporary_settings(spark, {CROWD_SETTING: "24", TASK_EDGES_SETTING: "100"}):
+    with temporary_settings(spark, {CROWD_ROWS.key: "24", EDGES_PER_TASK.key: "100"}):
         yield

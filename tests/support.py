@@ -38,7 +38,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> N
     """The result has the columns, types and rows, in any order, that the SQL gives."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, folder)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
 
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -70,16 +71,22 @@ def box_table(spark: SparkSession, boxes: Iterable[Sequence[float]]) -> DataFram
     return small_table(spark, [(n, *box) for n, box in enumerate(boxes)], schema)
 
 
-def trip(trip_id: int, time: str | None = "2012-01-15 12:00:00", point: str | None = "(-73.985,40.755)", **more) -> dict:
+def trip(
+    trip_id: int, time: str | None = "2012-01-15 12:00:00", point: str | None = "(-73.985,40.755)", **more
+) -> dict:
     """A raw trip row."""
-    return {"trip_id": trip_id, "pickup_time": time, "pickup_point": point, "received_at": datetime(2012, 1, 15, 13), **more}
+    return {
+        "trip_id": trip_id, "pickup_time": time, "pickup_point": point, "received_at": datetime(2012, 1, 15, 13), **more
+    }
 
 
 def arrow_table(name: str, rows: Sequence[Mapping | Sequence]) -> pa.Table:
     """Rows of a raw table, given by column name or in column order; missing values are null."""
     types = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
     schema = pa.schema([(column, types[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def raw_table(spark: SparkSession, name: str, rows: Sequence[Mapping | Sequence]) -> DataFrame:

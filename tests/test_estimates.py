@@ -14,7 +14,10 @@ from tests.support import box_table, point_table, rows_of, run_sql, sample_data
 
 def test_range_join_size(spark):
     source = sample_data("sf0.01")
-    exact = [run_sql(sql, source).num_rows for sql in (f"FROM {RECTANGLES}", f"FROM {POINTS}", searches_sql.RECTANGLE_POINT_PAIRS)]
+    exact = [
+        run_sql(sql, source).num_rows
+        for sql in (f"FROM {RECTANGLES}", f"FROM {POINTS}", searches_sql.RECTANGLE_POINT_PAIRS)
+    ]
     assert rows_of(estimates.approx_range_join_count(spark, source)) == [(*exact[:2], pytest.approx(exact[2], rel=0.1))]
 
 
@@ -60,7 +63,8 @@ def test_envelope_quantiles(spark):
     assert len(quantiles) == 18
     for axis, percent, coordinate in quantiles:
         assert (pickups[axis] == coordinate).any()
-        assert (pickups[axis] < coordinate).mean() - 0.001 <= percent / 100 <= (pickups[axis] <= coordinate).mean() + 0.001
+        assert (pickups[axis] < coordinate).mean() <= percent / 100 + 0.001
+        assert (pickups[axis] <= coordinate).mean() >= percent / 100 - 0.001
 
 
 def test_the_cell_sample_is_balanced_weighted_and_unbiased(spark):

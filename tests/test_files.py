@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from quadrat import cli
+from quadrat.jobs import __main__ as job_command
 from quadrat.jobs import cube, loading, maps, searches, zones
 from tests.support import report_lines, rows_of, trip, write_tables
 
@@ -68,6 +69,14 @@ def test_the_command_line_rejects_mistakes_before_it_starts_spark(capsys, argume
     assert complaint in capsys.readouterr().err
 
 
+def test_any_job_can_be_run_with_options_from_the_command_line(spark, tmp_path):
+    source = write_tables(tmp_path, points=[(1, "5,5"), (2, "-1,1"), (3, "0,0")])
+    words = ["nearest_points", source, "--center=-1,1", "--k", "2", "--result", str(tmp_path / "nearest")]
+    job_command.run(spark, **vars(job_command.argument_parser().parse_args(words)))
+    assert rows_of(spark.read.parquet(str(tmp_path / "nearest")), "near_rank", "point_id") == [(1, 2), (2, 3)]
+    assert "hot_cell_analysis" in job_command.argument_parser().format_help()
+
+
 def test_a_search_job_reads_text_files_and_saves_its_count(spark, files, tmp_path):
     matches = searches.range_query(spark, files, "0,0,2,2", output=str(tmp_path / "report"))
     assert rows_of(matches, "point", "label") == [("1,1", '"unclosed\tquote'), ("2,2", None), ("2,2", None)]
@@ -106,7 +115,9 @@ def test_the_trip_loader_quarantines_lines_with_their_file(spark, files, tmp_pat
 
 def test_empty_zones_can_be_included_in_text_order(spark, files):
     report = zones.hot_zones_sorted(spark, files, include_empty=True).collect()
-    assert list(map(tuple, report)) == [(" 1,1,1,1 ", 1), ("0,0,2,2", 4), ("10,10,11,11", 1), ("2,2,4,4", 1), ("5,5,6,6", 0)]
+    assert list(map(tuple, report)) == [
+        (" 1,1,1,1 ", 1), ("0,0,2,2", 4), ("10,10,11,11", 1), ("2,2,4,4", 1), ("5,5,6,6", 0)
+    ]
 
 
 def test_ranking_one_month_again_replaces_only_its_folder(spark, tmp_path):
@@ -116,7 +127,9 @@ def test_ranking_one_month_again_replaces_only_its_folder(spark, tmp_path):
     output = tmp_path / "reports"
     ranked = cube.monthly_hot_cells(spark, write_tables(tmp_path / "old", trips=months("(-74.5,40.5)")), str(output))
     january = rows_of(ranked.where("pickup_month = '2012-01'"))
-    cube.monthly_hot_cells(spark, write_tables(tmp_path / "new", trips=months("(-74.5,40.905)")), str(output), "2012-02")
+    cube.monthly_hot_cells(
+        spark, write_tables(tmp_path / "new", trips=months("(-74.5,40.905)")), str(output), "2012-02"
+    )
 
     assert report_lines(output / "pickup_month=2012-01") == [",".join(map(str, row[2:5])) for row in january]
     assert report_lines(output / "pickup_month=2012-02")[0] == "-7450,4090,1"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from quadrat.functions.geometry import Point, Rectangle
 from quadrat.operators.counting import circle_matches, distance_pair_count
 from quadrat.operators.filters import points_in_rectangle, points_within
-from quadrat.operators.joins import box_join, distance_join, overlapping_pairs
+from quadrat.operators.joins import box_join, distance_join
 from quadrat.operators.meshes import box_cells, fit_meshes
 from quadrat.operators.nearest import nearest_join
+from quadrat.operators.overlaps import overlapping_pairs
 from quadrat.plans.frames import small_table
-from quadrat.plans.sizing import BROADCAST_SETTING
 from quadrat.plans.skew import salted_join
 from quadrat.session import temporary_settings
+from quadrat.settings import BROADCAST_BYTES
 from quadrat.sources.sinks import write_table
 from tests.support import box_table, plan_of, point_table, rows_of
 
@@ -101,7 +103,7 @@ def test_only_the_size_classes_that_fit_are_broadcast(spark):
     boxes = box_table(spark, [(n, 0.0, n + 0.5, 0.5) for n in range(200)] + [(-500.0, -500.0, 500.0, 500.0)])
     points = point_table(spark, [(n + 0.25, 0.25) for n in range(200)])
     assert "SortMergeJoin" not in plan_of(box_join(boxes, points))
-    with temporary_settings(spark, {BROADCAST_SETTING: "10000"}):
+    with temporary_settings(spark, {BROADCAST_BYTES.key: "10000"}):
         pairs = box_join(boxes, points)
     assert "SortMergeJoin" in plan_of(pairs) and "BroadcastHashJoin" in plan_of(pairs)
     assert pairs.count() == 400
@@ -114,7 +116,7 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, how):
     right = small_table(spark, [(0 if n < 60 else 2 * n, n) for n in range(90)] + [(0, 0)], "key int, b int")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = salted_join(left, right, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(str(row[:3]) for row in joined) == sorted(str(row[:3]) for row in left.join(right, "key", how).collect())
+    assert Counter(row[:3] for row in joined) == Counter(rows_of(left.join(right, "key", how)))
     assert np.bincount([row.task for row in joined]).max() < 0.5 * len(joined)
 
 

@@ -70,7 +70,9 @@ def test_centres_are_converged_and_reported_exactly(spark, source, pickups, tmp_
 
 def test_few_positions_get_a_centre_each_and_no_mixture(spark, tmp_path):
     xs = [-73.98541] * 3 + [-73.98542, -73.98543, -73.8]
-    few = write_tables(tmp_path, trips=[trip(n, point=f"({x},40.7551)") for n, x in enumerate(xs)] + [trip(9, point="")])
+    few = write_tables(
+        tmp_path, trips=[trip(n, point=f"({x},40.7551)") for n, x in enumerate(xs)] + [trip(9, point="")]
+    )
     assert rows_of(learning.pickup_kmeans(spark, few)) == [
         (number, x, 40.7551, xs.count(x), 0.0) for number, x in enumerate(sorted(set(xs)), 1)
     ]
@@ -105,7 +107,8 @@ def test_demand_forecasts_beat_the_mean_from_the_past_alone(spark, source, sourc
 
 def test_hot_chances_beat_repeating_yesterday_from_the_past_alone(spark, source, source_without_future, cell_days):
     yesterdays = cell_days.assign(pickup_date=cell_days.pickup_date + timedelta(1), before=cell_days.was_hot)
-    days = learning.next_day_hot_cells(spark, source).toPandas().merge(cell_days).merge(yesterdays[[*CELL_DAY, "before"]])
+    chances = learning.next_day_hot_cells(spark, source).toPandas()
+    days = chances.merge(cell_days).merge(yesterdays[[*CELL_DAY, "before"]])
 
     assert len(days) == 3_321 * 14 and (days.is_hot == days.was_hot).all() and days.hot_chance.between(0, 1).all()
     assert ((days.hot_chance - days.is_hot) ** 2).mean() <= 0.8 * (days.before != days.is_hot).mean()
@@ -129,7 +132,9 @@ def test_travel_times_halve_the_error_of_the_median(spark, source, tmp_path):
     median = np.median(rides.filter(pc.invert(is_march))["seconds"])
     predicted = learning.travel_time_model(spark, source, str(tmp_path / "model")).toPandas()
     places = "from_x double, from_y double, to_x double, to_y double"
-    march = spark.createDataFrame(rides.filter(is_march), f"trip_id long, {places}, pickup_ts timestamp_ntz, seconds long")
+    march = spark.createDataFrame(
+        rides.filter(is_march), f"trip_id long, {places}, pickup_ts timestamp_ntz, seconds long"
+    )
     rescored = predict_travel_time(march, LinearRegressionModel.load(str(tmp_path / "model")))
     trips = predicted.merge(rescored.drop("pickup_ts").toPandas(), on="trip_id", how="outer", suffixes=("", "_again"))
 
@@ -141,7 +146,9 @@ def test_travel_times_halve_the_error_of_the_median(spark, source, tmp_path):
 @pytest.mark.parametrize(("months", "expected"), [((3,), []), ((2, 3), [(3, 600, pytest.approx(600))])])
 def test_travel_times_with_one_trip_or_none_to_learn_from(spark, tmp_path, months, expected):
     trips = [
-        trip(month, f"2012-0{month}-05 10:00:00", dropoff_time=f"2012-0{month}-05 10:10:00", dropoff_point="(-73.9,40.7)")
+        trip(
+            month, f"2012-0{month}-05 10:00:00", dropoff_time=f"2012-0{month}-05 10:10:00", dropoff_point="(-73.9,40.7)"
+        )
         for month in months
     ]
     assert rows_of(learning.travel_time_model(spark, write_tables(tmp_path, trips=trips * 2))) == expected

@@ -148,7 +148,9 @@ class TestSqlFunctions:
         assert cases.where("ST_Within(one, other, distance) IS DISTINCT FROM expected").collect() == []
 
     def test_predicates_work_alone_as_join_conditions(self, spark):
-        tables = {"boxes": texts(spark, "box", ["0,0,2,2", "5,5,6,6"]), "places": texts(spark, "place", ["1,1", "2,2", "x"])}
+        tables = {
+            "boxes": texts(spark, "box", ["0,0,2,2", "5,5,6,6"]), "places": texts(spark, "place", ["1,1", "2,2", "x"])
+        }
         inside = spark.sql("SELECT * FROM {boxes} LEFT JOIN {places} ON ST_Contains(box, place)", **tables)
         near = spark.sql("SELECT * FROM {places} a, {places} b WHERE ST_Within(a.place, b.place, 1.5)", **tables)
         assert rows_of(inside) == [("0,0,2,2", "1,1"), ("0,0,2,2", "2,2"), ("5,5,6,6", None)]

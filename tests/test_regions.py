@@ -34,7 +34,9 @@ def signed_area(ring) -> float:
 def test_chains_too_long_for_one_task_are_contracted_first(spark):
     shuffled = random.Random(0).sample(range(-60, 60), 120)
     chains = [shuffled, list(range(100, 220)), [500, 500]]
-    edges = small_table(spark, [edge for chain in chains for edge in pairwise(chain)], "left_id bigint, right_id bigint")
+    edges = small_table(
+        spark, [edge for chain in chains for edge in pairwise(chain)], "left_id bigint, right_id bigint"
+    )
     assert rows_of(connected_components(edges)) == sorted({(node, min(chain)) for chain in chains for node in chain})
 
 

@@ -114,7 +114,9 @@ def test_the_scan_picks_what_a_search_of_all_windows_picks(spark, tmp_path, monk
     cube[:2, :3, 2:5] += 4
     total, start, windows = cube.sum(), date(2012, 1, 1), []
     for reach, days, first, x, y in product(range(3), range(1, 8), range(12), range(8), range(6)):
-        window = (slice(max(x - reach, 0), x + reach + 1), slice(max(y - reach, 0), y + reach + 1), slice(first, first + days))
+        window = (
+            slice(max(x - reach, 0), x + reach + 1), slice(max(y - reach, 0), y + reach + 1), slice(first, first + days)
+        )
         count, usual = cube[window].sum(), cube[window[:2]].sum() * cube[:, :, window[2]].sum() / total
         if first + days <= 12 and count > usual:
             score = count * math.log(count / usual) + (total - count) * math.log((total - count) / (total - usual))

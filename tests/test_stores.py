@@ -57,7 +57,8 @@ def test_a_restart_keeps_finished_months_and_a_reload_touches_only_its_own(spark
     def files(month: str) -> set[str]:
         return {file.name for file in (tmp_path / "pickups" / f"pickup_month={month}").glob("part-*")}
 
-    rows = [trip(month, f"2012-0{month}-05 10:00:00") for month in (1, 2, 2, 3)] + [trip(8, "n/a")] * 2 + [trip(9, point="")]
+    rows = [trip(month, f"2012-0{month}-05 10:00:00") for month in (1, 2, 2, 3)]
+    rows += [trip(8, "n/a")] * 2 + [trip(9, point="")]
     trips, store = raw_table(spark, "trips", rows), MonthlyPickupStore(spark, str(tmp_path))
     store.load(trips, through="2012-01")
     january = files("2012-01")
@@ -79,7 +80,9 @@ def test_a_restart_keeps_finished_months_and_a_reload_touches_only_its_own(spark
 def test_a_range_query_does_not_open_distant_files(spark, tmp_path):
     store = TiledPointStore(spark, str(tmp_path))
     store.replace(point_table(spark, [(50.0, 50.0)]).selectExpr("*", "'old' AS label"))
-    store.replace(point_table(spark, [(-0.5, 0.5), (15.9, 0.0), (100.0, 0.0), (9e6, 0.0)]).selectExpr("*", "'' AS label"))
+    store.replace(
+        point_table(spark, [(-0.5, 0.5), (15.9, 0.0), (100.0, 0.0), (9e6, 0.0)]).selectExpr("*", "'' AS label")
+    )
     # The distant block is corrupted on purpose, so that reading it would fail.
     for file in (tmp_path / "points" / "block_x=6").rglob("part-*"):
         file.write_text("not Parquet")
@@ -92,7 +95,11 @@ def test_a_range_query_does_not_open_distant_files(spark, tmp_path):
 @pytest.fixture
 def trips_and_fixes(spark):
     trips = raw_table(spark, "trips", [trip(number, point="(1,1)") for number in (1, 1, 2, 3)])
-    first = [(10, 1, "delete", None, None, TUESDAY), (11, 2, "upsert", None, "(5,5)", MONDAY), (12, 3, "move", None, None, MONDAY)]
+    first = [
+        (10, 1, "delete", None, None, TUESDAY),
+        (11, 2, "upsert", None, "(5,5)", MONDAY),
+        (12, 3, "move", None, None, MONDAY),
+    ]
     second = [(13, 1, "upsert", None, "(5,5)", MONDAY), (14, 2, "upsert", None, "(8,8)", TUESDAY)]
     return trips, [raw_table(spark, "trip_fixes", rows) for rows in (first, second, first)]
 
@@ -114,7 +121,9 @@ def test_fixes_merge_in_any_order_and_a_stop_leaves_the_earlier_table(spark, tmp
 
 def test_zone_counts_follow_fixes_that_come_late_or_twice(spark, tmp_path, trips_and_fixes):
     trips, deliveries = trips_and_fixes
-    zones = valid_rectangles(raw_table(spark, "zones", [(1, "0,0,2,2"), (2, "4,4,6,6"), (3, "7,7,9,9"), (4, "7,7,9,9")]))
+    zones = valid_rectangles(
+        raw_table(spark, "zones", [(1, "0,0,2,2"), (2, "4,4,6,6"), (3, "7,7,9,9"), (4, "7,7,9,9")])
+    )
     report = CorrectedZoneCounts(spark, str(tmp_path), trips, zones)
     for fixes in deliveries:
         report.apply(fixes)

@@ -81,7 +81,8 @@ def test_hot_cells_include_the_counts_of_earlier_batches(spark, tmp_path):
     high = trip(2, "2009-03-31 10:00:00", "(-73.695,40.905)")
     job = LiveHotCells(spark, str(tmp_path))
     feed(job, [high, low, low], [high, high, trip(3, None)])
-    best, second = job.report().where("cell_x IN (-7450, -7370) AND cell_y IN (4050, 4090) AND cell_z IN (1, 31)").head(2)
+    corners = job.report().where("cell_x IN (-7450, -7370) AND cell_y IN (4050, 4090) AND cell_z IN (1, 31)")
+    best, second = corners.orderBy("cell_rank").head(2)
     assert best[:4] == (1, -7370, 4090, 31) and second[1:4] == (-7450, 4050, 1)
     assert 1.49 < best.g_score / second.g_score < 1.51
 
@@ -95,7 +96,9 @@ def test_windows_take_rows_up_to_a_day_late_and_set_the_others_aside(spark, tmp_
         [pickup(4, now, point="(0,0)")],
         [pickup(5, 1_799, received=now), pickup(6, 1_798, received=now)],
     )
-    assert rows_of(job.windows(), "window_start", "pickups") == [(at(-1_800), 3), (START, 3), (at(DAY - 1_800), 1), (at(DAY), 1)]
+    assert rows_of(job.windows(), "window_start", "pickups") == [
+        (at(-1_800), 3), (START, 3), (at(DAY - 1_800), 1), (at(DAY), 1)
+    ]
     assert rows_of(job.untimely(), "trip_id") == [(2,), (6,)]
 
 
@@ -108,7 +111,9 @@ def test_alerts_are_raised_once_per_fence_and_trip(spark, tmp_path):
 
 def test_dropoffs_and_pickups_match_whichever_arrives_first(spark, tmp_path):
     def dropoff(trip_id: int, seconds: int, received: int) -> dict:
-        return trip(trip_id, None, dropoff_time=str(at(seconds)), dropoff_point="(-73.9845,40.755)", received_at=at(received))
+        return trip(
+            trip_id, None, dropoff_time=str(at(seconds)), dropoff_point="(-73.9845,40.755)", received_at=at(received)
+        )
 
     own = {**dropoff(1, 0, 0), "pickup_time": str(START)}
     job = DropoffPickupMatches(spark, str(tmp_path))
@@ -118,7 +123,9 @@ def test_dropoffs_and_pickups_match_whichever_arrives_first(spark, tmp_path):
         [pickup(2, 300)],
         [pickup(6, 0, received=DAY), dropoff(7, 301, received=DAY), dropoff(8, 0, received=DAY + 1)],
     )
-    assert rows_of(job.matches(), "dropoff_trip_id", "pickup_trip_id", "wait_seconds") == [(1, 2, 300), (1, 6, 0), (7, 3, 0)]
+    assert rows_of(job.matches(), "dropoff_trip_id", "pickup_trip_id", "wait_seconds") == [
+        (1, 2, 300), (1, 6, 0), (7, 3, 0)
+    ]
 
 
 def test_a_late_trip_unites_two_spells_and_open_spells_are_reported(spark, tmp_path):
