@@ -30,7 +30,9 @@ def starts_with_numbers(text: str, count: int) -> str:
 
 def number_at(text: str, position: int) -> str:
     """The value of the comma-separated piece at ``position``, from 1, of a text known to have that many."""
-    return f"try_cast(substring_index(substring_index({text}, ',', {position}), ',', -1) AS DOUBLE)"
+    head = f"substring_index({text}, ',', {position})"
+    piece = head if position == 1 else f"substring_index({head}, ',', -1)"
+    return f"try_cast({piece} AS DOUBLE)"
 
 
 def in_range(numbers: Sequence[str]) -> str:

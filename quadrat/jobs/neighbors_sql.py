@@ -8,9 +8,13 @@ FROM (SELECT point_id, {FROM_CENTER} AS distance FROM {POINTS}) QUALIFY near_ran
 """
 
 THREE_NEAREST_SITES = f"""
-SELECT point_id, row_number() OVER (PARTITION BY point_id ORDER BY distance, site_id)::INT AS near_rank,
-    site_id, distance
-FROM (SELECT point_id, site_id, {APART} AS distance FROM {POINTS} a, {SITES} b) QUALIFY near_rank <= 3
+WITH nearest AS (
+    SELECT point_id, min({{'distance': {APART}, 'site_id': site_id}}, 3) AS three
+    FROM {POINTS} a, {SITES} b GROUP BY ALL
+)
+SELECT point_id, generate_subscripts(three, 1)::INT AS near_rank,
+    unnest(three).site_id AS site_id, unnest(three).distance AS distance
+FROM nearest
 """
 
 GREAT_CIRCLE_PAIRS = f"""
@@ -46,10 +50,11 @@ FROM near LEFT JOIN clusters USING (other) GROUP BY point_id
 
 COMPANION_COUNTS = f"""
 WITH used AS MATERIALIZED (
-    SELECT DISTINCT trip_id, x, y, epoch(pickup_ts) AS t FROM {TRIPS} WHERE pickup_ts IS NOT NULL AND {IN_AREA}
-)
-SELECT a.trip_id, count(*) FILTER ({APART} <= 1e-3) - 1 AS companions
-FROM used a JOIN used b ON b.t BETWEEN a.t - 300 AND a.t + 300 GROUP BY ALL
+    SELECT DISTINCT trip_id, x, y, epoch(pickup_ts) AS t, floor(t / 300) AS slot
+    FROM {TRIPS} WHERE pickup_ts IS NOT NULL AND {IN_AREA}
+), around AS MATERIALIZED (SELECT x, y, t, unnest([slot - 1, slot, slot + 1]) AS slot FROM used)
+SELECT trip_id, count(*) FILTER (abs(a.t - b.t) <= 300 AND {APART} <= 1e-3) - 1 AS companions
+FROM used a JOIN around b USING (slot) GROUP BY ALL
 """
 
 STAND_CATCHMENTS = f"""

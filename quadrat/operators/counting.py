@@ -64,7 +64,8 @@ def with_circle_counts(circles: DataFrame, points: DataFrame, name: str) -> Data
 
 def box_pair_count(boxes: DataFrame, points: DataFrame) -> DataFrame:
     """The number of rows of ``box_join``, as one row with a ``count``."""
-    return box_matches(boxes.select(*BOX), distinct_places(points)).agg(or_zero(F.sum("weight")).alias("count"))
+    distinct = checkpointed(boxes.groupBy(*BOX).agg(F.count("*").alias("copies")))
+    return _pair_count(box_matches(distinct, distinct_places(points)))
 
 
 def distance_pair_count(left: DataFrame, right: DataFrame, distance: float) -> DataFrame:
@@ -72,7 +73,7 @@ def distance_pair_count(left: DataFrame, right: DataFrame, distance: float) -> D
     places = distinct_places(left)
     centers = places if right is left else distinct_places(right)
     circles = centers.withColumnsRenamed({**AS_CENTER, "weight": "copies"}).withColumn("radius", F.lit(distance))
-    return circle_matches(circles, places).agg(or_zero(F.expr("sum(copies * weight)")).alias("count"))
+    return _pair_count(circle_matches(circles, places))
 
 
 def neighbor_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame:
@@ -109,6 +110,10 @@ def companion_counts(events: DataFrame, key: str, distance: float, seconds: int)
     return near.groupBy(key).agg((F.sum("weight") - 1).alias("companions"))
 
 
+def _pair_count(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr("coalesce(sum(copies * weight), 0) AS count")
+
+
 def _with_counts(shapes: DataFrame, matches: DataFrame, shape: Sequence[str], name: str) -> DataFrame:
     counts = checkpointed(matches.groupBy(*shape).agg(F.sum("weight").alias(name)))
     return balanced_join(shapes, counts, shape, "left").select(*shapes.columns, or_zero(name).alias(name))

@@ -140,11 +140,13 @@ def _levels(
     cuts_per_axis = f"ceil(pow(least(_points / {full / PARTS_PER_FULL_NODE}D, {MOST_PARTS}), 1 / {len(axes)}))"
 
     for depth in range(1, MAX_DEPTH + 1):
-        is_last = depth == MAX_DEPTH or nodes.where(is_full).isEmpty()
+        # Shapes are tested against parts only, so a whole crowd is always cut, even if it is all copies of one point.
+        is_cut = is_full if depth > 1 else "true"
+        is_last = depth == MAX_DEPTH or nodes.where(is_cut).isEmpty()
         frames = nodes.selectExpr(
             *keys,
             "_node",
-            f"CASE WHEN {is_full} THEN {cuts_per_axis} END AS _cuts",
+            f"CASE WHEN {is_cut} THEN {cuts_per_axis} END AS _cuts",
             *[f"{axis} AS _from_{axis}" for axis in axes],
             *[f"upper_{axis} - {axis} AS _span_{axis}" for axis in axes],
         )

@@ -40,16 +40,16 @@ def dbscan(points: DataFrame, key: str, radius: float, min_points: int) -> DataF
 
     # Only places in nearly empty cells need a search, and any place is near a bounded number of those.
     sparse_cells = places.groupBy(*CELL).agg(F.sum("weight").alias("rows")).where(F.col("rows") < min_points)
-    doubtful = checkpointed(join(places, sparse_cells, CELL).selectExpr("place AS doubtful", *PLANE))
-    near = checkpointed(distance_join(spread(places), doubtful, radius).select("doubtful", "place", "weight"))
-    reached = near.groupBy(F.col("doubtful").alias("place")).agg(F.sum("weight").alias("rows"))
+    doubtful = checkpointed(join(places, sparse_cells, CELL).select("place", *PLANE))
+    near = distance_join(spread(places).select(*PLANE, "weight"), doubtful, radius)
+    reached = near.groupBy("place").agg(F.sum("weight").alias("rows"))
     is_core = f"coalesce(rows >= {min_points}, true) AS is_core"
     judged = checkpointed(join(places, reached, ["place"], "left").selectExpr(*places.columns, is_core))
 
     cores = checkpointed(_cluster_cores(judged.where("is_core"), radius, join))
-    in_reach = join(near, cores.select("place", "cluster_id"), ["place"])
-    borders = in_reach.groupBy(F.col("doubtful").alias("place")).agg(F.min("cluster_id").alias("cluster_id"))
-    others = join(judged.where("NOT is_core"), borders, ["place"], "left")
+    others = judged.where("NOT is_core").select("place", *PLANE)
+    borders = distance_join(cores, others, radius).groupBy("place").agg(F.min("cluster_id").alias("cluster_id"))
+    others = join(others, borders, ["place"], "left")
     labels = cores.selectExpr(*PLANE, "'core' AS kind", "cluster_id").unionByName(
         others.selectExpr(*PLANE, "if(cluster_id IS NULL, 'noise', 'border') AS kind", "cluster_id")
     )
@@ -75,7 +75,7 @@ def _cluster_cores(cores: DataFrame, radius: float, join: Join) -> DataFrame:
         _linked_by_any_cores(pairs.where("NOT rims_touch"), cores, radius, join),
     ]
     clusters = join(cells, connected_components(union_all(links)), ["node"]).selectExpr(*CELL, "component")
-    return join(cores, clusters, CELL).selectExpr("place", *PLANE, "component AS cluster_id")
+    return join(cores, clusters, CELL).selectExpr(*PLANE, "component AS cluster_id")
 
 
 def _neighboring_cells(cells: DataFrame, radius: float) -> DataFrame:

@@ -110,9 +110,8 @@ def cell_counts(points: DataFrame, grid: Grid, by: Sequence[str] = (), time: str
 
 def with_every_cell(rows: DataFrame, grid: Grid) -> DataFrame:
     """Each row once for every cell of the grid."""
-    for name, (first, last) in grid.ranges.items():
-        rows = rows.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS {name}")
-    return rows
+    indexes = [f"explode(sequence({first}L, {last}L)) AS {name}" for name, (first, last) in grid.ranges.items()]
+    return rows.selectExpr("*", *indexes)
 
 
 def scatter(cells: DataFrame, grid: Grid, reach: int = 1) -> DataFrame:
@@ -120,12 +119,13 @@ def scatter(cells: DataFrame, grid: Grid, reach: int = 1) -> DataFrame:
 
     The cell columns then name the receiving cell, and ``steps`` is the greatest difference on any axis.
     """
-    moved = cells.withColumnsRenamed({name: f"_from_{name}" for name in grid.columns})
-    for name, (first, last) in grid.ranges.items():
-        near = f"sequence(greatest(_from_{name} - {reach}, {first}), least(_from_{name} + {reach}, {last}))"
-        moved = moved.selectExpr("*", f"explode({near}) AS {name}")
-    steps = ", ".join(f"abs({name} - _from_{name})" for name in grid.columns)
-    return moved.selectExpr(*cells.columns, f"greatest({steps}) AS steps")
+    targets = [
+        f"explode(sequence(greatest({name} - {reach}, {first}), least({name} + {reach}, {last}))) AS _to_{name}"
+        for name, (first, last) in grid.ranges.items()
+    ]
+    moved = [f"_to_{name} AS {name}" if name in grid.columns else f"`{name}`" for name in cells.columns]
+    steps = ", ".join(f"abs(_to_{name} - {name})" for name in grid.columns)
+    return cells.selectExpr("*", *targets).selectExpr(f"greatest({steps}) AS steps", *moved)
 
 
 def block_sums(counts: DataFrame, grid: Grid, by: Sequence[str] = (), dense: bool = False) -> DataFrame:

@@ -81,10 +81,11 @@ def fit_meshes(boxes: DataFrame, axes: Sequence[str] = PLANE, halvings: int = 0)
 
 def box_cells(meshed_boxes: DataFrame, axes: Sequence[str] = PLANE) -> DataFrame:
     """One row for each box and cell of its mesh that it touches."""
-    for axis in axes:
-        first, last = (f"floor({bound}_{axis} / _size_{axis})" for bound in ("min", "max"))
-        meshed_boxes = meshed_boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
-    return meshed_boxes.drop(*size_columns(axes))
+    cells = [
+        f"explode(sequence(floor(min_{axis} / _size_{axis}), floor(max_{axis} / _size_{axis}))) AS _cell_{axis}"
+        for axis in axes
+    ]
+    return meshed_boxes.selectExpr(f"* EXCEPT ({', '.join(size_columns(axes))})", *cells)
 
 
 def on_meshes(rows: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] = PLANE) -> DataFrame:

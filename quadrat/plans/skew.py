@@ -40,8 +40,8 @@ def join_sized_for(lookup: DataFrame, copies: int = 1) -> Join:
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner or left join in which the pairs of each hot key are cut into a grid of tasks.
 
-    A row picks one slice of its own side by a hash of its content, so a retried task repeats the choice, and is
-    copied to every slice of the other side. Every pair still meets exactly once.
+    A row picks one slice of its own side and is copied to every slice of the other, so every pair still meets
+    exactly once. The pick is a hash of the row and its partition: copies scatter, and a retried task repeats it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
@@ -81,8 +81,9 @@ def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], spli
 
 
 def _salt(rows: DataFrame, slices: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    lot = F.hash(F.spark_partition_id(), *rows.columns)
     return rows.join(F.broadcast(slices), list(keys), "left").select(
         *rows.columns,
-        F.pmod(F.hash(*rows.columns), F.expr(f"coalesce(_{own}_slices, 1)")).alias(f"_{own}_salt"),
+        F.pmod(lot, F.expr(f"coalesce(_{own}_slices, 1)")).alias(f"_{own}_salt"),
         F.expr(f"explode(sequence(0, coalesce(_{other}_slices, 1) - 1)) AS _{other}_salt"),
     )

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import Point, Rectangle
-from quadrat.operators.counting import circle_matches, distance_pair_count
+from quadrat.operators.counting import circle_matches, companion_counts, distance_pair_count
 from quadrat.operators.filters import points_in_rectangle, points_within
 from quadrat.operators.joins import box_join, distance_join
 from quadrat.operators.meshes import box_cells, fit_meshes
@@ -130,6 +130,12 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     assert rows < pairs / 5
 
 
+def test_events_at_one_place_and_time_are_counted_although_their_pairs_are_too_many_to_test(spark):
+    copies = spark.range(300_000).selectExpr("id", "1D AS x", "2D AS y", "3L AS t")
+    companions = companion_counts(copies, "id", distance=0.001, seconds=300)
+    assert rows_of(companions.groupBy("companions").count()) == [(299_999, 300_000)]
+
+
 @pytest.mark.usefixtures("small_crowds", "without_broadcasts")
 def test_a_crowd_too_large_to_broadcast_is_counted_exactly(spark):
     points = [(i / 10, j / 10) for i in range(9) for j in range(9)] + [(0.3, 0.3)] * 40
