@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import BOX, PLANE
 from quadrat.jobs import inputs
 from quadrat.operators.counting import distinct_places, with_box_counts
-from quadrat.operators.geofences import fence_hits
+from quadrat.operators.geofences import fence_totals
 from quadrat.operators.overlaps import overlapping_pairs
+from quadrat.operators.parsing import classify_rectangles
 from quadrat.operators.ranking import with_descending_rank
 from quadrat.operators.regions import box_groups, points_outside
 from quadrat.sources.tables import Source, read_table
@@ -40,11 +40,5 @@ def rectangle_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def geofence_pickups(spark: SparkSession, source: Source) -> DataFrame:
     """For every fence, the number of pickups inside it while it was active, and the first and last of their times."""
-    pickups = inputs.pickups_with_time(spark, source).select(*PLANE, "pickup_ts")
-    hits = fence_hits(inputs.rectangles(spark, source, "geofences"), pickups)
-    rows = hits.unionByName(read_table(spark, source, "geofences").select("fence_id"), allowMissingColumns=True)
-    return rows.groupBy("fence_id").agg(
-        F.count("pickup_ts").alias("pickups"),
-        F.min("pickup_ts").alias("first_pickup"),
-        F.max("pickup_ts").alias("last_pickup"),
-    )
+    fences = classify_rectangles(read_table(spark, source, "geofences"))
+    return fence_totals(fences, inputs.pickups_with_time(spark, source))

@@ -11,10 +11,10 @@ from quadrat.functions.clock import month_label
 from quadrat.functions.geometry import AS_CENTER, BOX, PLANE, box_contains, center_distance, circle_box
 from quadrat.jobs import inputs
 from quadrat.operators import estimates
-from quadrat.operators.counting import box_matches
 from quadrat.operators.grid import CELL, Grid
 from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import located_pickups
+from quadrat.operators.zones import distinct_zones, per_listing, points_per_text
 from quadrat.plans.frames import small_table
 from quadrat.plans.lineage import stored
 from quadrat.sources.tables import Source, read_table
@@ -54,25 +54,23 @@ def approx_hot_zones(spark: SparkSession, source: Source, sample_size: int = PRE
     """Preview the hot-zone counts from a random sample of the trips; only the sample is parsed and joined."""
     trips = read_table(spark, source, "trips").select("pickup_point")
     sample, rate = estimates.sample_at_least(trips, sample_size, lambda rows: located_pickups(rows).select(*PLANE))
-    zones = inputs.zones(spark, source).select("rectangle", *BOX)
-    matches = box_matches(zones, sample).selectExpr("rectangle", "weight", "0L AS listings")
-    return (
-        matches.unionByName(zones.selectExpr("rectangle", "0L AS weight", "1L AS listings"))
-        .groupBy("rectangle")
-        .agg(F.sum("listings").alias("listings"), F.round(F.sum("weight") / rate).cast("long").alias("count_estimate"))
-    )
+    counts = points_per_text(inputs.zones(spark, source), sample, include_empty=True)
+    return counts.selectExpr("rectangle", "listings", f"bigint(rint(listings * points / {rate}D)) AS count_estimate")
 
 
 def approx_distinct_spots(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each zone's different pickup positions to within 5%, by month and, from the same sketches, overall."""
     pickups = inputs.pickups_with_time(spark, source).selectExpr(*PLANE, "trunc(date(pickup_ts), 'month') AS month")
-    inside = box_join(inputs.zones(spark, source).select("zone_id", *BOX), pickups)
-    monthly = inside.groupBy("zone_id", "month").agg(estimates.distinct_position_sketch().alias("sketch"))
-    return (
-        monthly.withColumn("period_name", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
-        .groupBy("zone_id", "period_name")
+    zones = inputs.zones(spark, source)
+    spots = (
+        box_join(distinct_zones(zones), pickups)
+        .groupBy("rectangle", "month")
+        .agg(estimates.distinct_position_sketch().alias("sketch"))
+        .withColumn("period_name", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
+        .groupBy("rectangle", "period_name")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("spot_estimate"))
     )
+    return per_listing(spots, zones)
 
 
 def frequent_pickup_spots(spark: SparkSession, source: Source, one_in: int = 1_000) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quadrat.models.summary import spread_out_seeds, summarize_tiles
-from quadrat.plans.frames import small_table
+from quadrat.plans.frames import small_table, spread
+from quadrat.plans.lineage import checkpointed
 
 VARIANCE_FLOOR = 1.001e-8
 # Fitting stops when a pass raises the mean log density by less than this.
@@ -44,6 +45,7 @@ def fit_mixture(points: DataFrame, k: int, step: float) -> DataFrame:
         if tiles.count() < k:
             return small_table(points.sparkSession, [], _MODEL)
 
+    tiles = checkpointed(spread(tiles))
     components, fit = _first_components(tiles, k), -math.inf
     for _ in range(MAX_PASSES):
         earlier_fit = fit

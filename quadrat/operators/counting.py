@@ -7,15 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.geometry import AS_CENTER, BOX, CENTER, PLANE, box_contains, center_distance, circle_box
+from quadrat.functions.geometry import (
+    AS_CENTER,
+    BOX,
+    CENTER,
+    PLANE,
+    SPACE_TIME,
+    box_contains,
+    center_distance,
+    circle_box,
+)
 from quadrat.functions.logic import or_zero
 from quadrat.operators.crowds import Descent, candidates, farthest_in_node, nearest_in_node
 from quadrat.plans.frames import spread, with_computed_once
 from quadrat.plans.lineage import checkpointed, stored
 from quadrat.plans.skew import balanced_join
 
-SPACE_TIME = ("x", "y", "t")
-
 
 def distinct_places(points: DataFrame) -> DataFrame:
     """One row per position, with its number of rows as ``weight``; computed once, for repeated use."""

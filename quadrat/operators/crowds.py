@@ -91,8 +91,9 @@ def split_off_crowds(
 
     shape_columns = [name for name in shapes.columns if name not in keys]
     point_columns = [name for name in points.columns if name not in keys]
-    # Each of these rows is about to fan out widely, so they are dealt evenly to all tasks.
-    frontier = flagged.where("_parent IS NOT NULL").drop(*keys).repartition(shuffle_tasks(shapes))
+    # Each of these rows is about to fan out widely, so they are dealt evenly to all cores.
+    tasks = min(shuffle_tasks(shapes), 2 * shapes.sparkSession.sparkContext.defaultParallelism)
+    frontier = flagged.where("_parent IS NOT NULL").drop(*keys).repartition(tasks)
     found = []
     for leaves, parts in _levels(members, roots, keys, descent.axes, join):
         found.append(join(frontier, leaves, ["_parent"]))

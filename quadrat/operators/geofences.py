@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.clock import epoch_seconds, wall_clock
-from quadrat.functions.geometry import BOX
-from quadrat.operators.counting import SPACE_TIME
+from quadrat.functions.geometry import BOX, PLANE, SPACE_TIME
 from quadrat.operators.joins import box_join
+from quadrat.plans.lineage import checkpointed
 
 
 def fence_hits(fences: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -28,3 +28,20 @@ def fence_hits(fences: DataFrame, pickups: DataFrame) -> DataFrame:
     boxes = bounded.withColumns({"min_t": epoch_seconds(F.col("_opens")), "max_t": epoch_seconds(F.col("_closes"))})
     pairs = box_join(boxes, pickups.withColumn("t", epoch_seconds(F.col("pickup_ts"))), SPACE_TIME)
     return pairs.where("_opens <= pickup_ts AND pickup_ts < _closes").select("fence_id", *pickups.columns)
+
+
+def fence_totals(fences: DataFrame, pickups: DataFrame) -> DataFrame:
+    """For each ``fence_id``: its ``pickups``, and the ``first_pickup`` and ``last_pickup`` among them.
+
+    Fences without a box get 0. Equal fences are joined only once.
+    """
+    watched = fences.withColumn("watch", F.struct(*BOX, "starts_at", "ends_at"))
+    distinct = checkpointed(watched.groupBy("watch").agg(F.min("fence_id").alias("fence_id")))
+    hits = fence_hits(distinct.select("fence_id", "watch.*"), pickups.select(*PLANE, "pickup_ts"))
+    totals = hits.groupBy("fence_id").agg(
+        F.count("*").alias("pickups"),
+        F.min("pickup_ts").alias("first_pickup"),
+        F.max("pickup_ts").alias("last_pickup"),
+    )
+    per_watch = distinct.join(totals, "fence_id").drop("fence_id")
+    return watched.select("fence_id", "watch").join(per_watch, "watch", "left").drop("watch").fillna(0, ["pickups"])

@@ -21,19 +21,35 @@ from quadrat.plans.lineage import checkpointed
 from quadrat.plans.skew import balanced_join
 
 
+def distinct_zones(zones: DataFrame) -> DataFrame:
+    """Each ``rectangle`` text once, with its box and number of ``listings``, so that copies cost no join work."""
+    return checkpointed(zones.groupBy("rectangle", *BOX).agg(F.count("*").alias("listings")))
+
+
+def per_listing(results: DataFrame, zones: DataFrame) -> DataFrame:
+    """Turn results per ``rectangle`` text into results per ``zone_id``."""
+    return zones.select("zone_id", "rectangle").join(results, "rectangle").drop("rectangle")
+
+
 def hot_zones(zones: DataFrame, points: DataFrame, include_empty: bool = False) -> DataFrame:
     """The ``count`` of points in each ``rectangle`` text. A text that is listed twice counts double."""
-    matches = box_matches(zones.select("rectangle", *BOX), points)
+    counts = points_per_text(zones, points, include_empty)
+    return counts.selectExpr("rectangle", "listings * points AS count")
+
+
+def points_per_text(zones: DataFrame, points: DataFrame, include_empty: bool) -> DataFrame:
+    """Each ``rectangle`` text with its ``listings`` and the ``points`` inside it."""
+    texts, key = distinct_zones(zones), ["rectangle", "listings"]
+    matches = box_matches(texts, points)
     if include_empty:
-        return totals(zones, matches, ["rectangle"], "count")
-    return matches.groupBy("rectangle").agg(F.sum("weight").alias("count"))
+        return totals(texts, matches, key, "points")
+    return matches.groupBy(*key).agg(F.sum("weight").alias("points"))
 
 
 def zone_densities(zones: DataFrame, points: DataFrame) -> DataFrame:
     """Each zone's ``pickups``, ``area``, ``density`` and ``density_rank``; the last two are null without area."""
-    sized = zones.select("zone_id", box_area().alias("area"), *BOX)
-    counted = totals(sized, box_matches(sized, points), ["zone_id", "area"], "pickups")
-    densities = counted.selectExpr("zone_id", "pickups", "area", "try_divide(pickups, area) AS density")
+    counted = zones.withColumn("area", box_area()).join(points_per_text(zones, points, include_empty=True), "rectangle")
+    densities = counted.selectExpr("zone_id", "points AS pickups", "area", "try_divide(points, area) AS density")
     return with_descending_rank(densities, "density", "density_rank")
 
 
@@ -94,7 +110,8 @@ def flows_between_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def top_zones_by_day(zones: DataFrame, pickups: DataFrame, k: int) -> DataFrame:
     """Each ``pickup_date``'s ``k`` busiest ``rectangle`` texts, with the ``count_change`` since the day before."""
     dated = pickups.selectExpr(*PLANE, "date(pickup_ts) AS pickup_date")
-    counts = box_join(zones.select("rectangle", *BOX), dated).groupBy("pickup_date", "rectangle").count()
+    inside = box_join(distinct_zones(zones), dated)
+    counts = inside.groupBy("pickup_date", "rectangle").agg(F.sum("listings").alias("count"))
     day_before = Window.partitionBy("rectangle").orderBy(F.unix_date("pickup_date")).rangeBetween(-1, -1)
     changed = counts.withColumn("count_change", F.col("count") - F.coalesce(F.sum("count").over(day_before), F.lit(0)))
     ranked = top_ranked(changed, [F.desc("count"), "rectangle"], k, "zone_rank", by=["pickup_date"])
@@ -104,17 +121,17 @@ def top_zones_by_day(zones: DataFrame, pickups: DataFrame, k: int) -> DataFrame:
 def weekly_profiles(zones: DataFrame, pickups: DataFrame) -> DataFrame:
     """Each zone's ``pickups`` and ``share`` by hour of the week, and the ``lift`` over the hour's overall share.
 
-    An extra zone without an id holds every pickup, so the overall shares come from the same scan.
+    An extra zone without a text holds every pickup, so the overall shares come from the same scan.
     """
     bounds = [f"{sign}{COORDINATE_LIMIT}D AS {name}" for sign, name in zip("--++", BOX)]
-    everywhere = zones.sparkSession.range(1, numPartitions=1).selectExpr("bigint(NULL) AS zone_id", *bounds)
+    everywhere = zones.sparkSession.range(1, numPartitions=1).selectExpr(*bounds)
     slotted = pickups.selectExpr(*PLANE, "weekday(pickup_ts) + 1 AS day_of_week", "hour(pickup_ts) AS hour_of_day")
-    overall = "max(if(zone_id IS NULL, share, NULL)) OVER (PARTITION BY day_of_week, hour_of_day)"
-    return (
-        box_join(zones.select("zone_id", *BOX).unionByName(everywhere), slotted)
-        .groupBy("zone_id", "day_of_week", "hour_of_day")
+    overall = "max(if(rectangle IS NULL, share, NULL)) OVER (PARTITION BY day_of_week, hour_of_day)"
+    profiles = (
+        box_join(distinct_zones(zones).unionByName(everywhere, allowMissingColumns=True), slotted)
+        .groupBy("rectangle", "day_of_week", "hour_of_day")
         .agg(F.count("*").alias("pickups"))
-        .selectExpr("*", "pickups / sum(pickups) OVER (PARTITION BY zone_id) AS share")
+        .selectExpr("*", "pickups / sum(pickups) OVER (PARTITION BY rectangle) AS share")
         .selectExpr("*", f"share / {overall} AS lift")
-        .where("zone_id IS NOT NULL")
     )
+    return per_listing(profiles, zones)

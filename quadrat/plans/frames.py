@@ -31,7 +31,9 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """Into how many tasks the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    before_merging = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_merging or settings.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

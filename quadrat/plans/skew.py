@@ -17,6 +17,7 @@ from quadrat.plans.sizing import fits_broadcast
 from quadrat.settings import ROWS_PER_SLICE
 
 SAMPLED_ROWS_PER_SLICE = 50
+SLICES_PER_TASK = 4
 # This bounds the broadcast table of hot keys. Any further key holds a negligible share and is joined unsalted.
 MAX_HOT_KEYS = 100_000
 
@@ -50,7 +51,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     slices = checkpointed(_hot_key_slices(left, right, keys, split_right=how == "inner"))
     if slices.isEmpty():
         return left.join(right.hint("merge"), list(keys), how)
-    salts = ["_left_salt", "_right_salt"]
+    salts = ["_slice", "_task"]
     salted_left = _salt(left, slices, keys, own="left", other="right")
     salted_right = _salt(right, slices, keys, own="right", other="left")
     return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
@@ -65,25 +66,42 @@ def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], spli
     rows_per_slice = ROWS_PER_SLICE.of(left)
     rate = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
 
-    sample = left.sample(rate, seed=0).selectExpr(*keys, "true AS _is_left")
-    if split_right:
-        sample = sample.unionByName(right.sample(rate, seed=0).selectExpr(*keys, "false AS _is_left"))
-    wanted = sample.groupBy(*keys).agg(
-        F.expr(f"greatest(count_if(_is_left) / {rate * rows_per_slice}D, 1) AS _left"),
-        F.expr(f"greatest(count_if(NOT _is_left) / {rate * rows_per_slice}D, 1) AS _right"),
+    lefts = left.sample(rate, seed=0).selectExpr(*keys, "true AS _is_left")
+    rights = right.sample(rate, seed=0).selectExpr(*keys, "false AS _is_left").where(F.lit(split_right))
+    hottest = (
+        lefts.unionByName(rights)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"greatest(count_if(_is_left) / {rate * rows_per_slice}D, 1) AS _left"),
+            F.expr(f"greatest(count_if(NOT _is_left) / {rate * rows_per_slice}D, 1) AS _right"),
+        )
+        .selectExpr("*", "_left * _right AS _work")
+        .where("_work > 1")
+        .orderBy(F.desc("_work"))
+        .limit(MAX_HOT_KEYS)
     )
-    # More than a few slices per task would only add copies.
-    most = 4 * shuffle_tasks(left)
-    scale = f"least(sqrt({most} / (_left * _right)), 1)"
-    slices = [f"int(least(ceil(_{side} * {scale}), {most})) AS _{side}_slices" for side in ("left", "right")]
-    hottest = wanted.where("_left * _right > 1").orderBy(F.expr("_left * _right").desc()).limit(MAX_HOT_KEYS)
-    return hottest.selectExpr(*keys, *slices)
+    # Slices cost copies, so a key gets no more of them than its share of the pairs, or of the rows, calls for.
+    share = "greatest(_work / sum(_work) OVER (), (_left + _right) / sum(_left + _right) OVER ())"
+    budgeted = hottest.selectExpr("*", f"{SLICES_PER_TASK * shuffle_tasks(left)} * {share} AS _budget")
+    slices = [
+        f"int(ceil(least(_{side}, _{side} * sqrt(_budget / _work), _budget))) AS _{side}_slices"
+        for side in ("left", "right")
+    ]
+    return budgeted.selectExpr(*keys, *slices)
 
 
 def _salt(rows: DataFrame, slices: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """Send a key's slices to consecutive tasks. Hashed, they would collide, or be merged again for their few bytes."""
+    tasks = shuffle_tasks(rows)
     lot = F.hash(F.spark_partition_id(), *rows.columns)
-    return rows.join(F.broadcast(slices), list(keys), "left").select(
-        *rows.columns,
-        F.pmod(lot, F.expr(f"coalesce(_{own}_slices, 1)")).alias(f"_{own}_salt"),
-        F.expr(f"explode(sequence(0, coalesce(_{other}_slices, 1) - 1)) AS _{other}_salt"),
+    salted = (
+        rows.join(F.broadcast(slices), list(keys), "left")
+        .fillna(1, ["_left_slices", "_right_slices"])
+        .withColumn(f"_{own}_salt", F.pmod(lot, F.col(f"_{own}_slices")))
+        .selectExpr("*", f"explode(sequence(0, _{other}_slices - 1)) AS _{other}_salt")
+        .select(*rows.columns, F.expr("_left_salt * _right_slices + _right_salt").alias("_slice"))
     )
+    # Both sides must hash a key alike, even if their types differ.
+    first_task = F.hash(*[F.col(key).cast(slices.schema[key].dataType) for key in keys]).cast("long")
+    task = F.pmod(first_task + F.col("_slice"), F.lit(tasks)).cast("int")
+    return salted.withColumn("_task", task).repartitionById(tasks, "_task")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrat.functions.geometry import BOX, PLANE
+from quadrat.functions.geometry import PLANE
 from quadrat.operators.grid import Grid, cell_counts
 from quadrat.operators.hotspots import hottest_cells
 from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import located_pickups, timed_pickups
+from quadrat.operators.zones import distinct_zones
 from quadrat.sources.versioned import VersionedTables
 from quadrat.streaming.events import distinct_trips
 from quadrat.streaming.job import StreamJob
@@ -25,15 +26,15 @@ class LiveHotZones(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
-        self._zones = zones.select("rectangle", *BOX)
+        self._zones = zones
         self._saved = VersionedTables(spark, f"{folder}/report")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         trips = distinct_trips(located_pickups(stream).select("trip_id", *PLANE, "received_at"))
         counts = (
-            box_join(self._zones, trips)
+            box_join(distinct_zones(self._zones), trips)
             .groupBy("rectangle")
-            .agg(F.count("*").alias("count"), F.max("received_at").alias("last_received_at"))
+            .agg(F.sum("listings").alias("count"), F.max("received_at").alias("last_received_at"))
         )
         writer = counts.writeStream.outputMode("complete")
         return [self._launch(writer.foreachBatch(lambda rows, batch: self._saved.publish(batch, zones=rows)), "zones")]

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quadrat.operators.parsing import classify_trip_lines
 from quadrat.streaming.job import StreamJob
 
+_ORIGIN = "line_id bigint, file_name string"
+
 
 class TripIngest(StreamJob):
     """Appends each line exactly once: as a typed pickup if it is ok, and otherwise to a quarantine."""
@@ -18,11 +20,11 @@ class TripIngest(StreamJob):
 
     def pickups(self) -> DataFrame:
         """The typed pickups. Lines of text files have no ``line_id``."""
-        return self._finished("pickups", "pickup_ts timestamp_ntz, x double, y double")
+        return self._finished_batches("pickups", f"{_ORIGIN}, pickup_ts timestamp_ntz, x double, y double")
 
     def quarantine(self) -> DataFrame:
         """The broken lines, with their raw text and ``status``."""
-        return self._finished("quarantine", "line string, status string")
+        return self._finished_batches("quarantine", f"{_ORIGIN}, line string, status string")
 
     def summary(self) -> DataFrame:
         """The ``line_count`` of each file and status, with the first and last pickup time of its ok lines."""
@@ -41,7 +43,3 @@ class TripIngest(StreamJob):
             self._save_batch(lines.where("status <> 'ok'").drop("pickup_ts", "x", "y"), "quarantine", batch)
         finally:
             lines.unpersist()
-
-    def _finished(self, name: str, columns: str) -> DataFrame:
-        rows = self._table(name, f"line_id bigint, file_name string, {columns}, batch bigint")
-        return rows.where(F.col("batch") <= self._last_batch("quarantine")).drop("batch")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quadrat.plans.frames import small_table
@@ -72,6 +73,11 @@ class StreamJob(ABC):
         write_table(rows, folder)
         write_note(self.spark, f"{folder}/{_BATCH_MARKER}")
 
+    def _finished_batches(self, name: str, schema: str) -> DataFrame:
+        """What ``_save_batch`` has finished of a table, with the number of each row's ``batch``."""
+        last = self._last_batch(name)
+        return self._table(name, f"{schema}, batch bigint").where(F.col("batch") <= last)
+
     def _last_batch(self, name: str) -> int:
         """The latest batch that ``_save_batch`` has finished for a table; -1 if there is none."""
         folder = f"{self.folder}/{name}"

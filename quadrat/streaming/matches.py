@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrat.functions.geometry import AS_CENTER, CENTER, PLANE, center_distance, circle_box
-from quadrat.operators.counting import SPACE_TIME
+from quadrat.functions.clock import epoch_seconds
+from quadrat.functions.geometry import AS_CENTER, PLANE, SPACE_TIME, center_distance, circle_box
 from quadrat.operators.grid import Grid, clip_to_grid
-from quadrat.operators.meshes import SHORTEST_SIDE, Mesh, box_cells, cell_keys, on_meshes, point_cells
+from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import timed_dropoffs, timed_pickups
-from quadrat.streaming.events import distinct_timely_events
+from quadrat.sources.versioned import VersionedTables
+from quadrat.streaming.events import MAX_DELAY_SECONDS, is_timely
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_AREA
 
-# Cells this many times the reach keep the copies of a dropoff, each a row of state, to about two.
-CELL_IN_DISTANCES = 8
-CELL_IN_WAITS = 4
+_EVENTS = "trip_id bigint, is_pickup boolean, x double, y double, t bigint, is_new boolean"
+_MATCHES = "dropoff_trip_id bigint, pickup_trip_id bigint, wait_seconds bigint, distance double"
 
 
 class DropoffPickupMatches(StreamJob):
     """Appends each pair of a timely dropoff and another trip's timely pickup. Trips arrive in order of receipt.
 
-    The streams are joined on cells of place *and* time, so even a single busy stand is spread over many keys.
+    The state is a table of the events that can still get a partner, about a day's worth. Each batch adds its own
+    and runs the ordinary space-time join, keeping the pairs with a new event. Spark's stream-stream join would
+    fetch every candidate from its state store one by one, and could not split a hot cell.
     """
 
     def __init__(
@@ -39,41 +41,40 @@ class DropoffPickupMatches(StreamJob):
         self._distance = distance
         self._max_wait = max_wait_seconds
         self._area = area
+        self._recent = VersionedTables(spark, f"{folder}/recent")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        side = max(CELL_IN_DISTANCES * self._distance, 2.0**SHORTEST_SIDE)
-        meshes = [Mesh(0, (side, side, max(CELL_IN_WAITS * self._max_wait, 1)))]
-        keys = cell_keys(SPACE_TIME)
-
-        reaches = (
-            self._events(timed_dropoffs(stream), "dropoff")
-            .withColumnsRenamed(AS_CENTER)
-            .withColumns({**circle_box(self._distance), "min_t": F.col("t"), "max_t": F.col("t") + self._max_wait})
-        )
-        dropoffs = box_cells(on_meshes(reaches, meshes, SPACE_TIME), SPACE_TIME)
-        dropoffs = dropoffs.select(*keys, "dropoff_trip_id", "dropoff_at", *CENTER).alias("dropoffs")
-        pickups = point_cells(self._events(timed_pickups(stream), "pickup"), meshes, SPACE_TIME).alias("pickups")
-
-        conditions = [
-            *[F.col(f"dropoffs.{key}") == F.col(f"pickups.{key}") for key in keys],
-            F.expr(f"pickup_at >= dropoff_at AND pickup_at <= dropoff_at + INTERVAL {self._max_wait} SECONDS"),
-            F.expr("dropoff_trip_id <> pickup_trip_id"),
-            center_distance() <= self._distance,
-        ]
-        matches = dropoffs.join(pickups, conditions).select(
-            "dropoff_trip_id",
-            "pickup_trip_id",
-            F.expr("unix_seconds(pickup_at) - unix_seconds(dropoff_at)").alias("wait_seconds"),
-            center_distance().alias("distance"),
-        )
-        return [self._append(matches, "matches")]
+        dropoffs = self._events(timed_dropoffs(stream), "dropoff_ts", is_pickup=False)
+        pickups = self._events(timed_pickups(stream), "pickup_ts", is_pickup=True)
+        return [self._launch(dropoffs.unionByName(pickups).writeStream.foreachBatch(self._match), "matches")]
 
     def matches(self) -> DataFrame:
         """All matches found so far."""
-        return self._table(
-            "matches", "dropoff_trip_id bigint, pickup_trip_id bigint, wait_seconds bigint, distance double"
-        )
+        return self._finished_batches("matches", _MATCHES).drop("batch")
+
+    def _events(self, ends: DataFrame, time: str, is_pickup: bool) -> DataFrame:
+        timely = clip_to_grid(ends, self._area).where(is_timely(time))
+        second = epoch_seconds(F.col(time))
+        return timely.select("trip_id", F.lit(is_pickup).alias("is_pickup"), *PLANE, second.alias("t"))
 
-    def _events(self, ends: DataFrame, end: str) -> DataFrame:
-        events = distinct_timely_events(clip_to_grid(ends, self._area), f"{end}_ts", PLANE, f"{end}_at")
-        return events.withColumnRenamed("trip_id", f"{end}_trip_id").withColumn("t", F.unix_seconds(f"{end}_at"))
+    def _match(self, arrivals: DataFrame, batch: int) -> None:
+        # A replayed batch finds its events already in the table, and still marked as new.
+        if self._recent.progress() != batch:
+            known = self._recent.read("events", _EVENTS)
+            oldest_useful = known.agg(F.max("t") - MAX_DELAY_SECONDS - self._max_wait).scalar()
+            kept = known.where(F.col("t") >= oldest_useful).withColumn("is_new", F.lit(False))
+            sightings = arrivals.withColumn("is_new", F.lit(True)).unionByName(kept).groupBy(*arrivals.columns)
+            self._recent.publish(batch, events=sightings.agg(F.every("is_new").alias("is_new")))
+        self._save_batch(self._new_pairs(self._recent.read("events")), "matches", batch)
+
+    def _new_pairs(self, events: DataFrame) -> DataFrame:
+        names = {**AS_CENTER, "trip_id": "dropoff_trip_id", "t": "min_t", "is_new": "is_new_dropoff"}
+        dropoffs = events.where("NOT is_pickup").drop("is_pickup").withColumnsRenamed(names)
+        reaches = dropoffs.withColumns({**circle_box(self._distance), "max_t": F.col("min_t") + self._max_wait})
+        return (
+            box_join(reaches, events.where("is_pickup"), SPACE_TIME)
+            .withColumn("distance", center_distance())
+            .where(F.col("distance") <= self._distance)
+            .where("(is_new OR is_new_dropoff) AND trip_id <> dropoff_trip_id")
+            .selectExpr("dropoff_trip_id", "trip_id AS pickup_trip_id", "t - min_t AS wait_seconds", "distance")
+        )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -114,12 +115,19 @@ def test_only_the_size_classes_that_fit_are_broadcast(spark):
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, how):
     left = small_table(spark, [(0 if n < 150 else n, n) for n in range(200)] + [(None, -1)], "key int, a int")
     right = small_table(spark, [(0 if n < 60 else 2 * n, n) for n in range(90)] + [(0, 0)], "key int, b int")
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = salted_join(left, right, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    joined = salted_join(left, right, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:3] for row in joined) == Counter(rows_of(left.join(right, "key", how)))
     assert np.bincount([row.task for row in joined]).max() < 0.5 * len(joined)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_salted_join_shuffles_each_side_once_and_matches_keys_as_spark_does(spark):
+    left = small_table(spark, [(0.0, 1)] * 100, "x double, level bigint")
+    joined = salted_join(left, small_table(spark, [(-0.0, 1)], "x double, level int"), ["x", "level"])
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(joined), re.MULTILINE)) == 2
+    assert joined.count() == 100
+
+
 @pytest.mark.usefixtures("small_crowds")
 def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     places = np.random.default_rng(0).uniform(0, 1, (2_000, 2))
