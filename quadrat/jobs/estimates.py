@@ -38,6 +38,8 @@ def approx_distance_join_count(
     spark: SparkSession, source: Source, distances: Sequence[float] = (0.1, 1.0, 10.0)
 ) -> DataFrame:
     """Estimate the size of the distance self-join to within 10%, also where its pairs are too many to list."""
+    if min(distances) < 0:
+        raise ValueError("distances must not be negative")
     points = stored(inputs.points(spark, source).select("point_id", *PLANE))
     centers = points.withColumnsRenamed({**AS_CENTER, "point_id": "center_id"})
     rows = []

@@ -1,4 +1,8 @@
-"""The four basic spatial questions about a set of points. Each job returns the matches and saves their count."""
+"""The four basic spatial questions about a set of points. Each job returns the matches and saves their count.
+
+A search keeps its matches, so the points are scanned once. A join's pairs can far outnumber its input, so they are
+counted in passing and returned unevaluated.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from quadrat.operators.counting import box_pair_count, distance_pair_count
 from quadrat.operators.filters import points_in_rectangle, points_within, row_count
 from quadrat.operators.requests import answer_requests
 from quadrat.plans.frames import union_all
+from quadrat.plans.lineage import checkpointed
 from quadrat.sources.folders import output_folder
 from quadrat.sources.sinks import write_count_report
 from quadrat.sources.tables import Source, read_table
@@ -27,7 +32,7 @@ JOIN_DISTANCE = 0.1
 def range_query(spark: SparkSession, source: Source, rectangle: str = WINDOW, output: str | None = None) -> DataFrame:
     """The points in one rectangle, borders included."""
     matches = points_in_rectangle(inputs.points(spark, source), Rectangle.parse(rectangle))
-    return _reported(matches, "rangequery", output)
+    return _reported(checkpointed(matches), "rangequery", output)
 
 
 def distance_query(
@@ -39,7 +44,7 @@ def distance_query(
 ) -> DataFrame:
     """The points within a planar distance of one location."""
     matches = points_within(inputs.points(spark, source), Point.parse(center), number_argument(str(distance)))
-    return _reported(matches.drop(*PLANE), "distancequery", output)
+    return _reported(checkpointed(matches.drop(*PLANE)), "distancequery", output)
 
 
 def range_join(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.functions.sql import MOST_CELLS, register_sql_functions
 from quadrat.functions.text import number_argument
-from quadrat.plans.frames import spread
+from quadrat.plans.frames import fan_out_tasks, spread
 from quadrat.plans.sizing import broadcast_if_small
 from quadrat.sources.tables import Source, read_table
 
@@ -37,7 +37,8 @@ SELECT zone_id, trip_id, rectangle, point FROM candidates WHERE ST_Contains(rect
 STAND_PICKUP_STATEMENT = f"""
 WITH shapes AS (SELECT stand_id, point AS stand, circle_cells(point, :reach) AS cells FROM {{stands}}),
 pickups AS (
-    SELECT point, count(*) AS trips FROM (SELECT strip_parens(pickup_point) AS point FROM {{trips}}) GROUP BY point
+    SELECT /*+ REPARTITION({{tasks}}) */ strip_parens(pickup_point) AS point, count(*) AS trips
+    FROM {{trips}} GROUP BY pickup_point
 ),
 {_CANDIDATES}
 SELECT stand_id, sum(trips) AS pickups
@@ -77,6 +78,7 @@ def sql_within(spark: SparkSession, source: Source, reach: float = 0.005) -> Dat
         stands=broadcast_if_small(stands, copies=MOST_CELLS),
         all_stands=stands,
         trips=read_table(spark, source, "trips"),
+        tasks=fan_out_tasks(stands),
     )
 
 

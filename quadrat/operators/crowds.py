@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
 from quadrat.operators.meshes import box_cells, cell_keys, fit_meshes, join_on_cells, point_cells
-from quadrat.plans.frames import shuffle_tasks, union_all
+from quadrat.plans.frames import fan_out_tasks, union_all
 from quadrat.plans.lineage import checkpointed, stored
 from quadrat.plans.skew import Join, join_sized_for
 from quadrat.settings import CROWD_ROWS
@@ -91,9 +91,7 @@ def split_off_crowds(
 
     shape_columns = [name for name in shapes.columns if name not in keys]
     point_columns = [name for name in points.columns if name not in keys]
-    # Each of these rows is about to fan out widely, so they are dealt evenly to all cores.
-    tasks = min(shuffle_tasks(shapes), 2 * shapes.sparkSession.sparkContext.defaultParallelism)
-    frontier = flagged.where("_parent IS NOT NULL").drop(*keys).repartition(tasks)
+    frontier = flagged.where("_parent IS NOT NULL").drop(*keys).repartition(fan_out_tasks(shapes))
     found = []
     for leaves, parts in _levels(members, roots, keys, descent.axes, join):
         found.append(join(frontier, leaves, ["_parent"]))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.plans.lineage import checkpointed
-from quadrat.plans.skew import balanced_join
+from quadrat.plans.skew import join_sized_for
 
 BANDS_PER_DOUBLING = 64
 
@@ -50,5 +50,5 @@ def value_positions(rows: DataFrame, value: str) -> DataFrame:
 def with_descending_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a greater ``value`` (not negative); null where it is null."""
     rows = checkpointed(rows)
-    ranks = checkpointed(value_positions(rows, value).selectExpr(value, f"rows_above + 1 AS {rank}"))
-    return balanced_join(rows, ranks, [value], "left").select(*rows.columns, rank)
+    ranks = value_positions(rows, value).selectExpr(value, f"rows_above + 1 AS {rank}")
+    return join_sized_for(rows)(rows, ranks, [value], "left").select(*rows.columns, rank)

@@ -36,6 +36,11 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(before_merging or settings.get("spark.sql.shuffle.partitions"))
 
 
+def fan_out_tasks(rows: DataFrame) -> int:
+    """To how many tasks to deal rows that are few in bytes, but each about to cause much work."""
+    return min(shuffle_tasks(rows), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for a scan or checkpoint that has few partitions but feeds heavy work per row.
 

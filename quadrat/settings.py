@@ -21,7 +21,7 @@ class Setting(NamedTuple):
 BROADCAST_BYTES = Setting("spark.quadrat.broadcastBytes", 64 * 1024 * 1024)
 """The most that one join broadcasts. Beyond it, the join is a salted shuffle."""
 
-ROWS_PER_SLICE = Setting("spark.quadrat.rowsPerSlice", 5_000)
+ROWS_PER_SLICE = Setting("spark.quadrat.rowsPerSlice", 2_000)
 """A join key with more rows than this on one side is spread over several tasks."""
 
 CROWD_ROWS = Setting("spark.quadrat.crowdRows", 1_024)

@@ -34,6 +34,7 @@ def test_only_finished_versions_are_read(spark, tmp_path):
 
     with pytest.raises(PySparkException, match="stopped"):
         tables.publish(5, numbers=spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"))
+    # A manifest cut short by a crash, made up for the test.
     (tmp_path / "slot-2" / ".manifest.json.crc").unlink()
     (tmp_path / "slot-2" / "manifest.json").write_text('{"version": 5, "prog')
     assert (tables.progress(), rows_of(tables.read("numbers"))) == (4, [(4,)])

@@ -55,6 +55,7 @@ def test_ingest_writes_each_line_of_arriving_text_files_once(spark, tmp_path):
     good, inbox, job = "V;2012-03-11 02:00:00;;;;(1,2)\n", tmp_path / "inbox", TripIngest(spark, str(tmp_path))
     assert job.summary().count() == 0
     inbox.mkdir()
+    # The broken line is made up for the test.
     (inbox / "a.csv").write_text(good * 2 + "cut;short\n")
     job.run(arriving_lines(spark, str(inbox)))
     forget_last_commit(job)
