@@ -89,5 +89,8 @@ def approx_pickup_envelope(
 
 
 def cell_sample(spark: SparkSession, source: Source, per_cell: int = 20, area: Grid = CITY_AREA) -> DataFrame:
-    """Draw up to ``per_cell`` trips from every cell, weighted so that they add up to the cell's trips."""
+    """Draw up to ``per_cell`` trips from every cell, weighted so that they add up to the cell's trips.
+
+    Copies of a trip are one trip, and the same trips always give the same sample.
+    """
     return estimates.stratified_sample(inputs.pickups_in(spark, source, area), "trip_id", CELL, per_cell)

@@ -66,7 +66,11 @@ def travel_time_model(
     period: Period = QUARTER,
     test_start: date = TRAVEL_TEST_START,
 ) -> DataFrame:
-    """Learn travel times from the period's trips before ``test_start``, save the model, and predict the others."""
+    """Learn travel times from the period's trips before ``test_start``, save the model, and predict the others.
+
+    It uses each trip once that starts and ends in the area and takes at most three hours. ``predict_travel_time``
+    applies the saved model.
+    """
     trips = stored(_completed_trips(spark, source, area, period))
     is_earlier = F.col("pickup_ts").cast("date") < test_start
     if trips.where(is_earlier).isEmpty():

@@ -42,7 +42,10 @@ def hot_spot_basins(spark: SparkSession, source: Source, area: Grid = CITY_AREA)
 def quadtree_zones(
     spark: SparkSession, source: Source, output: str | None = None, parts: int = 200, max_depth: int = 20
 ) -> DataFrame:
-    """Derive zones that are small where pickups are dense, and save them as a zone file for hot-zone reports."""
+    """Derive zones that are small where pickups are dense, and save them as a zone file for hot-zone reports.
+
+    A zone holds at most one ``parts``-th of all pickups, unless it has been quartered ``max_depth`` times.
+    """
     zones = checkpointed(quadtree_leaves(inputs.pickups(spark, source), parts, max_depth))
     write_lines(zones, F.concat_ws(",", *BOX), output_folder(spark, output, "quadtree-zones"))
     return zones.withColumnRenamed("count", "pickups")

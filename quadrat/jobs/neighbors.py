@@ -61,21 +61,31 @@ def pair_distance_profile(
 
 
 def density_clusters(spark: SparkSession, source: Source, radius: float = 0.02, min_points: int = 5) -> DataFrame:
-    """Sort the points into dense clusters of any shape, their borders, and noise."""
+    """Sort the points into dense clusters of any shape, their borders, and noise.
+
+    This is DBSCAN: a core point has ``min_points`` rows within ``radius``, and a cluster is a chain of core points,
+    named after its lowest ``point_id``.
+    """
     return dbscan(inputs.points(spark, source), "point_id", radius, min_points)
 
 
 def pickup_companions(
     spark: SparkSession, source: Source, distance: float = 0.001, seconds: int = 300, area: Grid = CITY_AREA
 ) -> DataFrame:
-    """For each trip in the area, how many other trips were picked up close by at nearly the same moment."""
+    """For each trip in the area, how many other trips were picked up close by at nearly the same moment.
+
+    Copies of a trip are one trip, and both limits are inclusive.
+    """
     pickups = clip_to_grid(inputs.pickups_with_time(spark, source), area)
     events = pickups.select("trip_id", *PLANE, epoch_seconds(F.col("pickup_ts")).alias("t")).distinct()
     return companion_counts(events, "trip_id", distance, seconds)
 
 
 def stand_catchments(spark: SparkSession, source: Source, area: Grid = CITY_AREA) -> DataFrame:
-    """Give each pickup in the area to its nearest stand, and report every stand's load and reach."""
+    """Give each pickup in the area to its nearest stand, and report every stand's load and reach.
+
+    Ties go to the lower ``stand_id``. A stand that gets nothing has 0 pickups and null distances.
+    """
     stands = inputs.points(spark, source, "stands")
     served = with_nearest_site(inputs.pickups_in(spark, source, area).select(*PLANE), stands, "stand_id", area.extent)
     rows = served.select("stand_id", "distance").unionByName(stands.select("stand_id"), allowMissingColumns=True)
@@ -87,7 +97,10 @@ def stand_catchments(spark: SparkSession, source: Source, area: Grid = CITY_AREA
 
 
 def stand_placement(spark: SparkSession, source: Source, reach: float = 0.01, stands: int = 20) -> DataFrame:
-    """Choose stands one by one, each putting the most pickups within reach that no earlier choice does."""
+    """Choose stands one by one, each putting the most pickups within reach that no earlier choice does.
+
+    Ties go to the lower ``stand_id``, and the choosing stops early when no stand adds a pickup.
+    """
     choices = inputs.points(spark, source, "stands")
     picks = greedy_cover(choices, inputs.pickups(spark, source), "stand_id", reach, stands)
     return picks.withColumnsRenamed({"new_points": "new_pickups", "covered_points": "covered_pickups"})

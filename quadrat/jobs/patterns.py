@@ -18,7 +18,10 @@ from quadrat.study import CITY_AREA, CITY_CUBE, HOT_CELL_COUNT, QUARTER, SCORE_A
 
 
 def significant_cells(spark: SparkSession, source: Source, grid: Grid = CITY_CUBE) -> DataFrame:
-    """All hot and cold cells of the cube that stay significant when false discoveries are controlled."""
+    """All hot and cold cells of the cube that stay significant when false discoveries are controlled.
+
+    ``confidence`` is 99, 95 or 90: the strictest of those false discovery rates at which the cell passes.
+    """
     scores = getis_ord(inputs.cube_counts(spark, source, grid), grid)
     return significant_scores(scores.select(*grid.columns, "g_score"), tests=grid.size)
 
@@ -61,14 +64,21 @@ def hot_regions(
 def emerging_hot_spots(
     spark: SparkSession, source: Source, area: Grid = CITY_AREA, period: Period = QUARTER
 ) -> DataFrame:
-    """Tell which of the places that are ever hot are rising, fading or steady over the period."""
+    """Tell which of the places that are ever hot are rising, fading or steady over the period.
+
+    Each day is scored as a map of its own. The trend is the Mann-Kendall test on the daily totals of the 3x3 block
+    around the cell, and both use the 95% level.
+    """
     return hot_spot_trends(inputs.daily_counts(spark, source, area, period), area, period, SCORE_AT_95)
 
 
 def hot_spot_stability(
     spark: SparkSession, source: Source, area: Grid = CITY_AREA, period: Period = QUARTER
 ) -> DataFrame:
-    """Measure how much the set of hottest cells changes between any two weeks."""
+    """Measure how much the set of hottest cells changes between any two weeks.
+
+    Weeks are runs of seven days from the start of the period, and ``jaccard`` is the shared part of their two sets.
+    """
     return weekly_hot_set_overlaps(inputs.daily_counts(spark, source, area, period), area, period, HOT_CELL_COUNT)
 
 

@@ -30,7 +30,10 @@ JOIN_DISTANCE = 0.1
 
 
 def range_query(spark: SparkSession, source: Source, rectangle: str = WINDOW, output: str | None = None) -> DataFrame:
-    """The points in one rectangle, borders included."""
+    """The points in one rectangle, borders included.
+
+    ``rectangle`` is ``x1,y1,x2,y2``; text without four numbers raises ``ValueError``.
+    """
     matches = points_in_rectangle(inputs.points(spark, source), Rectangle.parse(rectangle))
     return _reported(checkpointed(matches), "rangequery", output)
 
@@ -94,7 +97,11 @@ def site_pair_report(
 
 
 def query_request_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Answer every row of ``query_requests`` against the points, or say why it cannot be answered."""
+    """Answer every row of ``query_requests`` against the points, or say why it cannot be answered.
+
+    A request is a ``rangequery`` with a rectangle, or a ``distancequery`` with a point and a distance. Its
+    ``status`` is the first that applies of unknown_name, wrong_arity, bad_value and ok.
+    """
     return answer_requests(read_table(spark, source, "query_requests"), inputs.points(spark, source))
 
 

@@ -45,7 +45,10 @@ def tiled_point_store(
 
 
 def merge_trip_fixes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge corrections and deletions into the trips, and return the current pickup table."""
+    """Merge corrections and deletions into the trips, and return the current pickup table.
+
+    Of a trip's upserts and deletes the one issued last wins; fixes of any other kind are set aside.
+    """
     folder = output_folder(spark, output, "corrected-pickups")
     table = CorrectedPickups(spark, folder, read_table(spark, source, "trips"))
     table.merge(read_table(spark, source, "trip_fixes"))
@@ -53,7 +56,10 @@ def merge_trip_fixes(spark: SparkSession, source: Source, output: str | None = N
 
 
 def hot_zones_after_fixes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Bring the saved hot-zone counts up to date with the fixes, and show what the fixes changed."""
+    """Bring the saved hot-zone counts up to date with the fixes, and show what the fixes changed.
+
+    Copies of a trip are one trip. All trips are counted only if nothing is saved yet.
+    """
     folder = output_folder(spark, output, "corrected-zones")
     report = CorrectedZoneCounts(spark, folder, read_table(spark, source, "trips"), inputs.zones(spark, source))
     report.apply(read_table(spark, source, "trip_fixes"))

@@ -52,7 +52,10 @@ def pickup_zone_assignment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def zone_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """The origin-destination matrix between zones, with the median of each pair's positive travel times."""
+    """The origin-destination matrix between zones, with the median of each pair's positive travel times.
+
+    Each end of a trip belongs to the smallest zone that holds it; a trip with an end in no zone is left out.
+    """
     trips = with_time(with_time(read_table(spark, source, "trips")), "dropoff_time", "dropoff_ts")
     trips = with_trip_point(trips, "pickup_point", ("from_x", "from_y"))
     trips = with_trip_point(trips, "dropoff_point", ("to_x", "to_y"))
@@ -67,5 +70,8 @@ def daily_top_zones(spark: SparkSession, source: Source, k: int = 10) -> DataFra
 
 
 def zone_week_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """At which hours of the week each zone is busy, and how that compares with all pickups."""
+    """At which hours of the week each zone is busy, and how that compares with all pickups.
+
+    ``day_of_week`` is 1 on Monday. A ``lift`` above 1 means that the hour matters more to the zone than overall.
+    """
     return zones.weekly_profiles(inputs.zones(spark, source), inputs.pickups_with_time(spark, source))

@@ -27,6 +27,9 @@ from quadrat.settings import BROADCAST_BYTES
 SHORTEST_SIDE = -24
 MOST_CELLS_PER_SIDE = 3
 CELL_GROWTH = 4
+# Copies of boxes are cheap up to this many per box, or this many bytes in all.
+CHEAP_COPIES = 9
+CHEAP_BYTES = 2 * 1024 * 1024
 # A mesh's number has three decimal digits per axis: how often its cells have grown along that axis.
 _AXIS_RADIX = 1000
 
@@ -64,8 +67,7 @@ def fit_meshes(boxes: DataFrame, axes: Sequence[str] = PLANE, halvings: int = 0)
         .agg(F.count("*").alias("boxes"), F.sum(row_bytes(usable)).alias("bytes"))
         .collect()
     )
-    # In the plane, cells of half the usual side save more tests than their copies cost; in space they do not.
-    usual = [_median_side(histogram, axis) - (1 if len(axes) <= 2 else 0) for axis in axes]
+    usual = _usual_cell(histogram, axes)
 
     growths = [
         f"int(greatest(ceil(({side} - ({cell + MOST_CELLS_PER_SIDE})) / {CELL_GROWTH}), 0))"
@@ -88,16 +90,13 @@ def box_cells(meshed_boxes: DataFrame, axes: Sequence[str] = PLANE) -> DataFrame
     return meshed_boxes.selectExpr(f"* EXCEPT ({', '.join(size_columns(axes))})", *cells)
 
 
-def on_meshes(rows: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] = PLANE) -> DataFrame:
-    """Each row once for every mesh, with ``_mesh`` and ``size_columns``."""
-    choices = [f"struct({mesh.number}, {', '.join(f'{size}D' for size in mesh.cell_sizes)})" for mesh in meshes]
-    return rows.selectExpr("*", f"inline(array({', '.join(choices)})) AS (_mesh, {', '.join(size_columns(axes))})")
-
-
 def point_cells(points: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] = PLANE) -> DataFrame:
     """One row for each point and mesh, with the cell that holds the point."""
+    sizes = ", ".join(size_columns(axes))
+    choices = [f"struct({mesh.number}, {', '.join(f'{size}D' for size in mesh.cell_sizes)})" for mesh in meshes]
+    meshed = points.selectExpr("*", f"inline(array({', '.join(choices)})) AS (_mesh, {sizes})")
     cells = [f"floor({axis} / _size_{axis}) AS _cell_{axis}" for axis in axes]
-    return on_meshes(points, meshes, axes).selectExpr(f"* EXCEPT ({', '.join(size_columns(axes))})", *cells)
+    return meshed.selectExpr(f"* EXCEPT ({sizes})", *cells)
 
 
 def join_on_cells(
@@ -122,6 +121,15 @@ def join_on_cells(
     return union_all([broadcast_part, salted_join(probes.where(~is_small), listed.where(~is_small), keys)])
 
 
+def _usual_cell(histogram: list[Row], axes: Sequence[str]) -> list[int]:
+    """Half the median side if the copies that this takes are cheap, and otherwise the median side."""
+    medians = [_median_side(histogram, axis) for axis in axes]
+    halves = [side - 1 for side in medians]
+    listed_bytes = sum(mesh.listed_bytes for mesh in _meshes_in_use(histogram, axes, halves, halvings=0))
+    cheap = max(CHEAP_COPIES * sum(row["bytes"] for row in histogram), CHEAP_BYTES)
+    return halves if listed_bytes <= cheap else medians
+
+
 def _median_side(histogram: list[Row], axis: str) -> int:
     ordered = sorted(histogram, key=lambda row: row[axis])
     half = sum(row["boxes"] for row in ordered) / 2
@@ -130,6 +138,7 @@ def _median_side(histogram: list[Row], axis: str) -> int:
 
 
 def _meshes_in_use(histogram: list[Row], axes: Sequence[str], usual: Sequence[int], halvings: int) -> list[Mesh]:
+    """Apply to the histogram the rule by which ``fit_meshes`` gives each box its mesh."""
     meshes: dict[int, Mesh] = {}
     for row in histogram:
         sides = [row[axis] for axis in axes]

@@ -131,18 +131,20 @@ def _nearest_by_tile(points: DataFrame, tiles: DataFrame, site_key: str, extent:
         for axis, size in _tile_size(extent, side).items()
     }
 
-    def offers(role: str) -> tuple[DataFrame, Column, Column]:
-        listed = F.broadcast(tiles.select([F.col(name).alias(f"_{role}_{name.lstrip('_')}") for name in tiles.columns]))
-        same_tile = F.expr(f"_tile_x = _{role}_tile_x AND _tile_y = _{role}_tile_y")
-        return listed, same_tile, length(F.expr(f"x - _{role}_x"), F.expr(f"y - _{role}_y"))
+    def shares_tile(name: str) -> Column:
+        return F.expr(f"point._tile_x = {name}._tile_x AND point._tile_y = {name}._tile_y")
+
+    def distance_to(name: str) -> Column:
+        return length(F.expr(f"point.x - {name}.x"), F.expr(f"point.y - {name}.y"))
 
     # The nearest site is the one that no rival beats. An anti join finds it without grouping, so without a shuffle.
-    (sites, site_tile, distance), (rivals, rival_tile, rival_distance) = offers("site"), offers("rival")
-    wins_tie = (rival_distance == F.col("distance")) & (F.col(f"_rival_{site_key}") < F.col(site_key))
+    own, rivals = distance_to("site"), distance_to("rival")
+    is_beaten = F.when(F.expr(f"rival.{site_key} < site.{site_key}"), rivals <= own).otherwise(rivals < own)
     return (
         points.withColumns(tile_of)
-        .join(sites, site_tile)
-        .withColumns({"distance": distance, site_key: F.col(f"_site_{site_key}")})
-        .join(rivals, rival_tile & ((rival_distance < F.col("distance")) | wins_tie), "left_anti")
-        .select(*points.columns, site_key, "distance")
+        .alias("point")
+        .join(F.broadcast(tiles).alias("site"), shares_tile("site"))
+        .join(F.broadcast(tiles).alias("rival"), shares_tile("rival") & is_beaten, "left_anti")
+        .select("point.*", f"site.{site_key}", own.alias("distance"))
+        .drop(*tile_of)
     )
