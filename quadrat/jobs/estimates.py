@@ -85,7 +85,7 @@ def approx_pickup_envelope(
     spark: SparkSession, source: Source, percents: Sequence[int] = (1, 2, 5, 25, 50, 75, 95, 98, 99)
 ) -> DataFrame:
     """Estimate quantiles of the pickup coordinates, to choose an envelope that clips the noise."""
-    return estimates.coordinate_quantiles(inputs.pickups(spark, source), percents, rank_error=0.0005)
+    return estimates.coordinate_quantiles(inputs.pickups(spark, source), percents, rank_error=0.0001)
 
 
 def cell_sample(spark: SparkSession, source: Source, per_cell: int = 20, area: Grid = CITY_AREA) -> DataFrame:

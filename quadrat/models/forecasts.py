@@ -66,18 +66,7 @@ def forecast_hot_days(daily: DataFrame, area: Grid, period: Period, start: date,
     calendar = daily.sparkSession.range(period.days).select(period.date_at(F.col("id")).alias("pickup_date"))
     days = with_every_cell(calendar, area).join(scores, [*CELL, "pickup_date"], "left").fillna(0, ["g_score"])
 
-    timeline = "PARTITION BY cell_x, cell_y ORDER BY pickup_date"
-    week = f"OVER ({timeline} ROWS BETWEEN {DAYS_PER_WEEK} PRECEDING AND 1 PRECEDING)"
-    recent = f"OVER ({timeline} ROWS BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"
-    margin = f"(avg(g_score) {recent} - {critical_score}D) / (stddev_pop(g_score) {recent} + 0.01)"
-    signs = {
-        "yesterday": f"lag(int(is_hot), 1) OVER ({timeline})",
-        "week_ago": f"lag(int(is_hot), {DAYS_PER_WEEK}) OVER ({timeline})",
-        "last_week": f"avg(int(is_hot)) {week}",
-        "lately": f"avg(int(is_hot)) {recent}",
-        # Nearly the normal probability of a score above the critical one, given the recent scores.
-        "likelihood": f"(1 + tanh(0.85 * {margin})) / 2",
-    }
+    signs = _signs_of_heat(critical_score)
     examples = checkpointed(
         days.selectExpr("*", f"g_score > {critical_score}D AS is_hot")
         .selectExpr(*CELL, "pickup_date", "is_hot", *[f"{sign} AS {name}" for name, sign in signs.items()])
@@ -87,3 +76,27 @@ def forecast_hot_days(daily: DataFrame, area: Grid, period: Period, start: date,
     chance = F.greatest(F.least(linear_prediction(model, list(signs)), F.lit(1.0)), F.lit(0.0))
     ahead = examples.where(F.col("pickup_date") >= start)
     return ahead.select(*CELL, "pickup_date", "is_hot", chance.alias("hot_chance"))
+
+
+def _signs_of_heat(critical_score: float) -> dict[str, str]:
+    """Window expressions over a cell's earlier days, each from 0 for surely cold to 1 for surely hot."""
+    timeline = "PARTITION BY cell_x, cell_y ORDER BY pickup_date"
+    week = f"OVER ({timeline} ROWS BETWEEN {DAYS_PER_WEEK} PRECEDING AND 1 PRECEDING)"
+    recent = f"OVER ({timeline} ROWS BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"
+
+    def earlier(value: str, days: int) -> str:
+        return f"lag({value}, {days}) OVER ({timeline})"
+
+    def chance_around(score: str) -> str:
+        """Nearly the normal probability of being hot, if scores scatter around this one as they did lately."""
+        return f"(1 + tanh(0.85 * ({score} - {critical_score}D) / (stddev_pop(g_score) {recent} + 0.01))) / 2"
+
+    week_ago, fortnight_ago = (earlier("g_score", weeks * DAYS_PER_WEEK) for weeks in (1, 2))
+    return {
+        "yesterday": earlier("int(is_hot)", 1),
+        "week_ago": earlier("int(is_hot)", DAYS_PER_WEEK),
+        "last_week": f"avg(int(is_hot)) {week}",
+        "lately": f"avg(int(is_hot)) {recent}",
+        "by_recent_scores": chance_around(f"avg(g_score) {recent}"),
+        "by_weekday_scores": chance_around(f"coalesce(({week_ago} + {fortnight_ago}) / 2, {week_ago})"),
+    }

@@ -70,6 +70,20 @@ def test_ingest_writes_each_line_of_arriving_text_files_once(spark, tmp_path):
     assert rows_of(job.quarantine(), "line") == [("cut;short",)]
 
 
+def test_a_job_with_an_interval_keeps_running_and_can_be_read_meanwhile(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", TripIngest(spark, str(tmp_path), interval="100 milliseconds")
+    inbox.mkdir()
+    (query,) = job.start(arriving_lines(spark, str(inbox)))
+    try:
+        for delivered in (1, 2):
+            (tmp_path / "upload").write_text("V;2012-03-11 02:00:00;;;;(1,2)\n")
+            (tmp_path / "upload").rename(inbox / f"{delivered}.csv")
+            query.processAllAvailable()
+            assert job.pickups().count() == delivered
+    finally:
+        query.stop()
+
+
 def test_hot_zones_count_a_trip_once_however_late_its_copy_is(spark, tmp_path):
     zones = valid_rectangles(raw_table(spark, "zones", [(1, CITY), (2, CITY), (3, "0,0,1,1"), (4, None)]))
     job = LiveHotZones(spark, str(tmp_path), zones)
