@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.in_task import link_to_lowest
-from quadrat.plans.lineage import checkpointed, stored
+from quadrat.plans.lineage import Scratch, checkpointed, scratch
 from quadrat.plans.skew import Join, join_sized_for
 from quadrat.settings import EDGES_PER_TASK
 
@@ -22,29 +22,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     While too many remain for one task to finish, neighbours are merged by randomised contraction (Bögeholz, Brand
     and Todor, 2020), which takes a logarithmic number of passes even on long chains.
     """
-    return _components(edges.selectExpr("bigint(left_id) AS left_id", "bigint(right_id) AS right_id"), depth=0)
+    with scratch(edges.sparkSession) as steps:
+        typed = edges.selectExpr("bigint(left_id) AS left_id", "bigint(right_id) AS right_id")
+        return checkpointed(_components(typed, steps, depth=0))
 
 
-def _components(edges: DataFrame, depth: int) -> DataFrame:
+def _components(edges: DataFrame, steps: Scratch, depth: int) -> DataFrame:
     most_edges = EDGES_PER_TASK.of(edges)
     to_stars = partial(link_to_lowest, most_edges=most_edges)
-    stars = stored(edges.mapInArrow(to_stars, _EDGE))
+    stars = steps.store(edges.mapInArrow(to_stars, _EDGE))
     if stars.count() <= most_edges:
-        return checkpointed(stars.coalesce(1).mapInArrow(to_stars, _EDGE).toDF("node", "component"))
+        return stars.coalesce(1).mapInArrow(to_stars, _EDGE).toDF("node", "component")
 
     join = join_sized_for(stars)
-    merged = stored(_merge_neighbors(stars, depth, join))
+    merged = steps.store(_merge_neighbors(stars, depth, join, steps))
     half_renamed = join(stars, merged.toDF("left_id", "a"), ["left_id"])
     renamed = join(half_renamed, merged.toDF("right_id", "b"), ["right_id"]).where("a <> b")
     smaller = renamed.selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id").distinct()
-    labelled = join(merged, _components(smaller, depth + 1).toDF("merged", "component"), ["merged"], "left")
-    return stored(labelled.selectExpr("node", "coalesce(component, merged) AS component"))
+    labelled = join(merged, _components(smaller, steps, depth + 1).toDF("merged", "component"), ["merged"], "left")
+    return steps.store(labelled.selectExpr("node", "coalesce(component, merged) AS component"))
 
 
-def _merge_neighbors(edges: DataFrame, seed: int, join: Join) -> DataFrame:
+def _merge_neighbors(edges: DataFrame, seed: int, join: Join, steps: Scratch) -> DataFrame:
     """Each ``node`` picks the neighbour, or itself, that hashes lowest; it is ``merged`` into the lowest to agree."""
     ends = "explode(array(left_id, right_id))"
     options = edges.selectExpr(f"{ends} AS node", f"{ends} AS pick")
-    picks = stored(options.groupBy("node").agg(F.expr(f"min_by(pick, xxhash64(pick, {seed})) AS pick")))
+    picks = steps.store(options.groupBy("node").agg(F.expr(f"min_by(pick, xxhash64(pick, {seed})) AS pick")))
     names = picks.groupBy("pick").agg(F.min("node").alias("merged"))
     return join(picks, names, ["pick"]).select("node", "merged")

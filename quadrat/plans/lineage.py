@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from quadrat.sources.folders import output_folder, shared_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from quadrat.session import temporary_settings
+from quadrat.sources.folders import output_folder, shared_folder, temporary_folder
 from quadrat.sources.sinks import write_table
 
+# Once a table is written nothing reads the shuffles behind it again, so Spark may free their disk space at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, for a result that is about to be read several times."""
@@ -15,9 +23,39 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table, for loops over joins.
+    """Like ``checkpointed``, but as a Parquet table, for a result that outlives the ``scratch`` it was made from.
 
     A checkpoint inherits the optimizer's size estimate, which every join multiplies, until computing the
     estimate takes longer than the pass itself. A table has its real size.
     """
-    return write_table(rows, output_folder(rows.sparkSession, None, "step"))
+    return _write_step(rows, output_folder(rows.sparkSession, None, "result"))
+
+
+class Scratch:
+    """The intermediate tables of one ``scratch`` block."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+        self._writes: Counter[str | None] = Counter()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, and keep them until the block ends."""
+        self._writes[None] += 1
+        return _write_step(rows, f"{self._folder}/{self._writes[None]}")
+
+    def advance(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the next value of a loop's variable. It may be computed from the last one; older ones are gone."""
+        self._writes[name] += 1
+        return _write_step(rows, f"{self._folder}/{name}-{self._writes[name] % 2}")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """A place for intermediate tables, all of which are removed at the end of the ``with`` block."""
+    with temporary_folder(spark) as folder:
+        yield Scratch(folder)
+
+
+def _write_step(rows: DataFrame, path: str) -> DataFrame:
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return write_table(rows, path)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,18 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark).rstrip('/')}/quadrat/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder under the shared folder, and remove it again at the end of the ``with`` block."""
+    folder = output_folder(spark, None, "scratch")
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as a marker or a manifest."""
     file_system, hadoop_path = _hadoop_path(spark, path)
