@@ -59,10 +59,10 @@ def bucket_count(rows: DataFrame, total_bytes: float) -> int:
 def per_text(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow function of a text column and any others, which hands ``compute`` a few megabytes at a time."""
 
-    def in_slices(texts, *others):
-        return pa.concat_arrays([compute(*(column[rows] for column in (texts, *others))) for rows in slices(texts)])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices(columns[0])])
 
-    return F.arrow_udf(in_slices, returns, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(in_slices, returns)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

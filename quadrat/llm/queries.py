@@ -4,15 +4,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrat.llm.extraction import fit_token_weights, with_main_text
+from quadrat.llm.identifiers import KINDS
 from quadrat.llm.jaccard_join import near_duplicate_groups
+from quadrat.llm.language import declared_language, fit_text_model, identify_languages
+from quadrat.llm.mixing import mix_sources, with_profile
 from quadrat.llm.packing import pack_pieces
+from quadrat.llm.quality import fit_quality, with_quality
+from quadrat.llm.sanitising import sanitise
 from quadrat.llm.suffix_dedup import remove_repeated_passages
 from quadrat.llm.tokens import token_pieces
+from quadrat.llm.top_k import fixed_point_vectors, top_inner_products
+from quadrat.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
+from quadrat.plans.frames import spread
+from quadrat.plans.lineage import stored
+from quadrat.plans.skew import balanced_join
 
 TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.3
+# Each value's share follows this power of its tokens, which lifts small sources most and rare topics least.
+MIX_TARGETS = {"source": 0.5, "lang": 0.7, "topic": 0.9}
+MIX_TOKEN_SHARE = 0.6
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,15 +35,46 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of the ids, whose toxicity labels serve only to measure the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Learn from the documents confirmed toxic and from all others as unlabelled. Clean labels give only the prior."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~is_held_out()).where("toxic IN (0, 1)")
+    toxic = balanced_join(docs, labels.where("toxic = 1").select("doc_id"), ["doc_id"])
+    return fit_toxicity(toxic, docs, class_prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
+
+
 def sequence_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the packed sequences, with a checksum in place of its token ids."""
     pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each page, by a text model of the documents and by the pages' markup and addresses."""
+    model = fit_text_model(read_table(spark, folder, "documents"))
+    return identify_languages(_pages_with_text(spark, folder).withColumn("declared", declared_language()), model)
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``sequence_plan`` of all documents, for sequences of 2,048 tokens."""
-    return sequence_plan(read_table(spark, folder, "documents"), tokenizer_dir)
+    return sequence_plan(spread(read_table(spark, folder, "documents")), tokenizer_dir)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    return _pages_with_text(spark, folder).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and verdict, and whether its label was held out of the training."""
+    scored = with_toxicity(spread(read_table(spark, folder, "documents")), toxicity_model(spark, folder))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +82,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule signals, whether it is kept, and the chance that it is good."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    judged = with_quality(spread(docs), fit_quality(balanced_join(docs, labels, ["doc_id"])))
+    signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *signals, "base_failed", "kept", "quality_score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, query_every: int = 100) -> DataFrame:
+    """For each embedding whose id is divisible by ``query_every``, the ten others with the highest inner product."""
+    vectors = fixed_point_vectors(read_table(spark, folder, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).selectExpr(
@@ -45,3 +106,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's cell and tokens, its chance of being in the mix, and whether it was drawn."""
+    profiles = with_profile(read_table(spark, folder, "documents"))
+    narrow = stored(profiles.select("doc_id", *MIX_TARGETS, "n_tokens"))
+    return mix_sources(narrow, MIX_TARGETS, MIX_TOKEN_SHARE)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers, counted by kind and as a digest, and all spans that sanitising replaces."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    digest = F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256")
+    sanitised = sanitise(spread(read_table(spark, folder, "documents")))
+    return sanitised.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
+def _pages_with_text(spark: SparkSession, folder: str) -> DataFrame:
+    pages = read_table(spark, folder, "pages")
+    return with_main_text(spread(pages), fit_token_weights(pages))

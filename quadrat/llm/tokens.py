@@ -15,7 +15,6 @@ from tokenizers import Tokenizer
 
 from quadrat.llm.arrays import binary_array, bounds_of, bytes_of, owners_of, text_batches
 from quadrat.llm.corpus import text_of
-from quadrat.plans.frames import spread
 
 ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 500_000
@@ -35,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = spread(docs.select(docs["doc_id"].cast("long"), text_of().alias("text")))
+    texts = docs.select(docs["doc_id"].cast("long"), text_of().alias("text"))
     cut = partial(_pieces, definition=definition, capacity=capacity, end_id=end_id)
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
