@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadrat.functions.geometry import PLANE, Rectangle, cell_index
 from quadrat.operators.grid import CELL, Grid, assign_cells, block_sums, scatter, with_every_cell
 from quadrat.plans.frames import spread
-from quadrat.plans.lineage import checkpointed, stored
+from quadrat.plans.lineage import checkpointed, scratch
 
 TILE = ("tile_x", "tile_y")
 GLOBE = Rectangle(-180.0, -90.0, 180.0, 90.0)
@@ -91,16 +91,17 @@ def climb_to_peaks(points: DataFrame, step: float) -> DataFrame:
     Height is the count of the tile's 3x3 block. A tile leads to the highest occupied tile of that block, the lowest
     indexes winning ties. Every pass lets each tile jump to its target's target, which halves the way that is left.
     """
-    ways = stored(_first_steps(points, Grid(step, _UNBOUNDED, _UNBOUNDED)))
-    while not ways.where("NOT arrived").isEmpty():
-        onward = ways.select(*TILE, F.struct("peak_x", "peak_y", "hops", "arrived")).toDF("peak_x", "peak_y", "next")
-        jumped = (
-            ways.where("NOT arrived")
-            .join(onward, ["peak_x", "peak_y"])
-            .selectExpr(*TILE, "height", "next.peak_x", "next.peak_y", "hops + next.hops AS hops", "next.arrived")
-        )
-        ways = stored(ways.where("arrived").unionByName(jumped))
-    return ways.drop("arrived")
+    with scratch(points.sparkSession) as steps:
+        ways = steps.advance("ways", _first_steps(points, Grid(step, _UNBOUNDED, _UNBOUNDED)))
+        while not ways.where("NOT arrived").isEmpty():
+            onward = ways.select(*TILE, F.struct("peak_x", "peak_y", "hops", "arrived"))
+            jumped = (
+                ways.where("NOT arrived")
+                .join(onward.toDF("peak_x", "peak_y", "next"), ["peak_x", "peak_y"])
+                .selectExpr(*TILE, "height", "next.peak_x", "next.peak_y", "hops + next.hops AS hops", "next.arrived")
+            )
+            ways = steps.advance("ways", ways.where("arrived").unionByName(jumped))
+        return checkpointed(ways.drop("arrived"))
 
 
 def _first_steps(points: DataFrame, tiles: Grid) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.session import temporary_settings
-from quadrat.sources.folders import output_folder, shared_folder, temporary_folder
+from quadrat.sources.folders import session_folder, shared_folder, temporary_folder
 from quadrat.sources.sinks import write_table
 
 # Once a table is written nothing reads the shuffles behind it again, so Spark may free their disk space at once.
@@ -26,9 +26,9 @@ def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, for a result that outlives the ``scratch`` it was made from.
 
     A checkpoint inherits the optimizer's size estimate, which every join multiplies, until computing the
-    estimate takes longer than the pass itself. A table has its real size.
+    estimate takes longer than the pass itself. A table has its real size. It is removed when Spark exits.
     """
-    return _write_step(rows, output_folder(rows.sparkSession, None, "result"))
+    return _write_step(rows, session_folder(rows.sparkSession))
 
 
 class Scratch:

@@ -29,16 +29,25 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark).rstrip('/')}/quadrat/{name}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder under the shared folder, and remove it again at the end of the ``with`` block."""
-    folder = output_folder(spark, None, "scratch")
+def session_folder(spark: SparkSession) -> str:
+    """Make a new folder under the shared folder, which is removed again when Spark exits."""
+    folder = output_folder(spark, None, "step")
     file_system, path = _hadoop_path(spark, folder)
     file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A ``session_folder`` that is removed sooner, at the end of the ``with`` block."""
+    folder = session_folder(spark)
     try:
         yield folder
     finally:
+        file_system, path = _hadoop_path(spark, folder)
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -13,14 +13,18 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.plans.frames import small_table
+from quadrat.sources.folders import shared_folder
 from quadrat.sources.tables import SCHEMAS
 
 
 def sample_data(name: str) -> str:
     """A folder of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -113,3 +117,27 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of everything that the block writes, checkpoints, collects or counts."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action):
+        def run(frame, *arguments, **options):
+            plans.append(plan_of(frame))
+            return action(frame, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        yield plans
+
+
+def intermediate_folders(spark: SparkSession) -> set[Path]:
+    """The tables and checkpoints that lie in the shared folder."""
+    return {file.parent for file in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}

@@ -6,8 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from quadrat.plans.lineage import stored
+from quadrat.plans.lineage import scratch, stored
 from quadrat.sources.folders import output_folder, shared_folder
+from tests.support import intermediate_folders
 
 
 def cluster_session(checkpoint_dir: str | None) -> Mock:
@@ -31,3 +32,14 @@ def test_each_run_gets_a_new_folder_under_the_configured_one():
 def test_a_cluster_is_never_given_a_local_temporary_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_a_loop_keeps_two_tables_however_long_it_runs_and_none_after_a_failure(spark):
+    before = intermediate_folders(spark)
+    with pytest.raises(InterruptedError), scratch(spark) as steps:
+        rows = spark.range(1)
+        for _ in range(5):
+            rows = steps.advance("rows", rows.selectExpr("id + 1 AS id"))
+        assert rows.first().id == 5 and len(intermediate_folders(spark) - before) == 2
+        raise InterruptedError
+    assert intermediate_folders(spark) <= before
