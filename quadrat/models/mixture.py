@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import cycle, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quadrat.functions.geometry import PLANE
 from quadrat.models.summary import spread_out_seeds, summarize_tiles
 from quadrat.plans.frames import small_table, spread
 from quadrat.plans.lineage import checkpointed
@@ -21,8 +23,7 @@ from quadrat.plans.lineage import checkpointed
 VARIANCE_FLOOR = 1.001e-8
 # Fitting stops when a pass raises the mean log density by less than this.
 TOLERANCE = 0.02
-MAX_PASSES = 50
-TILES_PER_COMPONENT = 20
+MAX_PASSES = 200
 _MODEL = "component_no int, weight double, mean_x double, mean_y double, var_x double, var_y double, cov_xy double"
 
 
@@ -39,21 +40,18 @@ class Component(NamedTuple):
 
 def fit_mixture(points: DataFrame, k: int, step: float) -> DataFrame:
     """``k`` components by falling weight; none if there are fewer different positions than that."""
-    tiles = summarize_tiles(points, step)
-    if tiles.count() < TILES_PER_COMPONENT * k:
-        tiles = summarize_tiles(points, step=None)
-        if tiles.count() < k:
-            return small_table(points.sparkSession, [], _MODEL)
+    tiles = checkpointed(spread(summarize_tiles(points, step)))
+    if tiles.count() < k and points.select(*PLANE).distinct().count() < k:
+        return small_table(points.sparkSession, [], _MODEL)
 
-    tiles = checkpointed(spread(tiles))
     components, fit = _first_components(tiles, k), -math.inf
     for _ in range(MAX_PASSES):
         earlier_fit = fit
         components, fit = _improve(tiles, components)
         if fit - earlier_fit < TOLERANCE:
-            break
-    numbered = [(number, *component) for number, component in enumerate(sorted(components, reverse=True), 1)]
-    return small_table(points.sparkSession, numbered, _MODEL)
+            numbered = [(number, *component) for number, component in enumerate(sorted(components, reverse=True), 1)]
+            return small_table(points.sparkSession, numbered, _MODEL)
+    raise RuntimeError(f"the mixture did not converge in {MAX_PASSES} passes")
 
 
 def score_with_mixture(points: DataFrame, model: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def _first_components(tiles: DataFrame, k: int) -> list[Component]:
     if overall.fullest.weight * 2 * k > overall.points and k > 1:
         narrow.append(Component(1 / k, overall.fullest.x, overall.fullest.y, *[100 * VARIANCE_FLOOR] * 2, 0.0))
     variance = overall.variance / (4 * k) + VARIANCE_FLOOR
-    seeds = spread_out_seeds(tiles, k - len(narrow))
+    seeds = islice(cycle(spread_out_seeds(tiles, k - len(narrow))), k - len(narrow))
     return narrow + [Component(1 / k, *seed, variance, variance, 0.0) for seed in seeds]
 
 

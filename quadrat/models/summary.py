@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE, Point, cell_index
 from quadrat.plans.lineage import checkpointed
 
-SEEDING_SAMPLE = 2_000
+SEEDING_ROUNDS = 4
+DRAWS_PER_SEED = 3
 TRIES_PER_SEED = 8
 
 
-def summarize_tiles(points: DataFrame, step: float | None) -> DataFrame:
-    """Per tile of side ``step``, or per position: ``weight``, the mean ``x, y``, and ``var_x, var_y, cov_xy``."""
-    tile = [(cell_index(axis, step) if step else F.col(axis)).alias(f"tile_{axis}") for axis in PLANE]
+def summarize_tiles(points: DataFrame, step: float) -> DataFrame:
+    """Per tile of side ``step``: ``weight``, the mean ``x, y``, and ``var_x, var_y, cov_xy``."""
+    tile = [cell_index(axis, step).alias(f"tile_{axis}") for axis in PLANE]
     summary = points.groupBy(*tile).agg(
         F.count("*").alias("weight"),
         *[F.avg(axis).alias(axis) for axis in PLANE],
@@ -26,17 +29,33 @@ def summarize_tiles(points: DataFrame, step: float | None) -> DataFrame:
 
 
 def spread_out_seeds(tiles: DataFrame, count: int, seed: int = 0) -> list[Point]:
-    """Up to ``count`` starting places, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
+    """Up to ``count`` starting places, by weighted k-means|| (Bahmani and others, 2012) over all tiles.
 
-    It runs on a fixed-size priority sample of the tiles (Duffield, Lund and Thorup, 2007), which keeps every heavy
-    tile and lets each light one stand for its like.
+    Each round draws some tiles, with chances by weight times squared distance from those drawn before. Every tile
+    then adds its weight to the nearest of these candidates, and the seeds are chosen among them.
     """
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "tile_x", "tile_y"), 2**40) + 1) / 2**40
-    ranked = tiles.select(*PLANE, "weight", (F.col("weight") / chance).alias("priority"))
-    sample = np.array(ranked.orderBy(F.desc("priority")).limit(SEEDING_SAMPLE + 1).collect()).reshape(-1, 4)
-    least_weight = sample[-1, 3] if len(sample) > SEEDING_SAMPLE else 0
-    places, weights = sample[:SEEDING_SAMPLE, :2], np.maximum(sample[:SEEDING_SAMPLE, 2], least_weight)
+    candidates: list[Point] = []
+    for number in range(SEEDING_ROUNDS):
+        pull = F.col("weight") * (F.array_min(_squared_distances(candidates)) if candidates else 1)
+        chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "tile_x", "tile_y"), 2**40) + 0.5) / 2**40
+        ranked = tiles.select(*PLANE, (pull / -F.log(chance)).alias("priority")).orderBy(F.desc("priority"))
+        candidates += [Point(x, y) for x, y, priority in ranked.head(DRAWS_PER_SEED * count) if priority > 0]
+    if not candidates:
+        return []
+
+    measured = tiles.withColumn("distances", _squared_distances(candidates))
+    served = measured.groupBy(F.expr("array_position(distances, array_min(distances)) - 1")).sum("weight")
+    numbers, weights = zip(*sorted(served.collect()))
+    return _greedy_seeds(np.array(candidates)[list(numbers)], np.array(weights), count, seed)
+
+
+def _squared_distances(places: Sequence[Point]) -> Column:
+    listed = ", ".join(f"struct({x}D AS x, {y}D AS y)" for x, y in places)
+    return F.expr(f"transform(array({listed}), p -> (x - p.x) * (x - p.x) + (y - p.y) * (y - p.y))")
+
 
+def _greedy_seeds(places: np.ndarray, weights: np.ndarray, count: int, seed: int) -> list[Point]:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     random, seeds = np.random.default_rng(seed), []
     errors, pull = np.full(len(places), np.inf), weights
     while len(seeds) < count and pull.sum() > 0:

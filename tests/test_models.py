@@ -13,8 +13,10 @@ from pyspark.ml.regression import LinearRegressionModel
 from quadrat.jobs import learning
 from quadrat.jobs.inputs_sql import IN_AREA, IN_QUARTER, TRIPS, typed_trips
 from quadrat.jobs.patterns_sql import SCORED_DAYS
+from quadrat.models import mixture
 from quadrat.models.centers import assign_to_centers
 from quadrat.models.mixture import score_with_mixture
+from quadrat.models.summary import spread_out_seeds, summarize_tiles
 from quadrat.models.travel_time import predict_travel_time
 from tests.support import point_table, rows_of, run_sql, sample_data, trip, write_tables
 
@@ -93,6 +95,21 @@ def test_the_mixture_beats_one_normal_distribution_without_collapsing(spark, sou
     assert [value for _, value in rows_of(scored, "point_id", "log_density")] == pytest.approx(mixed[:50])
 
 
+def test_seeding_finds_a_lone_far_tile_among_many_heavier_ones(spark):
+    town = spark.range(30_000).selectExpr("id % 100 / 1e2 AS x", "id % 10000 DIV 100 / 1e2 AS y")
+    tiles = summarize_tiles(town.union(point_table(spark, [(500.0, 500.0)]).drop("point_id")), 0.005)
+    assert (500.0, 500.0) in spread_out_seeds(tiles, 2)
+
+
+def test_a_mixture_is_fitted_within_a_single_tile_and_says_if_it_does_not_converge(spark, monkeypatch):
+    points = point_table(spark, [(n / 1e5, 0.0) for n in range(3)])
+    weights = [row.weight for row in mixture.fit_mixture(points, 3, step=1.0).collect()]
+    assert len(weights) == 3 and min(weights) > 0 and sum(weights) == pytest.approx(1)
+    monkeypatch.setattr(mixture, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        mixture.fit_mixture(points, 3, step=1.0)
+
+
 def test_demand_forecasts_beat_the_mean_from_the_past_alone(spark, source, source_without_future, cell_days):
     forecasts = learning.cell_demand_forecast(spark, source)
     means = cell_days[cell_days.pickup_date < FIRST_FORECAST].groupby(CELL_DAY[:2]).c.mean().rename("usual")
