@@ -45,9 +45,9 @@ def time_of(text: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'^{TIME_PATTERN}\z' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
-def number_argument(text: str) -> float:
+def number_argument(text: str | float) -> float:
     """Read a job parameter by the same grammar as the data; raise ``ValueError`` if it is no number."""
-    if not re.fullmatch(NUMBER_PATTERN, text, re.ASCII) or abs(float(text)) >= COORDINATE_LIMIT:
+    if not re.fullmatch(NUMBER_PATTERN, str(text), re.ASCII) or abs(float(text)) >= COORDINATE_LIMIT:
         raise ValueError(f"{text!r} is not a number")
     return float(text)
 

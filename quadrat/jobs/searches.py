@@ -1,7 +1,7 @@
 """The four basic spatial questions about a set of points. Each job returns the matches and saves their count.
 
-A search keeps its matches, so the points are scanned once. A join's pairs can far outnumber its input, so they are
-counted in passing and returned unevaluated.
+The matches are computed once, into the shared folder, and the count is read from there. A distance must be a
+number as in the data; anything else, such as NaN, raises ``ValueError``.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from quadrat.functions.geometry import PLANE, Point, Rectangle
 from quadrat.functions.text import number_argument
 from quadrat.jobs import inputs
 from quadrat.operators import joins
-from quadrat.operators.counting import box_pair_count, distance_pair_count
+from quadrat.operators.counting import box_pair_count, distance_pair_count, distinct_places
 from quadrat.operators.filters import points_in_rectangle, points_within, row_count
 from quadrat.operators.requests import answer_requests
 from quadrat.plans.frames import union_all
-from quadrat.plans.lineage import checkpointed
+from quadrat.plans.lineage import checkpointed, stored
 from quadrat.sources.folders import output_folder
 from quadrat.sources.sinks import write_count_report
 from quadrat.sources.tables import Source, read_table
@@ -46,53 +46,54 @@ def distance_query(
     output: str | None = None,
 ) -> DataFrame:
     """The points within a planar distance of one location."""
-    matches = points_within(inputs.points(spark, source), Point.parse(center), number_argument(str(distance)))
+    matches = points_within(inputs.points(spark, source), Point.parse(center), number_argument(distance))
     return _reported(checkpointed(matches.drop(*PLANE)), "distancequery", output)
 
 
 def range_join(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every pair of a rectangle and a point inside it."""
     pairs = joins.box_join(inputs.rectangles(spark, source), inputs.points_to_pair(spark, source).drop("label"))
-    return _reported(pairs.select("rect_id", "point_id", "rectangle", "point"), "rangejoinquery", output)
+    return _reported(stored(pairs.select("rect_id", "point_id", "rectangle", "point")), "rangejoinquery", output)
 
 
 def distance_join(
-    spark: SparkSession, source: Source, distance: float = JOIN_DISTANCE, output: str | None = None
+    spark: SparkSession, source: Source, distance: float | str = JOIN_DISTANCE, output: str | None = None
 ) -> DataFrame:
     """Every pair of a point and a site within a planar distance of each other."""
     points = inputs.points_to_pair(spark, source).select("point_id", *PLANE)
     sites = inputs.points(spark, source, "sites").select("site_id", *PLANE)
-    pairs = joins.distance_join(points, sites, distance).select("point_id", "site_id", "distance")
-    return _reported(pairs, "distancejoinquery", output)
+    pairs = joins.distance_join(points, sites, number_argument(distance)).select("point_id", "site_id", "distance")
+    return _reported(stored(pairs), "distancejoinquery", output)
 
 
 def distance_self_join(
-    spark: SparkSession, source: Source, distance: float = JOIN_DISTANCE, output: str | None = None
+    spark: SparkSession, source: Source, distance: float | str = JOIN_DISTANCE, output: str | None = None
 ) -> DataFrame:
     """Every ordered pair of points within a planar distance of each other, each point with itself included."""
     left = inputs.points_to_pair(spark, source).selectExpr("point_id AS id", *PLANE)
     right = inputs.points(spark, source).selectExpr("point_id AS id", *PLANE)
-    pairs = joins.distance_join(left, right, distance).select("left_id", "right_id")
-    return _reported(pairs, "distancejoinquery", output)
+    pairs = joins.distance_join(left, right, number_argument(distance)).select("left_id", "right_id")
+    return _reported(stored(pairs), "distancejoinquery", output)
 
 
 def result_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The ``count`` of each of the four kinds of ``query`` with the example parameters; no pair is listed."""
-    points = inputs.points(spark, source)
+    places, rows = distinct_places(inputs.points(spark, source)), F.expr("coalesce(sum(weight), 0) AS count")
     counts = {
-        "rangequery": row_count(points_in_rectangle(points, Rectangle.parse(WINDOW))),
-        "rangejoinquery": box_pair_count(inputs.rectangles(spark, source), points),
-        "distancequery": row_count(points_within(points, Point.parse(CENTER), SEARCH_DISTANCE)),
-        "distancejoinquery": distance_pair_count(points, points, JOIN_DISTANCE),
+        "rangequery": points_in_rectangle(places, Rectangle.parse(WINDOW)).agg(rows),
+        "rangejoinquery": box_pair_count(inputs.rectangles(spark, source), places),
+        "distancequery": points_within(places, Point.parse(CENTER), SEARCH_DISTANCE).agg(rows),
+        "distancejoinquery": distance_pair_count(places, places, JOIN_DISTANCE),
     }
     return union_all(total.select(F.lit(name).alias("query"), "count") for name, total in counts.items())
 
 
 def site_pair_report(
-    spark: SparkSession, source: Source, distance: float = JOIN_DISTANCE, output: str | None = None
+    spark: SparkSession, source: Source, distance: float | str = JOIN_DISTANCE, output: str | None = None
 ) -> DataFrame:
     """Save only the count report of ``distance_join``, without listing its pairs, and return the saved lines."""
-    total = distance_pair_count(inputs.points(spark, source), inputs.points(spark, source, "sites"), distance)
+    points, sites = inputs.points(spark, source), inputs.points(spark, source, "sites")
+    total = distance_pair_count(points, sites, number_argument(distance))
     return write_count_report(total, "distancejoinquery", output_folder(spark, output, "distancejoinquery"))
 
 

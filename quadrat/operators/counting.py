@@ -25,7 +25,12 @@ from quadrat.plans.skew import balanced_join
 
 
 def distinct_places(points: DataFrame) -> DataFrame:
-    """One row per position, with its number of rows as ``weight``; computed once, for repeated use."""
+    """One row per position, with its number of rows as ``weight``; computed once, for repeated use.
+
+    Points that have a ``weight`` are taken to be such places already.
+    """
+    if "weight" in points.columns:
+        return points
     return spread(checkpointed(points.groupBy(*PLANE).agg(F.count("*").alias("weight"))))
 
 

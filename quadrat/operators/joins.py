@@ -36,10 +36,11 @@ _IN_SHAPE_BOX = "x >= shape.min_x AND x <= shape.max_x AND y >= shape.min_y AND
 def box_join(boxes: DataFrame, points: DataFrame, axes: Sequence[str] = PLANE) -> DataFrame:
     """Every pair of a box and a point inside it, borders included, with the columns of both.
 
-    ``points`` may be a stream. It is scanned once and not shuffled as long as the boxes fit a broadcast.
+    ``points`` may be a stream. As long as the boxes fit a broadcast, only the points of dense places are shuffled.
     """
     meshed, meshes = fit_meshes(boxes, axes)
-    candidates = join_on_cells(point_cells(points, meshes, axes), box_cells(meshed, axes), meshes, axes)
+    probes, listed = point_cells(points, meshes, axes), box_cells(meshed, axes)
+    candidates = join_on_cells(probes, listed, meshes, axes, lists_pairs=True)
     return candidates.where(box_contains(axes)).drop(*cell_keys(axes))
 
 
@@ -49,7 +50,7 @@ def distance_join(left: DataFrame, right: DataFrame, distance: float) -> DataFra
     Columns that both sides have, ``x`` and ``y`` among them, get the prefixes ``left_`` and ``right_``.
     The right side is copied to up to nine cells, so pass the smaller set there.
     """
-    left, right = _prefix_shared_columns(left, right)
+    left, right = prefix_shared_columns(left, right)
     circles = right.selectExpr("*", "right_x AS center_x", "right_y AS center_y").withColumns(circle_box(distance))
     pairs = box_join(circles, left.selectExpr("*", "left_x AS x", "left_y AS y"))
     measured = pairs.withColumn("distance", center_distance()).drop(*PLANE, *CENTER, *BOX)
@@ -62,7 +63,7 @@ def great_circle_join(left: DataFrame, right: DataFrame, kilometres: float) -> D
     Places are meshed as unit vectors in space, where neither the date line nor the poles are special.
     """
     on_globe = "abs(x) <= 180 AND abs(y) <= 90"
-    left, right = _prefix_shared_columns(left.where(on_globe), right.where(on_globe))
+    left, right = prefix_shared_columns(left.where(on_globe), right.where(on_globe))
     here, there = (F.col("left_x"), F.col("left_y")), (F.col("right_x"), F.col("right_y"))
     chord = 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2) + 1e-12
     centers = with_computed_once(right, {f"center_{axis}": value for axis, value in zip(_SPACE, unit_vector(*there))})
@@ -101,7 +102,8 @@ def with_covering_shapes(
     return found.selectExpr(*points.columns, f"explode(array({holders})) AS {name}")
 
 
-def _prefix_shared_columns(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prefix_shared_columns(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with ``left_`` and ``right_`` before the names that they share."""
     shared = [name for name in left.columns if name in right.columns]
     return (
         left.withColumnsRenamed({name: f"left_{name}" for name in shared}),

@@ -9,6 +9,7 @@ a point meet in at most one cell, so no pair has to be removed as a repeat.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
-from quadrat.plans.frames import union_all
+from quadrat.plans.frames import union_all, with_computed_once
 from quadrat.plans.sizing import row_bytes
-from quadrat.plans.skew import salted_join
-from quadrat.settings import BROADCAST_BYTES
+from quadrat.plans.skew import CROWDS_PER_SLICE, broadcast_join, deal_out_crowds, salted_join
+from quadrat.settings import BROADCAST_BYTES, ROWS_PER_SLICE
 
 # Lengths are handled as powers of two, and these three constants are exponents: a box more than 8 usual cells
 # long moves to a mesh whose cells are 16 times as long, and so on.
@@ -32,6 +33,10 @@ CHEAP_COPIES = 9
 CHEAP_BYTES = 2 * 1024 * 1024
 # A mesh's number has three decimal digits per axis: how often its cells have grown along that axis.
 _AXIS_RADIX = 1000
+# Testing a point against this many boxes costs about as much as looking it up in a further mesh or two.
+RARE_BOXES = 16
+
+Growths = tuple[int, ...]
 
 
 class Mesh(NamedTuple):
@@ -73,12 +78,15 @@ def fit_meshes(boxes: DataFrame, axes: Sequence[str] = PLANE, halvings: int = 0)
         f"int(greatest(ceil(({side} - ({cell + MOST_CELLS_PER_SIDE})) / {CELL_GROWTH}), 0))"
         for side, cell in zip(sides, usual)
     ]
-    number = " + ".join(f"{growth} * {_AXIS_RADIX**place}" for place, growth in enumerate(growths))
+    size_class = " + ".join(f"{growth} * {_AXIS_RADIX**place}" for place, growth in enumerate(growths))
+    shared = _shared_meshes(histogram, axes, usual)
+    numbers = ", ".join(f"{_mesh_number(own)}, {_mesh_number(mesh)}" for own, mesh in shared.items())
     sizes = [
-        f"pow(2, {cell - halvings} + {CELL_GROWTH} * {growth}) AS {name}"
-        for cell, growth, name in zip(usual, growths, size_columns(axes))
+        f"pow(2, {cell - halvings} + {CELL_GROWTH} * (_mesh DIV {_AXIS_RADIX**place} % {_AXIS_RADIX})) AS {name}"
+        for place, (cell, name) in enumerate(zip(usual, size_columns(axes)))
     ]
-    return usable.selectExpr("*", f"{number} AS _mesh", *sizes), _meshes_in_use(histogram, axes, usual, halvings)
+    numbered = with_computed_once(usable, {"_mesh": F.expr(f"map({numbers or '0, 0'})[{size_class}]")})
+    return numbered.selectExpr("*", *sizes), _meshes_in_use(histogram, axes, usual, halvings)
 
 
 def box_cells(meshed_boxes: DataFrame, axes: Sequence[str] = PLANE) -> DataFrame:
@@ -100,25 +108,36 @@ def point_cells(points: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] =
 
 
 def join_on_cells(
-    probes: DataFrame, listed: DataFrame, meshes: Sequence[Mesh], axes: Sequence[str] = PLANE
+    probes: DataFrame,
+    listed: DataFrame,
+    meshes: Sequence[Mesh],
+    axes: Sequence[str] = PLANE,
+    how: str = "inner",
+    lists_pairs: bool = False,
 ) -> DataFrame:
     """Join rows keyed by ``cell_keys`` with the listed boxes of their cell.
 
     As many meshes as fit the broadcast limit are broadcast, so a few oddly sized boxes never cause a shuffle of
-    the other side. The remaining meshes are joined by a salted shuffle.
+    the other side. The remaining meshes are joined by a salted shuffle. A caller that ``lists_pairs`` even of dense
+    places has those spread over all tasks on the broadcast meshes too.
     """
     keys = cell_keys(axes)
     smallest_first = sorted(meshes, key=lambda mesh: mesh.listed_bytes)
     totals = accumulate(mesh.listed_bytes for mesh in smallest_first)
     limit = BROADCAST_BYTES.of(listed)
-    small = [mesh.number for mesh, total in zip(smallest_first, totals) if total <= limit]
-    if len(small) == len(meshes):
-        return probes.join(F.broadcast(listed), keys)
+    small = [mesh for mesh, total in zip(smallest_first, totals) if total <= limit]
     if not small:
-        return salted_join(probes, listed, keys)
-    is_small = F.col("_mesh").isin(small)
-    broadcast_part = probes.where(is_small).join(F.broadcast(listed.where(is_small)), keys)
-    return union_all([broadcast_part, salted_join(probes.where(~is_small), listed.where(~is_small), keys)])
+        return salted_join(probes, listed, keys, how)
+
+    shuffled = []
+    if len(small) < len(meshes):
+        is_small = F.col("_mesh").isin([mesh.number for mesh in small])
+        shuffled = [salted_join(probes.where(~is_small), listed.where(~is_small), keys, how)]
+        probes, listed = probes.where(is_small), listed.where(is_small)
+    may_crowd = max(mesh.boxes for mesh in small) > ROWS_PER_SLICE.of(listed) / CROWDS_PER_SLICE
+    if lists_pairs and may_crowd and not probes.isStreaming:
+        probes = deal_out_crowds(probes, listed, keys)
+    return union_all([broadcast_join(probes, listed, keys, how), *shuffled])
 
 
 def _usual_cell(histogram: list[Row], axes: Sequence[str]) -> list[int]:
@@ -137,16 +156,38 @@ def _median_side(histogram: list[Row], axis: str) -> int:
     return next((row[axis] for row, boxes in zip(ordered, reached) if boxes >= half), 0)
 
 
+def _growths(row: Row, axes: Sequence[str], usual: Sequence[int]) -> Growths:
+    """The size class of a row of the histogram, by the rule that ``fit_meshes`` applies to each box."""
+    excesses = [row[axis] - cell - MOST_CELLS_PER_SIDE for axis, cell in zip(axes, usual)]
+    return tuple(max(math.ceil(excess / CELL_GROWTH), 0) for excess in excesses)
+
+
+def _mesh_number(growths: Growths) -> int:
+    return sum(growth * _AXIS_RADIX**place for place, growth in enumerate(growths))
+
+
+def _shared_meshes(histogram: list[Row], axes: Sequence[str], usual: Sequence[int]) -> dict[Growths, Growths]:
+    """The mesh of each size class. Rare classes share one that is coarse enough for all of them."""
+    boxes: Counter[Growths] = Counter()
+    for row in histogram:
+        boxes[_growths(row, axes, usual)] += row["boxes"]
+    rare = sorted((own for own in boxes if any(own) and boxes[own] <= RARE_BOXES), key=lambda own: (sum(own), own))
+    groups: list[list[Growths]] = []
+    for own in rare:
+        if not groups or sum(map(boxes.get, groups[-1])) + boxes[own] > RARE_BOXES:
+            groups.append([])
+        groups[-1].append(own)
+    return {own: own for own in boxes} | {own: tuple(map(max, zip(*group))) for group in groups for own in group}
+
+
 def _meshes_in_use(histogram: list[Row], axes: Sequence[str], usual: Sequence[int], halvings: int) -> list[Mesh]:
-    """Apply to the histogram the rule by which ``fit_meshes`` gives each box its mesh."""
     meshes: dict[int, Mesh] = {}
+    shared = _shared_meshes(histogram, axes, usual)
     for row in histogram:
-        sides = [row[axis] for axis in axes]
-        excesses = [side - cell - MOST_CELLS_PER_SIDE for side, cell in zip(sides, usual)]
-        growths = [max(math.ceil(excess / CELL_GROWTH), 0) for excess in excesses]
+        growths = shared[_growths(row, axes, usual)]
         cells = [cell - halvings + CELL_GROWTH * growth for cell, growth in zip(usual, growths)]
-        copies = math.prod(2 ** max(side - cell, 0) + 1 for side, cell in zip(sides, cells))
-        number = sum(growth * _AXIS_RADIX**place for place, growth in enumerate(growths))
+        copies = math.prod(2 ** max(row[axis] - cell, 0) + 1 for axis, cell in zip(axes, cells))
+        number = _mesh_number(growths)
         _, sizes, boxes, listed_bytes = meshes.get(number, Mesh(number, tuple(2.0**cell for cell in cells)))
         meshes[number] = Mesh(number, sizes, boxes + row["boxes"], listed_bytes + copies * row["bytes"])
     return sorted(meshes.values(), key=lambda mesh: (mesh.listed_bytes, mesh.number)) or [Mesh(0, (1.0,) * len(axes))]

@@ -35,7 +35,7 @@ def overlapping_pairs(boxes: DataFrame, key: str) -> DataFrame:
     width = "(least(max_x, other_max_x) - greatest(min_x, other_min_x))"
     height = "(least(max_y, other_max_y) - greatest(min_y, other_min_y))"
     return (
-        join_on_cells(own, others, meshes)
+        join_on_cells(own, others, meshes, lists_pairs=True)
         .where("_cell_x = greatest(first_x, other_first_x) AND _cell_y = greatest(first_y, other_first_y)")
         .where(f"(id < other_id OR NOT _same_class) AND {width} >= 0 AND {height} >= 0")
         .selectExpr(

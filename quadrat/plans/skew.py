@@ -11,13 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.plans.frames import shuffle_tasks
+from quadrat.plans.frames import fan_out_tasks, shuffle_tasks
 from quadrat.plans.lineage import checkpointed
 from quadrat.plans.sizing import fits_broadcast
 from quadrat.settings import ROWS_PER_SLICE
 
 SAMPLED_ROWS_PER_SLICE = 50
 SLICES_PER_TASK = 4
+# A key of a broadcast table is crowded above a quarter of a slice's rows.
+CROWDS_PER_SLICE = 4
 # This bounds the broadcast table of hot keys. Any further key holds a negligible share and is joined unsalted.
 MAX_HOT_KEYS = 100_000
 
@@ -35,7 +37,7 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 def join_sized_for(lookup: DataFrame, copies: int = 1) -> Join:
     """Measure once, and return the ``balanced_join`` for any lookup up to ``copies`` times as large as this one."""
-    return _broadcast_join if fits_broadcast(lookup, copies) else salted_join
+    return broadcast_join if fits_broadcast(lookup, copies) else salted_join
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,10 +59,27 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
-def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join with a ``lookup`` that has been measured to fit a broadcast."""
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
+def deal_out_crowds(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before a broadcast join, spread over all tasks the rows whose key has many partners in ``lookup``.
+
+    Files are often sorted by place, so one task would otherwise make all pairs of a dense one. Other rows are not
+    shuffled. The crowded keys are few, as each stands for many rows of a table that fits a broadcast.
+    """
+    rate = min(1.0, SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE.of(rows))
+    sampled = lookup.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+    crowded = sampled.where(F.col("count") > rate * ROWS_PER_SLICE.of(rows) / CROWDS_PER_SLICE).drop("count").toArrow()
+    if not len(crowded):
+        return rows
+    crowds = rows.sparkSession.createDataFrame(crowded)
+    busy, quiet = (broadcast_join(rows, crowds, keys, how) for how in ("left_semi", "left_anti"))
+    return quiet.unionByName(busy.repartition(fan_out_tasks(rows)))
+
+
 def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool) -> DataFrame:
     """Into how many slices to cut each side of the hottest keys. The sample steers balance only, not results."""
     rows_per_slice = ROWS_PER_SLICE.of(left)
