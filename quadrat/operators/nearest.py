@@ -19,6 +19,7 @@ from quadrat.functions.geometry import (
 )
 from quadrat.functions.text import COORDINATE_LIMIT, in_range
 from quadrat.operators.crowds import Descent, candidates, farthest_in_node, nearest_in_node
+from quadrat.operators.filters import inside
 from quadrat.operators.ranking import top_ranked
 from quadrat.plans.lineage import checkpointed, stored
 from quadrat.plans.sizing import fits_broadcast
@@ -30,6 +31,8 @@ FEW_CIRCLES = 4
 # Up to this many sites are listed by tile, the extent being cut into these numbers of tiles per side in turn.
 MAX_RASTER_SITES = 20_000
 RASTER_SIDES = (4, 16, 128)
+# This share of a side covers points that floating-point error puts just outside their tile.
+_TILE_MARGIN = 1e-3
 
 
 def nearest_join(points: DataFrame, sites: DataFrame, site_key: str, k: int) -> DataFrame:
@@ -62,7 +65,9 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, site_key: str, extent
 
     The extent is cut into tiles that each list the few sites that can be nearest to a place in them. With that
     table broadcast, the points are not shuffled at all. Sites too many for it go through ``nearest_join``.
+    Either way, points without coordinates are left out, and a point outside the extent fails the job.
     """
+    points = _checked_inside(points, extent)
     sites = checkpointed(sites.groupBy(*PLANE).agg(F.min(site_key).alias(site_key)))
     if sites.count() <= MAX_RASTER_SITES:
         tiles = checkpointed(_possible_nearest(sites, site_key, extent))
@@ -71,6 +76,13 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, site_key: str, extent
     return nearest_join(points, sites, site_key, 1).drop("near_rank")
 
 
+def _checked_inside(points: DataFrame, extent: Rectangle) -> DataFrame:
+    dx, dy = (size * _TILE_MARGIN / 2 for size in _tile_size(extent, RASTER_SIDES[-1]).values())
+    is_inside = inside(Rectangle(extent.min_x - dx, extent.min_y - dy, extent.max_x + dx, extent.max_y + dy))
+    complaint = F.format_string(f"the point %s,%s is outside the extent {tuple(extent)}", *PLANE)
+    return points.where(F.when(~is_inside, F.raise_error(complaint)).otherwise(is_inside))
+
+
 def _search_circles(places: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     """Give each place the distance of the k-th nearest among the sites next to it on a Z-order curve."""
     rows = places.unionByName(sites.selectExpr(*PLANE, "struct(x, y) AS _site"), allowMissingColumns=True)
@@ -114,8 +126,8 @@ def _possible_nearest(sites: DataFrame, site_key: str, extent: Rectangle) -> Dat
             tile = f"_tile_{axis}"
             children = F.expr(f"sequence({tile} * {cuts}, {tile} * {cuts} + {cuts - 1})")
             listed = listed.withColumn(tile, F.explode(children))
-            # The margin covers points that floating-point error puts just outside their tile.
-            lower, upper = (F.expr(f"{origin[axis]}D + ({tile} + {edge}D) * {size}D") for edge in (-1e-3, 1 + 1e-3))
+            edges = (-_TILE_MARGIN, 1 + _TILE_MARGIN)
+            lower, upper = (F.expr(f"{origin[axis]}D + ({tile} + {edge}D) * {size}D") for edge in edges)
             intervals.append((F.col(axis), lower, upper))
         nearest = length(*[least_gap(*interval) for interval in intervals])
         farthest = length(*[greatest_gap(*interval) for interval in intervals])
