@@ -16,22 +16,20 @@ from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import located_pickups
 from quadrat.operators.zones import distinct_zones, per_listing, points_per_text
 from quadrat.plans.frames import small_table
-from quadrat.plans.lineage import stored
+from quadrat.plans.lineage import checkpointed
 from quadrat.sources.tables import Source, read_table
 from quadrat.study import CITY_AREA
 
-# At this size, 5% of a zone's count plus one 2,000th of all pickups is over five standard deviations.
-PREVIEW_PICKUPS = 300_000
-
 
 def approx_range_join_count(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the size of the range join to within 10%, next to the exact sizes of its inputs."""
-    rectangles = stored(inputs.rectangles(spark, source).select("rect_id", *BOX))
-    points = stored(inputs.points(spark, source).select("point_id", *PLANE))
-    rectangle_rows, point_rows = rectangles.count(), points.count()
-    pairs = estimates.estimate_pair_count(rectangles, points, box_contains(), point_rows)
-    schema = "rectangle_rows bigint, point_rows bigint, pair_estimate bigint"
-    return small_table(spark, [(rectangle_rows, point_rows, pairs)], schema)
+    """Estimate the size of the range join to within 10%, next to the exact sizes of its inputs.
+
+    It takes one pass over the points if the rectangles hold at least four of them on average.
+    """
+    rectangles = inputs.rectangles(spark, source).select("rect_id", *BOX)
+    points = inputs.points(spark, source).select("point_id", *PLANE)
+    size = estimates.estimate_join_size(rectangles, points, box_contains(), boxes_per_colour=1_024)
+    return small_table(spark, [size], "rectangle_rows bigint, point_rows bigint, pair_estimate bigint")
 
 
 def approx_distance_join_count(
@@ -40,22 +38,27 @@ def approx_distance_join_count(
     """Estimate the size of the distance self-join to within 10%, also where its pairs are too many to list."""
     if min(distances) < 0:
         raise ValueError("distances must not be negative")
-    points = stored(inputs.points(spark, source).select("point_id", *PLANE))
+    points = checkpointed(inputs.points(spark, source).select("point_id", *PLANE))
     centers = points.withColumnsRenamed({**AS_CENTER, "point_id": "center_id"})
-    rows = []
-    pairs = point_rows = points.count()
+    rows, pairs = [], 0
     for number, distance in enumerate(sorted(distances), 1):
         circles = centers.withColumns(circle_box(distance))
-        estimate = estimates.estimate_pair_count(circles, points, center_distance() <= distance, point_rows)
-        pairs = min(max(pairs, estimate), point_rows**2)
-        rows.append((number, float(distance), point_rows, pairs))
+        size = estimates.estimate_join_size(circles, points, center_distance() <= distance, boxes_per_colour=64)
+        pairs = min(max(pairs, size.points, size.pairs), size.points**2)
+        rows.append((number, float(distance), size.points, pairs))
     return small_table(spark, rows, "distance_no int, distance double, point_rows bigint, pair_estimate bigint")
 
 
-def approx_hot_zones(spark: SparkSession, source: Source, sample_size: int = PREVIEW_PICKUPS) -> DataFrame:
-    """Preview the hot-zone counts from a random sample of the trips; only the sample is parsed and joined."""
-    trips = read_table(spark, source, "trips").select("pickup_point")
-    sample, rate = estimates.sample_at_least(trips, sample_size, lambda rows: located_pickups(rows).select(*PLANE))
+def approx_hot_zones(spark: SparkSession, source: Source, rate: float = 1.0) -> DataFrame:
+    """Preview the hot-zone counts, empty zones included, in one scan and without saving a report.
+
+    By default every trip is counted. At a lower ``rate`` only that random share is parsed and joined, and a zone with
+    n pickups is off by about ``sqrt(n / rate)``. A share of 300,000 pickups keeps each zone within 5% of its count
+    plus one 2,000th of all pickups.
+    """
+    if not 0 < rate <= 1:
+        raise ValueError(f"the rate must be above 0 and at most 1, not {rate}")
+    sample = located_pickups(read_table(spark, source, "trips").select("pickup_point").sample(float(rate), seed=0))
     counts = points_per_text(inputs.zones(spark, source), sample, include_empty=True)
     return counts.selectExpr("rectangle", "listings", f"bigint(rint(listings * points / {rate}D)) AS count_estimate")
 

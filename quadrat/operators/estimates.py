@@ -2,55 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
-from quadrat.operators.meshes import box_cells, fit_meshes, join_on_cells, point_cells
+from quadrat.operators.meshes import Mesh, box_cells, fit_meshes, join_on_cells, point_cells
 from quadrat.operators.ranking import top_ranked
 from quadrat.plans.lineage import checkpointed
 
 # With this many sampled pairs, 10% of an estimate is six standard deviations.
 ENOUGH_PAIRS = 3_600
-FIRST_PARTNERS_PER_ROW = 64
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 BUCKETS_PER_HEAVY_VALUE = 64
+_EMPTY_MESH = -1
 
 
-def estimate_pair_count(boxes: DataFrame, points: DataFrame, matches: Column, point_rows: int) -> int:
+class JoinSize(NamedTuple):
+    """The exact sizes of a join's inputs, and an estimate of its ``pairs``."""
+
+    boxes: int
+    points: int
+    pairs: int
+
+
+def estimate_join_size(boxes: DataFrame, points: DataFrame, matches: Column, boxes_per_colour: int) -> JoinSize:
     """Estimate how many pairs of a box and a point in it satisfy ``matches``. Rows need a unique column.
 
     Every row gets a random colour and only equal colours are joined (Pagh and Tsourakakis, 2012). Pairs are then
     sampled pairwise independently, so the error depends only on how many are found, even if one box or one place
-    holds most of them, and the work stays linear however large the join is. Too few hits are retried with fewer
-    colours, which for a small join ends in the exact count.
+    holds most of them, and a point meets at most ``boxes_per_colour`` boxes however large the join is. Too few hits
+    are retried with fewer colours, which for a small join ends in the exact count.
     """
     # Colours make tests rare, so large cells with few copies of each box are cheapest.
     meshed, meshes = fit_meshes(boxes, halvings=-3)
-    colours = max(min(point_rows, sum(mesh.boxes for mesh in meshes)) // FIRST_PARTNERS_PER_ROW, 1)
+    box_rows = sum(mesh.boxes for mesh in meshes)
+    # Each point stays unmatched exactly once on a mesh without boxes, which counts the points in the same pass.
+    meshes.append(Mesh(_EMPTY_MESH, meshes[0].cell_sizes))
+    colours = max(box_rows // boxes_per_colour, 1)
     while True:
         listed = box_cells(meshed.withColumn("_cell_colour", F.pmod(F.xxhash64(F.lit("box"), *boxes.columns), colours)))
         located = points.withColumn("_cell_colour", F.pmod(F.xxhash64(F.lit("point"), *points.columns), colours))
-        hits = join_on_cells(point_cells(located, meshes), listed, meshes, (*PLANE, "colour")).where(matches).count()
+        joined = join_on_cells(point_cells(located, meshes), listed, meshes, (*PLANE, "colour"), "left")
+        point_rows, hits = joined.agg(F.count_if(F.col("_mesh") == _EMPTY_MESH), F.count_if(matches)).first()
         if hits >= ENOUGH_PAIRS or colours == 1:
-            return hits * colours
+            return JoinSize(box_rows, point_rows, hits * colours)
         colours = max(colours * max(hits, 1) // (2 * ENOUGH_PAIRS), 1)
 
 
-def sample_at_least(rows: DataFrame, size: int, prepare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, float]:
-    """A uniform sample of which at least ``size`` rows are left after ``prepare``, or else all rows; and its rate."""
-    rate = min(1.25 * size / max(rows.count(), 1), 1.0)
-    while rate < 1:
-        sample = checkpointed(prepare(rows.sample(rate, seed=0)))
-        if (kept := sample.count()) >= size:
-            return sample, rate
-        rate = min(rate * 1.25 * size / max(kept, 1), 1.0)
-    return prepare(rows), rate
-
-
 def distinct_position_sketch() -> Column:
     """An aggregate: a mergeable HyperLogLog sketch of the different ``x, y`` of a group."""
     return F.hll_sketch_agg(F.xxhash64(*PLANE), SKETCH_BITS)

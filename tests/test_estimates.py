@@ -8,8 +8,8 @@ import pytest
 from quadrat.functions.geometry import box_contains
 from quadrat.jobs import estimates, estimates_sql, searches_sql, zones_sql
 from quadrat.jobs.inputs_sql import IN_AREA, POINTS, RECTANGLES, TRIPS, ZONES
-from quadrat.operators.estimates import estimate_pair_count
-from tests.support import box_table, point_table, rows_of, run_sql, sample_data
+from quadrat.operators.estimates import estimate_join_size
+from tests.support import assert_matches_sql, box_table, point_table, rows_of, run_sql, sample_data
 
 
 def test_range_join_size(spark):
@@ -24,7 +24,7 @@ def test_range_join_size(spark):
 def test_pairs_are_estimated_even_if_one_box_and_one_point_hold_nearly_all(spark):
     boxes = box_table(spark, [(-9.0, -9.0, -8.0, -8.0)] * 30_000 + [(0.0, 0.0, 1_000.0, 1_000.0)])
     points = point_table(spark, [(-8.5, -8.5), *np.random.default_rng(0).uniform(0, 1_000, (30_000, 2)).tolist()])
-    assert estimate_pair_count(boxes, points, box_contains(), 30_001) == pytest.approx(60_000, rel=0.1)
+    assert estimate_join_size(boxes, points, box_contains(), 64) == (30_001, 30_001, pytest.approx(60_000, rel=0.1))
 
 
 def test_distance_join_sizes(spark, awkward_tables):
@@ -41,13 +41,19 @@ def test_hot_zone_preview_from_a_sample(spark):
     listings = f"SELECT rectangle, count(*) AS listed FROM {ZONES} GROUP BY ALL"
     exact = run_sql(f"FROM ({listings}) LEFT JOIN ({zones_sql.ZONE_COUNTS}) USING (rectangle)", source).to_pandas()
     pickups = run_sql(f"SELECT x FROM {TRIPS} WHERE x IS NOT NULL", source).num_rows
-    preview = estimates.approx_hot_zones(spark, source, sample_size=100_000).toPandas()
+    preview = estimates.approx_hot_zones(spark, source, rate=0.7).toPandas()
     zones = preview.merge(exact.fillna(0), how="outer")
     errors = (zones.count_estimate - zones["count"]).abs()
     assert (zones.listings == zones.listed).all()
     assert errors.any() and (errors <= 0.05 * zones["count"] + zones.listings * pickups / 2_000).all()
 
 
+def test_the_hot_zone_preview_counts_every_trip_unless_told_otherwise(spark, awkward_tables):
+    preview = estimates.approx_hot_zones(spark, awkward_tables).where("count_estimate > 0")
+    counts = preview.selectExpr("rectangle", "count_estimate AS count")
+    assert_matches_sql(counts, zones_sql.ZONE_COUNTS, awkward_tables)
+
+
 def test_distinct_spots(spark):
     source = sample_data("sf0.01")
     exact = run_sql(estimates_sql.DISTINCT_SPOTS, source).to_pandas()
