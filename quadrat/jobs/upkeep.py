@@ -19,7 +19,7 @@ from quadrat.study import CITY_AREA
 
 
 def fill_pickup_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the months of the trips that the store does not have yet, and summarise every saved month."""
+    """Load the trips that the store does not have yet, and summarise every saved month."""
     store = MonthlyPickupStore(spark, output_folder(spark, output, "pickup-store"))
     store.load(read_table(spark, source, "trips"))
     return store.summary(CITY_AREA)

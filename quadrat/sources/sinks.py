@@ -28,9 +28,9 @@ def write_ordered_csv(report: DataFrame, path: str, order_by: Sequence[Column |
 def write_ordered_csv_per(
     group: str, report: DataFrame, path: str, order_by: Sequence[Column | str], columns: Sequence[str]
 ) -> None:
-    """Write one sorted file into a folder for each value of ``group``. Folders of other values stay."""
+    """Write one sorted file into a folder for each value of ``group``. Folders of other values go."""
     ordered = report.repartition(group).sortWithinPartitions(group, *order_by).select(group, *columns)
-    writer = ordered.write.mode("overwrite").options(**CSV_OPTIONS, partitionOverwriteMode="dynamic")
+    writer = ordered.write.mode("overwrite").options(**CSV_OPTIONS, partitionOverwriteMode="static")
     writer.partitionBy(group).csv(path)
 
 
@@ -49,3 +49,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write a Parquet table and return the saved rows, with their types, even if there are none."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace those folders of a partitioned Parquet table for which there are rows, and leave the others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

@@ -22,11 +22,17 @@ class CorrectedPickups:
         self._trips = trips
 
     def merge(self, fixes: DataFrame) -> None:
-        """Merge fixes into the saved table, or into the trips the first time."""
-        versions, rejected = trip_versions(self._trips), fixes.where(~is_known_fix())
+        """Merge fixes into the trips the first time, and later into the saved table, shuffling only fixed trips."""
+        rejected = fixes.where(~is_known_fix())
         if self._tables.exists():
-            versions, rejected = self._tables.read("versions"), rejected.unionByName(self.rejected_fixes())
-        merged = latest_versions(versions.unionByName(fix_versions(fixes)))
+            incoming = checkpointed(latest_versions(fix_versions(fixes)))
+            fixed_ids = incoming.selectExpr("trip_id", "true AS _is_fixed")
+            saved = balanced_join(self._tables.read("versions"), fixed_ids, ["trip_id"], "left")
+            untouched, touched = (saved.where(test).drop("_is_fixed") for test in ("_is_fixed IS NULL", "_is_fixed"))
+            merged = untouched.unionByName(latest_versions(touched.unionByName(incoming)))
+            rejected = rejected.unionByName(self.rejected_fixes())
+        else:
+            merged = latest_versions(trip_versions(self._trips).unionByName(fix_versions(fixes)))
         self._tables.publish(versions=merged, rejected=rejected.distinct())
 
     def pickups(self) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quadrat.functions.clock import check_month, month_label
 from quadrat.operators.grid import Grid, assign_cells
 from quadrat.operators.parsing import classify_trips, located_pickups, with_time
+from quadrat.plans.frames import small_table
 from quadrat.sources.folders import exists, subfolders, write_note
-from quadrat.sources.sinks import write_table
+from quadrat.sources.sinks import write_partitions, write_table
+from quadrat.sources.versioned import VersionedTables
 
 _SCHEMA = "trip_id bigint, pickup_ts timestamp_ntz, x double, y double, pickup_month string"
 _PREFIX = "pickup_month="
@@ -22,39 +24,55 @@ _LAST_MONTH = "9999-12"
 class MonthlyPickupStore:
     """Each valid trip once, under the month of its pickup, and every other trip once in a quarantine.
 
-    A month counts as loaded when its folder has a marker, which is written after its rows.
+    A month counts as loaded when its folder has a marker, which is written after its rows. A month's replacement is
+    first saved aside, and is read from there until its folder is complete, so a stop at any moment loses nothing.
     """
 
     spark: SparkSession
     path: str
 
     def load(self, trips: DataFrame, through: str = _LAST_MONTH) -> None:
-        """Load, in one pass, the months up to ``through`` that are not loaded yet; after the last, the quarantine."""
-        month = F.col("pickup_month")
-        pickups = self._pickups(trips, (month <= check_month(through)) & ~month.isin(self.months()))
-        writer = pickups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("pickup_month").parquet(f"{self.path}/pickups")
+        """Add the trips of the months up to ``through`` that the store lacks; after the last, those to quarantine.
+
+        New months are written in one pass. Loaded months keep their files, and get late trips as further ones.
+        """
+        self._finish_reload()
+        month, loaded = F.col("pickup_month"), [name for name in self.months() if name <= through]
+        fresh = self._pickups(trips, (month <= check_month(through)) & ~month.isin(loaded))
+        write_partitions(fresh, f"{self.path}/pickups", ["pickup_month"])
         for written in self._month_folders():
-            if written <= through and not exists(self.spark, self._marker(written)):
+            if written <= through and written not in loaded:
                 write_note(self.spark, self._marker(written))
+        if loaded:
+            late = self._pickups(trips, month.isin(loaded)).subtract(self.pickups().where(month.isin(loaded)))
+            late.write.mode("append").partitionBy("pickup_month").parquet(f"{self.path}/pickups")
         if through == _LAST_MONTH:
             rejected = classify_trips(trips).where("status <> 'ok'").selectExpr(*trips.columns, "status AS reason")
-            write_table(rejected.distinct(), f"{self.path}/quarantine")
+            if exists(self.spark, f"{self.path}/quarantine"):
+                rejected = rejected.subtract(self.spark.read.schema(rejected.schema).parquet(f"{self.path}/quarantine"))
+            rejected.distinct().write.mode("append").parquet(f"{self.path}/quarantine")
 
     def reload(self, trips: DataFrame, month: str) -> None:
         """Replace one month by its pickups among ``trips``, even if there are none now."""
-        pickups = self._pickups(trips, F.col("pickup_month") == month)
-        write_table(pickups.drop("pickup_month"), self._folder(month))
-        write_note(self.spark, self._marker(month))
+        self._finish_reload()
+        candidates = trips.where(F.col("pickup_time").contains(f"{check_month(month)}-"))
+        self._replacement().publish(month, pickups=self._pickups(candidates, F.col("pickup_month") == month))
+        self._finish_reload()
 
     def months(self) -> list[str]:
         """The loaded months, oldest first."""
-        return [month for month in self._month_folders() if exists(self.spark, self._marker(month))]
+        marked = {month for month in self._month_folders() if exists(self.spark, self._marker(month))}
+        return sorted(marked | {self._replacement().progress()} - {None})
 
     def pickups(self) -> DataFrame:
         """The pickups of all loaded months."""
+        replacement = self._replacement()
+        replaced = replacement.progress()
+        aside = replacement.read("pickups") if replaced else small_table(self.spark, [], _SCHEMA)
+        if not (in_place := [month for month in self.months() if month != replaced]):
+            return aside
         saved = self.spark.read.schema(_SCHEMA).parquet(f"{self.path}/pickups")
-        return saved.where(F.col("pickup_month").isin(self.months()))
+        return saved.where(F.col("pickup_month").isin(in_place)).unionByName(aside)
 
     def summary(self, area: Grid) -> DataFrame:
         """For each loaded month: its ``pickups``, their first and last times, and how many are ``in_area``."""
@@ -73,6 +91,17 @@ class MonthlyPickupStore:
         """The raw trips that could not be loaded, with the ``reason``."""
         return self.spark.read.parquet(f"{self.path}/quarantine")
 
+    def _replacement(self) -> VersionedTables:
+        """The pickups of a reload that is under way. Its progress is their month, or None between reloads."""
+        return VersionedTables(self.spark, f"{self.path}/replacement")
+
+    def _finish_reload(self) -> None:
+        replacement = self._replacement()
+        if month := replacement.progress():
+            write_table(replacement.read("pickups").drop("pickup_month"), self._folder(month))
+            write_note(self.spark, self._marker(month))
+            replacement.publish(None)
+
     @staticmethod
     def _pickups(trips: DataFrame, wanted: Column) -> DataFrame:
         dated = with_time(trips).withColumn("pickup_month", month_label(F.col("pickup_ts"))).where(wanted)

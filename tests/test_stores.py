@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,12 +11,14 @@ from pyspark.errors import PySparkException
 from quadrat.functions.geometry import Rectangle
 from quadrat.operators.parsing import valid_rectangles
 from quadrat.sources import versioned
+from quadrat.sources.sinks import write_table
 from quadrat.sources.versioned import VersionedTables
+from quadrat.stores import corrected, monthly_pickups
 from quadrat.stores.corrected import CorrectedPickups, CorrectedZoneCounts
 from quadrat.stores.daily_counts import DailyCountStore
 from quadrat.stores.monthly_pickups import MonthlyPickupStore
 from quadrat.stores.tiled_points import TiledPointStore
-from tests.support import point_table, raw_table, rows_of, trip
+from tests.support import point_table, raw_table, recorded_plans, rows_of, trip
 
 MONDAY, TUESDAY = datetime(2012, 2, 6), datetime(2012, 2, 7)
 
@@ -78,6 +81,31 @@ def test_a_restart_keeps_finished_months_and_a_reload_touches_only_its_own(spark
         store.reload(trips, "../..")
 
 
+def test_a_second_load_adds_late_trips_and_keeps_the_quarantine(spark, tmp_path):
+    store = MonthlyPickupStore(spark, str(tmp_path))
+    store.load(raw_table(spark, "trips", [trip(1), trip(7, None), trip(8, "n/a")]))
+    store.load(raw_table(spark, "trips", [trip(1), trip(2), trip(2), trip(7, None), trip(9, point="")]))
+    assert rows_of(store.pickups(), "pickup_month", "trip_id") == [("2012-01", 1), ("2012-01", 2)]
+    assert rows_of(store.quarantine(), "trip_id") == [(7,), (8,), (9,)]
+
+
+def test_a_stopped_reload_leaves_either_the_old_month_or_the_new(spark, tmp_path, monkeypatch):
+    store, new = MonthlyPickupStore(spark, str(tmp_path)), raw_table(spark, "trips", [trip(2)])
+    store.load(raw_table(spark, "trips", [trip(1)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(versioned, "write_note", stop)
+        store.reload(new, "2012-01")
+    assert rows_of(store.pickups(), "trip_id") == [(1,)]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(monthly_pickups, "write_table", lambda rows, path: stop(write_table(rows.limit(0), path)))
+        store.reload(new, "2012-01")
+    assert rows_of(store.pickups(), "trip_id") == [(2,)]
+
+    store.load(new)
+    assert rows_of(spark.read.parquet(str(tmp_path / "pickups")), "trip_id") == [(2,)]
+
+
 def test_a_range_query_does_not_open_distant_files(spark, tmp_path):
     store = TiledPointStore(spark, str(tmp_path))
     store.replace(point_table(spark, [(50.0, 50.0)]).selectExpr("*", "'old' AS label"))
@@ -120,6 +148,17 @@ def test_fixes_merge_in_any_order_and_a_stop_leaves_the_earlier_table(spark, tmp
     assert rows_of(table.rejected_fixes(), "fix_id") == [(12,)]
 
 
+def test_a_later_merge_compares_only_the_trips_that_it_fixes(spark, tmp_path, monkeypatch, trips_and_fixes):
+    trips, deliveries = trips_and_fixes
+    table, compare = CorrectedPickups(spark, str(tmp_path), trips), Mock(wraps=corrected.latest_versions)
+    table.merge(deliveries[0])
+    monkeypatch.setattr(corrected, "latest_versions", compare)
+    with recorded_plans(spark) as plans:
+        table.merge(deliveries[1])
+    assert {row.trip_id for call in compare.call_args_list for row in call.args[0].collect()} == {1, 2}
+    assert "SortMergeJoin" not in "".join(plans)
+
+
 def test_zone_counts_follow_fixes_that_come_late_or_twice(spark, tmp_path, trips_and_fixes):
     trips, deliveries = trips_and_fixes
     zones = valid_rectangles(
