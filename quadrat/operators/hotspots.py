@@ -33,6 +33,12 @@ def hottest_cells(counts: DataFrame, grid: Grid, k: int, by: Sequence[str] = ())
     return _best(getis_ord(counts, grid, by), grid, k, by)
 
 
+def hottest_saved_cells(counts: DataFrame, grid: Grid, k: int) -> DataFrame:
+    """``hottest_cells`` of counts that are cheap to read twice, such as a saved table. It makes no checkpoint."""
+    blocks = _saved_blocks_with_moments(counts, grid, by=(), dense=True)
+    return _best(blocks.withColumn("g_score", getis_ord_score(grid.size)).drop("mean", "deviation"), grid, k)
+
+
 def hottest_sparse_cells(counts: DataFrame, grid: Grid, k: int) -> DataFrame:
     """Like ``hottest_cells``, among the cells whose block is not empty, for grids of any size.
 
@@ -107,7 +113,10 @@ def _around(cells: DataFrame, seeds: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _blocks_with_moments(counts: DataFrame, grid: Grid, by: Sequence[str], dense: bool) -> DataFrame:
-    counts = checkpointed(counts.select(*by, *grid.columns, "count"))
+    return _saved_blocks_with_moments(checkpointed(counts.select(*by, *grid.columns, "count")), grid, by, dense)
+
+
+def _saved_blocks_with_moments(counts: DataFrame, grid: Grid, by: Sequence[str], dense: bool) -> DataFrame:
     blocks = block_sums(spread(counts), grid, by, dense)
     moments = count_moments(counts, grid.size, by).select(*by, F.struct("mean", "deviation").alias("_moments"))
     joined = blocks.join(moments, list(by)) if by else blocks.withColumn("_moments", moments.scalar())

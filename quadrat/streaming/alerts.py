@@ -8,20 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 from quadrat.functions.geometry import PLANE
 from quadrat.operators.geofences import fence_hits
 from quadrat.operators.parsing import timed_pickups
-from quadrat.streaming.events import distinct_trips
 from quadrat.streaming.job import StreamJob
 
 
 class GeofenceAlerts(StreamJob):
-    """Appends one alert per fence and trip, however late the trip is and however often it is delivered."""
+    """Appends one alert per fence and trip, however late the trip is and however often it is delivered.
+
+    The state holds only the alerts raised, not the trips that hit nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fences: DataFrame, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
         self._fences = fences
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        trips = distinct_trips(timed_pickups(stream).select("trip_id", "pickup_ts", *PLANE))
-        return [self._append(fence_hits(self._fences, trips), "alerts")]
+        hits = fence_hits(self._fences, timed_pickups(stream).select("trip_id", "pickup_ts", *PLANE))
+        return [self._append(hits.dropDuplicates(["fence_id", "trip_id"]), "alerts")]
 
     def alerts(self) -> DataFrame:
         """All alerts raised so far."""

@@ -1,21 +1,24 @@
-"""Repeats and event time in streams of trips.
+"""Event time in streams of trips, and tables by day on which a batch works only where it has events.
 
-An event is *timely* if it was received no earlier than it happened and at most ``MAX_DELAY_SECONDS`` later. When
-trips arrive in order of ``received_at``, a timely event is at most that much older than the newest one before it.
-So a watermark over timely events bounds the state without ever dropping one of them, and no far-future time can
-move it.
+An event is *timely* if it was received no earlier than it happened and at most ``MAX_DELAY_SECONDS`` later. That is
+a property of the row. The order in which files turn up is not, so nothing here uses a watermark: one would drop the
+timely rows of a file that was held up. An event's time is ``t``, in ``epoch_seconds``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.functions.clock import SECONDS_PER_DAY, epoch_seconds, plus_seconds
-from quadrat.functions.in_task import without_repeats
+from quadrat.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, plus_seconds
+from quadrat.plans.frames import small_table
+from quadrat.plans.skew import balanced_join
+from quadrat.sources.folders import subfolders
+from quadrat.sources.sinks import write_partitions
+from quadrat.sources.versioned import VersionedTables
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
 
@@ -25,24 +28,75 @@ def is_timely(time: str) -> Column:
     return F.col("received_at").between(F.col(time), plus_seconds(F.col(time), MAX_DELAY_SECONDS))
 
 
-def with_watermark(timely_rows: DataFrame, time: str, name: str = "event_time") -> DataFrame:
-    """Add a watermarked instant ``name`` that reads the wall-clock time in column ``time`` as if it were UTC."""
-    instants = timely_rows.withColumn(name, F.timestamp_seconds(epoch_seconds(F.col(time))))
-    # Spark counts a row exactly at the watermark as late, hence the extra second.
-    return instants.withWatermark(name, f"{MAX_DELAY_SECONDS + 1} seconds")
+def day_of(seconds: str) -> Column:
+    """The number of the day of a column of ``epoch_seconds``."""
+    return F.floor(F.col(seconds) / SECONDS_PER_DAY)
 
 
-def distinct_trips(rows: DataFrame) -> DataFrame:
-    """Each ``trip_id`` once, however far apart its copies arrive. The ids stay in the state for good."""
-    return _thinned(rows).dropDuplicates(["trip_id"])
+@dataclass(frozen=True)
+class EventLog:
+    """Every distinct event, in a folder for its day and the batch that first brought it. It is only appended to."""
 
+    spark: SparkSession
+    path: str
 
-def distinct_timely_events(rows: DataFrame, time: str, columns: Sequence[str], name: str = "event_time") -> DataFrame:
-    """Each timely trip once, as ``trip_id``, ``columns`` and the watermarked instant ``name``."""
-    timely = _thinned(rows.where(is_timely(time)).select("trip_id", time, *columns))
-    return with_watermark(timely, time, name).drop(time).dropDuplicates(["trip_id", name])
+    def append(self, events: DataFrame, batch: int, margin_seconds: int = 0) -> DataFrame:
+        """Add the events that are not there yet. A replayed batch rewrites its own folders, so nothing is doubled.
 
+        Returns the log of the hours within ``margin_seconds`` of these events, with ``is_new`` for those just added.
+        """
+        first, last = (F.floor((F.col("t") + shift) / SECONDS_PER_HOUR) for shift in (-margin_seconds, margin_seconds))
+        hours = [hour for (hour,) in events.select(F.explode(F.sequence(first, last))).distinct().collect()]
+        earlier = self._read(hours, like=events).where(F.col("batch") < batch).drop("batch")
+        fresh = events.subtract(balanced_join(earlier, events, events.columns))
+        times = {"hour": F.floor(F.col("t") / SECONDS_PER_HOUR), "day": day_of("t"), "batch": F.lit(batch)}
+        write_partitions(fresh.withColumns(times).hint("rebalance", "day"), self.path, ["day", "batch"])
+        return self._read(hours, like=events).withColumn("is_new", F.col("batch") == batch).drop("batch")
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Streaming deduplication has no map-side step, so without this all copies of a trip would go to one task."""
-    return rows.mapInArrow(partial(without_repeats, key="trip_id"), rows.schema)
+    def _read(self, hours: Collection[int], like: DataFrame) -> DataFrame:
+        days = {f"day={hour * SECONDS_PER_HOUR // SECONDS_PER_DAY}" for hour in hours}
+        schema = f"{like.schema.toNullable().toDDL()}, hour bigint, day bigint, batch bigint"
+        logged = _read_folders(self.spark, self.path, days.intersection(subfolders(self.spark, self.path)), schema)
+        return logged.where(F.col("hour").isin(*hours)).drop("hour", "day")
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """A table whose ``schema`` has a ``day``, and of which each batch replaces some days, all at once.
+
+    A day has two folders. The batch writes the one that is not in use, and then publishes which ones are.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of some days, by default of all, as of the last finished batch."""
+        slots = self._progress()["slots"]
+        folders = [f"day={day}/slot={slot}" for day, slot in slots.items() if days is None or day in days]
+        return _read_folders(self.spark, f"{self.path}/rows", folders, self.schema).drop("slot")
+
+    def merge(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the days that have ``changes`` by ``combine`` of their rows and those, unless the batch is done."""
+        progress = self._progress()
+        if progress["batch"] >= batch:
+            return
+        days = [str(day) for (day,) in changes.select("day").distinct().collect()]
+        slots = {day: 1 - progress["slots"].get(day, 1) for day in days}
+        slot = F.col("day").isin([int(day) for day in days if slots[day]]).cast("int")
+        merged = combine(self.read(days).unionByName(changes)).withColumn("slot", slot)
+        write_partitions(merged.hint("rebalance", "day"), f"{self.path}/rows", ["day", "slot"])
+        self._manifest().publish({"batch": batch, "slots": progress["slots"] | slots})
+
+    def _manifest(self) -> VersionedTables:
+        return VersionedTables(self.spark, f"{self.path}/manifest")
+
+    def _progress(self) -> dict:
+        return self._manifest().progress() or {"batch": -1, "slots": {}}
+
+
+def _read_folders(spark: SparkSession, table: str, folders: Collection[str], schema: str) -> DataFrame:
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*[f"{table}/{name}" for name in sorted(folders)])

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadrat.functions.geometry import PLANE
 from quadrat.operators.grid import Grid, cell_counts
-from quadrat.operators.hotspots import hottest_cells
+from quadrat.operators.hotspots import hottest_saved_cells
 from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import located_pickups, timed_pickups
 from quadrat.operators.zones import distinct_zones
+from quadrat.sources.sinks import write_table
 from quadrat.sources.versioned import VersionedTables
-from quadrat.streaming.events import distinct_trips
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_CUBE, HOT_CELL_COUNT
 
@@ -30,7 +30,7 @@ class LiveHotZones(StreamJob):
         self._saved = VersionedTables(spark, f"{folder}/report")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        trips = distinct_trips(located_pickups(stream).select("trip_id", *PLANE, "received_at"))
+        trips = located_pickups(stream).select("trip_id", *PLANE, "received_at").dropDuplicates(["trip_id"])
         counts = (
             box_join(distinct_zones(self._zones), trips)
             .groupBy("rectangle")
@@ -62,5 +62,5 @@ class LiveHotCells(StreamJob):
         return self._saved.read("cells", f"cell_rank int, {cell}, g_score double")
 
     def _rank(self, counts: DataFrame, batch: int) -> None:
-        hottest = hottest_cells(counts, self._grid, HOT_CELL_COUNT)
+        hottest = hottest_saved_cells(write_table(counts, f"{self.folder}/counts"), self._grid, HOT_CELL_COUNT)
         self._saved.publish(batch, cells=hottest.select("cell_rank", *self._grid.columns, "g_score"))

@@ -16,7 +16,7 @@ class TripIngest(StreamJob):
     """Appends each line exactly once: as a typed pickup if it is ok, and otherwise to a quarantine."""
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        return [self._launch(classify_trip_lines(stream).writeStream.foreachBatch(self._sort_out), "lines")]
+        return [self._each_batch(classify_trip_lines(stream), self._sort_out, "lines")]
 
     def pickups(self) -> DataFrame:
         """The typed pickups. Lines of text files have no ``line_id``."""
@@ -37,9 +37,5 @@ class TripIngest(StreamJob):
         )
 
     def _sort_out(self, lines: DataFrame, batch: int) -> None:
-        lines.persist()
-        try:
-            self._save_batch(lines.where("status = 'ok'").drop("line", "status"), "pickups", batch)
-            self._save_batch(lines.where("status <> 'ok'").drop("pickup_ts", "x", "y"), "quarantine", batch)
-        finally:
-            lines.unpersist()
+        self._save_batch(lines.where("status = 'ok'").drop("line", "status"), "pickups", batch)
+        self._save_batch(lines.where("status <> 'ok'").drop("pickup_ts", "x", "y"), "quarantine", batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,18 @@ class StreamJob(ABC):
         with temporary_settings(self.spark, STREAM_SETTINGS):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
 
+    def _each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], name: str) -> StreamingQuery:
+        """Hand each batch and its number to ``handle``, which may read it often: it is parsed only once."""
+
+        def cached(batch_rows: DataFrame, batch: int) -> None:
+            batch_rows.persist()
+            try:
+                handle(batch_rows, batch)
+            finally:
+                batch_rows.unpersist()
+
+        return self._launch(rows.writeStream.foreachBatch(cached), name)
+
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append to a table through Spark's file sink, whose log makes each row count exactly once."""
         return self._launch(rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"), name)

@@ -11,21 +11,18 @@ from quadrat.functions.geometry import AS_CENTER, PLANE, SPACE_TIME, center_dist
 from quadrat.operators.grid import Grid, clip_to_grid
 from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import timed_dropoffs, timed_pickups
-from quadrat.sources.versioned import VersionedTables
-from quadrat.streaming.events import MAX_DELAY_SECONDS, is_timely
+from quadrat.streaming.events import EventLog, is_timely
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_AREA
 
-_EVENTS = "trip_id bigint, is_pickup boolean, x double, y double, t bigint, is_new boolean"
 _MATCHES = "dropoff_trip_id bigint, pickup_trip_id bigint, wait_seconds bigint, distance double"
 
 
 class DropoffPickupMatches(StreamJob):
-    """Appends each pair of a timely dropoff and another trip's timely pickup. Trips arrive in order of receipt.
+    """Appends each pair of a timely dropoff and another trip's timely pickup, in whatever order they arrive.
 
-    The state is a table of the events that can still get a partner, about a day's worth. Each batch adds its own
-    and runs the ordinary space-time join, keeping the pairs with a new event. Spark's stream-stream join would
-    fetch every candidate from its state store one by one, and could not split a hot cell.
+    Each batch adds its events to a log, and joins only these with the log of the hours that they touch. Spark's
+    stream-stream join would fetch every candidate from its state store one by one, and could not split a hot cell.
     """
 
     def __init__(
@@ -41,12 +38,12 @@ class DropoffPickupMatches(StreamJob):
         self._distance = distance
         self._max_wait = max_wait_seconds
         self._area = area
-        self._recent = VersionedTables(spark, f"{folder}/recent")
+        self._log = EventLog(spark, f"{folder}/events")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         dropoffs = self._events(timed_dropoffs(stream), "dropoff_ts", is_pickup=False)
         pickups = self._events(timed_pickups(stream), "pickup_ts", is_pickup=True)
-        return [self._launch(dropoffs.unionByName(pickups).writeStream.foreachBatch(self._match), "matches")]
+        return [self._each_batch(dropoffs.unionByName(pickups), self._match, "matches")]
 
     def matches(self) -> DataFrame:
         """All matches found so far."""
@@ -58,23 +55,19 @@ class DropoffPickupMatches(StreamJob):
         return timely.select("trip_id", F.lit(is_pickup).alias("is_pickup"), *PLANE, second.alias("t"))
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
-        # A replayed batch finds its events already in the table, and still marked as new.
-        if self._recent.progress() != batch:
-            known = self._recent.read("events", _EVENTS)
-            oldest_useful = known.agg(F.max("t") - MAX_DELAY_SECONDS - self._max_wait).scalar()
-            kept = known.where(F.col("t") >= oldest_useful).withColumn("is_new", F.lit(False))
-            sightings = arrivals.withColumn("is_new", F.lit(True)).unionByName(kept).groupBy(*arrivals.columns)
-            self._recent.publish(batch, events=sightings.agg(F.every("is_new").alias("is_new")))
-        self._save_batch(self._new_pairs(self._recent.read("events")), "matches", batch)
+        events = self._log.append(arrivals, batch, self._max_wait)
+        after_dropoffs = self._pairs(events.where("is_new AND NOT is_pickup"), events.where("is_pickup"), 0)
+        old_dropoffs = events.where("NOT is_new AND NOT is_pickup")
+        before_pickups = self._pairs(events.where("is_new AND is_pickup"), old_dropoffs, -self._max_wait)
+        matches = after_dropoffs.selectExpr(
+            "own_id AS dropoff_trip_id", "trip_id AS pickup_trip_id", "t - own_t AS wait_seconds", "distance"
+        ).union(before_pickups.selectExpr("trip_id", "own_id", "own_t - t", "distance"))
+        self._save_batch(matches, "matches", batch)
 
-    def _new_pairs(self, events: DataFrame) -> DataFrame:
-        names = {**AS_CENTER, "trip_id": "dropoff_trip_id", "t": "min_t", "is_new": "is_new_dropoff"}
-        dropoffs = events.where("NOT is_pickup").drop("is_pickup").withColumnsRenamed(names)
-        reaches = dropoffs.withColumns({**circle_box(self._distance), "max_t": F.col("min_t") + self._max_wait})
-        return (
-            box_join(reaches, events.where("is_pickup"), SPACE_TIME)
-            .withColumn("distance", center_distance())
-            .where(F.col("distance") <= self._distance)
-            .where("(is_new OR is_new_dropoff) AND trip_id <> dropoff_trip_id")
-            .selectExpr("dropoff_trip_id", "trip_id AS pickup_trip_id", "t - min_t AS wait_seconds", "distance")
-        )
+    def _pairs(self, new: DataFrame, others: DataFrame, from_seconds: int) -> DataFrame:
+        """Each new event with the others close by in the one wait that starts ``from_seconds`` after it."""
+        start = F.col("own_t") + from_seconds
+        reaches = new.selectExpr("trip_id AS own_id", "t AS own_t", *PLANE).withColumnsRenamed(AS_CENTER)
+        reaches = reaches.withColumns({**circle_box(self._distance), "min_t": start, "max_t": start + self._max_wait})
+        pairs = box_join(reaches, others, SPACE_TIME).withColumn("distance", center_distance())
+        return pairs.where((F.col("distance") <= self._distance) & (F.col("trip_id") != F.col("own_id")))

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrat.functions.clock import from_epoch_seconds
+from quadrat.functions.clock import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds
 from quadrat.operators.grid import CELL, Grid, clip_to_grid
 from quadrat.operators.parsing import timed_pickups
-from quadrat.plans.lineage import checkpointed
-from quadrat.streaming.events import MAX_DELAY_SECONDS, distinct_timely_events
+from quadrat.streaming.events import DailyTable, EventLog, day_of, is_timely
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_AREA
 
-_SPELL = "cell_x bigint, cell_y bigint, first bigint, last bigint, pickups bigint, is_open boolean"
+_SPELL = "cell_x bigint, cell_y bigint, first bigint, last bigint, pickups bigint, day bigint"
 
 
 class BusySpells(StreamJob):
-    """Chains each cell's timely pickups that are at most ``gap_seconds`` apart. Trips arrive in order of receipt.
+    """Chains each cell's timely pickups that are at most ``gap_seconds`` apart, in whatever order they arrive.
 
-    Spark's session windows would hide a spell until the watermark closes it, and send all of a busy cell's rows
-    to one task. Here each batch is first reduced to one fragment per cell and gap-long slot. The fragments are
-    merged with the spells still open, and closed spells are never read again.
+    Spark's session windows would hide a spell until a watermark closes it, and send all of a busy cell's rows to one
+    task. Here a batch's new trips are first reduced to one fragment per cell and gap-long slot, and the fragments are
+    merged with the spells of their own days. Spells that run past midnight are joined up when they are read.
     """
 
     def __init__(
@@ -36,43 +37,41 @@ class BusySpells(StreamJob):
         super().__init__(spark, folder, interval)
         self._gap = gap_seconds
         self._area = area
+        self._log = EventLog(spark, f"{folder}/events")
+        self._spells = DailyTable(spark, f"{folder}/spells", _SPELL)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        events = distinct_timely_events(clip_to_grid(timed_pickups(stream), self._area), "pickup_ts", CELL)
-        return [self._launch(events.writeStream.foreachBatch(self._extend), "spells")]
+        timely = clip_to_grid(timed_pickups(stream), self._area).where(is_timely("pickup_ts"))
+        events = timely.select("trip_id", *CELL, epoch_seconds(F.col("pickup_ts")).alias("t"))
+        return [self._each_batch(events, self._extend, "spells")]
 
     def spells(self, min_pickups: int = 2) -> DataFrame:
         """The spells so far, open ones included, with their first and last pickup times."""
-        last = self._last_batch("spells")
-        saved = self._table("spells", f"{_SPELL}, batch bigint")
-        current = saved.where(f"batch = {last} OR (batch < {last} AND NOT is_open)")
-        return current.where(F.col("pickups") >= min_pickups).select(
+        saved, midnight = self._spells.read(), F.col("day") * SECONDS_PER_DAY
+        is_whole = (F.col("first") - self._gap >= midnight) & (F.col("last") + self._gap < midnight + SECONDS_PER_DAY)
+        spells = saved.where(is_whole).drop("day").unionByName(chain_intervals(saved.where(~is_whole), CELL, self._gap))
+        return spells.where(F.col("pickups") >= min_pickups).select(
             *CELL,
             from_epoch_seconds(F.col("first")).alias("spell_start"),
             from_epoch_seconds(F.col("last")).alias("spell_end"),
             "pickups",
         )
 
-    def _extend(self, events: DataFrame, batch: int) -> None:
-        second = F.unix_seconds("event_time")
-        fragments = events.groupBy(*CELL, F.floor(second / (self._gap + 1))).agg(
-            F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("pickups")
-        )
-        still_open = self._table(f"spells/batch={batch - 1}", _SPELL).where("is_open").drop("is_open")
-        pieces = checkpointed(fragments.select(*still_open.columns).unionByName(still_open))
-        earliest_to_come = pieces.agg(F.max("last") - MAX_DELAY_SECONDS).scalar()
-        spells = chain_intervals(pieces, self._gap).withColumn("is_open", F.col("last") + self._gap >= earliest_to_come)
-        self._save_batch(spells, "spells", batch)
+    def _extend(self, arrivals: DataFrame, batch: int) -> None:
+        events = self._log.append(arrivals, batch).where("is_new")
+        slots = events.groupBy(*CELL, day_of("t").alias("day"), F.floor(F.col("t") / (self._gap + 1)).alias("slot"))
+        fragments = slots.agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("pickups"))
+        self._spells.merge(fragments.drop("slot"), batch, lambda rows: chain_intervals(rows, [*CELL, "day"], self._gap))
 
 
-def chain_intervals(pieces: DataFrame, gap: int) -> DataFrame:
-    """Merge each cell's intervals (``first, last, pickups``) that overlap or are at most ``gap`` apart."""
-    in_order = "PARTITION BY cell_x, cell_y ORDER BY first, last"
+def chain_intervals(pieces: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
+    """Merge the intervals (``first, last, pickups``) of each value of ``by`` that are at most ``gap`` apart."""
+    in_order = f"PARTITION BY {', '.join(by)} ORDER BY first, last"
     reached = f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         pieces.selectExpr("*", f"first - {reached} > {gap} AS follows_pause")
         .selectExpr("*", f"count_if(follows_pause) OVER ({in_order}) AS spell")
-        .groupBy(*CELL, "spell")
+        .groupBy(*by, "spell")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pickups").alias("pickups"))
         .drop("spell")
     )

@@ -6,45 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadrat.functions.clock import from_epoch_seconds
+from quadrat.functions.clock import epoch_seconds
 from quadrat.operators.grid import CELL, Grid, clip_to_grid
 from quadrat.operators.parsing import timed_pickups
-from quadrat.streaming.events import is_timely, with_watermark
+from quadrat.streaming.events import DailyTable, day_of, is_timely
 from quadrat.streaming.job import StreamJob
 from quadrat.study import CITY_AREA
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_SLIDE = "30 minutes"
+_WINDOW = "window_start timestamp_ntz, cell_x bigint, cell_y bigint, pickups bigint, day bigint"
 
 
 class CellWindows(StreamJob):
-    """Counts timely pickups per cell and window, and sets the others aside. Trips arrive in order of receipt.
+    """Counts timely pickups per cell and window, in whatever order they arrive, and sets the others aside.
 
-    Each batch saves the windows that it changed, so a window is visible long before the watermark closes it.
+    Each batch adds its counts to those of the days that it touches, so a window is visible from its first pickup on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, area: Grid = CITY_AREA) -> None:
         super().__init__(spark, folder, interval)
         self._area = area
+        self._counts = DailyTable(spark, f"{folder}/windows", _WINDOW)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         pickups = clip_to_grid(timed_pickups(stream), self._area).select("trip_id", "pickup_ts", *CELL, "received_at")
-        updates = (
-            with_watermark(pickups.where(is_timely("pickup_ts")), "pickup_ts")
-            .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), *CELL)
-            .agg(F.count("*").alias("pickups"))
-            .select(from_epoch_seconds(F.unix_seconds("window.start")).alias("window_start"), *CELL, "pickups")
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda rows, batch: self._save_batch(rows, "windows", batch))
-        )
-        return [self._launch(updates, "windows"), self._append(pickups.where(~is_timely("pickup_ts")), "untimely")]
+        return [self._each_batch(pickups, self._count, "windows")]
 
     def windows(self) -> DataFrame:
-        """The current count of every window and cell. Counts only grow, so the highest saved is the latest."""
-        saved = self._table("windows", "window_start timestamp_ntz, cell_x bigint, cell_y bigint, pickups bigint")
-        return saved.groupBy("window_start", *CELL).agg(F.max("pickups").alias("pickups"))
+        """The current count of every window and cell."""
+        return self._counts.read().drop("day")
 
     def untimely(self) -> DataFrame:
         """The pickups in the area that were received too late, or before they happened."""
         columns = "trip_id bigint, pickup_ts timestamp_ntz, cell_x bigint, cell_y bigint, received_at timestamp_ntz"
-        return self._table("untimely", columns)
+        return self._finished_batches("untimely", columns).drop("batch")
+
+    def _count(self, pickups: DataFrame, batch: int) -> None:
+        def totals(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("day", "window_start", *CELL).agg(F.sum("pickups").alias("pickups"))
+
+        self._save_batch(pickups.where(~is_timely("pickup_ts")), "untimely", batch)
+        windowed = (
+            pickups.where(is_timely("pickup_ts"))
+            .select(F.window("pickup_ts", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start"), *CELL)
+            .withColumns({"t": epoch_seconds(F.col("window_start")), "pickups": F.lit(1)})
+        )
+        self._counts.merge(totals(windowed.withColumn("day", day_of("t"))), batch, totals)

@@ -16,7 +16,7 @@ from quadrat.streaming.matches import DropoffPickupMatches
 from quadrat.streaming.sources import arriving_lines, arriving_table
 from quadrat.streaming.spells import BusySpells
 from quadrat.streaming.windows import CellWindows
-from tests.support import arrow_table, raw_table, rows_of, trip
+from tests.support import arrow_table, intermediate_folders, raw_table, rows_of, trip
 
 # Clocks in the session's time zone skip the hour that starts here.
 START = datetime(2012, 3, 11, 2)
@@ -40,15 +40,17 @@ def forget_last_commit(job: StreamJob) -> None:
         last.with_name(f".{last.name}.crc").unlink()
 
 
-def feed(job: StreamJob, *deliveries: list[dict]) -> None:
-    """Run the job once per delivery. The second run has to replay the first batch."""
+def feed(job: StreamJob, *deliveries: list[dict]) -> int:
+    """Run the job once per delivery, the second run replaying the first batch; count the intermediate folders left."""
     inbox = Path(job.folder) / "inbox"
     inbox.mkdir()
+    folders = intermediate_folders(job.spark)
     for number, trips in enumerate(deliveries):
         pq.write_table(arrow_table("trips", trips), inbox / f"{number}.parquet")
         job.run(arriving_table(job.spark, str(inbox), "trips"))
         if number == 0:
             forget_last_commit(job)
+    return len(intermediate_folders(job.spark) - folders)
 
 
 def test_ingest_writes_each_line_of_arriving_text_files_once(spark, tmp_path):
@@ -95,7 +97,7 @@ def test_hot_cells_include_the_counts_of_earlier_batches(spark, tmp_path):
     low = trip(1, "2012-01-01 10:00:00", "(-74.5,40.5)")
     high = trip(2, "2009-03-31 10:00:00", "(-73.695,40.905)")
     job = LiveHotCells(spark, str(tmp_path))
-    feed(job, [high, low, low], [high, high, trip(3, None)])
+    assert feed(job, [high, low, low], [high, high, trip(3, None)]) == 0
     corners = job.report().where("cell_x IN (-7450, -7370) AND cell_y IN (4050, 4090) AND cell_z IN (1, 31)")
     best, second = corners.orderBy("cell_rank").head(2)
     assert best[:4] == (1, -7370, 4090, 31) and second[1:4] == (-7450, 4050, 1)
@@ -157,3 +159,24 @@ def test_a_late_trip_unites_two_spells_and_open_spells_are_reported(spark, tmp_p
         (START, at(1_200), 3),
         (at(now), at(now + 600), 2),
     ]
+
+
+def test_a_file_that_is_held_up_for_days_still_counts_in_the_windows(spark, tmp_path):
+    job = CellWindows(spark, str(tmp_path))
+    assert feed(job, [pickup(1, 0), pickup(2, 5 * DAY)], [pickup(3, 9 * DAY)], [pickup(4, 60)]) == 0
+    assert rows_of(job.windows(), "window_start", "pickups")[:2] == [(at(-1_800), 2), (START, 2)]
+
+
+def test_a_file_that_is_held_up_for_days_still_unites_spells_across_midnight(spark, tmp_path):
+    job, midnight = BusySpells(spark, str(tmp_path)), -7_200
+    early = [pickup(1, midnight - 600), pickup(2, midnight + 600), pickup(3, 5 * DAY)]
+    assert feed(job, early, [pickup(4, 9 * DAY)], [pickup(5, midnight), pickup(2, midnight + 600)]) == 0
+    assert rows_of(job.spells(), "spell_start", "spell_end", "pickups") == [(at(midnight - 600), at(midnight + 600), 3)]
+
+
+def test_a_held_up_pickup_is_matched_without_rewriting_earlier_events(spark, tmp_path):
+    dropoff = trip(1, None, dropoff_time=str(at(-10)), dropoff_point="(-73.985,40.755)", received_at=START)
+    job = DropoffPickupMatches(spark, str(tmp_path))
+    assert feed(job, [dropoff, pickup(2, 0), pickup(3, 9 * DAY)], [pickup(4, 20)]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "events")), "batch", "trip_id") == [(0, 1), (0, 2), (0, 3), (1, 4)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "matches")), "batch", "pickup_trip_id") == [(0, 2), (1, 4)]
