@@ -11,8 +11,8 @@ and the other functions null.
 * ``rectangle_cells(rectangle)``, ``circle_cells(point, distance)``: the cells that a shape touches, of a ``size``
   that suits it, each with ``cell_x, cell_y`` and the shape's bounding box.
 
-A join on a predicate alone parses and compares all pairs. Adding equality of cells makes it an equi-join with the
-same result; ``quadrat.jobs.statements`` shows how.
+A join on a predicate alone parses and compares all pairs. The views of ``quadrat.operators.views`` give the same
+pairs by an equi-join, and ``quadrat.jobs.statements`` shows how to write one by hand.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from quadrat.functions.geometry import BOX, PLANE
 from quadrat.functions.text import COORDINATE_LIMIT, in_range, number_at, starts_with_numbers, time_of, without_parens
 
 CELLS_PER_SIDE = 8
-MOST_CELLS = (CELLS_PER_SIDE + 2) ** 2
 _CELLS = (
     "ARRAY<STRUCT<size: DOUBLE, cell_x: BIGINT, cell_y: BIGINT, "
     "min_x: DOUBLE, min_y: DOUBLE, max_x: DOUBLE, max_y: DOUBLE>>"

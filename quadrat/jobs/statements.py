@@ -6,46 +6,43 @@ Values reach a statement as bound parameters, never as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quadrat.functions.sql import MOST_CELLS, register_sql_functions
+from quadrat.functions.sql import register_sql_functions
 from quadrat.functions.text import number_argument
-from quadrat.plans.frames import fan_out_tasks, spread
-from quadrat.plans.sizing import broadcast_if_small
+from quadrat.plans.frames import spread
+from quadrat.plans.sizing import row_bytes
+from quadrat.settings import BROADCAST_BYTES
 from quadrat.sources.tables import Source, read_table
 
-# From `shapes` with their `cells` and `pickups` with a `point`: the pairs with the point in the bounding box.
-_CANDIDATES = """
-listed AS (SELECT * EXCEPT (cells), inline(cells) FROM shapes),
-parsed AS (SELECT *, parse_point(point) AS place, (SELECT collect_set(size) FROM listed) AS sizes FROM pickups),
-located AS (
-    SELECT *, floor(x / size) AS cell_x, floor(y / size) AS cell_y
-    FROM (SELECT * EXCEPT (place, sizes), inline(array(place)), explode(sizes) AS size FROM parsed)
-),
-candidates AS (
-    SELECT * FROM located JOIN listed USING (size, cell_x, cell_y)
+ZONE_CELL_STATEMENT = "SELECT zone_id, rectangle, rectangle_cells(rectangle) AS cells FROM {zones}"
+STAND_CELL_STATEMENT = "SELECT stand_id, point AS stand, circle_cells(point, :reach) AS cells FROM {stands}"
+
+# Each trip with every listed shape whose bounding box holds its pickup `point`.
+_CANDIDATES = """(
+    SELECT *
+    FROM (
+        SELECT *, floor(x / size) AS cell_x, floor(y / size) AS cell_y
+        FROM (SELECT trip_id, strip_parens(pickup_point) AS point, parse_point(strip_parens(pickup_point)) AS place
+            FROM {trips})
+        LATERAL VIEW inline(array(place)) AS x, y
+        LATERAL VIEW explode(CAST(:sizes AS ARRAY<DOUBLE>)) AS size
+    )
+    JOIN {listed} USING (size, cell_x, cell_y)
     WHERE x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y
 )"""
 
 ZONE_PICKUP_STATEMENT = f"""
-WITH shapes AS (SELECT zone_id, rectangle, rectangle_cells(rectangle) AS cells FROM {{zones}}),
-pickups AS (SELECT trip_id, strip_parens(pickup_point) AS point FROM {{trips}}),
-{_CANDIDATES}
-SELECT zone_id, trip_id, rectangle, point FROM candidates WHERE ST_Contains(rectangle, point)
+SELECT zone_id, trip_id, rectangle, point FROM {_CANDIDATES} WHERE ST_Contains(rectangle, point)
 """
 
 STAND_PICKUP_STATEMENT = f"""
-WITH shapes AS (SELECT stand_id, point AS stand, circle_cells(point, :reach) AS cells FROM {{stands}}),
-pickups AS (
-    SELECT /*+ REPARTITION({{tasks}}) */ strip_parens(pickup_point) AS point, count(*) AS trips
-    FROM {{trips}} GROUP BY pickup_point
-),
-{_CANDIDATES}
 SELECT stand_id, sum(trips) AS pickups
 FROM (
-    SELECT stand_id, trips FROM candidates WHERE ST_Within(stand, point, :reach)
+    SELECT stand_id, 1 AS trips FROM {_CANDIDATES} WHERE ST_Within(stand, point, :reach)
     UNION ALL
-    SELECT stand_id, 0 FROM {{all_stands}}
+    SELECT stand_id, 0 FROM {{stands}}
 )
 GROUP BY stand_id
 """
@@ -64,25 +61,29 @@ GROUP BY cell_x, cell_y, cell_z
 def sql_contains(spark: SparkSession, source: Source) -> DataFrame:
     """Every pair of a zone and a pickup inside it."""
     register_sql_functions(spark)
-    zones = broadcast_if_small(read_table(spark, source, "zones"), copies=MOST_CELLS)
-    return spark.sql(ZONE_PICKUP_STATEMENT, zones=zones, trips=spread(read_table(spark, source, "trips")))
+    listed, sizes = _listed(spark.sql(ZONE_CELL_STATEMENT, zones=read_table(spark, source, "zones")))
+    trips = spread(read_table(spark, source, "trips"))
+    return spark.sql(ZONE_PICKUP_STATEMENT, {"sizes": sizes}, listed=listed, trips=trips)
 
 
 def sql_within(spark: SparkSession, source: Source, reach: float = 0.005) -> DataFrame:
-    """The number of pickups within ``reach`` of each stand."""
+    """The number of pickups within ``reach`` of each stand. Only the stands' totals are shuffled."""
     register_sql_functions(spark)
-    stands = read_table(spark, source, "stands").select("stand_id", "point")
-    return spark.sql(
-        STAND_PICKUP_STATEMENT,
-        args={"reach": number_argument(str(reach))},
-        stands=broadcast_if_small(stands, copies=MOST_CELLS),
-        all_stands=stands,
-        trips=read_table(spark, source, "trips"),
-        tasks=fan_out_tasks(stands),
-    )
+    stands, trips = read_table(spark, source, "stands"), read_table(spark, source, "trips")
+    values = {"reach": number_argument(reach)}
+    listed, sizes = _listed(spark.sql(STAND_CELL_STATEMENT, values, stands=stands))
+    return spark.sql(STAND_PICKUP_STATEMENT, {**values, "sizes": sizes}, listed=listed, stands=stands, trips=trips)
 
 
 def sql_trip_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The rows and distinct point texts of every cell, also outside the cube and for invalid values."""
     register_sql_functions(spark)
     return spark.sql(TRIP_CELL_STATEMENT, trips=read_table(spark, source, "trips"))
+
+
+def _listed(shapes: DataFrame) -> tuple[DataFrame, Column]:
+    """A row for each of the shapes' ``cells``, marked for broadcast if they measure small, and the few cell sizes."""
+    listed = shapes.selectExpr("* EXCEPT (cells)", "inline(cells)")
+    sizes, listed_bytes = listed.agg(F.collect_set("size"), F.sum(row_bytes(listed))).first()
+    fits = (listed_bytes or 0) <= BROADCAST_BYTES.of(listed)
+    return listed.hint("broadcast" if fits else "merge"), F.lit(sorted(sizes))

@@ -26,8 +26,3 @@ def row_bytes(rows: DataFrame) -> Column:
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Measure the rows in one pass, and say whether that many copies of them are within the broadcast limit."""
     return copies * (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= BROADCAST_BYTES.of(rows)
-
-
-def broadcast_if_small(rows: DataFrame, copies: int) -> DataFrame:
-    """Mark the rows for broadcast if that many copies of each fit the limit, and otherwise for a shuffled join."""
-    return F.broadcast(rows) if fits_broadcast(rows, copies) else rows.hint("merge")
