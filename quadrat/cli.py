@@ -1,6 +1,8 @@
 """Run a list of tasks over text files, saving task number i in the folder ``<output prefix>i``.
 
-usage: python -m quadrat OUTPUT_PREFIX TASK [TASK ...]
+usage: python -m quadrat [--quoted] OUTPUT_PREFIX TASK [TASK ...]
+
+--quoted: fields of point, rectangle and zone files may be enclosed in double quotes, as CSV exports write them
 
 tasks, in any number, order and letter case:
   rangequery POINTS x1,y1,x2,y2
@@ -27,6 +29,7 @@ from quadrat.jobs.zones import hot_zone_analysis
 from quadrat.operators.counting import box_pair_count, distance_pair_count
 from quadrat.operators.filters import points_in_rectangle, points_within, row_count
 from quadrat.session import build_session
+from quadrat.sources.delimited import Quoted
 from quadrat.sources.sinks import write_count_report
 
 
@@ -79,28 +82,31 @@ class _Kind(NamedTuple):
     parameters: Sequence[Callable[[str], Any]]
 
 
+# ``Quoted`` marks the files to which --quoted applies.
 _KINDS = {
-    "rangequery": _Kind(_range_query, (str, Rectangle.parse)),
-    "rangejoinquery": _Kind(_range_join, (str, str)),
-    "distancequery": _Kind(_distance_query, (str, Point.parse, number_argument)),
-    "distancejoinquery": _Kind(_distance_join, (str, str, number_argument)),
-    "hotzoneanalysis": _Kind(_hot_zones, (str, str)),
+    "rangequery": _Kind(_range_query, (Quoted, Rectangle.parse)),
+    "rangejoinquery": _Kind(_range_join, (Quoted, Quoted)),
+    "distancequery": _Kind(_distance_query, (Quoted, Point.parse, number_argument)),
+    "distancejoinquery": _Kind(_distance_join, (Quoted, Quoted, number_argument)),
+    "hotzoneanalysis": _Kind(_hot_zones, (str, Quoted)),
     "hotcellanalysis": _Kind(_hot_cells, (str,)),
 }
 
 
 def read_tasks(arguments: Sequence[str]) -> list[Task]:
     """Check the whole argument list, so that a mistake in the last task is found before the first one runs."""
-    if not arguments:
+    words = [word for word in arguments if word != "--quoted"]
+    geometry_file = Quoted if "--quoted" in arguments else str
+    if not words:
         raise ValueError("the output prefix is missing")
-    prefix, *words = arguments
+    prefix, *words = words
     tasks: list[Task] = []
     while words:
         name, *words = words
         if name.lower() not in _KINDS:
             surplus = f", or one parameter too many for {tasks[-1].name}" if tasks else ""
             raise ValueError(f"unknown task {name!r}{surplus}")
-        parameters = _KINDS[name.lower()].parameters
+        parameters = [geometry_file if read is Quoted else read for read in _KINDS[name.lower()].parameters]
         given, words = words[: len(parameters)], words[len(parameters) :]
         if len(given) < len(parameters) or any(word.lower() in _KINDS for word in given):
             raise ValueError(f"{name} needs {len(parameters)} parameter(s)")

@@ -1,7 +1,8 @@
 """Headerless text files: tab-separated points and rectangles, and semicolon-separated trips.
 
-The files use no quoting, so they are read as lines and split; a CSV reader would let one stray quote swallow
-the fields after it. Each line gets an id from its position in the scan, which a retried task reproduces.
+The files are read as lines and split, as a CSV reader would let one stray quote swallow the fields after it.
+Quotes are ordinary text, unless the path of a point or rectangle file is marked ``Quoted``. Each line gets an id from
+its position in the scan, which a retried task reproduces.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ TRIP_FIELDS = (
     "dropoff_point",
     "fare_amount",
 )
+_ENCLOSED = r'\A"((?:[^"]++|"")*+)"\z'
+
+
+class Quoted(str):
+    """The path of a file whose fields may be enclosed in double quotes, with quotes inside them doubled."""
 
 
 def trip_field(fields: Column, name: str) -> Column:
@@ -38,12 +44,12 @@ def read_lines(spark: SparkSession, path: str, id_column: str = "line_id") -> Da
 
 def read_points(spark: SparkSession, path: str, id_column: str = "point_id") -> DataFrame:
     """A point file as ``<id>, point, label``. The label is everything after the first tab."""
-    return _read_geometry(spark, path, id_column, "point")
+    return read_geometry(spark, path, id_column, "point")
 
 
 def read_rectangles(spark: SparkSession, path: str, id_column: str = "rect_id") -> DataFrame:
     """A rectangle or zone file as ``<id>, rectangle``."""
-    return _read_geometry(spark, path, id_column, "rectangle").drop("label")
+    return read_geometry(spark, path, id_column, "rectangle").drop("label")
 
 
 def read_trips(spark: SparkSession, path: str, id_column: str = "trip_id") -> DataFrame:
@@ -52,8 +58,13 @@ def read_trips(spark: SparkSession, path: str, id_column: str = "trip_id") -> Da
     return lines.select(id_column, *[trip_field(F.col("fields"), name).alias(name) for name in TRIP_FIELDS])
 
 
-def _read_geometry(spark: SparkSession, path: str, id_column: str, geometry: str) -> DataFrame:
-    fields = F.split("line", "\t", 2)
-    return read_lines(spark, path, id_column).select(
-        id_column, F.get(fields, 0).alias(geometry), F.get(fields, 1).alias("label")
-    )
+def read_geometry(spark: SparkSession, path: str, id_column: str, geometry: str) -> DataFrame:
+    """A tab-separated file as ``<id>, <geometry>, label``."""
+    fields = [F.get(F.split("line", "\t", 2), position) for position in (0, 1)]
+    shape, label = map(_unquoted, fields) if isinstance(path, Quoted) else fields
+    return read_lines(spark, path, id_column).select(id_column, shape.alias(geometry), label.alias("label"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(_ENCLOSED), inside).otherwise(field)

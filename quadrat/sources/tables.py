@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrat.sources import delimited
 
 Source = str | Mapping[str, str]
-"""A folder that holds ``<table>.parquet``, or a mapping from table names to headerless text files."""
+"""A folder that holds ``<table>.parquet``, or a mapping from table names to headerless text files.
+
+Give a path as ``delimited.Quoted(path)`` if its geometry may be in double quotes."""
 
 SCHEMAS = {
     "trips": (

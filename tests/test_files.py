@@ -9,7 +9,8 @@ import pytest
 from quadrat import cli
 from quadrat.jobs import __main__ as job_command
 from quadrat.jobs import cube, loading, maps, searches, zones
-from tests.support import report_lines, rows_of, trip, write_tables
+from quadrat.sources.delimited import Quoted, read_points
+from tests.support import plan_of, report_lines, rows_of, trip, write_tables
 
 
 @pytest.fixture
@@ -84,6 +85,40 @@ def test_a_search_job_reads_text_files_and_saves_its_count(spark, files, tmp_pat
     assert report_lines(tmp_path / "report") == ["rangequery", "3"]
 
 
+@pytest.mark.parametrize(
+    ("job", "arguments", "report"),
+    [
+        (searches.distance_query, ("2,2", 0), ["distancequery", "2"]),
+        (searches.range_join, (), ["rangejoinquery", "3"]),
+        (searches.distance_join, (0,), ["distancejoinquery", "6"]),
+        (searches.distance_self_join, (1.5,), ["distancejoinquery", "10"]),
+    ],
+)
+def test_the_other_searches_save_their_count_and_do_not_join_again(spark, files, tmp_path, job, arguments, report):
+    matches = job(spark, {**files, "sites": files["points"]}, *arguments, output=str(tmp_path / "report"))
+    assert report_lines(tmp_path / "report") == report
+    assert matches.count() == int(report[1]) and "Join" not in plan_of(matches)
+
+
+@pytest.mark.parametrize("job", [searches.distance_join, searches.distance_self_join, searches.site_pair_report])
+def test_a_distance_must_be_a_number(spark, files, job):
+    with pytest.raises(ValueError, match="not a number"):
+        job(spark, {**files, "sites": files["points"]}, float("nan"))
+
+
+def test_quoted_geometry_counts_like_plain_geometry_but_only_on_request(spark, files, tmp_path):
+    points, rectangles = tmp_path / "exported-points.csv", tmp_path / "exported-rectangles.csv"
+    points.write_text('"1,1"\t"say ""hi"""\n2,2\n" 2,2 "\n"1,1\n""\n')
+    rectangles.write_text('"0,0,2,2"\n')
+    for option, count in (([], "0"), (["--quoted"], "3")):
+        (folder,) = cli.run(spark, [*option, str(tmp_path / "out"), "rangejoinquery", str(points), str(rectangles)])
+        assert report_lines(folder)[1] == count
+    assert rows_of(read_points(spark, Quoted(points)), "point", "label") == [
+        ("", None), (" 2,2 ", None), ('"1,1', None), ("1,1", 'say "hi"'), ("2,2", None)
+    ]
+    assert rows_of(zones.hot_zones(spark, {**files, "zones": Quoted(rectangles)})) == [("0,0,2,2", 2)]
+
+
 def test_a_job_says_which_file_it_lacks(spark, files):
     with pytest.raises(ValueError, match="needs a path for 'sites'"):
         searches.distance_join(spark, files)
@@ -120,7 +155,7 @@ def test_empty_zones_can_be_included_in_text_order(spark, files):
     ]
 
 
-def test_ranking_one_month_again_replaces_only_its_folder(spark, tmp_path):
+def test_ranking_one_month_again_replaces_only_its_folder_and_a_full_run_all(spark, tmp_path):
     def months(point: str) -> list[dict]:
         return [trip(1, "2012-01-01 10:00:00", point), trip(2, "2012-02-01 10:00:00", point)]
 
@@ -134,6 +169,9 @@ def test_ranking_one_month_again_replaces_only_its_folder(spark, tmp_path):
     assert report_lines(output / "pickup_month=2012-01") == [",".join(map(str, row[2:5])) for row in january]
     assert report_lines(output / "pickup_month=2012-02")[0] == "-7450,4090,1"
 
+    cube.monthly_hot_cells(spark, write_tables(tmp_path / "less", trips=months("(-74.5,40.5)")[1:]), str(output))
+    assert [folder.name for folder in output.glob("pickup_month=*")] == ["pickup_month=2012-02"]
+
 
 def test_quadtree_zones_can_be_read_back_as_a_zone_file(spark, awkward_tables, tmp_path):
     leaves = maps.quadtree_zones(spark, awkward_tables, str(tmp_path / "zones"))
