@@ -18,10 +18,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Corner = tuple[int, int]
 
 
-def without_repeats(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Keep one row for each ``key`` within each batch."""
+def first_free_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Going through pairs in order, keep each whose ``left_id`` and ``right_id`` are in no pair kept before."""
+    lefts, rights = set(), set()
     for batch in batches:
-        yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+        kept = []
+        for row, (left, right) in enumerate(zip(batch["left_id"].to_pylist(), batch["right_id"].to_pylist())):
+            if left not in lefts and right not in rights:
+                lefts.add(left)
+                rights.add(right)
+                kept.append(row)
+        yield batch.take(pa.array(kept, pa.int64()))
+
+
+def covered_areas(box_lists: pa.Array) -> pa.Array:
+    """For each list of ``min_x, min_y, max_x, max_y, copies``: the area under at least one box, and under two."""
+    areas = []
+    for boxes in box_lists:
+        min_x, min_y, max_x, max_y, copies = (column.to_numpy() for column in boxes.values.flatten())
+        xs, (west, east) = np.unique([min_x, max_x], return_inverse=True)
+        ys, (south, north) = np.unique([min_y, max_y], return_inverse=True)
+        changes = np.zeros((len(xs), len(ys)), np.int32)
+        for column, row, sign in ((west, south, 1), (east, south, -1), (west, north, -1), (east, north, 1)):
+            np.add.at(changes, (column, row), sign * copies)
+        depth = changes.cumsum(axis=0).cumsum(axis=1)[:-1, :-1]
+        areas.append([np.diff(xs) @ (depth >= least) @ np.diff(ys) for least in (1, 2)])
+    return pa.array(areas, pa.list_(pa.float64()))
 
 
 def link_to_lowest(batches: Iterable[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:

@@ -8,10 +8,12 @@ from quadrat.functions.geometry import BOX, PLANE
 from quadrat.jobs import inputs
 from quadrat.operators.counting import distinct_places, with_box_counts
 from quadrat.operators.geofences import fence_totals
+from quadrat.operators.ground import tile_coverage
 from quadrat.operators.overlaps import overlapping_pairs
 from quadrat.operators.parsing import classify_rectangles
+from quadrat.operators.piles import box_groups, points_outside
 from quadrat.operators.ranking import with_descending_rank
-from quadrat.operators.regions import box_groups, points_outside
+from quadrat.operators.surfaces import GLOBE
 from quadrat.sources.tables import Source, read_table
 
 
@@ -38,6 +40,11 @@ def rectangle_groups(spark: SparkSession, source: Source) -> DataFrame:
     return box_groups(inputs.rectangles(spark, source), "rect_id")
 
 
+def rectangle_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Per one-degree tile of the globe, the ground that the rectangles cover together, and more than once."""
+    return tile_coverage(inputs.rectangles(spark, source), GLOBE).withColumnRenamed("boxes", "rectangle_rows")
+
+
 def geofence_pickups(spark: SparkSession, source: Source) -> DataFrame:
     """For every fence, the number of pickups inside it while it was active, and the first and last of their times."""
     fences = classify_rectangles(read_table(spark, source, "geofences"))

@@ -27,6 +27,31 @@ SELECT rect_id, min(seed) AS group_id, count(*) OVER (PARTITION BY min(seed)) AS
 FROM reached GROUP BY rect_id
 """
 
+TILE_COVERAGE = f"""
+WITH pieces AS MATERIALIZED (
+    SELECT tile_x, tile_y, greatest(min_x, tile_x) AS west, least(max_x, tile_x + 1) AS east,
+        greatest(min_y, tile_y) AS south, least(max_y, tile_y + 1) AS north
+    FROM {RECTANGLES}
+        JOIN range(-180, 180) xs(tile_x) ON min_x < tile_x + 1 AND max_x > tile_x
+        JOIN range(-90, 90) ys(tile_y) ON min_y < tile_y + 1 AND max_y > tile_y
+    WHERE west < east AND south < north
+), slabs AS (
+    SELECT *, lead(x) OVER (PARTITION BY tile_x, tile_y ORDER BY x) - x AS width
+    FROM (SELECT DISTINCT tile_x, tile_y, unnest([west, east]) AS x FROM pieces)
+), patches AS (
+    SELECT tile_x, tile_y, width * (lead(y) OVER upward - y) AS area, sum(step) OVER upward AS depth
+    FROM (
+        SELECT tile_x, tile_y, x, width, unnest([south, north]) AS y, unnest([1, -1]) AS step
+        FROM slabs JOIN pieces USING (tile_x, tile_y) WHERE west <= x AND x < east
+    )
+    WINDOW upward AS (PARTITION BY tile_x, tile_y, x ORDER BY y)
+)
+SELECT tile_x, tile_y, rectangle_rows,
+    fsum(if(depth > 0, area, 0)) AS covered_area, fsum(if(depth > 1, area, 0)) AS overlap_area
+FROM patches JOIN (SELECT tile_x, tile_y, count(*) AS rectangle_rows FROM pieces GROUP BY ALL) USING (tile_x, tile_y)
+GROUP BY ALL
+"""
+
 FENCE_HITS = f"""
 SELECT fence_id, trip_id, pickup_ts, x, y
 FROM {FENCES} JOIN {TRIPS} ON {IN_BOX}

@@ -1,4 +1,4 @@
-"""Merge boxes or grid cells that touch into connected regions."""
+"""Merge grid cells that touch into connected regions."""
 
 from __future__ import annotations
 
@@ -6,67 +6,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.geometry import BOX, PLANE
 from quadrat.functions.in_task import trace_rings
 from quadrat.operators.components import connected_components
 from quadrat.operators.grid import Grid
-from quadrat.operators.joins import box_join
-from quadrat.operators.overlaps import overlapping_pairs
-from quadrat.plans.frames import shuffle_tasks, union_all
-from quadrat.plans.lineage import checkpointed
-from quadrat.plans.skew import balanced_join
-
-
-def box_groups(boxes: DataFrame, key: str) -> DataFrame:
-    """For each box: its ``key``, and the lowest key (``group_id``) and ``group_size`` of all boxes chained to it.
-
-    Piles of boxes over one spot are linked and thinned before the overlap join, so their pairs are never listed.
-    """
-    outer, pile_links = _thin_piles(boxes, key)
-    groups = connected_components(union_all([*pile_links, overlapping_pairs(outer, "id").drop("overlap_area")]))
-    groups = groups.toDF(key, "group_id")
-    sizes = checkpointed(groups.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return balanced_join(groups, sizes, ["group_id"]).select(key, "group_id", "group_size")
-
-
-def points_outside(points: DataFrame, point_key: str, boxes: DataFrame, box_key: str) -> DataFrame:
-    """The points that no box holds. Boxes hidden in a pile are dropped first, so a point meets few of them."""
-    outer, _ = _thin_piles(boxes, box_key)
-    covered = box_join(outer.select(*BOX), points.select(point_key, *PLANE)).select(point_key).distinct()
-    return points.join(covered, point_key, "left_anti")
-
-
-def _thin_piles(boxes: DataFrame, key: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Fewer boxes that cover the same ground, and edges that link every box to the others of its pile.
-
-    The first pass is salted, which spreads a huge pile over all tasks.
-    """
-    outer, links = boxes.select(F.col(key).alias("id"), *BOX), []
-    for salts in (shuffle_tasks(boxes), 1):
-        piled = checkpointed(_piles(outer, salts))
-        links.append(piled.selectExpr("id AS left_id", "pile AS right_id"))
-        outer = piled.where("sticks_out").select("id", *BOX)
-    return outer, links
-
-
-def _piles(boxes: DataFrame, salts: int) -> DataFrame:
-    """Group boxes by an anchor point that they all hold, and mark those that add to the outline of their pile.
-
-    Seen from the anchor, a box adds nothing if each of its four corners is outreached by some other box.
-    """
-    anchors = []
-    for axis in PLANE:
-        step = f"pow(2, floor(log2(max_{axis} - min_{axis})))"
-        anchors.append(f"greatest(least(ceil(min_{axis} / {step}) * {step}, max_{axis}), min_{axis}) AS anchor_{axis}")
-    pile = "PARTITION BY anchor_x, anchor_y, salt"
-    hidden_corners = []
-    for outward in ("max_x DESC", "min_x"):
-        for reach in ("max_y", "-min_y"):
-            earlier = f"{pile} ORDER BY {outward}, {reach} DESC, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            hidden_corners.append(f"max({reach}) OVER ({earlier}) >= {reach}")
-    return boxes.selectExpr("*", *anchors, f"pmod(hash(id), {salts}) AS salt").selectExpr(
-        "id", *BOX, f"min(id) OVER ({pile}) AS pile", f"({' AND '.join(hidden_corners)}) IS NOT TRUE AS sticks_out"
-    )
 
 
 def with_regions(cells: DataFrame, grid: Grid, layer: Column | None = None) -> DataFrame:

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import json
 import random
-from itertools import pairwise
+import re
+from itertools import combinations, pairwise
 
 import pytest
 
+from quadrat.jobs.areas import uncovered_points
 from quadrat.jobs.maps import hot_region_outlines
 from quadrat.jobs.patterns_sql import DAILY_COUNTS, scored_areas
 from quadrat.operators.components import connected_components
 from quadrat.operators.density_clusters import dbscan
 from quadrat.operators.grid import Grid
+from quadrat.operators.piles import box_groups, pile_links, pile_up
 from quadrat.operators.regions import polygon_wkt, region_polygons, with_regions
 from quadrat.plans.frames import small_table
-from tests.support import point_table, rows_of, run_sql
+from tests.support import box_table, intermediate_folders, plan_of, point_table, rows_of, run_sql
 
 BOARD = Grid(step=0.5, x_range=(0, 4), y_range=(0, 3))
 
@@ -37,7 +40,42 @@ def test_chains_too_long_for_one_task_are_contracted_first(spark):
     edges = small_table(
         spark, [edge for chain in chains for edge in pairwise(chain)], "left_id bigint, right_id bigint"
     )
+    folders = intermediate_folders(spark)
     assert rows_of(connected_components(edges)) == sorted({(node, min(chain)) for chain in chains for node in chain})
+    assert len(intermediate_folders(spark) - folders) <= 1
+
+
+def test_boxes_around_one_centre_are_grouped_without_listing_their_pairs(spark):
+    wide, high = "(1 + id) / 20000D", "(20000 - id) / 20000D"
+    bounds = [f"5.3 - {wide} AS min_x", f"7.1 - {high} AS min_y", f"5.3 + {wide} AS max_x", f"7.1 + {high} AS max_y"]
+    boxes = spark.range(20_000).selectExpr("id AS box_id", *bounds)
+    assert pile_links(*pile_up(boxes, "box_id")).count() < 1_000
+    assert rows_of(box_groups(boxes, "box_id").groupBy("group_id", "group_size").count()) == [(0, 20_000, 20_000)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_piles_are_linked_exactly_when_two_of_their_boxes_meet(spark):
+    chance = random.Random(0)
+    centres = [(0, 0)] * 60 + [(8, 8), (-8, 8), (16, 0)] * 4
+    shapes = [(x, y, *chance.choice([(9, 1), (1, 9), (4, 4)])) for x, y in centres]
+    shapes += [(chance.randint(-20, 20), chance.randint(-20, 20), 2, 2) for _ in range(60)]
+    boxes = [
+        tuple(float(at + sign * chance.randint(size // 2, size)) for sign in (-1, 1) for at, size in ((x, w), (y, h)))
+        for x, y, w, h in shapes
+    ]
+    members, piles = pile_up(box_table(spark, boxes), "box_id")
+    pile = dict(rows_of(members.join(piles, ["anchor_x", "anchor_y"]), "id", "pile"))
+    expected = {
+        frozenset((pile[i], pile[j]))
+        for (i, a), (j, b) in combinations(enumerate(boxes), 2)
+        if pile[i] != pile[j] and a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
+    }
+    assert set(map(frozenset, pile_links(members, piles).collect())) == expected
+
+
+def test_uncovered_points_are_found_in_one_scan_without_a_shuffle(spark, awkward_tables):
+    plan = plan_of(uncovered_points(spark, awkward_tables))
+    assert re.findall(r"^\(\d+\) (Scan parquet|Exchange)", plan, re.MULTILINE) == ["Scan parquet"]
 
 
 @pytest.mark.usefixtures("small_crowds")
