@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.clock import epoch_seconds
 from quadrat.functions.geometry import PLANE, Point
+from quadrat.functions.text import number_argument
 from quadrat.jobs import inputs
-from quadrat.jobs.searches import CENTER
+from quadrat.jobs.searches import CENTER, JOIN_DISTANCE
 from quadrat.operators.counting import companion_counts, neighbor_counts
 from quadrat.operators.coverage import greedy_cover
 from quadrat.operators.density_clusters import dbscan
 from quadrat.operators.filters import points_nearest_to
 from quadrat.operators.grid import Grid, clip_to_grid
 from quadrat.operators.joins import great_circle_join
+from quadrat.operators.matching import greedy_matching
 from quadrat.operators.nearest import nearest_join, with_nearest_site
+from quadrat.sources.folders import output_folder
+from quadrat.sources.sinks import write_table
 from quadrat.sources.tables import Source
 from quadrat.study import CITY_AREA
 
@@ -41,6 +45,24 @@ def distance_join_km(spark: SparkSession, source: Source, kilometres: float = 5.
     return great_circle_join(points, sites, kilometres).select("point_id", "site_id", "distance_km")
 
 
+def merge_point_sets(
+    spark: SparkSession, source: Source, output: str | None = None, distance: float = JOIN_DISTANCE
+) -> DataFrame:
+    """Save the points and sites as one table of places, matching them one to one, closest pairs first.
+
+    Each point is a row, with its ``matched_site_id`` and their ``distance`` if it has a match within that limit.
+    A site is a row only if it has none. Ties go to the lower point id, then the lower site id.
+    """
+    points = inputs.points(spark, source).selectExpr("'points' AS source", "point_id AS id", *PLANE, "label")
+    sites = inputs.points(spark, source, "sites").selectExpr("'sites' AS source", "site_id AS id", *PLANE, "label")
+    matches = greedy_matching(points, sites, number_argument(distance))
+    matched = points.join(matches.selectExpr("left_id AS id", "right_id AS matched_site_id", "distance"), "id", "left")
+    lone_sites = sites.join(matches.selectExpr("right_id AS id"), "id", "left_anti")
+    places = matched.unionByName(lone_sites, allowMissingColumns=True)
+    columns = ["source", "id AS source_id", *PLANE, "label", "matched_site_id", "distance"]
+    return write_table(places.selectExpr(*columns), output_folder(spark, output, "places"))
+
+
 def pair_distance_profile(
     spark: SparkSession, source: Source, radii: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2)
 ) -> DataFrame:

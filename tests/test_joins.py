@@ -14,18 +14,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import Point, Rectangle
+from quadrat.jobs import neighbors, searches_sql, statements
+from quadrat.jobs.inputs_sql import POINTS, SITES
 from quadrat.operators.counting import circle_matches, companion_counts, distance_pair_count
 from quadrat.operators.filters import points_in_rectangle, points_within
 from quadrat.operators.joins import box_join, distance_join
+from quadrat.operators.matching import greedy_matching
 from quadrat.operators.meshes import box_cells, fit_meshes
-from quadrat.operators.nearest import nearest_join
+from quadrat.operators.nearest import nearest_join, with_nearest_site
 from quadrat.operators.overlaps import overlapping_pairs
+from quadrat.operators.views import create_contains_view, create_within_view
 from quadrat.plans.frames import small_table
 from quadrat.plans.skew import salted_join
 from quadrat.session import temporary_settings
 from quadrat.settings import BROADCAST_BYTES
 from quadrat.sources.sinks import write_table
-from tests.support import box_table, plan_of, point_table, rows_of
+from quadrat.sources.tables import read_table
+from tests.support import assert_matches_sql, box_table, plan_of, point_table, rows_of, run_sql
 
 # Tenths make ties and shared borders likely; the others span many sizes.
 coordinates = st.integers(-12, 12).map(lambda n: n / 10) | st.floats(-1e-9, 1e-9) | st.floats(-9e6, 9e6)
@@ -93,10 +98,11 @@ def test_null_nan_and_infinite_coordinates_match_nothing(spark):
     assert rows_of(box_join(boxes, points), "box_id", "point_id") == [(0, 0)]
 
 
-def test_a_box_of_any_shape_is_listed_in_few_cells(spark):
+@pytest.mark.parametrize(("of_each_shape", "mesh_count"), [(1, 2), (20, 3)])
+def test_a_box_of_any_shape_is_listed_in_few_cells_and_rare_shapes_share_a_mesh(spark, of_each_shape, mesh_count):
     boxes = [(n, 0.0, n + 0.01, 0.01) for n in range(9)] + [(-180.0, 0.0, 180.0, 0.02), (-9e6, -9e6, 9e6, 9e6)]
-    meshed, meshes = fit_meshes(box_table(spark, boxes))
-    assert len(meshes) == 3
+    meshed, meshes = fit_meshes(box_table(spark, boxes * of_each_shape))
+    assert len(meshes) == mesh_count
     assert max(copies for _, copies in box_cells(meshed).groupBy("box_id").count().collect()) <= 81
 
 
@@ -163,3 +169,71 @@ def test_searches_on_typed_parquet_reach_the_scan(spark, tmp_path):
     for search in (points_in_rectangle(points, Rectangle(0, 0, 2, 2)), points_within(points, Point(0, 0), 2)):
         (pushed,) = [line for line in plan_of(search).splitlines() if line.startswith("PushedFilters")]
         assert "GreaterThanOrEqual(x," in pushed and "LessThanOrEqual(y," in pushed
+
+
+def test_a_dense_place_in_one_of_four_files_is_paired_by_several_tasks(spark):
+    spacing = "if(id < 1500, 1e-5, 1)"
+    points = spark.range(0, 6_000, numPartitions=4).selectExpr("id", f"double(id * {spacing}) AS x", "0D AS y")
+    pairs = distance_join(points, points, 0.1)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert "SortMergeJoin" not in plan_of(pairs)
+    assert sum(per_task) == 1_500**2 + 4_500 and max(per_task) < sum(per_task) / 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
+def test_both_ways_to_the_nearest_site_treat_odd_points_alike(spark, broadcast_bytes):
+    sites, extent = point_table(spark, [(0.9, 0.5), (9.0, 0.5)], "site_id"), Rectangle(0, 0, 1, 1)
+    with temporary_settings(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        nearest = with_nearest_site(point_table(spark, [(1.0, 0.5), (None, 0.5)]), sites, "site_id", extent)
+        assert rows_of(nearest, "point_id", "site_id") == [(0, 0)]
+        with pytest.raises(Exception, match="9.0,0.5 is outside the extent"):
+            with_nearest_site(point_table(spark, [(9.0, 0.5)]), sites, "site_id", extent).collect()
+
+
+def test_the_sql_views_give_the_pairs_of_the_predicates_by_hash_joins(spark, awkward_tables):
+    for table in ("rectangles", "points", "sites"):
+        read_table(spark, awkward_tables, table).createOrReplaceTempView(f"raw_{table}")
+    create_contains_view(spark, "covered", "raw_rectangles", "raw_points")
+    create_within_view(spark, "nearby", "raw_points", "raw_sites", 0.1)
+    for statement, expected in {
+        "SELECT rect_id, point_id, rectangle, point FROM covered": searches_sql.RECTANGLE_POINT_PAIRS,
+        "SELECT point_id, site_id, distance FROM nearby": searches_sql.POINT_SITE_PAIRS,
+    }.items():
+        assert set(re.findall(r"\w+Join\b|Cartesian", plan_of(spark.sql(statement)))) == {"BroadcastHashJoin"}
+        assert_matches_sql(spark.sql(statement), expected, awkward_tables)
+
+
+def test_counting_pickups_near_stands_in_sql_shuffles_only_totals(spark, awkward_tables):
+    plan = plan_of(statements.sql_within(spark, awkward_tables))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "hashpartitioning(stand_id" in plan
+
+
+def first_free(candidates):
+    lefts, rights = set(), set()
+    for distance, left, right in sorted(candidates):
+        if left not in lefts and right not in rights:
+            lefts.add(left)
+            rights.add(right)
+            yield distance, left, right
+
+
+def test_merged_places_hold_every_point_and_site_once_matched_closest_first(spark, awkward_tables, tmp_path):
+    def fetched(sql: str) -> list[tuple]:
+        return list(zip(*run_sql(sql, awkward_tables).to_pydict().values()))
+
+    matches = list(first_free(fetched(f"SELECT distance, point_id, site_id FROM ({searches_sql.POINT_SITE_PAIRS})")))
+    of_point, taken = {point: (site, distance) for distance, point, site in matches}, {site for *_, site in matches}
+    points = fetched(f"SELECT 'points', point_id, x, y, label FROM {POINTS}")
+    sites = fetched(f"SELECT 'sites', site_id, x, y, label FROM {SITES}")
+    expected = [(*row, *of_point.get(row[1], (None, None))) for row in points]
+    expected += [(*row, None, None) for row in sites if row[1] not in taken]
+    neighbors.merge_point_sets(spark, awkward_tables, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == sorted(expected)
+
+
+@pytest.mark.usefixtures("small_crowds")
+def test_a_dense_place_is_matched_in_stages_and_passes_with_the_same_result(spark):
+    left, right = (np.random.default_rng(seed).integers(0, 40, (180, 2)) / 1_000 for seed in (1, 2))
+    candidates = [(apart(a, b), i, j) for (i, a), (j, b) in product(enumerate(left), enumerate(right))]
+    matches = greedy_matching(point_table(spark, left.tolist(), "id"), point_table(spark, right.tolist(), "id"), 0.05)
+    assert rows_of(matches) == list(first_free(pair for pair in candidates if pair[0] <= 0.05))
