@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from quadrat.jobs import (
@@ -30,8 +31,9 @@ from quadrat.jobs import (
     zones,
     zones_sql,
 )
+from quadrat.operators import counting
 from quadrat.sources.tables import SCHEMAS
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests.support import assert_matches_sql, recorded_plans, write_tables
 
 EXPECTED = {
     searches.range_query: searches_sql.POINTS_IN_WINDOW,
@@ -77,6 +79,7 @@ EXPECTED = {
     areas.uncovered_points: areas_sql.UNCOVERED_POINTS,
     areas.rectangle_overlaps: areas_sql.OVERLAPPING_RECTANGLES,
     areas.rectangle_groups: areas_sql.RECTANGLE_GROUPS,
+    areas.rectangle_coverage: areas_sql.TILE_COVERAGE,
     areas.geofence_pickups: areas_sql.PICKUPS_PER_FENCE,
     neighbors.nearest_points: neighbors_sql.POINTS_NEAREST_CENTER,
     neighbors.nearest_sites: neighbors_sql.THREE_NEAREST_SITES,
@@ -104,13 +107,25 @@ EXPECTED = {
 }
 
 
+def run_and_find_slow_steps(spark, job, tables: str) -> tuple[pa.Table, set[str]]:
+    """The job's result, and the all-pairs joins and Python functions in any plan that it ran on the way."""
+    with recorded_plans(spark) as plans:
+        result = job(spark, tables).toArrow()
+    return result, set(re.findall(r"CartesianProduct|NestedLoopJoin|\w+EvalPython", "".join(plans)))
+
+
 @pytest.mark.parametrize("job", EXPECTED)
-def test_result_is_exact_and_its_plan_has_no_all_pairs_join_or_python(spark, awkward_tables, job):
-    result = job(spark, awkward_tables)
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
+def test_result_is_exact_and_no_step_is_an_all_pairs_join_or_python(spark, awkward_tables, job):
+    result, slow_steps = run_and_find_slow_steps(spark, job, awkward_tables)
+    assert slow_steps == ({"ArrowEvalPython"} if job is areas.rectangle_coverage else set())
     assert_matches_sql(result, EXPECTED[job], awkward_tables)
 
 
+def test_an_all_pairs_join_is_found_even_behind_a_checkpoint(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(counting, "candidates", lambda boxes, points, _: boxes.crossJoin(points))
+    assert run_and_find_slow_steps(spark, zones.hot_zone_analysis, awkward_tables)[1]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "job",
@@ -121,6 +136,7 @@ def test_result_is_exact_and_its_plan_has_no_all_pairs_join_or_python(spark, awk
         zones.pickup_zone_assignment,
         statements.sql_contains,
         areas.rectangle_overlaps,
+        areas.uncovered_points,
         neighbors.stand_catchments,
     ],
 )
@@ -134,6 +150,7 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_tables,
     [
         searches.query_request_counts,
         areas.rectangle_hotness,
+        areas.rectangle_coverage,
         neighbors.nearest_sites,
         neighbors.pair_distance_profile,
         neighbors.pickup_companions,
