@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.llm.corpus import text_of
-from quadrat.plans.frames import with_computed_once
 from quadrat.plans.lineage import scratch, stored
 from quadrat.plans.skew import balanced_join
 from quadrat.settings import Setting
@@ -44,15 +43,16 @@ def with_profile(docs: DataFrame, topics: Mapping[str, Sequence[str]] = TOPIC_KE
     Ties go to the topic that sorts last; a text without keywords, or a null one, is ``general``.
     """
     keywords = F.lit(sorted({word for words in topics.values() for word in words})).cast("array<string>")
-    rows = docs.select(F.struct("*").alias("row"), F.split(F.lower(text_of()), r"[^\p{L}\p{M}\p{N}]+").alias("terms"))
-    found = with_computed_once(
-        rows, {"n_tokens": F.size(F.array_remove("terms", "")), "keywords": F.array_intersect("terms", keywords)}
-    )
-    hits = {name: F.size(F.array_intersect("keywords", F.lit(list(words)))) for name, words in topics.items()}
+    hits = {name: F.size(F.array_intersect("topic", F.lit(list(words)))) for name, words in topics.items()}
     hits["general"] = F.lit(0.5)
     votes = [F.struct(count.alias("hits"), F.lit(name).alias("name")) for name, count in hits.items()]
-    counted = F.col("row").withField("n_tokens", F.col("n_tokens").cast("long"))
-    return found.select(counted.withField("topic", F.array_max(F.array(*votes))["name"]).alias("row")).select("row.*")
+    # ``topic`` holds first the terms and then the keywords among them, so that no other column is displaced.
+    return (
+        docs.withColumn("topic", F.split(F.lower(text_of()), r"[^\p{L}\p{M}\p{N}]+"))
+        .withColumn("n_tokens", F.size(F.array_remove("topic", "")).cast("long"))
+        .withColumn("topic", F.array_intersect("topic", keywords))
+        .withColumn("topic", F.array_max(F.array(*votes))["name"])
+    )
 
 
 def mix_sources(docs: DataFrame, targets: Targets, token_share: float = 0.5, seed: int = 0) -> DataFrame:

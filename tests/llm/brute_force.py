@@ -49,3 +49,39 @@ def repeated_passages(texts: Texts, width: int = 400) -> list[tuple]:
         kept = bytes(byte for byte, gone in zip(data, covered) if not gone)
         result.append((doc_id, len(data), [run.span() for run in re.finditer(b"\x01+", covered)], kept))
     return result
+
+
+def quality_signals(text: str | None) -> tuple:
+    """Words, their characters, symbols, repeated lines, words in repeated windows, and whether the rules fail it."""
+    text = text or ""
+    words = re.findall(r"[^ \t-\r]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    counts = Counter(windows)
+    repeats = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    symbols, failed = len(re.findall("[#*$%&|<>]", text)), len(words) < 10 or 100 * repeats > 20 * len(words)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
+
+
+def identifiers(text: str | None) -> list[tuple[str, int, int]]:
+    def digits(match: str) -> list[int]:
+        return [int(character) for character in match if character.isdigit()]
+
+    def passes_luhn(number: list[int]) -> bool:
+        return (sum(number[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in number[-2::-2])) % 10 == 0
+
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match: True),
+        ("ip", r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
+        ("card", r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
+    ]
+    return [(kind, *hit.span()) for kind, form, test in rules for hit in re.finditer(form, text or "") if test(hit[0])]
+
+
+def fewest_bins(sizes: list[int], capacity: int, rooms: tuple[int, ...] = ()) -> int:
+    if not sizes:
+        return len(rooms)
+    size, *rest = sizes
+    options = {tuple(sorted((*rooms[:n], room - size, *rooms[n + 1 :]))) for n, room in enumerate((*rooms, capacity))}
+    return min(fewest_bins(rest, capacity, option) for option in options if option[0] >= 0)
