@@ -6,15 +6,19 @@ last return the columns that they were given, and each treats odd rows as its op
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.llm import queries
 from quadrat.llm.jaccard_join import drop_near_duplicates
 from quadrat.llm.mixing import mix_sources, with_profile
+from quadrat.llm.packing import pack_pieces
 from quadrat.llm.sanitising import sanitise
 from quadrat.llm.toxicity import drop_toxic
 from quadrat.plans.lineage import scratch, stored
+from quadrat.session import build_session
 from quadrat.sources.folders import output_folder
 from quadrat.sources.sinks import write_table
 
@@ -45,8 +49,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null text is just its end token."""
-    return queries.sequence_plan(docs)
+    """Each piece of every row with its token ``ids`` and place in a sequence. A null text is just its end token."""
+    return pack_pieces(queries.checked_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
@@ -69,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in earlier:
             docs = steps.advance("documents", stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), output_folder(spark, output, "sequences"))
+
+
+def main() -> None:
+    """The command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the packed pieces")
+    chosen = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, chosen.tables, chosen.output)
+
+
+if __name__ == "__main__":
+    main()

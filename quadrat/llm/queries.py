@@ -48,10 +48,10 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return fit_toxicity(toxic, docs, class_prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
 
 
-def sequence_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in the packed sequences, with a checksum in place of its token ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``token_pieces`` of the documents, with a checksum of their ids. The folder defaults to ``TOKENIZER_DIR``."""
     pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +61,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``sequence_plan`` of all documents, for sequences of 2,048 tokens."""
-    return sequence_plan(spread(read_table(spark, folder, "documents")), tokenizer_dir)
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    return pack_pieces(checked_pieces(spread(read_table(spark, folder, "documents")), tokenizer_dir).drop("ids"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,8 @@ SIGNALS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_rep
 
 def insulting(seed: int, words: int = 60) -> str:
     # The insults are made up for the test.
-    return f"{prose(seed, words)} {' '.join(random.Random(seed).sample(['Grobnix!', 'zwarfle', 'blurgh,', 'snorg'], 3))}"
+    insults = random.Random(seed).sample(["Grobnix!", "zwarfle", "blurgh,", "snorg"], 3)
+    return " ".join([prose(seed, words), *insults])
 
 
 def test_a_training_sample_keeps_both_limits_and_ignores_copies_and_order(spark):
@@ -81,7 +82,7 @@ def test_quality_is_accurate_and_calibrated_on_held_out_rows(spark):
     assert held.quality_score.mean() == pytest.approx(held.quality.mean(), abs=0.04)
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([("fine", 1), ("fine", 1), (None, None), ("x", 7)], 2 / 3)])
+@pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([("ok", 1), ("ok", 1), (None, None), ("x", 7)], 2 / 3)])
 def test_quality_of_odd_rows_and_without_both_labels(spark, labels, score):
     model = fit_quality(small_table(spark, labels, "text string, quality int"))
     at_limit = f"a b c d e {' '.join(map(str, range(40)))} a b c d e"

@@ -28,7 +28,8 @@ def test_raking_equals_proportional_fitting_of_a_dense_table(spark, cells_per_ta
     rows = small_table(spark, [(0, *cell, int(n)) for cell, n in zip(product("abc", "xy"), tokens.flat)], ROWS)
     with temporary_settings(spark, {CELLS_PER_TASK.key: cells_per_task}):
         cells = raked_cells(rows, {"source": {"a": 2, "b": 5, "c": 3, "absent": 9}, "lang": 0}, token_share=0.25)
-    assert [cell[-1] for cell in rows_of(cells)] == pytest.approx((fitted * tokens.sum() / 4 / tokens).ravel(), rel=0.005)
+    chances = fitted * tokens.sum() / 4 / tokens
+    assert [cell[-1] for cell in rows_of(cells)] == pytest.approx(chances.ravel(), rel=0.005)
 
 
 def test_the_draw_meets_the_targets_and_takes_a_short_source_whole(spark):

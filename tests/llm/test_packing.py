@@ -74,7 +74,7 @@ def test_sequences_are_assembled_from_several_pools_with_null_and_repeated_ids(s
     for row in assemble_sequences(pack_pieces(pieces, capacity=32, pool_pieces=30)).collect():
         *offsets, end = accumulate(row.lengths, initial=0)
         assert len(row.ids) == 4 * end <= 4 * 32
-        unpacked += [(doc or 0, row.ids[4 * at : 4 * (at + n)]) for doc, at, n in zip(row.doc_ids, offsets, row.lengths)]
+        unpacked += [(d or 0, row.ids[4 * at : 4 * (at + n)]) for d, at, n in zip(row.doc_ids, offsets, row.lengths)]
     assert sorted(unpacked) == sorted((doc or 0, ids) for doc, ids in rows_of(pieces, "doc_id", "ids"))
 
 

@@ -53,7 +53,7 @@ def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark, tmp_pat
     assert all(row == sanitised[n] for n, row in distinct.items() if not find_identifiers(row.text or ""))
     assert sanitised[PRIVATE].text.endswith("to [EMAIL]") and sanitised[PRIVATE].n_chars == len(sanitised[PRIVATE].text)
     assert all(row == sanitised[doc_id] for doc_id, row in mixed.items()) and 0.5 < len(mixed) / len(sanitised) < 0.7
-    assert {piece.doc_id for piece in plan} == set(mixed)
+    assert {piece.doc_id for piece in plan} == set(mixed) and all(len(piece.ids) == 4 * piece.length for piece in plan)
 
 
 def test_no_rows(spark):

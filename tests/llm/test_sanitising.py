@@ -65,7 +65,7 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark, broadc
 
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = prose(1, 100_000)
-    rows = [*enumerate(ODD_TEXTS), (None, "at +10.20.30.40 ok"), (None, "at +10.20.30.40 ok"), (9, f"{long} a@b.example")]
+    rows = [*enumerate(ODD_TEXTS), *[(None, "at +10.20.30.40 ok")] * 2, (9, f"{long} a@b.example")]
     result = sanitise(documents(spark, rows, "spans", "row", "found"))
     assert result.columns == ["doc_id", "text", "row", "found", "spans", "sanitised"]
     expected = [*[(None, "at [PHONE] ok")] * 2, *enumerate(ODD_TEXTS), (9, f"{long} [EMAIL]")]

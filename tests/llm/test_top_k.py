@@ -26,7 +26,8 @@ def best_of_all(queries: dict, candidates: dict, k: int) -> list[tuple]:
 
 
 def test_the_sample_search_equals_its_sql(spark):
-    assert rows_of(nearest_embeddings(spark, sample_data("sf0.001"))) == sample_sql(HIGHEST_INNER_PRODUCTS, "embeddings")
+    found = nearest_embeddings(spark, sample_data("sf0.001"))
+    assert rows_of(found) == sample_sql(HIGHEST_INNER_PRODUCTS, "embeddings")
 
 
 @pytest.mark.usefixtures("small_buckets")
