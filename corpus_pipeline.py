@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables. All but the
-last return the columns that they were given, and each treats odd rows as its operator says.
+last return the columns that they were given, extra ones included, whatever their names. Every stage reads texts of
+any length whole, takes a null text as empty, and gives no rows for no rows. Repeated rows fare alike, except among
+near duplicates, where one of them stays.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from quadrat.sources.sinks import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's confirmed toxic texts rejects. Null texts count as empty."""
+    """Drop the documents that a model of the folder's confirmed toxic texts rejects, whatever their ids."""
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 

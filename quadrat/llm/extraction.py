@@ -20,7 +20,7 @@ from quadrat.llm.markup import Page, Token
 
 TAG_COST = 3.25
 # The share of content expected in each zone before any page is seen, and as how many tokens that belief counts.
-_PRIOR_SHARES = {"article": 0.9999, "beside": 0.0001, "core": 0.97, "rim": 0.1}
+_PRIOR_SHARES = {"article": 0.9999, "beside": 0.0001, "core": 0.97, "rim": 0.02}
 _PRIOR_TOKENS = 50
 # A stretch that scores less than half a sure word is no content.
 _LEAST_SCORE = 0.5

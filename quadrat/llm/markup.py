@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+import string
+from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -25,6 +27,7 @@ _FURNITURE = frozenset("head nav aside footer menu dialog button select svg canv
 _BLOCKS = _PROSE | frozenset(
     "html head body main article section div center header footer nav aside menu dialog form fieldset".split()
 )
+_CONTAINERS = _BLOCKS - _PROSE | {"td", "li"}
 # The open blocks that a start tag ends, besides a paragraph or the head.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -43,11 +46,12 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _DESCRIBES_CONTENT = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[_-]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _MENU_LINKS = 3
+_BYLINE_WORDS = 8
 _PARAGRAPH_WORDS = 30
 
 
@@ -68,8 +72,9 @@ class _Element:
         self.name, self.parent, self.start, self.end = name, parent, start, start + 1
         self.attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         self.block = self if name in _BLOCKS else parent.block
-        self.container = self if name in _BLOCKS and name not in _PROSE else parent.container
+        self.container = self if name in _CONTAINERS else parent.container
         self.within = {name} & {"a", "code", "pre", "article", "main"} | (parent.within if parent else set())
+        self.style = name, self.attributes.get("class")
         self.has_blocks, self.own_words = False, 0
 
     @property
@@ -86,7 +91,8 @@ class _Element:
         if self.name in _HEADINGS or self.name in ("html", "body", "main") or self.within & {"code", "pre"}:
             return False
         names = " ".join(self.attributes.get(key, "") for key in ("class", "id", "role"))
-        parts = {self.name, *map(str.lower, _NAME_PART.findall(_DESCRIBES_CONTENT.sub("", names)))}
+        written = _NAME_PART.findall(_DESCRIBES_CONTENT.sub("", names))
+        parts = {self.name, *(part.lower().rstrip(string.digits) for part in written)}
         page_header = "header" in parts and not (parts | self.within) & {"article", "main", "post", "entry"}
         reply = self.name == "article" and "article" in self.parent.within
         return page_header or reply or self.name == "form" or bool(parts & _FURNITURE_NAMES)
@@ -156,22 +162,38 @@ class Page:
                     self._furniture[number] = True
 
     def _find_core(self) -> tuple[range, int]:
-        """The first sizeable container from the title on, or else the fullest; and the most words that one has."""
-        title = None
+        """The container with the most running text, favouring one with a title, plus its other parts and that title."""
+        titles = self._credit_words()
+        words = list(accumulate((piece.words for piece in self._pieces), initial=0))
+        holders, ends = {title.container for title in titles}, [title.end for title in titles]
+
+        def title_before(element: _Element) -> _Element | None:
+            place = bisect_right(ends, element.start)
+            is_near = place and words[element.start] - words[ends[place - 1]] <= _BYLINE_WORDS
+            return titles[place - 1] if is_near else None
+
+        def appeal(element: _Element) -> int:
+            return element.own_words * (4 if element in holders else 2 if title_before(element) else 1)
+
+        core = max(self._elements, key=appeal)
+        is_part = core not in holders and (core.parent in holders or core.name == "section" or core.style[1])
+        alike = [e for e in self._elements if e.parent is core.parent and e.style == core.style and e.own_words]
+        parts = alike if is_part and alike else [core]
+        opening = parts[0] if parts[0] in holders else title_before(parts[0]) or parts[0]
+        return range(opening.start, parts[-1].end), core.own_words
+
+    def _credit_words(self) -> list[_Element]:
+        """Count each container's ``own_words``, and return the titles that are shown."""
+        titles = {}
         for number, piece in enumerate(self._pieces):
             if piece.words and not self._furniture[number]:
                 container = piece.element.container
                 # A container without blocks inside is itself just a paragraph.
                 holder = container if container.has_blocks or not container.parent else container.parent.container
                 holder.own_words += _running_words(piece)
-                title = title or (piece.element.block if piece.element.block.name == "h1" else None)
-        fullest = max(self._elements, key=lambda element: element.own_words)
-        if title is None:
-            return range(fullest.start, fullest.end), fullest.own_words
-        sizeable = [e for e in self._elements if e.end >= title.end and 4 * e.own_words > fullest.own_words]
-        core = min(sizeable, key=lambda element: element.end, default=fullest)
-        near_title = sum(map(self._shown_words, range(title.end, core.start))) < _PARAGRAPH_WORDS
-        return range(min(title.start, core.start) if near_title else core.start, core.end), fullest.own_words
+                if piece.element.block.name == "h1":
+                    titles[piece.element.block.end] = piece.element.block
+        return [titles[end] for end in sorted(titles)]
 
     def _find_article(self, core_words: int) -> range | None:
         """The article with a title, or the longest. One without a title and far shorter than the core is a teaser."""

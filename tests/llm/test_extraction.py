@@ -28,7 +28,10 @@ LAYOUTS = {
     "named": f"""<div class="page has-sidebar"><div id=cookieNotice>{ASIDE}</div><div class=post>{STORY}</div>
         <div id="comments"><p>{prose(5, 300)}</p></div><form><label>{ASIDE}</label></form></div>""",
     "anonymous": f"<div><div>{MENU}</div><div><div>{STORY}</div></div><div>{COMMENTS}</div><div>Imprint</div></div>",
-    "table": f"<table><tr><td>{MENU}<td><div>{STORY}</div><tr><td><a href=/>Top</a></table>",
+    "table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>{ASIDE}<tr><td>Imprint</table>",
+    "obfuscated": f"""<div class=x1><h1>Site</h1></div><div class=x2><p>{ASIDE}</div>
+        <div class=x3>{STORY.replace("<p>", "<p class=c4ad9>")}</div><ol class=x4><li><p>{prose(5, 200)}</ol>""",
+    "sectioned": f"<div>{MENU}</div><div>{STORY.replace('<p>', '</section><section><p>')}</div><div>{COMMENTS}</div>",
     "interrupted": "<article>" + STORY.replace("<p>End", f"<div class='ad-slot'><p>{ASIDE}</div>{MENU}<p>End"),
     "scripted": f"<title>t</title><script>w('</p><p>x')</script><!-- <p>old --><form>{STORY}<p hidden>no</form>",
 }
