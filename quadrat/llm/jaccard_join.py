@@ -25,8 +25,12 @@ from quadrat.operators.components import connected_components
 from quadrat.plans.frames import small_table, union_all
 from quadrat.plans.lineage import Scratch, scratch, stored
 from quadrat.plans.skew import balanced_join, salted_join
+from quadrat.session import temporary_settings
+from quadrat.settings import ROWS_PER_SLICE
 
 _PAIR = ["left_id", "right_id"]
+# Each pair fetches a whole document, so one with more pairs than this is already a hot key.
+_PAIRS_PER_SLICE = 100
 
 
 class SimilarPairs(NamedTuple):
@@ -86,26 +90,24 @@ class _Join:
         self.prefixes = steps.store(self._prefixes())
 
     def _prefixes(self) -> DataFrame:
-        """Each ``rank`` that could be the first which a representative shares with a partner.
-
-        The overlap is then at most the shingles from there on, so the partner's size is at most ``reach``.
-        """
+        """Per representative, its ``prefix``: the ranks that could be the first which it shares with a partner."""
         above, below = self.threshold.as_integer_ratio()
         least_overlap = f"({above} * n_shingles + {below - 1}) div {below}"
         prefix = f"slice(flatten(segments.ranks), 1, int(n_shared - {least_overlap} + 1)) AS prefix"
-        representatives = self.members.where("doc_id = representative")
-        return (
-            self.sets.selectExpr("doc_id", "n_shingles AS size", "n_shared", "typicality", prefix)
-            .join(representatives, "doc_id", "left_semi")
-            .selectExpr("*", "posexplode(prefix) AS (place, rank)")
-            .withColumn("reach", F.expr(f"(n_shared - place) * {above + below} div {above} - size"))
-            .select("rank", "doc_id", "size", "reach", "typicality")
-        )
+        prefixes = self.sets.selectExpr("doc_id", "n_shingles AS size", "n_shared", "typicality", prefix)
+        return prefixes.join(self.members.where("doc_id <> representative"), "doc_id", "left_anti")
+
+    def _entries(self, prefixes: DataFrame) -> DataFrame:
+        """A row per ``rank``. If a partner shares none before it, the partner's size is at most ``reach``."""
+        above, below = self.threshold.as_integer_ratio()
+        ranks = prefixes.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, rank)")
+        return ranks.withColumn("reach", F.expr(f"(n_shared - place) * {above + below} div {above} - size"))
 
     def links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs that reach the threshold, by the sum of their partial overlaps."""
         ends = self.steps.store(pairs).select(*_PAIR, F.explode(F.array(*_PAIR)).alias("doc_id"))
-        sides = salted_join(ends, self.sets.select("doc_id", "n_shingles", "segments"), ["doc_id"])
+        with temporary_settings(pairs.sparkSession, {ROWS_PER_SLICE.key: str(_PAIRS_PER_SLICE)}):
+            sides = salted_join(ends, self.sets.select("doc_id", "n_shingles", "segments"), ["doc_id"])
         partial_overlaps = (
             sides.select(*_PAIR, "n_shingles", F.inline("segments"))
             .groupBy(*_PAIR, "fragment")
@@ -124,15 +126,16 @@ class _Join:
         Those that fail try again among themselves, until they would make no more pairs than the prefixes have rows.
         """
         links = small_table(self.sets.sparkSession, [], "left_id bigint, right_id bigint")
-        waiting, affordable = self.prefixes, self.prefixes.count()
+        waiting, affordable = self.prefixes, self.prefixes.agg(F.sum(F.size("prefix"))).first()[0] or 0
         while True:
             leader = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("leader")
-            holders = waiting.where("reach >= size").groupBy("rank").agg(F.count("*").alias("holders"), leader)
+            entries = self._entries(waiting)
+            holders = entries.where("reach >= size").groupBy("rank").agg(F.count("*").alias("holders"), leader)
             crowds = self.steps.advance("crowds", holders.where("holders > 2"))
             if (crowds.agg(F.expr("sum(holders / 2 * (holders - 1))")).first()[0] or 0) <= affordable:
                 return links
             choice = F.max_by("leader", F.struct("holders", "rank")).alias("right_id")
-            tries = waiting.join(crowds, "rank").groupBy(F.col("doc_id").alias("left_id")).agg(choice)
+            tries = entries.join(crowds, "rank").groupBy(F.col("doc_id").alias("left_id")).agg(choice)
             found = self.steps.advance("found", self.links_among(tries.where("left_id <> right_id")).select(*_PAIR))
             if found.isEmpty():
                 return links
@@ -147,9 +150,9 @@ class _Join:
         document of a pair must reach its own size at least, which leaves few rows on the left.
         """
         labelled = self.prefixes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        entries = self.steps.store(
-            labelled.select("rank", F.coalesce("component", "doc_id").alias("group"), "size", "reach", "doc_id")
-        ).withColumnRenamed("doc_id", "id")
+        entries = self._entries(self.steps.store(labelled)).selectExpr(
+            "rank", "coalesce(component, doc_id) AS group", "size", "reach", "doc_id AS id"
+        )
         smaller = entries.where("reach >= size")
 
         def groups(rows: DataFrame) -> DataFrame:
@@ -168,10 +171,12 @@ class _Join:
 
 
 def _members(sets: DataFrame) -> DataFrame:
-    digests = sets.where("digest IS NOT NULL").select("doc_id", "n_shingles", "digest")
-    copies = salted_join(digests, digests.groupBy("digest").agg(F.min("doc_id").alias("representative")), ["digest"])
-    others = sets.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS representative")
-    return others.unionByName(copies.drop("digest"))
+    # Sets without a digest get a key of their own, as a null shared by most rows would be a hot one.
+    keyed = sets.selectExpr("doc_id", "n_shingles", "coalesce(hex(digest), string(doc_id)) AS key")
+    copies = sets.where("digest IS NOT NULL").groupBy(F.hex("digest").alias("key"))
+    firsts = copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    labelled = balanced_join(keyed, firsts, ["key"], "left")
+    return labelled.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
 
 
 def _as_side(rows: DataFrame, side: str) -> DataFrame:
