@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadrat.functions.geometry import PLANE, Point, cell_index
 from quadrat.plans.lineage import checkpointed
 
-SEEDING_ROUNDS = 4
+SEEDING_PASSES = 4
 DRAWS_PER_SEED = 3
 TRIES_PER_SEED = 8
 
@@ -31,11 +31,11 @@ def summarize_tiles(points: DataFrame, step: float) -> DataFrame:
 def spread_out_seeds(tiles: DataFrame, count: int, seed: int = 0) -> list[Point]:
     """Up to ``count`` starting places, by weighted k-means|| (Bahmani and others, 2012) over all tiles.
 
-    Each round draws some tiles, with chances by weight times squared distance from those drawn before. Every tile
+    Each pass draws some tiles, with chances by weight times squared distance from those drawn before. Every tile
     then adds its weight to the nearest of these candidates, and the seeds are chosen among them.
     """
     candidates: list[Point] = []
-    for number in range(SEEDING_ROUNDS):
+    for number in range(SEEDING_PASSES):
         pull = F.col("weight") * (F.array_min(_squared_distances(candidates)) if candidates else 1)
         chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "tile_x", "tile_y"), 2**40) + 0.5) / 2**40
         ranked = tiles.select(*PLANE, (pull / -F.log(chance)).alias("priority")).orderBy(F.desc("priority"))

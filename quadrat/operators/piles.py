@@ -1,6 +1,6 @@
 """What boxes connect and cover together, without listing the pairs among boxes that lie on top of each other.
 
-Every box has an *anchor*: a point inside it whose coordinates are round for its size. A *pile* is the boxes with the
+Every box has an *anchor*: a point inside it on a grid about as coarse as it is large. A *pile* is the boxes with the
 same anchor, which therefore all overlap. However many boxes cover a spot, they form only a few piles per size.
 """
 

@@ -50,7 +50,7 @@ class EventLog:
         earlier = self._read(hours, like=events).where(F.col("batch") < batch).drop("batch")
         fresh = events.subtract(balanced_join(earlier, events, events.columns))
         times = {"hour": F.floor(F.col("t") / SECONDS_PER_HOUR), "day": day_of("t"), "batch": F.lit(batch)}
-        write_partitions(fresh.withColumns(times).hint("rebalance", "day"), self.path, ["day", "batch"])
+        write_partitions(fresh.withColumns(times), self.path, ["day", "batch"])
         return self._read(hours, like=events).withColumn("is_new", F.col("batch") == batch).drop("batch")
 
     def _read(self, hours: Collection[int], like: DataFrame) -> DataFrame:
