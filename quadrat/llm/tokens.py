@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-import json
-import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quadrat.llm.arrays import binary_array, bounds_of, bytes_of, owners_of, text_batches
 from quadrat.llm.corpus import text_of
 
 ID_TYPE = np.dtype("<u4")
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
+_OTHER, _BLANK, _MARK, _ALPHANUMERIC = range(4)
+_BYTE_KINDS = np.full(256, _OTHER, np.uint8)
+_BYTE_KINDS[list(string.whitespace.encode())] = _BLANK
+_BYTE_KINDS[list(string.punctuation.encode())] = _MARK
+_BYTE_KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -46,8 +52,12 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._by_word = _encodes_words_alone(self._tokenizer)
+        self._specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        # Byte-level BPE spells each byte of a token as one character.
+        self._token_bytes = np.array([len(t.encode() if t in self._specials else t or "") for t in tokens])
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and their bounds."""
@@ -56,41 +66,52 @@ class _Encoder:
             return np.concatenate(lists).astype(ID_TYPE), bounds_of([len(ids) for ids in lists])
         data, bounds = bytes_of(texts)
         cuts = _word_bounds(data, bounds)
+        for special in self._specials:
+            # A text that spells a special token stays whole, as a cut could fall inside it.
+            if (whole := pc.match_substring(texts, special).to_numpy(zero_copy_only=False)).any():
+                cuts = np.union1d(bounds, cuts[~np.append(np.repeat(whole, np.diff(bounds)), False)[cuts]])
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, word_bounds = bytes_of(self._ids_of(distinct).take(words.indices))
+        ids, word_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            ids = binary_array(np.array(encoded.ids, ID_TYPE), bounds)
-            self._known.update(zip(some, ids.to_numpy(zero_copy_only=False)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token reaches from one word into the space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    plain_specials = all(
-        re.fullmatch(r"[<\[]\S*", token["content"]) and not (token["lstrip"] or token["rstrip"])
-        for token in definition.get("added_tokens", [])
-    )
-    return byte_level and not splitter["add_prefix_space"] and not definition.get("normalizer") and plain_specials
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Words met first, which are the frequent ones, are remembered."""
+        self._words, self._ids = self._words[:_MAX_REMEMBERED_WORDS], self._ids[:_MAX_REMEMBERED_WORDS]
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = [new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *map(self._ask_tokenizer, calls)])
+        return self._ids.take(places)
+
+    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        (encoded,) = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bytes_of(words)[1]))
+
+
+def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE, which spells every byte and has no token that reaches across words."""
+    splitter = tokenizer.pre_tokenizer
+    by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    return by_pattern and tokenizer.normalizer is None and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space that follows a visible ASCII character or precedes a to z."""
-    before, after = data[:-2], data[2:]
-    beside_word = (before > ord(" ")) & (before <= ord("~")) | (after >= ord("a")) & (after <= ord("z"))
+    """Cut between texts, and where the bytes alone show that byte-level BPE starts a new word."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-2] = (data[1:-1] == ord(" ")) & beside_word
+    kinds = _BYTE_KINDS[data]
+    # The second byte of À to ÿ, but for × and ÷, ends a letter.
+    kinds[1:][(data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)] = _ALPHANUMERIC
+    before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    after_visible = (before >= _MARK) & (here == _BLANK)
+    cuts[1:-2] = after_visible | (before == _ALPHANUMERIC) & (here == _MARK)
+    cuts[1:-2] |= (data[1:-1] == ord(" ")) & (after == _ALPHANUMERIC)
+    cuts[2:-1] |= after_visible & (data[1:-1] == ord("\n")) & ((after == _ALPHANUMERIC) | (data[2:] == 0xC3))
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
