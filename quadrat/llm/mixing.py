@@ -11,7 +11,7 @@ import math
 import warnings
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.llm.corpus import text_of
@@ -24,7 +24,7 @@ Targets = Mapping[str, Mapping[str | None, float] | float]
 weight is then its tokens to that power, so 1 keeps the shares and 0 makes them equal."""
 
 CELLS_PER_TASK = Setting("spark.quadrat.llm.cellsPerTask", 200_000)
-"""Up to this many cells are raked in one task, without shuffles."""
+"""Up to this many cells are raked in one task, without shuffles. More take an aggregation and a join per step."""
 
 # Lower-case words that mark a topic.
 TOPIC_KEYWORDS = {
@@ -34,7 +34,7 @@ TOPIC_KEYWORDS = {
     "software": ("token", "function", "server", "compiler", "database"),
 }
 
-_SWEEPS_PER_JOB = 5
+_SWEEPS_PER_CHECK = 5
 
 
 def with_profile(docs: DataFrame, topics: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
@@ -81,72 +81,81 @@ def raked_cells(
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("name at least one column, and a token share above 0 and at most 1")
-    names = {column: f"value_{number}" for number, column in enumerate(targets)}
+    keys = [f"key_{number}" for number in range(len(targets))]
+    keyed = [F.concat_ws("", F.concat(F.lit("="), name)).alias(key) for name, key in zip(targets, keys)]
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
     with scratch(docs.sparkSession) as steps:
-        counts = steps.store(docs.groupBy(*[F.col(column).alias(name) for column, name in names.items()]).agg(tokens))
-        size, total = counts.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-
-        def laid_out(rows: DataFrame) -> DataFrame:
-            return rows.coalesce(1) if size <= CELLS_PER_TASK.of(docs) else rows
-
-        cells = counts.withColumn("weight", F.lit(float(token_share)))
-        for column, name in names.items():
-            cells = _with_target(cells, laid_out(counts), name, targets[column], token_share * total)
-        cells, misses = steps.advance("cells", cells), [math.inf]
-        while misses[-1] > tolerance * token_share * total:
-            stalled = len(misses) > 1 and misses[-1] > 0.99 * misses[-2]
-            if stalled or (len(misses) - 1) * _SWEEPS_PER_JOB >= max_sweeps:
-                warnings.warn(f"the targets are missed by {misses[-1]:.0f} of {total:.0f} tokens", stacklevel=2)
+        table = _CellTable(docs.groupBy(F.struct(*targets).alias("values"), *keyed).agg(tokens), token_share, steps)
+        for key, target in zip(keys, targets.values()):
+            table.set_target(key, _target_weight(key, target))
+        missed = math.inf
+        for _ in range(0, max_sweeps, _SWEEPS_PER_CHECK):
+            missed_before, missed = missed, table.rake(keys[::-1], _SWEEPS_PER_CHECK)
+            if missed <= tolerance * table.budget or missed > 0.99 * missed_before:
                 break
-            cells = steps.advance("cells", _raked(laid_out(cells), [*reversed(names.values())] * _SWEEPS_PER_JOB))
-            misses.append(_misplaced_tokens(laid_out(cells), list(names.values())))
-        values = [F.col(name).alias(column) for column, name in names.items()]
-        return stored(cells.select(*values, "tokens", F.least("weight", F.lit(1.0)).alias("probability")))
+        if missed > tolerance * table.budget:
+            warnings.warn(f"the targets are missed by {missed:.0f} of {table.budget:.0f} tokens", stacklevel=2)
+        return stored(table.cells.selectExpr("values.*", "tokens", "least(weight, 1) AS probability"))
 
 
 def _cell(targets: Targets) -> Column:
     return F.to_json(F.struct(*targets)).alias("cell")
 
 
-def _with_target(cells: DataFrame, counts: DataFrame, name: str, target: Mapping | float, budget: float) -> DataFrame:
-    """Add the tokens wanted of each cell's value: its weight times one common rate, but no more than it has."""
-    if isinstance(target, Mapping):
-        if any(not 0 <= share < math.inf for share in target.values()):
-            raise ValueError("target weights must be finite and not negative")
-        named = [F.when(F.col("value").eqNullSafe(value), float(share)) for value, share in target.items()]
-        weight = F.coalesce(*named, F.lit(0.0))
-    else:
-        weight = F.when(F.col("supply") > 0, F.pow("supply", F.lit(float(target)))).otherwise(0.0)
-    margin = counts.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("supply")).withColumn("share", weight)
-
-    rate = 0.0
-    while True:
-        whole = F.col("supply") <= rate * F.col("share")
-        taken, shares = margin.agg(F.sum(F.when(whole, margin.supply)), F.sum(F.when(~whole, margin.share))).first()
-        higher = (budget - (taken or 0)) / shares if shares else rate
-        if higher <= rate * (1 + 1e-9):
-            break
-        rate = higher
-    wanted = margin.select("value", F.least("supply", rate * F.col("share")).alias(f"{name}_target"))
-    return cells.join(wanted, F.col(name).eqNullSafe(F.col("value"))).drop("value")
-
-
-def _drawn_tokens(name: str) -> Column:
-    return F.sum(F.col("tokens") * F.least("weight", F.lit(1.0))).over(Window.partitionBy(name))
-
-
-def _raked(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    for name in names:
-        factor = F.coalesce(F.try_divide(F.col(f"{name}_target"), _drawn_tokens(name)), F.lit(0.0))
-        cells = cells.withColumn("weight", F.col("weight") * factor)
-    return cells
-
-
-def _misplaced_tokens(cells: DataFrame, names: Sequence[str]) -> float:
-    """The most by which the values of one dimension together miss their targets."""
-    gaps = [
-        (F.abs(F.col(f"{name}_target") - _drawn_tokens(name)) / F.count("*").over(Window.partitionBy(name))).alias(name)
-        for name in names
-    ]
-    return max(missed or 0.0 for missed in cells.select(*gaps).agg(*map(F.sum, names)).first())
+def _target_weight(key: str, target: Mapping | float) -> Column:
+    """The weight of a value with a ``supply`` of tokens. Its key is the value after ``=``, or empty for null."""
+    if not isinstance(target, Mapping):
+        return F.when(F.col("supply") > 0, F.pow("supply", F.lit(float(target)))).otherwise(0.0)
+    if any(not 0 <= weight < math.inf for weight in target.values()):
+        raise ValueError("target weights must be finite and not negative")
+    by_key = {"" if value is None else f"={value}": float(weight) for value, weight in target.items()}
+    return F.coalesce(*[F.when(F.col(key) == text, weight) for text, weight in by_key.items()], F.lit(0.0))
+
+
+class _CellTable:
+    """The cells with their ``tokens``, their present ``weight`` and, for each key, its value's target."""
+
+    _DRAWN = "sum(tokens * least(weight, 1))"
+
+    def __init__(self, counts: DataFrame, token_share: float, steps: Scratch):
+        counts = steps.store(counts)
+        size, total = counts.agg(F.count("*"), F.sum("tokens")).first()
+        self.steps, self.is_small = steps, size <= CELLS_PER_TASK.of(counts)
+        self.budget = token_share * (total or 0)
+        self.counts = self._laid_out(counts)
+        self.cells = counts.withColumn("weight", F.lit(float(token_share)))
+
+    def set_target(self, key: str, weight: Column) -> None:
+        """Ask of each value its weight times one common rate, but no more tokens than it has."""
+        margin = self.counts.groupBy(key).agg(F.sum("tokens").alias("supply"))
+        rate = 0.0
+        while True:
+            whole = F.col("supply") <= rate * weight
+            taken, weights = margin.agg(F.sum(F.when(whole, margin.supply)), F.sum(F.when(~whole, weight))).first()
+            higher = (self.budget - (taken or 0)) / weights if weights else rate
+            if higher <= rate * (1 + 1e-9):
+                break
+            rate = higher
+        self.cells = self.cells.join(margin.select(key, F.least("supply", rate * weight).alias(f"{key}_target")), key)
+
+    def rake(self, keys: Sequence[str], sweeps: int) -> float:
+        """Scale the weights to each key's targets in turn. Returns the most tokens by which a key then misses them."""
+        for step, key in enumerate(list(keys) * sweeps):
+            if step == 0 or not self.is_small:
+                self._save()
+            scaled = F.expr(f"weight * coalesce(try_divide({key}_target, drawn), 0)")
+            self.cells = self._with_drawn(key).withColumn("weight", scaled).drop("drawn")
+        self._save()
+        margins = [self.cells.groupBy(key).agg(F.expr(f"max({key}_target) - {self._DRAWN} AS gap")) for key in keys]
+        return max(margin.agg(F.sum(F.abs("gap"))).first()[0] or 0.0 for margin in margins)
+
+    def _with_drawn(self, key: str) -> DataFrame:
+        if self.is_small:
+            return self.cells.withColumn("drawn", F.expr(f"{self._DRAWN} OVER (PARTITION BY {key})"))
+        return balanced_join(self.cells, self.cells.groupBy(key).agg(F.expr(f"{self._DRAWN} AS drawn")), [key])
+
+    def _save(self) -> None:
+        self.cells = self._laid_out(self.steps.advance("cells", self.cells))
+
+    def _laid_out(self, cells: DataFrame) -> DataFrame:
+        return cells.coalesce(1) if self.is_small else cells

@@ -18,20 +18,26 @@ from tests.support import recorded_plans, rows_of, sample_data
 ROWS = "doc_id bigint, source string, lang string, n_tokens bigint"
 
 
-@pytest.mark.parametrize("cells_per_task", ["1", "1000"])
-def test_raking_equals_proportional_fitting_of_a_dense_table(spark, cells_per_task):
+def test_raking_equals_proportional_fitting_of_a_dense_table(spark):
     tokens, wanted = np.array([[900, 100], [300, 300], [50, 400]]), (np.array([0.2, 0.5, 0.3]), np.array([0.5, 0.5]))
     fitted = tokens.astype(float)
     for _ in range(100):
         fitted *= (wanted[0] / fitted.sum(axis=1))[:, None]
         fitted *= wanted[1] / fitted.sum(axis=0)
     rows = small_table(spark, [(0, *cell, int(n)) for cell, n in zip(product("abc", "xy"), tokens.flat)], ROWS)
-    with temporary_settings(spark, {CELLS_PER_TASK.key: cells_per_task}):
-        cells = raked_cells(rows, {"source": {"a": 2, "b": 5, "c": 3, "absent": 9}, "lang": 0}, token_share=0.25)
+    cells = raked_cells(rows, {"source": {"a": 2, "b": 5, "c": 3, "absent": 9}, "lang": 0}, token_share=0.25)
     chances = fitted * tokens.sum() / 4 / tokens
     assert [cell[-1] for cell in rows_of(cells)] == pytest.approx(chances.ravel(), rel=0.005)
 
 
+def test_cells_too_many_for_one_task_are_raked_alike_without_windows(spark):
+    rows = small_table(spark, [(1, "a", "x", 90), (2, "a", None, 10), (3, "b", "x", 20), (4, "b", None, 30)], ROWS)
+    with temporary_settings(spark, {CELLS_PER_TASK.key: "1"}), recorded_plans(spark) as plans:
+        spread_out = raked_cells(rows, {"lang": 0}, tolerance=1)
+    assert "Window" not in "".join(plans)
+    assert [cell[-1] for cell in rows_of(spread_out)] == pytest.approx([37.5 / 40, 37.5 / 110])
+
+
 def test_the_draw_meets_the_targets_and_takes_a_short_source_whole(spark):
     source = "CASE WHEN id % 50 = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'small' ELSE 'large' END AS source"
     docs = spark.range(60_000).selectExpr("id AS doc_id", source, "1 + id % 7 AS n_tokens")
