@@ -72,6 +72,14 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def deal(hashes: np.ndarray, tasks: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The tasks that get any of the items with these hashes, and each one's items in their present order."""
+    targets = (hashes % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
+    order = np.argsort(targets, kind="stable")
+    bounds = run_bounds(targets[order])
+    return targets[order[bounds[:-1]]].astype(np.int32), [order[start:end] for start, end in pairwise(bounds.tolist())]
+
+
 def count_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of numbers below 2**31, in order, and how often each occurs."""
     pairs, counts = np.unique(rows.astype(np.int64) << 32 | items, return_counts=True)

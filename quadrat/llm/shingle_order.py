@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import bounds_of, list_array, owners_of, ranges, run_bounds, scrambled, text_batches
+from quadrat.llm.arrays import bounds_of, deal, list_array, owners_of, ranges, run_bounds, scrambled, text_batches
 from quadrat.llm.corpus import Corpus, bucket_count
 from quadrat.llm.words import split_words
 
@@ -166,16 +166,11 @@ def _profile(ranks: np.ndarray, size: int, least_share: Fraction) -> tuple[int,
 
 def _blocks(ids: np.ndarray, values: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The entries as one block per bucket of their keys. Ids go as differences, and bytes are grouped by weight."""
-    targets = (scrambled(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    bounds = run_bounds(targets[order])
-    data = []
-    for start, end in pairwise(bounds.tolist()):
-        rows = order[start:end]
-        entries = np.stack([np.diff(ids[rows], prepend=0), values[rows]], axis=1)
-        data.append(pa.compress(entries.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
-    bucket = targets[order[bounds[:-1]]].astype(np.int32)
-    return pa.record_batch({"bucket": bucket, "entries": np.diff(bounds), "data": pa.array(data, pa.binary())})
+    targets, shares = deal(scrambled(keys), buckets)
+    blocks = (np.stack([np.diff(ids[rows], prepend=0), values[rows]], axis=1) for rows in shares)
+    data = [pa.compress(entries.view(np.uint8).T.tobytes(), "zstd", asbytes=True) for entries in blocks]
+    sizes = pa.array(map(len, shares), pa.int64())
+    return pa.record_batch({"bucket": targets, "entries": sizes, "data": pa.array(data, pa.binary())})
 
 
 def _entries(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

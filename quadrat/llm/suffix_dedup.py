@@ -26,15 +26,30 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import byte_grams, bytes_of, scrambled, text_batches, whole_bucket
+from quadrat.llm.arrays import (
+    binary_array,
+    bounds_of,
+    byte_grams,
+    bytes_of,
+    deal,
+    list_array,
+    owners_of,
+    run_bounds,
+    scrambled,
+    text_batches,
+    whole_bucket,
+)
 from quadrat.llm.corpus import bucket_count, corpus_of
 from quadrat.llm.string_sort import sort_strings
 from quadrat.plans.lineage import stored
 
 _PLACES = "places array<struct<doc_id: bigint, position: bigint>>"
 _PLACES_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("position", pa.int64())]))
-_SPANS_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_PLACES_PER_ROW = 32
 _WINDOWS_AT_ONCE = 32_768
+# A span of a document. It is settled as repeated if its digest is zero, and otherwise is a window yet to be compared.
+_FINDING = np.dtype([("digest", np.uint64, 2), ("doc_id", np.int64), ("start", np.int64), ("end", np.int64)])
+_FINDINGS_AT_ONCE = 250_000
 
 
 class _Anchors(NamedTuple):
@@ -90,16 +105,13 @@ def _lone_anchors(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
 
 def _repeated_spans(suffixes: DataFrame, buckets: int, width: int) -> DataFrame:
     """Per document, sorted and possibly overlapping ``spans`` that cover exactly its repeated windows."""
-    findings = suffixes.repartitionByRange(buckets, "suffix", "before", F.xxhash64("places")).mapInArrow(
-        partial(_compare_bucket, width=width), f"digest binary, behind bigint, ahead bigint, {_PLACES}"
+    spans = (
+        suffixes.repartitionByRange(buckets, "suffix", "before", F.xxhash64("places"))
+        .mapInArrow(partial(_compare_within_bucket, width=width, tasks=buckets), "task int, findings binary")
+        .repartitionById(buckets, "task")
+        .mapInArrow(_compare_across_buckets, "doc_id bigint, start bigint, end bigint")
     )
-    # A digest comes once per bucket at most. Findings without one are settled, and only pass through.
-    settled = F.col("digest").isNull()
-    across_buckets = Window.partitionBy("digest", F.when(settled, F.xxhash64("places")))
-    repeats = findings.withColumn("buckets", F.count("*").over(across_buckets)).where(settled | (F.col("buckets") > 1))
-    span = F.expr("struct(position - behind AS start, position + ahead AS end)")
-    located = repeats.select("behind", "ahead", F.inline("places"))
-    return located.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _lead_bytes(width: int) -> int:
@@ -152,22 +164,32 @@ def _leads(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
 
 
 def _shared_suffixes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The bytes on both sides of each anchor that is not lone. Equal ones of a batch become one row."""
+    """The bytes on both sides of each anchor that is not lone."""
     for batch in text_batches(batches):
         data, bounds, row, position, start, end = _find_anchors(batch["text"], width)
         lone_counts = pc.list_value_length(batch["lone"]).fill_null(0).to_numpy()
         shared = ~np.isin(position, np.repeat(bounds[:-1], lone_counts) + batch["lone"].flatten().to_numpy())
-        columns = np.stack([batch["doc_id"].to_numpy()[row], bounds[row], start, position, end], axis=1)
-        places = defaultdict(list)
-        for doc_id, origin, first, at, last in columns[shared].tolist():
-            places[data[at:last], data[first:at][::-1]].append((doc_id, at - origin))
-        if places:
-            sides = [pa.array(side, pa.binary()) for side in zip(*places)]
-            yield pa.record_batch([*sides, pa.array(places.values(), _PLACES_TYPE)], ["suffix", "before", "places"])
-
-
-def _compare_bucket(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """How far repeats reach ``behind`` and ``ahead`` of each anchor, and a ``digest`` of each window at a boundary."""
+        anchors = np.stack([batch["doc_id"].to_numpy()[row], bounds[row], start, position, end], axis=1)[shared]
+        for first in range(0, len(anchors), _WINDOWS_AT_ONCE):
+            yield _suffix_rows(data, anchors[first : first + _WINDOWS_AT_ONCE].tolist())
+
+
+def _suffix_rows(data: bytes, anchors: list[list[int]]) -> pa.RecordBatch:
+    """Anchors with equal surroundings share a row, but only so many that rows stay of about one size."""
+    places = defaultdict(list)
+    for doc_id, origin, start, at, end in anchors:
+        places[data[at:end], data[start:at][::-1]].append((doc_id, at - origin))
+    rows = [
+        (*sides, equal[first : first + _PLACES_PER_ROW])
+        for sides, equal in places.items()
+        for first in range(0, len(equal), _PLACES_PER_ROW)
+    ]
+    columns = map(pa.array, zip(*rows), (pa.binary(), pa.binary(), _PLACES_TYPE))
+    return pa.record_batch(list(columns), ["suffix", "before", "places"])
+
+
+def _compare_within_bucket(batches: Iterable[pa.RecordBatch], width: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """Findings: how far the bucket's own repeats reach around each anchor, and each window at a boundary once."""
     bucket = whole_bucket(batches)
     if bucket is None:
         return
@@ -176,11 +198,12 @@ def _compare_bucket(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[p
     backward, common_behind = sort_strings(bucket["before"])
     backward_rank = np.argsort(backward)
     has_ahead, has_behind = (pc.binary_length(bucket[side]).to_numpy() for side in ("suffix", "before"))
-    has_copies = pc.list_value_length(bucket["places"]).to_numpy() > 1
+    places, first_place = bucket["places"].flatten(), bucket["places"].offsets.to_numpy()
+    has_copies = np.diff(first_place) > 1
     suffixes, befores = bucket["suffix"].to_pylist(), bucket["before"].to_pylist()
 
     most_behind, most_ahead = np.zeros((2, len(bucket)), np.int64)
-    undecided = []
+    held = []
     for behind in range(width - _lead_bytes(width) + 1):
         ahead = width - behind
         rows = np.flatnonzero((has_behind >= behind) & (has_ahead >= ahead))
@@ -192,51 +215,65 @@ def _compare_bucket(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[p
         most_behind[found], most_ahead[found] = behind, np.maximum(most_ahead[found], ahead)
 
         runs = run_ahead[rows[firsts]]
-        at_boundary = firsts[(runs == run_ahead[0]) | (runs == run_ahead[-1])]
-        for row, is_found in zip(rows[at_boundary].tolist(), repeated[at_boundary].tolist()):
-            digest = xxhash.xxh3_128_digest(befores[row][:behind][::-1] + suffixes[row][:ahead])
-            undecided.append((digest, behind, ahead, None if is_found else row))
-        if len(undecided) >= _WINDOWS_AT_ONCE:
-            yield _findings(bucket, undecided)
-            undecided = []
-
-    found = np.flatnonzero(most_ahead)
-    settled = [(None, *reach) for reach in zip(most_behind[found].tolist(), most_ahead[found].tolist(), found.tolist())]
-    if undecided or settled:
-        yield _findings(bucket, undecided + settled)
-
-
-def _findings(bucket: pa.RecordBatch, findings: list[tuple]) -> pa.RecordBatch:
-    digests, behind, ahead, rows = zip(*findings)
-    places = bucket["places"].take(pa.array(rows, pa.int64()))
-    columns = [pa.array(digests, pa.binary()), pa.array(behind), pa.array(ahead), places]
-    return pa.record_batch(columns, ["digest", "behind", "ahead", "places"])
+        at_boundary = rows[firsts[(runs == run_ahead[0]) | (runs == run_ahead[-1])]]
+        if len(at_boundary):
+            texts = (befores[row][:behind][::-1] + suffixes[row][:ahead] for row in at_boundary.tolist())
+            held.append(_findings(places.take(first_place[at_boundary]), behind, ahead))
+            held[-1]["digest"] = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), np.uint64).reshape(-1, 2)
+        if sum(map(len, held)) >= _FINDINGS_AT_ONCE:
+            yield _dealt(np.concatenate(held), tasks)
+            held = []
+
+    owner = owners_of(first_place)
+    settled = _findings(places, most_behind[owner], most_ahead[owner])[most_ahead[owner] > 0]
+    yield _dealt(np.concatenate([*held, settled]), tasks)
+
+
+def _findings(places: pa.StructArray, behind: np.ndarray | int, ahead: np.ndarray | int) -> np.ndarray:
+    doc_id, position = (column.to_numpy() for column in places.flatten())
+    findings = np.zeros(len(places), _FINDING)
+    findings["doc_id"], findings["start"], findings["end"] = doc_id, position - behind, position + ahead
+    return findings
+
+
+def _dealt(findings: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """One block per task, chosen by digest or, for a settled finding, by document."""
+    keys = np.where(findings["digest"].any(axis=1), findings["digest"][:, 0], scrambled(findings["doc_id"]))
+    targets, rows = deal(keys, tasks)
+    return pa.record_batch({"task": targets, "findings": pa.array([findings[r].tobytes() for r in rows], pa.binary())})
+
+
+def _compare_across_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The settled findings, and the windows that several buckets hold. A digest comes once per bucket at most."""
+    blocks = whole_bucket(batches)
+    if blocks is None:
+        return
+    findings = bytes_of(blocks["findings"])[0].view(_FINDING)
+    findings = findings[np.lexsort(findings["digest"].T)]
+    holders = np.diff(run_bounds(*findings["digest"].T))
+    repeats = findings[np.repeat(holders > 1, holders) | ~findings["digest"].any(axis=1)]
+    yield pa.record_batch({name: repeats[name] for name in ("doc_id", "start", "end")})
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge each document's spans that overlap or touch, and take them out of its text."""
     for batch in text_batches(batches):
-        removed = [_merged(spans or []) for spans in batch["spans"].to_pylist()]
-        kept = map(_without, batch["text"].to_pylist(), removed)
+        data, bounds = bytes_of(batch["text"])
+        row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["spans"]).fill_null(0).to_numpy())
+        start, end = (bounds[row] + limit.to_numpy() for limit in batch["spans"].flatten().flatten())
+        reached, apart = np.maximum.accumulate(end), np.ones(len(row) + 1, bool)
+        apart[1:-1] = (start[1:] > reached[:-1]) | (row[1:] > row[:-1])
+        row, start, end = row[apart[:-1]], start[apart[:-1]], reached[apart[1:]]
+
+        stretches = np.diff(np.stack([start, end], axis=1).ravel(), prepend=0, append=len(data))
+        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+        spans = pc.make_struct(start - bounds[row], end - bounds[row], field_names=["start", "end"])
+        span_bounds = np.searchsorted(row, np.arange(len(bounds)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                "removed": pa.array(removed, _SPANS_TYPE),
-                "kept": pa.array(kept, pa.binary()),
+                "n_bytes": np.diff(bounds),
+                "removed": list_array(spans, span_bounds),
+                "kept": binary_array(data[stays], bounds - bounds_of(end - start)[span_bounds]),
             }
         )
-
-
-def _merged(spans: list[dict]) -> list[dict]:
-    merged = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(span)
-    return merged
-
-
-def _without(text: bytes, spans: list[dict]) -> bytes:
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
-    return b"".join(text[start:end] for start, end in zip(starts, ends))
