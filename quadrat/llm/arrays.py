@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in slices of this size, which keeps a task's temporary arrays at a few dozen megabytes.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -19,11 +19,6 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(*limits) for limits in pairwise(run_bounds(starts // SLICE_BYTES).tolist()))
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a task, in ``slices`` of their column ``text``."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
-
-
 def whole_bucket(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch | None:
     """All rows of a task that was sized to hold them, or None if it has none."""
     filled = [batch for batch in batches if batch.num_rows]
@@ -72,6 +67,13 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(*parts: np.ndarray) -> np.ndarray:
+    """The different values of the arrays, in order. For many values, sorting takes far less memory than hashing."""
+    values = np.concatenate(parts)
+    values.sort()
+    return values[run_bounds(values)[:-1]]
+
+
 def deal(hashes: np.ndarray, tasks: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The tasks that get any of the items with these hashes, and each one's items in their present order."""
     targets = (hashes % np.uint64(tasks)).astype(np.min_scalar_type(tasks))

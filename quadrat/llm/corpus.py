@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.llm.arrays import slices
@@ -19,6 +19,7 @@ BUCKET_BYTES = Setting("spark.quadrat.llm.bucketBytes", 32 * 1024 * 1024)
 """About how much a task receives where it must hold all of its rows. It needs some five times that in memory."""
 
 _LEAST_BUCKET_BYTES = 64 * 1024
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Corpus(NamedTuple):
@@ -56,8 +57,19 @@ def bucket_count(rows: DataFrame, total_bytes: float) -> int:
     return max(1, worthwhile, math.ceil(total_bytes / BUCKET_BYTES.of(rows)))
 
 
+def map_texts(rows: DataFrame, compute: Callable[..., Iterator[pa.RecordBatch]], returns: str) -> DataFrame:
+    """``mapInArrow`` over rows with a ``text``, in batches of one slice each."""
+    _limit_arrow_batches(rows.sparkSession)
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compute(batch[part] for batch in batches for part in slices(batch["text"]))
+
+    return rows.mapInArrow(in_slices, returns)
+
+
 def per_text(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow function of a text column and any others, which hands ``compute`` a few megabytes at a time."""
+    """An Arrow function of a text column and any others, which hands ``compute`` one slice at a time."""
+    _limit_arrow_batches(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices(columns[0])])
@@ -80,3 +92,9 @@ def training_sample(rows: DataFrame, size: SampleSize) -> pa.Table:
     lots = [(row.lot,) for row, total in zip(drawn, totals) if total <= size.text_bytes]
     chosen = lotted.join(F.broadcast(small_table(rows.sparkSession, lots, "lot bigint")), "lot", "left_semi")
     return chosen.distinct().toArrow().sort_by("lot").drop_columns("lot")
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own. Spark's 64 MB is held several times over, outside the heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.corpus import per_text, text_of
+from quadrat.llm.corpus import map_texts, per_text, text_of
 from quadrat.llm.markup import Page, Token
 
 TAG_COST = 3.25
@@ -61,9 +61,8 @@ def fit_token_weights(pages: DataFrame) -> TokenWeights:
 
     Each is also read with that label hidden, which gives the weights for the pages that have none.
     """
-    counted = pages.select(text_of("html").alias("html")).mapInArrow(
-        _count_tokens, "zone string, role string, is_tag boolean, is_content boolean, tokens bigint"
-    )
+    counts = "zone string, role string, is_tag boolean, is_content boolean, tokens bigint"
+    counted = map_texts(pages.select(text_of("html").alias("text")), _count_tokens, counts)
     content = F.sum(F.col("tokens") * F.col("is_content").cast("long"))
     kinds = counted.groupBy("zone", "role", "is_tag").agg(content, F.sum("tokens")).collect()
     return TokenWeights(
@@ -90,7 +89,7 @@ def with_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
-    for page in (Page(source.as_py()) for batch in batches for source in batch["html"]):
+    for page in (Page(source.as_py()) for batch in batches for source in batch["text"]):
         for use_label in (True, False) if page.article else ():
             for number, token in page.tokens(use_label).items():
                 counts[*token[:3], number in page.article] += token.count

@@ -13,6 +13,7 @@ are ignored, and no rows give no rows. Shingles are compared by a 56-bit hash.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -123,22 +124,24 @@ class _Join:
     def links_to_leaders(self) -> DataFrame:
         """Try each document against the most typical one that holds its most crowded prefix shingle.
 
-        Those that fail try again among themselves, until they would make no more pairs than the prefixes have rows.
+        Those that fail try again among themselves, until they would make no more pairs than the prefixes have ranks,
+        or until a pass saves less than a quarter of the pairs.
         """
         links = small_table(self.sets.sparkSession, [], "left_id bigint, right_id bigint")
         waiting, affordable = self.prefixes, self.prefixes.agg(F.sum(F.size("prefix"))).first()[0] or 0
+        pairs_before = math.inf
         while True:
             leader = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("leader")
             entries = self._entries(waiting)
             holders = entries.where("reach >= size").groupBy("rank").agg(F.count("*").alias("holders"), leader)
             crowds = self.steps.advance("crowds", holders.where("holders > 2"))
-            if (crowds.agg(F.expr("sum(holders / 2 * (holders - 1))")).first()[0] or 0) <= affordable:
+            pairs = crowds.agg(F.expr("sum(holders / 2 * (holders - 1))")).first()[0] or 0
+            if pairs <= affordable or pairs > 0.75 * pairs_before:
                 return links
+            pairs_before = pairs
             choice = F.max_by("leader", F.struct("holders", "rank")).alias("right_id")
             tries = entries.join(crowds, "rank").groupBy(F.col("doc_id").alias("left_id")).agg(choice)
             found = self.steps.advance("found", self.links_among(tries.where("left_id <> right_id")).select(*_PAIR))
-            if found.isEmpty():
-                return links
             links = self.steps.advance("links", links.unionByName(found))
             done = found.select("left_id").union(crowds.select("leader")).toDF("doc_id").distinct()
             waiting = self.steps.advance("waiting", waiting.join(done, "doc_id", "left_anti"))

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import text_batches
-from quadrat.llm.corpus import per_text, text_of
+from quadrat.llm.corpus import map_texts, per_text, text_of
 from quadrat.llm.linear import Sparse
 from quadrat.llm.words import feature_slots, split_terms
 from quadrat.plans.frames import with_computed_once
@@ -81,9 +80,8 @@ def fit_text_model(docs: DataFrame, max_languages: int = 128) -> TextModel:
     frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
     languages = sorted(row.lang for row in frequent.collect()) or [UNDETERMINED]
     numbered = labelled.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "text")
-    partial_counts = numbered.where("language >= 0").mapInArrow(
-        partial(_count_grams, languages=len(languages)), "cell bigint, grams double"
-    )
+    count = partial(_count_grams, languages=len(languages))
+    partial_counts = map_texts(numbered.where("language >= 0"), count, "cell bigint, grams double")
     cells = partial_counts.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
 
     counts = np.zeros((len(languages), 1 << _SLOT_BITS))
@@ -198,7 +196,7 @@ def _grams(texts: pa.Array) -> tuple[Sparse, Sparse]:
 
 def _count_grams(batches: Iterable[pa.RecordBatch], languages: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((languages, 1 << _SLOT_BITS))
-    for batch in text_batches(batches):
+    for batch in batches:
         of_rows = batch["language"].to_numpy()
         for language in np.unique(of_rows):
             terms_in_texts, slots_of_terms = _grams(batch["text"].filter(of_rows == language))

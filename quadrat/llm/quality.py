@@ -94,12 +94,11 @@ class _Grams(NamedTuple):
 
 def _grams(words: Words) -> _Grams:
     texts, vocabulary, slots = len(words.counts), len(words.vocabulary), 1 << _SLOT_BITS
-    hashes, per_word = words.hashes(), (1 / np.maximum(words.counts, 1)).astype(np.float32)
+    per_word = (1 / np.maximum(words.counts, 1)).astype(np.float32)
     rows, used, counts = words.bags()
-    owners, parts = words.character_grams(_GRAM_BYTES)
-    owners, parts = np.append(owners, np.arange(vocabulary)).astype(np.int32), np.append(parts, hashes)
+    owners, parts = words.character_grams(_GRAM_BYTES, whole_words=True)
 
-    pairs, whole = words.shingles(hashes, 2)
+    pairs, whole = words.shingles(words.hashes(), 2)
     # A word said twice in a row is one and the same pair, whatever the word.
     pairs[:-1][words.index[:-1] == words.index[1:]] = 0
     pair_rows = owners_of(words.bounds)[whole].astype(np.int32)

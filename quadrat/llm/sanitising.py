@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import list_array, text_batches
-from quadrat.llm.corpus import per_text, text_of
+from quadrat.llm.arrays import list_array
+from quadrat.llm.corpus import map_texts, per_text, text_of
 from quadrat.llm.identifiers import POSSIBLE, Span, entity_of, find_identifiers
 from quadrat.llm.words import Words, lower_cased, split_terms
 from quadrat.plans.lineage import scratch, stored
@@ -75,7 +75,7 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 def revealing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """The hash of each ``term`` that reaches ``limits.generalise``, and the highest ``share`` that it discloses."""
     with scratch(docs.sparkSession) as steps:
-        tallies = docs.select(text_of().alias("text")).mapInArrow(_tally, _TALLY)
+        tallies = map_texts(docs.select(text_of().alias("text")), _tally, _TALLY)
         tallies = steps.store(tallies.withColumn("text_id", F.monotonically_increasing_id()))
         total = tallies.agg(F.sum("texts")).first()[0] or 1
         counted = tallies.where("texts IS NOT NULL").selectExpr("inline(arrays_zip(terms, holders)) AS (term, n)")
@@ -132,7 +132,7 @@ def _identifiers(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, texts = [], 0
-    for batch in text_batches(batches):
+    for batch in batches:
         terms = split_terms(batch["text"])
         lists = _term_lists(terms)
         trigrams = terms.shingles(terms.hashes(), 3)[0].view(np.int64)

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import bounds_of, deal, list_array, owners_of, ranges, run_bounds, scrambled, text_batches
-from quadrat.llm.corpus import Corpus, bucket_count
+from quadrat.llm.arrays import bounds_of, deal, list_array, owners_of, ranges, run_bounds, scrambled
+from quadrat.llm.corpus import Corpus, bucket_count, map_texts
 from quadrat.llm.words import split_words
 
 _HASH_BITS = 56
@@ -54,7 +54,7 @@ def ordered_sets(corpus: Corpus, shingle_words: int, least_share: Fraction) -> D
     buckets = bucket_count(corpus.rows, words * _ENTRY_BYTES)
     hot = _hot_ranks(corpus.rows, shingle_words, rate=min(1.0, _SAMPLED_PER_BUCKET * buckets / max(words, 1)))
     return (
-        corpus.rows.mapInArrow(partial(_deal_shingles, size=shingle_words, hot=hot, buckets=buckets), _BLOCK)
+        map_texts(corpus.rows, partial(_deal_shingles, size=shingle_words, hot=hot, buckets=buckets), _BLOCK)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_rank_shingles, buckets=buckets), _BLOCK)
         .repartitionById(buckets, "bucket")
@@ -66,9 +66,9 @@ def _hot_ranks(texts: DataFrame, size: int, rate: float) -> np.ndarray:
     """Ranks for the shingles too frequent to count in one task, from a sample. Any order gives the same links."""
 
     def shingles(batches):
-        return (pa.record_batch({"shingle": _shingle_sets(batch["text"], size)[1]}) for batch in text_batches(batches))
+        return (pa.record_batch({"shingle": _shingle_sets(batch["text"], size)[1]}) for batch in batches)
 
-    counts = texts.sample(rate, seed=0).mapInArrow(shingles, "shingle bigint").groupBy("shingle").count()
+    counts = map_texts(texts.sample(rate, seed=0), shingles, "shingle bigint").groupBy("shingle").count()
     hottest = counts.where(F.col("count") >= _HOT_HITS).orderBy(F.desc("count")).limit(_MAX_HOT_SHINGLES)
     hot = hottest.toArrow().sort_by("shingle")
     return _ranks(hot["shingle"].to_numpy(), hot["count"].to_numpy() / rate)
@@ -103,7 +103,7 @@ def _deal_shingles(
         held.clear()
         return _blocks(ids, values, np.where(values >> _HASH_BITS, ids, values), buckets)
 
-    for batch in text_batches(batches):
+    for batch in batches:
         ids = batch["doc_id"].to_numpy()
         rows, values = _shingle_sets(batch["text"], size)
         places = pc.index_in(values, hot_shingles).fill_null(-1).to_numpy()

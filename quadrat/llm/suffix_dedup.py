@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.llm.arrays import (
@@ -36,14 +36,14 @@ from quadrat.llm.arrays import (
     owners_of,
     run_bounds,
     scrambled,
-    text_batches,
     whole_bucket,
 )
-from quadrat.llm.corpus import bucket_count, corpus_of
+from quadrat.llm.corpus import bucket_count, corpus_of, map_texts
 from quadrat.llm.string_sort import sort_strings
 from quadrat.plans.lineage import stored
 
-_PLACES = "places array<struct<doc_id: bigint, position: bigint>>"
+_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+_SUFFIX = "suffix binary, before binary, places array<struct<doc_id: bigint, position: bigint>>"
 _PLACES_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("position", pa.int64())]))
 _PLACES_PER_ROW = 32
 _WINDOWS_AT_ONCE = 32_768
@@ -82,13 +82,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame
 
     # Both joins read this one shuffle of the texts, and neither sorts it.
     by_id = texts.repartition(bucket_count(docs, corpus.text_bytes), "doc_id")
-    suffixes = by_id.join(lone.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        partial(_shared_suffixes, width=min_bytes), f"suffix binary, before binary, {_PLACES}"
-    )
+    with_lone = by_id.join(lone.hint("shuffle_hash"), "doc_id", "left")
+    suffixes = map_texts(with_lone, partial(_shared_suffixes, width=min_bytes), _SUFFIX)
     spans = _repeated_spans(suffixes, bucket_count(docs, 2 * min_bytes * shared_count), min_bytes)
-    return by_id.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        _cut, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    )
+    return map_texts(by_id.join(spans.hint("shuffle_hash"), "doc_id", "left"), _cut, _RESULT)
 
 
 def _lone_anchors(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
@@ -96,7 +93,7 @@ def _lone_anchors(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
 
     Listing these instead of the repeated ones takes no join on the lead, so a frequent lead is never a hot key.
     """
-    leads = texts.mapInArrow(partial(_leads, width=width), "lead bigint, doc_id bigint, position bigint")
+    leads = map_texts(texts, partial(_leads, width=width), "lead bigint, doc_id bigint, position bigint")
     places = [F.when(F.count("*") == 1, F.min(name)).alias(name) for name in ("doc_id", "position")]
     counted = leads.groupBy("lead").agg(F.count("*").alias("anchors"), *places)
     lone = stored(counted.groupBy("doc_id").agg(F.collect_list("position").alias("lone"), F.sum("anchors").alias("n")))
@@ -151,7 +148,7 @@ def _anchor_of_each_window(data: np.ndarray, width: int) -> np.ndarray:
 
 def _leads(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     lead = _lead_bytes(width)
-    for batch in text_batches(batches):
+    for batch in batches:
         anchors = _find_anchors(batch["text"], width)
         hashes = [xxhash.xxh3_64_intdigest(anchors.data[at : at + lead]) for at in anchors.position.tolist()]
         yield pa.record_batch(
@@ -165,7 +162,7 @@ def _leads(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
 
 def _shared_suffixes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The bytes on both sides of each anchor that is not lone."""
-    for batch in text_batches(batches):
+    for batch in batches:
         data, bounds, row, position, start, end = _find_anchors(batch["text"], width)
         lone_counts = pc.list_value_length(batch["lone"]).fill_null(0).to_numpy()
         shared = ~np.isin(position, np.repeat(bounds[:-1], lone_counts) + batch["lone"].flatten().to_numpy())
@@ -257,7 +254,7 @@ def _compare_across_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each document's spans that overlap or touch, and take them out of its text."""
-    for batch in text_batches(batches):
+    for batch in batches:
         data, bounds = bytes_of(batch["text"])
         row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["spans"]).fill_null(0).to_numpy())
         start, end = (bounds[row] + limit.to_numpy() for limit in batch["spans"].flatten().flatten())

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quadrat.llm.arrays import binary_array, bounds_of, bytes_of, owners_of, text_batches
-from quadrat.llm.corpus import text_of
+from quadrat.llm.arrays import binary_array, bounds_of, bytes_of, distinct, owners_of
+from quadrat.llm.corpus import map_texts, text_of
 
 ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 1_000_000
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(docs["doc_id"].cast("long"), text_of().alias("text"))
     cut = partial(_pieces, definition=definition, capacity=capacity, end_id=end_id)
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_texts(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 class _Encoder:
@@ -69,7 +69,7 @@ class _Encoder:
         for special in self._specials:
             # A text that spells a special token stays whole, as a cut could fall inside it.
             if (whole := pc.match_substring(texts, special).to_numpy(zero_copy_only=False)).any():
-                cuts = np.union1d(bounds, cuts[~np.append(np.repeat(whole, np.diff(bounds)), False)[cuts]])
+                cuts = distinct(bounds, cuts[~np.append(np.repeat(whole, np.diff(bounds)), False)[cuts]])
         words = binary_array(data, cuts).dictionary_encode()
         ids, word_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
@@ -118,7 +118,7 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _pieces(batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in text_batches(batches):
+    for batch in batches:
         encoder = encoder or _Encoder(definition)
         ids, bounds = encoder.encode(batch["text"])
         full_pieces, rest = np.divmod(np.diff(bounds), capacity)

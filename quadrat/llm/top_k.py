@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import whole_bucket
+from quadrat.llm.arrays import distinct, whole_bucket
 from quadrat.llm.corpus import bucket_count
 
 _QUERIES_PER_BLOCK = 256
@@ -92,7 +92,7 @@ class SortedLists:
         while unseen.any():
             step = slice(depth, depth + max(1, min(depth, _READS_PER_STEP // len(dimensions))))
             read = np.hstack([self.rising[::-1][step], self.rising[step]])
-            rows = np.unique(read[:, wanted])
+            rows = distinct(read[:, wanted].ravel())
             yield rows[unseen[rows]], self.vectors[read[-1], dimensions]
             unseen[rows], depth = False, step.stop
 

@@ -11,13 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quadrat.llm.arrays import bounds_of, count_pairs, ranges, slices
+from quadrat.llm.arrays import bounds_of, count_pairs, distinct, ranges, slices
 from quadrat.llm.corpus import SampleSize, per_text, text_of, training_sample
 from quadrat.llm.linear import Sparse, descend, sigmoid
-from quadrat.llm.words import split_terms
+from quadrat.llm.words import feature_slots, split_terms
 
 # Parts of words let a cue cover the inflections and compounds of a stem.
 _GRAM_BYTES = (5, 6, 7, 8)
@@ -27,6 +26,7 @@ _MOST_HITS = 4
 _LEAST_PRECISION = 0.4
 _MAX_CUES = 2_000
 _TYPICAL_TERMS = 200
+_FILTER_BITS = 22
 
 
 class ToxicityModel(NamedTuple):
@@ -104,14 +104,14 @@ def _select_cues(positives: pa.Array, mixture: pa.Array, prior: float) -> tuple[
     seen = repeated = np.empty(0, np.uint64)
     for rows in slices(positives):
         present, hits, _ = _hits(positives[rows])
-        again = (np.bincount(hits.columns, minlength=len(present)) > 1) | np.isin(present, seen, assume_unique=True)
-        seen, repeated = np.union1d(seen, present), np.union1d(repeated, present[again])
+        again = (np.bincount(hits.columns, minlength=len(present)) > 1) | (_places(present, seen) >= 0)
+        seen, repeated = distinct(seen, present), distinct(repeated, present[again])
 
     def total_hits(texts: pa.Array) -> np.ndarray:
         parts = (_hits(texts[rows], repeated)[1] for rows in slices(texts))
         return sum(hits.transposed().times(np.ones(hits.shape[0])) for hits in parts)
 
-    toxic, mixed = total_hits(positives), np.maximum(total_hits(mixture), 1e-9)
+    toxic, mixed = (np.maximum(total_hits(texts), 1e-9) for texts in (positives, mixture))
     toxic_rate, mixed_rate = toxic / len(positives), mixed / len(mixture)
     common_rate = (toxic + mixed) / (len(positives) + len(mixture))
     evidence = toxic * np.log(toxic_rate / common_rate) + mixed * np.log(mixed_rate / common_rate)
@@ -123,10 +123,9 @@ def _select_cues(positives: pa.Array, mixture: pa.Array, prior: float) -> tuple[
 def _hits(texts: pa.Array, cues: np.ndarray | None = None) -> tuple[np.ndarray, Sparse, np.ndarray]:
     """The cues, by default all that occur; their hits in each text; and each text's number of different terms."""
     terms = split_terms(texts)
-    owners, hashes = terms.character_grams(_GRAM_BYTES)
-    owners, hashes = np.append(owners, np.arange(len(terms.vocabulary))), np.append(hashes, terms.hashes())
-    cues = np.unique(hashes) if cues is None else cues
-    places = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
+    owners, hashes = terms.character_grams(_GRAM_BYTES, whole_words=True)
+    cues = distinct(hashes) if cues is None else cues
+    places = _places(hashes, cues)
     owners, places, _ = count_pairs(owners[places >= 0], places[places >= 0])
     cue_counts = np.bincount(owners, minlength=len(terms.vocabulary))
 
@@ -137,6 +136,17 @@ def _hits(texts: pa.Array, cues: np.ndarray | None = None) -> tuple[np.ndarray,
     return cues, matrix, np.bincount(rows, minlength=len(texts))
 
 
+def _places(hashes: np.ndarray, cues: np.ndarray) -> np.ndarray:
+    """Where each hash is among the sorted cues, or -1. A table of their leading bits spares most the search."""
+    taken = np.zeros(1 << _FILTER_BITS, bool)
+    taken[feature_slots(cues, _FILTER_BITS)] = True
+    possible = np.flatnonzero(taken[feature_slots(hashes, _FILTER_BITS)])
+    nearest = np.minimum(np.searchsorted(cues, hashes[possible]), len(cues) - 1)
+    places = np.full(len(hashes), -1, np.int32)
+    places[possible] = np.where(cues[nearest] == hashes[possible], nearest, -1)
+    return places
+
+
 def _features(texts: pa.Array, cues: np.ndarray) -> Sparse:
     entries = []
     for part in slices(texts):

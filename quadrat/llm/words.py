@@ -45,15 +45,16 @@ class Words(NamedTuple):
             combined = scrambled(combined + words[step : step + len(left)] * (left > step))
         return combined, left >= size
 
-    def character_grams(self, sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    def character_grams(self, sizes: Iterable[int], whole_words: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """For each UTF-8 n-gram of the vocabulary, with a space on both sides of a word: that word and a hash."""
         space, nothing = (pa.scalar(text, self.vocabulary.type) for text in (" ", ""))
         data, bounds = bytes_of(pc.binary_join_element_wise(space, self.vocabulary, space, nothing))
-        owners = owners_of(bounds)
+        owners = owners_of(bounds).astype(np.int32)
         left = bounds[owners + 1] - np.arange(len(data))
-        found = [(owners[left >= size], byte_grams(data, size)[left >= size]) for size in sizes]
-        words, grams = map(np.concatenate, zip(*found))
-        return words, scrambled(grams)
+        found = [(owners[left >= size], scrambled(byte_grams(data, size)[left >= size])) for size in sizes]
+        if whole_words:
+            found.append((np.arange(len(self.vocabulary), dtype=np.int32), self.hashes()))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def split_words(texts: pa.Array) -> Words:
