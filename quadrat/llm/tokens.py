@@ -112,6 +112,8 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cuts[1:-2] = after_visible | (before == _ALPHANUMERIC) & (here == _MARK)
     cuts[1:-2] |= (data[1:-1] == ord(" ")) & (after == _ALPHANUMERIC)
     cuts[2:-1] |= after_visible & (data[1:-1] == ord("\n")) & ((after == _ALPHANUMERIC) | (data[2:] == 0xC3))
+    # A text's last byte was judged by the first of the next text.
+    cuts[bounds - 1] = False
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
