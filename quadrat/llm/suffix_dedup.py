@@ -14,9 +14,11 @@ neighbouring windows mostly share one, so sorting only the suffixes at anchors f
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,16 +42,21 @@ from quadrat.llm.arrays import (
 )
 from quadrat.llm.corpus import bucket_count, corpus_of, map_texts
 from quadrat.llm.string_sort import sort_strings
-from quadrat.plans.lineage import stored
+from quadrat.plans.lineage import scratch, stored
 
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-_SUFFIX = "suffix binary, before binary, places array<struct<doc_id: bigint, position: bigint>>"
+_SUFFIX = "suffix binary, before binary, lot bigint, places array<struct<doc_id: bigint, position: bigint>>, bucket int"
 _PLACES_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("position", pa.int64())]))
 _PLACES_PER_ROW = 32
 _WINDOWS_AT_ONCE = 32_768
 # A span of a document. It is settled as repeated if its digest is zero, and otherwise is a window yet to be compared.
 _FINDING = np.dtype([("digest", np.uint64, 2), ("doc_id", np.int64), ("start", np.int64), ("end", np.int64)])
 _FINDINGS_AT_ONCE = 250_000
+_SAMPLED_PER_BUCKET = 100
+_SPLITTER_BYTES = 24
+
+_Key = tuple[bytes, bytes, int]
+"""What suffixes are partitioned by: their own bytes, those before them, and a lot that separates equal ones."""
 
 
 class _Anchors(NamedTuple):
@@ -79,12 +86,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame
     corpus = corpus_of(docs)
     texts = corpus.rows.select("doc_id", F.col("text").cast("binary"))
     lone, shared_count = _lone_anchors(texts, min_bytes)
+    buckets = bucket_count(docs, 2 * min_bytes * shared_count)
+    sample = texts.sample(min(1.0, _SAMPLED_PER_BUCKET * buckets / max(shared_count, 1)), seed=0)
+    splitters = _splitters(_suffixes(sample, lone, [], min_bytes), buckets)
 
     # Both joins read this one shuffle of the texts, and neither sorts it.
     by_id = texts.repartition(bucket_count(docs, corpus.text_bytes), "doc_id")
-    with_lone = by_id.join(lone.hint("shuffle_hash"), "doc_id", "left")
-    suffixes = map_texts(with_lone, partial(_shared_suffixes, width=min_bytes), _SUFFIX)
-    spans = _repeated_spans(suffixes, bucket_count(docs, 2 * min_bytes * shared_count), min_bytes)
+    spans = _repeated_spans(_suffixes(by_id, lone, splitters, min_bytes), len(splitters) + 1, min_bytes)
     return map_texts(by_id.join(spans.hint("shuffle_hash"), "doc_id", "left"), _cut, _RESULT)
 
 
@@ -100,10 +108,36 @@ def _lone_anchors(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
     return lone.drop("n"), lone.where("doc_id IS NULL").agg(F.sum("n")).first()[0] or 0
 
 
+def _suffixes(texts: DataFrame, lone: DataFrame, splitters: list[_Key], width: int) -> DataFrame:
+    """The bytes on both sides of each anchor that is not lone, and the ``bucket`` that the splitters give them."""
+    with_lone = texts.join(lone.hint("shuffle_hash"), "doc_id", "left")
+    return map_texts(with_lone, partial(_shared_suffixes, splitters=splitters, width=width), _SUFFIX)
+
+
+def _splitters(sample: DataFrame, buckets: int) -> list[_Key]:
+    """Evenly spaced keys of the sample, which Spark sorts. Only those within a frequent passage are long."""
+    if buckets == 1:
+        return []
+    with scratch(sample.sparkSession) as steps:
+        keys = steps.store(sample.select("suffix", "before", "lot"))
+        choose = partial(_spaced_keys, spacing=max(1, keys.count() // buckets))
+        return sorted(map(tuple, keys.orderBy(*keys.columns).mapInArrow(choose, keys.schema).collect()))
+
+
+def _spaced_keys(batches: Iterable[pa.RecordBatch], spacing: int) -> Iterator[pa.RecordBatch]:
+    keys = (key for batch in batches for key in zip(*batch.to_pydict().values()))
+    chosen = [
+        key if previous[0].startswith(short := key[0][:_SPLITTER_BYTES]) else (short, b"", 0)
+        for previous, key in islice(pairwise(keys), spacing // 2, None, spacing)
+    ]
+    if chosen:
+        yield pa.record_batch(list(map(list, zip(*chosen))), ["suffix", "before", "lot"])
+
+
 def _repeated_spans(suffixes: DataFrame, buckets: int, width: int) -> DataFrame:
     """Per document, sorted and possibly overlapping ``spans`` that cover exactly its repeated windows."""
     spans = (
-        suffixes.repartitionByRange(buckets, "suffix", "before", F.xxhash64("places"))
+        suffixes.repartitionById(buckets, "bucket")
         .mapInArrow(partial(_compare_within_bucket, width=width, tasks=buckets), "task int, findings binary")
         .repartitionById(buckets, "task")
         .mapInArrow(_compare_across_buckets, "doc_id bigint, start bigint, end bigint")
@@ -160,29 +194,29 @@ def _leads(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
         )
 
 
-def _shared_suffixes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The bytes on both sides of each anchor that is not lone."""
+def _shared_suffixes(batches: Iterable[pa.RecordBatch], splitters: list[_Key], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds, row, position, start, end = _find_anchors(batch["text"], width)
         lone_counts = pc.list_value_length(batch["lone"]).fill_null(0).to_numpy()
         shared = ~np.isin(position, np.repeat(bounds[:-1], lone_counts) + batch["lone"].flatten().to_numpy())
         anchors = np.stack([batch["doc_id"].to_numpy()[row], bounds[row], start, position, end], axis=1)[shared]
         for first in range(0, len(anchors), _WINDOWS_AT_ONCE):
-            yield _suffix_rows(data, anchors[first : first + _WINDOWS_AT_ONCE].tolist())
+            yield _suffix_rows(data, anchors[first : first + _WINDOWS_AT_ONCE].tolist(), splitters)
 
 
-def _suffix_rows(data: bytes, anchors: list[list[int]]) -> pa.RecordBatch:
+def _suffix_rows(data: bytes, anchors: list[list[int]], splitters: list[_Key]) -> pa.RecordBatch:
     """Anchors with equal surroundings share a row, but only so many that rows stay of about one size."""
     places = defaultdict(list)
     for doc_id, origin, start, at, end in anchors:
         places[data[at:end], data[start:at][::-1]].append((doc_id, at - origin))
     rows = [
-        (*sides, equal[first : first + _PLACES_PER_ROW])
+        (*sides, hash(equal[first]) % 2**31, equal[first : first + _PLACES_PER_ROW])
         for sides, equal in places.items()
         for first in range(0, len(equal), _PLACES_PER_ROW)
     ]
-    columns = map(pa.array, zip(*rows), (pa.binary(), pa.binary(), _PLACES_TYPE))
-    return pa.record_batch(list(columns), ["suffix", "before", "places"])
+    columns = map(pa.array, zip(*rows), (pa.binary(), pa.binary(), pa.int64(), _PLACES_TYPE))
+    buckets = pa.array([bisect_right(splitters, row[:3]) for row in rows], pa.int32())
+    return pa.record_batch([*columns, buckets], ["suffix", "before", "lot", "places", "bucket"])
 
 
 def _compare_within_bucket(batches: Iterable[pa.RecordBatch], width: int, tasks: int) -> Iterator[pa.RecordBatch]:
