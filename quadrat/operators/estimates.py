@@ -12,6 +12,7 @@ from quadrat.functions.geometry import PLANE
 from quadrat.operators.meshes import Mesh, box_cells, fit_meshes, join_on_cells, point_cells
 from quadrat.operators.ranking import top_ranked
 from quadrat.plans.lineage import checkpointed
+from quadrat.plans.skew import merge_join
 
 # With this many sampled pairs, 10% of an estimate is six standard deviations.
 ENOUGH_PAIRS = 3_600
@@ -46,7 +47,9 @@ def estimate_join_size(boxes: DataFrame, points: DataFrame, matches: Column, box
     while True:
         listed = box_cells(meshed.withColumn("_cell_colour", F.pmod(F.xxhash64(F.lit("box"), *boxes.columns), colours)))
         located = points.withColumn("_cell_colour", F.pmod(F.xxhash64(F.lit("point"), *points.columns), colours))
-        joined = join_on_cells(point_cells(located, meshes), listed, meshes, (*PLANE, "colour"), "left")
+        # The colour in the key salts it already.
+        probes, axes = point_cells(located, meshes), (*PLANE, "colour")
+        joined = join_on_cells(probes, listed, meshes, axes, "left", shuffled_join=merge_join)
         point_rows, hits = joined.agg(F.count_if(F.col("_mesh") == _EMPTY_MESH), F.count_if(matches)).first()
         if hits >= ENOUGH_PAIRS or colours == 1:
             return JoinSize(box_rows, point_rows, hits * colours)

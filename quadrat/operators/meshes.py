@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quadrat.functions.geometry import PLANE
 from quadrat.plans.frames import union_all, with_computed_once
 from quadrat.plans.sizing import row_bytes
-from quadrat.plans.skew import CROWDS_PER_SLICE, broadcast_join, deal_out_crowds, salted_join
+from quadrat.plans.skew import CROWDS_PER_SLICE, Join, broadcast_join, deal_out_crowds, salted_join
 from quadrat.settings import BROADCAST_BYTES, ROWS_PER_SLICE
 
 # Lengths are handled as powers of two, and these three constants are exponents: a box more than 8 usual cells
@@ -114,11 +114,12 @@ def join_on_cells(
     axes: Sequence[str] = PLANE,
     how: str = "inner",
     lists_pairs: bool = False,
+    shuffled_join: Join = salted_join,
 ) -> DataFrame:
     """Join rows keyed by ``cell_keys`` with the listed boxes of their cell.
 
     As many meshes as fit the broadcast limit are broadcast, so a few oddly sized boxes never cause a shuffle of
-    the other side. The remaining meshes are joined by a salted shuffle. A caller that ``lists_pairs`` even of dense
+    the other side. The remaining meshes are joined by ``shuffled_join``. A caller that ``lists_pairs`` even of dense
     places has those spread over all tasks on the broadcast meshes too.
     """
     keys = cell_keys(axes)
@@ -127,12 +128,12 @@ def join_on_cells(
     limit = BROADCAST_BYTES.of(listed)
     small = [mesh for mesh, total in zip(smallest_first, totals) if total <= limit]
     if not small:
-        return salted_join(probes, listed, keys, how)
+        return shuffled_join(probes, listed, keys, how)
 
     shuffled = []
     if len(small) < len(meshes):
         is_small = F.col("_mesh").isin([mesh.number for mesh in small])
-        shuffled = [salted_join(probes.where(~is_small), listed.where(~is_small), keys, how)]
+        shuffled = [shuffled_join(probes.where(~is_small), listed.where(~is_small), keys, how)]
         probes, listed = probes.where(is_small), listed.where(is_small)
     may_crowd = max(mesh.boxes for mesh in small) > ROWS_PER_SLICE.of(listed) / CROWDS_PER_SLICE
     if lists_pairs and may_crowd and not probes.isStreaming:

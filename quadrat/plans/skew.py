@@ -52,13 +52,18 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         return left.join(right, list(keys), how)
     slices = checkpointed(_hot_key_slices(left, right, keys, split_right=how == "inner"))
     if slices.isEmpty():
-        return left.join(right.hint("merge"), list(keys), how)
+        return merge_join(left, right, keys, how)
     salts = ["_slice", "_task"]
     salted_left = _salt(left, slices, keys, own="left", other="right")
     salted_right = _salt(right, slices, keys, own="right", other="left")
     return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
+def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join on keys of which none is hot."""
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join with a ``lookup`` that has been measured to fit a broadcast."""
     return rows.join(F.broadcast(lookup), list(keys), how)

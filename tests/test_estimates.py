@@ -27,6 +27,13 @@ def test_pairs_are_estimated_even_if_one_box_and_one_point_hold_nearly_all(spark
     assert estimate_join_size(boxes, points, box_contains(), 64) == (30_001, 30_001, pytest.approx(60_000, rel=0.1))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_small_join_is_counted_exactly_also_through_a_shuffle(spark):
+    boxes, points = box_table(spark, [(0.0, 0.0, 1.0, 1.0)] * 3), point_table(spark, [(1.0, 1.0), (9.0, 9.0)])
+    assert estimate_join_size(boxes, points, box_contains(), 1) == (3, 2, 3)
+    assert estimate_join_size(boxes.limit(0), points, box_contains(), 1) == (0, 2, 0)
+
+
 def test_distance_join_sizes(spark, awkward_tables):
     exact = run_sql(estimates_sql.PAIRS_BY_DISTANCE, awkward_tables)["pairs"].to_pylist()
     points = run_sql(f"FROM {POINTS}", awkward_tables).num_rows
