@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 
 class Span(NamedTuple):
     """A stretch of a text, in code points and without its ``end``."""
@@ -42,8 +46,8 @@ _FORMS = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 KINDS = tuple(_FORMS)
-POSSIBLE = "[@0-9]"
-"""A text without a match of this holds no identifier."""
+# A text without a match of this holds no identifier.
+_POSSIBLE = "[@0-9]"
 
 
 def find_identifiers(text: str) -> list[Span]:
@@ -57,6 +61,19 @@ def find_identifiers(text: str) -> list[Span]:
     ]
 
 
+def texts_with_identifiers(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+    """The row, text and identifiers of each text that has any."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _POSSIBLE)).to_pylist():
+        text = texts[row].as_py()
+        if spans := find_identifiers(text):
+            yield row, text, spans
+
+
+def address_terms(text: str, span: Span) -> list[str]:
+    """The runs of letters and digits, in lower case, that an e-mail address spells; none for any other kind."""
+    return re.findall("[a-z0-9]+", text[span.start : span.end].lower()) if span.kind == "email" else []
+
+
 def entity_of(text: str, span: Span) -> str:
     """What an identifier stands for, whatever its case or punctuation."""
     written = text[span.start : span.end]

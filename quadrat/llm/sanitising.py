@@ -1,48 +1,38 @@
 """Remove personal identifiers, and the terms that give them away (C-sanitisation; Sánchez and Batet, 2016).
 
-Every identifier in the corpus is a protected entity c, with the information content IC(c) = -log p(c). A term t
-discloses PMI(c; t) = log p(c | t) / p(c) of that, where p counts documents. A surname that is only ever written
-beside one address discloses all of it, and so does even in a text without the address.
+``identifiers`` finds the entities to protect, and ``disclosure`` measures what share of one each term reveals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import list_array
-from quadrat.llm.corpus import map_texts, per_text, text_of
-from quadrat.llm.identifiers import POSSIBLE, Span, entity_of, find_identifiers
-from quadrat.llm.words import Words, lower_cased, split_terms
-from quadrat.plans.lineage import scratch, stored
+from quadrat.llm.corpus import per_text, text_of
+from quadrat.llm.disclosure import revealing_terms, term_lists
+from quadrat.llm.identifiers import Span, texts_with_identifiers
+from quadrat.llm.words import lower_cased, split_terms
+from quadrat.plans.lineage import stored
 from quadrat.plans.sizing import fits_broadcast
-from quadrat.plans.skew import balanced_join, salted_join
+from quadrat.plans.skew import salted_join
 
 REMOVED = "removed"
-_TERMS_HELD = 1_000_000
-_HASHES = pa.list_(pa.int64())
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _FINDINGS = "spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised string"
-# A tally is either a document with its entities and terms, or some terms and how many of ``texts`` hold each.
-_TALLY = "texts bigint, holders array<bigint>, terms array<bigint>, entities array<bigint>, wording bigint"
-_TALLY_TYPE = pa.schema(
-    {"texts": pa.int64(), "holders": _HASHES, "terms": _HASHES, "entities": _HASHES, "wording": pa.int64()}
-)
 
 
 class Disclosure(NamedTuple):
     """From what share of an entity's information on a term is replaced by its class, or removed altogether.
 
-    Any rare word looks revealing beside an identifier that it met once, so a term must meet an entity in
-    ``min_texts`` differently worded texts. Near copies mostly count as one.
+    A term must meet an entity in ``min_texts`` differently worded texts, unless the entity is an address that spells
+    it. A text with all its exact and edited copies counts as one.
     """
 
     generalise: float = 0.95
@@ -60,7 +50,7 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     A null text has no spans and stays null. Ids play no part, so they may be null or repeated, and equal texts fare
     equally. Other columns stay, unless named like the new ones, and no rows give no rows.
     """
-    shares = revealing_terms(docs, limits)
+    shares = revealing_terms(docs, limits.generalise, limits.min_texts)
     rows = docs.drop("spans", "sanitised").select(F.struct("*").alias("row"))
     text = text_of("row.text")
     if fits_broadcast(shares):
@@ -72,96 +62,19 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     return rows.select("row", found.alias("found")).select("row.*", "found.spans", sanitised)
 
 
-def revealing_terms(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
-    """The hash of each ``term`` that reaches ``limits.generalise``, and the highest ``share`` that it discloses."""
-    with scratch(docs.sparkSession) as steps:
-        tallies = map_texts(docs.select(text_of().alias("text")), _tally, _TALLY)
-        tallies = steps.store(tallies.withColumn("text_id", F.monotonically_increasing_id()))
-        total = tallies.agg(F.sum("texts")).first()[0] or 1
-        counted = tallies.where("texts IS NOT NULL").selectExpr("inline(arrays_zip(terms, holders)) AS (term, n)")
-        terms = counted.groupBy("term").agg(F.sum("n").alias("with_term")).where(f"with_term >= {limits.min_texts}")
-
-        mentions = tallies.select("text_id", F.explode("entities").alias("entity"))
-        protected = balanced_join(mentions, steps.store(_recurring(mentions, limits.min_texts)), ["entity"])
-        meetings = protected.join(tallies.where("texts IS NULL"), "text_id").withColumn("term", F.explode("terms"))
-        pairs = meetings.groupBy("entity", "with_entity", "term").agg(
-            F.count("*").alias("with_both"), F.count_distinct("wording").alias("wordings")
-        )
-        # One unseen text is added to the total, so that even an entity in every text holds some information.
-        information = F.log((total + 1) / F.col("with_entity"))
-        mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-        supported = pairs.where(F.col("wordings") >= limits.min_texts).join(terms, "term")
-        shares = supported.select("term", (mutual / information).alias("share"))
-        revealing = shares.where(F.col("share") >= limits.generalise)
-        return stored(revealing.groupBy("term").agg(F.max("share").alias("share")))
-
-
-def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
-    """The entities of enough texts. Those with the very same texts, as in a copied directory, need one stand-in."""
-    entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("text_id")).alias("texts")
-    )
-    frequent = entities.where(F.col("with_entity") >= min_texts)
-    return frequent.groupBy("with_entity", "texts").agg(F.min("entity").alias("entity")).drop("texts")
-
-
 def _with_own_shares(rows: DataFrame, shares: DataFrame) -> DataFrame:
     """Give each row the ``shares`` of its own terms, where all are too many to send to every task."""
 
-    def term_lists(texts: pa.Array) -> pa.Array:
-        return _term_lists(split_terms(texts))
+    def own_terms(texts: pa.Array) -> pa.Array:
+        return term_lists(split_terms(texts))
 
     keyed = rows.withColumn("key", F.xxhash64("row.text"))
-    used = keyed.select("key", F.explode(per_text(term_lists, "array<bigint>")(text_of("row.text"))).alias("term"))
+    used = keyed.select("key", F.explode(per_text(own_terms, "array<bigint>")(text_of("row.text"))).alias("term"))
     revealing = used.join(shares.hint("merge"), "term")
     own = revealing.groupBy("key").agg(F.collect_set(F.struct("term", "share")).alias("shares"))
     return salted_join(keyed, stored(own), ["key"], "left")
 
 
-def _term_lists(terms: Words) -> pa.Array:
-    rows, used, _ = terms.bags()
-    return list_array(terms.hashes().view(np.int64)[used], np.searchsorted(rows, np.arange(len(terms.bounds))))
-
-
-def _identifiers(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, POSSIBLE)).to_pylist():
-        text = texts[row].as_py()
-        if spans := find_identifiers(text):
-            yield row, text, spans
-
-
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, texts = [], 0
-    for batch in batches:
-        terms = split_terms(batch["text"])
-        lists = _term_lists(terms)
-        trigrams = terms.shingles(terms.hashes(), 3)[0].view(np.int64)
-        documents = [
-            {
-                "terms": lists[row].values.to_numpy(),
-                "entities": list({xxhash.xxh3_64_intdigest(entity_of(text, span).encode()) >> 1 for span in spans}),
-                # The lowest hash of a text's trigrams, which its near copies are likely to share.
-                "wording": trigrams[terms.bounds[row] : terms.bounds[row + 1]].min(initial=np.iinfo(np.int64).max),
-            }
-            for row, text, spans in _identifiers(batch["text"])
-        ]
-        yield pa.RecordBatch.from_pylist(documents, _TALLY_TYPE)
-        held.append(np.unique(lists.flatten().to_numpy(), return_counts=True))
-        texts += len(batch)
-        if sum(len(hashes) for hashes, _ in held) >= _TERMS_HELD:
-            yield _term_counts(held, texts)
-            held, texts = [], 0
-    if held:
-        yield _term_counts(held, texts)
-
-
-def _term_counts(parts: list[tuple[np.ndarray, np.ndarray]], texts: int) -> pa.RecordBatch:
-    hashes, counts = map(np.concatenate, zip(*parts))
-    terms, places = np.unique(hashes, return_inverse=True)
-    holders = np.bincount(places, counts).astype(np.int64)
-    return pa.RecordBatch.from_pylist([{"texts": texts, "terms": terms, "holders": holders}], _TALLY_TYPE)
-
-
 def _findings_by_own_shares(texts: pa.Array, shares: pa.ListArray, limits: Disclosure) -> pa.Array:
     return _findings(texts, pa.Table.from_struct_array(shares.flatten()), limits)
 
@@ -169,7 +82,7 @@ def _findings_by_own_shares(texts: pa.Array, shares: pa.ListArray, limits: Discl
 def _findings(texts: pa.Array, shares: pa.Table, limits: Disclosure) -> pa.Array:
     """The spans of each text, and the text without them, or null if it has none."""
     spans = [[] for _ in range(len(texts))]
-    for row, _, found in _identifiers(texts):
+    for row, _, found in texts_with_identifiers(texts):
         spans[row] = found
     for row, found in _term_spans(texts, shares, limits) if len(shares) else ():
         covered = {place for span in spans[row] for place in range(span.start, span.end)}

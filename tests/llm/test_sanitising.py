@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -32,13 +35,39 @@ def test_adjacent_identifiers_and_very_long_runs():
     assert find_identifiers(f"{'a' * 500_000}@ {'1' * 500_000}.1.1.1 {'2' * 500_000}") == []
 
 
+def terms_of_one_address(texts: dict[int, str]) -> dict[int, set[tuple]]:
+    """Per text, the spans outside identifiers of the terms that an address spells and no text without it holds."""
+    holders, spelled, outside = defaultdict(set), set(), defaultdict(list)
+    for doc_id, text in texts.items():
+        spans = brute_force.identifiers(text)
+        for match in re.finditer(r"[^\W_]+", text):
+            term = match[0].lower()
+            holders[term].add(doc_id)
+            around = [(kind, text[start:end].lower()) for kind, start, end in spans if start <= match.start() < end]
+            for address in (written for kind, written in around if kind == "email"):
+                holders[address].add(doc_id)
+                spelled.add((address, term))
+            if not around:
+                outside[term].append((doc_id, match.span()))
+    found = defaultdict(set)
+    for address, term in spelled:
+        for doc_id, span in outside[term] if holders[term] == holders[address] else ():
+            found[doc_id].add(("removed", *span))
+    return found
+
+
+def listed(spans: list[tuple]) -> str:
+    return ",".join(":".join(map(str, span)) for span in spans)
+
+
 def test_the_sample_report_equals_brute_force(spark):
-    expected = []
-    for doc_id, text in sample_column("documents", "doc_id", "text", "sf0.01").items():
+    texts, expected = sample_column("documents", "doc_id", "text", "sf0.01"), []
+    revealing = terms_of_one_address(texts)
+    for doc_id, text in texts.items():
         spans = brute_force.identifiers(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, listed([*spans, *sorted(revealing[doc_id])])))
     assert rows_of(personal_data(spark, sample_data("sf0.01"))) == sorted(expected)
 
 
@@ -63,6 +92,28 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark, broadc
     ]
 
 
+def sanitised_texts(spark, texts: list[str]) -> list[str]:
+    return [text for _, text in rows_of(sanitise(documents(spark, enumerate(texts))), "doc_id", "sanitised")]
+
+
+def test_a_crowd_of_heavily_edited_copies_is_no_evidence_against_its_rare_words(spark):
+    chance = random.Random(0)
+    edited = [[f"x{n}" if chance.random() < 0.08 else word for word in prose(1, 200).split()] for n in range(300)]
+    texts = [*[f"{' '.join(words)} rarest 10.0.0.1" for words in edited], "the rarest", *map(prose, range(2, 900))]
+    assert sanitised_texts(spark, texts) == [text.replace("10.0.0.1", "[IP]") for text in texts]
+
+
+def test_copies_do_not_make_an_ordinary_word_revealing(spark):
+    signed = [f"{prose(n)} harbour 10.0.0.1" for n in range(5)]
+    texts = [*signed, *[signed[0]] * 300, *[f"{prose(n)} harbour" for n in range(10, 15)], *map(prose, range(20, 900))]
+    assert sanitised_texts(spark, texts) == [text.replace("10.0.0.1", "[IP]") for text in texts]
+
+
+def test_a_name_that_only_one_address_spells_goes_from_a_single_text(spark):
+    texts = ["Ann Quillon sent mail: Ann.Quillon@mail.example", "Ann reads her mail", "_@-.-"]
+    assert sanitised_texts(spark, texts) == ["Ann  sent mail: [EMAIL]", "Ann reads her mail", "[EMAIL]"]
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = prose(1, 100_000)
     rows = [*enumerate(ODD_TEXTS), *[(None, "at +10.20.30.40 ok")] * 2, (9, f"{long} a@b.example")]
