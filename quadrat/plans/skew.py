@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.plans.frames import fan_out_tasks, shuffle_tasks
+from quadrat.plans.frames import fan_out_tasks, shuffle_tasks, small_table
 from quadrat.plans.lineage import checkpointed
 from quadrat.plans.sizing import fits_broadcast
 from quadrat.settings import ROWS_PER_SLICE
@@ -45,12 +45,13 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
     A row picks one slice of its own side and is copied to every slice of the other, so every pair still meets
     exactly once. The pick is a hash of the row and its partition: copies scatter, and a retried task repeats it.
+
+    ``left`` may be a stream. It cannot be sampled, so then only the keys that are hot in ``right`` are cut.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    if left.isStreaming:
-        return left.join(right, list(keys), how)
-    slices = checkpointed(_hot_key_slices(left, right, keys, split_right=how == "inner"))
+    known = small_table(left.sparkSession, [], left.select(*keys).schema.toDDL()) if left.isStreaming else left
+    slices = checkpointed(_hot_key_slices(known, right, keys, split_right=how == "inner"))
     if slices.isEmpty():
         return merge_join(left, right, keys, how)
     salts = ["_slice", "_task"]

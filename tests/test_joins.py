@@ -134,6 +134,21 @@ def test_a_salted_join_shuffles_each_side_once_and_matches_keys_as_spark_does(sp
     assert joined.count() == 100
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_stream_is_spread_over_the_slices_of_a_hot_static_key(spark, tmp_path):
+    left = small_table(spark, [(0 if n < 10 else n, n) for n in range(30)] + [(None, -1)], "key int, a int")
+    right = small_table(spark, [(0 if n < 200 else n - 200, n) for n in range(220)], "key int, b int")
+    write_table(left, f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(left.schema).parquet(f"{tmp_path}/inbox")
+    writer = salted_join(stream, right, ["key"]).withColumn("task", F.spark_partition_id()).writeStream
+    query = writer.trigger(availableNow=True).start(f"{tmp_path}/pairs", checkpointLocation=f"{tmp_path}/progress")
+    query.awaitTermination()
+
+    joined = spark.read.parquet(f"{tmp_path}/pairs").collect()
+    assert Counter(row[:3] for row in joined) == Counter(rows_of(left.join(right, "key")))
+    assert np.bincount([row.task for row in joined]).max() < 0.5 * len(joined)
+
+
 @pytest.mark.usefixtures("small_crowds")
 def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     places = np.random.default_rng(0).uniform(0, 1, (2_000, 2))

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from quadrat.operators.parsing import valid_rectangles
 from quadrat.streaming.alerts import GeofenceAlerts
@@ -119,7 +120,10 @@ def test_windows_take_rows_up_to_a_day_late_and_set_the_others_aside(spark, tmp_
     assert rows_of(job.untimely(), "trip_id") == [(2,), (6,)]
 
 
-def test_alerts_are_raised_once_per_fence_and_trip(spark, tmp_path):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_alerts_are_raised_once_per_fence_and_trip(spark, tmp_path, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("without_broadcasts")
     fences = raw_table(spark, "geofences", [(1, CITY, START, at(60)), (2, CITY, None, None), (3, CITY, at(60), START)])
     job = GeofenceAlerts(spark, str(tmp_path), valid_rectangles(fences))
     feed(job, [pickup(7, 0), pickup(8, 60)], [pickup(7, 0), pickup(9, 59, received=30 * DAY)])
