@@ -12,11 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadrat.llm.arrays import bounds_of, count_pairs, distinct, ranges, slices
+from quadrat.llm.copies import copy_weights, weighted_texts
 from quadrat.llm.corpus import SampleSize, per_text, text_of, training_sample
 from quadrat.llm.linear import Sparse, descend, sigmoid
 from quadrat.llm.words import feature_slots, split_terms
+from quadrat.plans.lineage import scratch
 
 # Parts of words let a cue cover the inflections and compounds of a stem.
 _GRAM_BYTES = (5, 6, 7, 8)
@@ -24,7 +27,6 @@ _GRAM_BYTES = (5, 6, 7, 8)
 _MOST_HITS = 4
 # A cue must be in two toxic texts, and at least this share of its hits must be expected in toxic ones.
 _LEAST_PRECISION = 0.4
-_MAX_CUES = 2_000
 _TYPICAL_TERMS = 200
 _FILTER_BITS = 22
 
@@ -43,26 +45,33 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(
     toxic: DataFrame, unlabelled: DataFrame, class_prior: float, sample: SampleSize = SampleSize()
 ) -> ToxicityModel:
-    """Learn from a ``sample`` of each table's ``text``. ``class_prior`` is the toxic share of the unlabelled texts.
+    """Learn from a ``sample`` of each table's ``text``. ``class_prior`` is the toxic share of the unlabelled rows.
 
-    Copies count once. Without toxic or unlabelled texts there is nothing to learn, and every score is the prior.
+    Exact and edited copies count once, and every cue that passes the filters is kept. Without toxic or unlabelled
+    texts there is nothing to learn, and every score is the prior.
     """
     if not 0 <= class_prior <= 1:
         raise ValueError(f"the class prior must be from 0 to 1, not {class_prior}")
-    positives, mixture = (
-        training_sample(rows.select(text_of().alias("text")), sample)["text"].combine_chunks()
-        for rows in (toxic, unlabelled)
-    )
-    prior = min(max(class_prior, 1e-6), 1 - 1e-6)
-    untrained = ToxicityModel(np.empty(0, np.uint64), np.array([0, np.log(prior / (1 - prior))]))
-    if not len(positives) or not len(mixture):
-        return untrained
+    with scratch(toxic.sparkSession) as steps:
+        toxic, unlabelled = (rows.select(text_of().alias("text")) for rows in (toxic, unlabelled))
+        toxic, copies = steps.store(toxic), steps.store(copy_weights(unlabelled))
+        toxic, unlabelled = weighted_texts(toxic, steps.store(copy_weights(toxic))), weighted_texts(unlabelled, copies)
+        positives, mixture = (
+            training_sample(rows.where("weight > 0").select("text"), sample)["text"].combine_chunks()
+            for rows in (toxic, unlabelled)
+        )
+        if not len(positives) or not len(mixture):
+            return _untrained(_uncertain(class_prior))
+        # Copies may be mostly toxic or mostly clean, so counting them once changes the toxic share.
+        toxic_left = min(_mean_weight(toxic), _mean_weight(weighted_texts(toxic, copies)) or 1)
+        prior = _uncertain(class_prior * toxic_left / _mean_weight(unlabelled))
 
     cues, evidence = _select_cues(positives, mixture, prior)
     # A weight costs as much as a fraction of one missed toxic text, and the more the weaker its cue's evidence.
     cost = np.concatenate([evidence**-0.5, [0.05, 0]]) * prior / len(positives)
     risk = _Risk(_features(positives, cues), _features(mixture, cues), prior)
-    start, least = np.append(np.zeros(len(cues)), untrained.weights), np.append(np.zeros(len(cues) + 1), -np.inf)
+    start = np.append(np.zeros(len(cues)), _untrained(prior).weights)
+    least = np.append(np.zeros(len(cues) + 1), -np.inf)
     return ToxicityModel(cues, descend(lambda weights: risk.gradient(weights) + cost, start, 300, 0.15, least))
 
 
@@ -80,6 +89,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return docs.where(per_text(model.scores, "double")(text_of()) < threshold)
 
 
+def _uncertain(prior: float) -> float:
+    return min(max(prior, 1e-6), 1 - 1e-6)
+
+
+def _untrained(prior: float) -> ToxicityModel:
+    return ToxicityModel(np.empty(0, np.uint64), np.array([0, np.log(prior / (1 - prior))]))
+
+
+def _mean_weight(rows: DataFrame) -> float:
+    """The sum is rounded, so that it does not depend on the order of its parts."""
+    return rows.agg(F.round(F.sum("weight"), 3) / F.count("*")).first()[0]
+
+
 class _Risk(NamedTuple):
     """The non-negative risk under the sigmoid loss, scaled to be 1 for an undecided score."""
 
@@ -100,7 +122,7 @@ def _mean_score(features: Sparse, weights: np.ndarray) -> tuple[float, np.ndarra
 
 
 def _select_cues(positives: pa.Array, mixture: pa.Array, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The terms and parts of terms most surely over-represented in toxic text, and their log-likelihood ratios."""
+    """The terms and parts of terms that are over-represented in toxic text, and their log-likelihood ratios."""
     seen = repeated = np.empty(0, np.uint64)
     for rows in slices(positives):
         present, hits, _ = _hits(positives[rows])
@@ -116,8 +138,7 @@ def _select_cues(positives: pa.Array, mixture: pa.Array, prior: float) -> tuple[
     common_rate = (toxic + mixed) / (len(positives) + len(mixture))
     evidence = toxic * np.log(toxic_rate / common_rate) + mixed * np.log(mixed_rate / common_rate)
     evidence[(toxic_rate <= mixed_rate) | (prior * toxic_rate < _LEAST_PRECISION * mixed_rate)] = 0
-    best = np.sort(np.argsort(-evidence, kind="stable")[: min(_MAX_CUES, np.count_nonzero(evidence > 0))])
-    return repeated[best], evidence[best]
+    return repeated[evidence > 0], evidence[evidence > 0]
 
 
 def _hits(texts: pa.Array, cues: np.ndarray | None = None) -> tuple[np.ndarray, Sparse, np.ndarray]:

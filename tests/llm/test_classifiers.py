@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from quadrat.llm import queries
 from quadrat.llm.corpus import SampleSize, training_sample
 from quadrat.llm.quality import fit_quality, with_quality
 from quadrat.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
+from quadrat.llm.words import split_terms
 from quadrat.plans.frames import small_table
 from tests.llm.brute_force import quality_signals
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_column
@@ -58,6 +60,25 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found_and_odd_rows_scored(s
     assert 0 < scores[None] == scores[""] < 0.3 and max(scores.values()) <= 1
 
 
+def test_every_telling_term_becomes_a_cue(spark):
+    # The insults are made up for the test: each toxic text has 30 of them, and each is in two such texts.
+    insults = [f"x{number}" for number in range(3_000)]
+    dealt = [insults[n::100] for n in range(100)] + [insults[n : n + 30] for n in range(0, 3_000, 30)]
+    texts = list(enumerate([*map(" ".join, dealt), *map(prose, range(800))]))
+    model = fit_toxicity(documents(spark, texts[:200]), documents(spark, texts), class_prior=0.2)
+    assert np.isin(split_terms(pa.array(insults)).hashes(), model.cues).all()
+
+
+def test_edited_copies_of_one_toxic_text_do_not_hide_the_others(spark):
+    # The copied text is made up for the test, of harmless words that no other text has and of three insults.
+    words = f"{prose(0, 600, 'bra fen gol hux jiv wom pex zul cry dath')} {insulting(0, 5)}".split()
+    copies = [(600 + n, " ".join([*words[:n], f"edit{n}", *words[n + 1 :]])) for n in range(300)]
+    others = [(n, insulting(n) if n % 5 == 0 else prose(n)) for n in range(600)]
+    docs = documents(spark, others + copies)
+    model = fit_toxicity(documents(spark, others[:300:5] + copies[::2]), docs, class_prior=(120 + 300) / 900)
+    assert rows_of(drop_toxic(docs, model), "doc_id") == [(n,) for n in range(600) if n % 5]
+
+
 def test_without_toxic_examples_every_score_is_the_prior(spark):
     docs, nothing = documents(spark, enumerate(ODD_TEXTS)), documents(spark, [])
     model = fit_toxicity(nothing, docs, class_prior=0.1)
