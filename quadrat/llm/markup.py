@@ -1,8 +1,8 @@
 """Read one web page, however broken, as a sequence of tags and runs of words, each with a kind that can be weighed.
 
 A kind is a zone and a role. On a page that marks its article, the zones are ``article`` and ``beside``; on any other
-they are ``core``, the element with the most running text, and ``rim``. Furniture such as a menu, an advert or the
-comments, known by its tag, its class or its links, is a single tag without words.
+they are ``core``, the element with the most running text and those that continue it, and ``rim``. Furniture such as a
+menu, an advert or the comments, known by its tag, its class or its links, is a single tag without words.
 """
 
 from __future__ import annotations
@@ -180,17 +180,43 @@ class Page:
         alike = [e for e in self._elements if e.parent is core.parent and e.style == core.style and e.own_words]
         parts = alike if is_part and alike else [core]
         opening = parts[0] if parts[0] in holders else title_before(parts[0]) or parts[0]
-        return range(opening.start, parts[-1].end), core.own_words
+        return self._continued(range(opening.start, parts[-1].end), titles), core.own_words
+
+    def _continued(self, core: range, titles: list[_Element]) -> range:
+        """Widen the core over the neighbouring containers of paragraphs, whatever their names and nesting.
+
+        The text begins at its title. It ends at another title, at another cell or list, or at a container that
+        opens with a few loose words, as a signed comment does. What is shorter than a paragraph is only passed over.
+        """
+        shown = [(n, piece) for n, piece in enumerate(self._pieces) if n not in core and self._shown_words(n)]
+        runs = groupby(shown, lambda item: (item[0] < core.start, _holder(item[1])))
+        passages = [(is_before, holder, [piece for _, piece in run]) for (is_before, holder), run in runs]
+        is_titled = any(title.start in core for title in titles)
+        before = [passage for passage in reversed(passages) if passage[0] and not is_titled]
+        start, end = core.start, core.stop
+        for side in (before, [passage for passage in passages if not passage[0]]):
+            words = 0
+            for is_before, holder, pieces in side:
+                blocks = [piece.element.block for piece in pieces]
+                title = next((block for block in reversed(blocks) if block.name == "h1"), None)
+                is_around = holder.start <= core.start and core.stop <= holder.end
+                is_signed = blocks[0].name not in _PROSE and pieces[0].words <= _BYLINE_WORDS and not title
+                if not is_around and (holder.name in ("td", "li") or is_signed) or title and not is_before:
+                    break
+                words += sum(piece.words for piece, block in zip(pieces, blocks) if block.name in _PROSE)
+                if words >= _PARAGRAPH_WORDS:
+                    prose = [block for block in blocks if block.name in _PROSE]
+                    start, end, words = min(start, (title or prose[0]).start), max(end, prose[-1].end), 0
+                if title:
+                    break
+        return range(start, end)
 
     def _credit_words(self) -> list[_Element]:
         """Count each container's ``own_words``, and return the titles that are shown."""
         titles = {}
         for number, piece in enumerate(self._pieces):
             if piece.words and not self._furniture[number]:
-                container = piece.element.container
-                # A container without blocks inside is itself just a paragraph.
-                holder = container if container.has_blocks or not container.parent else container.parent.container
-                holder.own_words += _running_words(piece)
+                _holder(piece).own_words += _running_words(piece)
                 if piece.element.block.name == "h1":
                     titles[piece.element.block.end] = piece.element.block
         return [titles[end] for end in sorted(titles)]
@@ -211,6 +237,12 @@ class Page:
         return 0 if self._furniture[number] else _running_words(self._pieces[number])
 
 
+def _holder(piece: _Piece) -> _Element:
+    container = piece.element.container
+    # A container without blocks inside is itself just a paragraph.
+    return container if container.has_blocks or not container.parent else container.parent.container
+
+
 def _running_words(piece: _Piece) -> int:
     return 0 if "a" in piece.element.within else piece.words
 

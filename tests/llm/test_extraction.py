@@ -73,6 +73,22 @@ def test_the_story_is_found_in_any_layout(weights, layout):
     assert weights.main_text(LAYOUTS[layout]) == TokenWeights({}).main_text(LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize("body_words", [200, 600])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=intro>{}</div><div class=body>{}</div><div class=more>{}</div>",
+        "<div><div class=intro>{}</div></div><section><div class=body>{}</div></section><div id=more>{}</div>",
+        "<div class=intro>{}<div class=body>{}</div><div class=ad>Buy now</div>{}</div>",
+    ],
+)
+def test_a_story_split_over_differently_named_containers_is_whole(weights, layout, body_words):
+    intro, body, ending = prose(6, 60), prose(7, body_words), prose(8, 40)
+    story = layout.format(f"<h1>The title</h1><p>{intro}</p>", f"<p>{body}</p>", f"<p>{ending}</p>")
+    page = f"<div><p>{prose(9, 35)}</p></div>{MENU}{story}<div>{COMMENTS}</div><div>Imprint</div>"
+    assert weights.main_text(page) == TokenWeights({}).main_text(page) == f"The title\n{intro}\n{body}\n{ending}"
+
+
 def test_odd_pages(spark):
     expected = {
         None: "",
