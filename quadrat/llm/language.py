@@ -11,7 +11,6 @@ template's wrong ``lang="en"``, and a short or empty one takes after its neighbo
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +43,8 @@ COUNTRY_SUFFIXES = {
 
 _SLOT_BITS = 16
 _GRAM_BYTES = (1, 2, 3, 4)
+# A task hands its counts on when it holds those of this many languages.
+_LANGUAGES_HELD = 128
 # How often a declaration or a country suffix is taken to be right, until the pages show otherwise.
 _TRUST = 0.9
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
@@ -71,17 +72,15 @@ class TextModel(NamedTuple):
         return pa.array(list(relative), pa.list_(pa.float64()), mask=blank)
 
 
-def fit_text_model(docs: DataFrame, max_languages: int = 128) -> TextModel:
-    """Count the n-grams of every whole ``text`` by its ``lang``, for the ``max_languages`` most frequent ones.
+def fit_text_model(docs: DataFrame) -> TextModel:
+    """Count the n-grams of every whole ``text`` by its ``lang``, for every language. Each adds 256 KiB to the model.
 
     Rows without a language are ignored. If none has one, the only language is ``UNDETERMINED``.
     """
     labelled = docs.select(F.lower(F.trim(text_of("lang"))).alias("lang"), text_of().alias("text")).where("lang <> ''")
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = sorted(row.lang for row in frequent.collect()) or [UNDETERMINED]
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect()) or [UNDETERMINED]
     numbered = labelled.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "text")
-    count = partial(_count_grams, languages=len(languages))
-    partial_counts = map_texts(numbered.where("language >= 0"), count, "cell bigint, grams double")
+    partial_counts = map_texts(numbered, _count_grams, "cell bigint, grams double")
     cells = partial_counts.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
 
     counts = np.zeros((len(languages), 1 << _SLOT_BITS))
@@ -194,13 +193,21 @@ def _grams(texts: pa.Array) -> tuple[Sparse, Sparse]:
     return Sparse(*terms.bags(), (len(texts), len(terms.vocabulary))), slots_of_terms
 
 
-def _count_grams(batches: Iterable[pa.RecordBatch], languages: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((languages, 1 << _SLOT_BITS))
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = {}
     for batch in batches:
         of_rows = batch["language"].to_numpy()
-        for language in np.unique(of_rows):
+        for language in np.unique(of_rows).tolist():
             terms_in_texts, slots_of_terms = _grams(batch["text"].filter(of_rows == language))
             uses = terms_in_texts.transposed().times(np.ones(terms_in_texts.shape[0]))
-            counts[language] += slots_of_terms.transposed().times(uses)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "grams": counts.flat[cells]})
+            held[language] = held.get(language, 0) + slots_of_terms.transposed().times(uses)
+            if len(held) == _LANGUAGES_HELD:
+                yield from _cells(held)
+                held = {}
+    yield from _cells(held)
+
+
+def _cells(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for language, counts in held.items():
+        slots = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": (language << _SLOT_BITS) + slots, "grams": counts[slots]})

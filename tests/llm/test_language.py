@@ -59,6 +59,16 @@ def test_the_evidence_is_fused(spark, model):
     assert rows_of(found, "page_id", "language") == [(n, case[3]) for n, case in enumerate(cases, 1)]
 
 
+def test_the_rarest_of_many_languages_is_modelled(spark):
+    # The languages are made up for the test, and each has its own name as its only word.
+    names = [first + second for first in "abcdefghijklm" for second in "nopqrstuvw"]
+    rows = small_table(spark, [(name, f"{name} " * 20) for name in names + names[:-1]], "lang string, text string")
+    trained = fit_text_model(rows.coalesce(1))
+    assert [trained.languages[logs.index(0)] for logs in trained.log_likelihoods(pa.array(names)).to_pylist()] == names
+    pages = small_table(spark, [(1, None, f"{names[-1]} " * 20, names[-1])], PAGES)
+    assert rows_of(identify_languages(pages, trained), "language") == [(names[-1],)]
+
+
 def test_a_page_does_not_vote_for_itself(spark, model):
     text = "ei th"
     (page,) = identify_languages(small_table(spark, [(1, "http://a.example/", text, None)], PAGES), model).collect()
