@@ -7,6 +7,8 @@ drives this difference below zero, so it is held at zero.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quadrat.llm.arrays import bounds_of, count_pairs, distinct, ranges, slices
 from quadrat.llm.copies import copy_weights, weighted_texts
-from quadrat.llm.corpus import SampleSize, per_text, text_of, training_sample
+from quadrat.llm.corpus import SampleSize, map_texts, per_text, text_of, training_sample
 from quadrat.llm.linear import Sparse, descend, sigmoid
 from quadrat.llm.words import feature_slots, split_terms
 from quadrat.plans.lineage import scratch
@@ -27,6 +29,7 @@ _GRAM_BYTES = (5, 6, 7, 8)
 _MOST_HITS = 4
 # A cue must be in two toxic texts, and at least this share of its hits must be expected in toxic ones.
 _LEAST_PRECISION = 0.4
+_EDITED_PART = 8
 _TYPICAL_TERMS = 200
 _FILTER_BITS = 22
 
@@ -45,7 +48,11 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(
     toxic: DataFrame, unlabelled: DataFrame, class_prior: float, sample: SampleSize = SampleSize()
 ) -> ToxicityModel:
-    """Learn from a ``sample`` of each table's ``text``. ``class_prior`` is the toxic share of the unlabelled rows.
+    """Learn from each table's ``text``. ``class_prior`` is the toxic share of the unlabelled rows.
+
+    The weights are fitted on a ``sample`` of each table. Its toxic texts propose cues, which are judged by their hits
+    in all rows of both tables. A further sample of edited toxic copies, an eighth of the size, lets a much-copied
+    text be recognised even if it shares no cue with another.
 
     Exact and edited copies count once, and every cue that passes the filters is kept. Without toxic or unlabelled
     texts there is nothing to learn, and every score is the prior.
@@ -65,11 +72,14 @@ def fit_toxicity(
         # Copies may be mostly toxic or mostly clean, so counting them once changes the toxic share.
         toxic_left = min(_mean_weight(toxic), _mean_weight(weighted_texts(toxic, copies)) or 1)
         prior = _uncertain(class_prior * toxic_left / _mean_weight(unlabelled))
+        smaller = SampleSize(sample.rows // _EDITED_PART, sample.text_bytes // _EDITED_PART)
+        edited = training_sample(toxic.where("weight = 0").select("text"), smaller)["text"].combine_chunks()
+        cues, evidence = _select_cues(_candidates(pa.concat_arrays([positives, edited])), toxic, unlabelled, prior)
 
-    cues, evidence = _select_cues(positives, mixture, prior)
     # A weight costs as much as a fraction of one missed toxic text, and the more the weaker its cue's evidence.
     cost = np.concatenate([evidence**-0.5, [0.05, 0]]) * prior / len(positives)
-    risk = _Risk(_features(positives, cues), _features(mixture, cues), prior)
+    copied = _features(edited, cues) if len(edited) else None
+    risk = _Risk(_features(positives, cues), _features(mixture, cues), prior, copied)
     start = np.append(np.zeros(len(cues)), _untrained(prior).weights)
     least = np.append(np.zeros(len(cues) + 1), -np.inf)
     return ToxicityModel(cues, descend(lambda weights: risk.gradient(weights) + cost, start, 300, 0.15, least))
@@ -108,10 +118,15 @@ class _Risk(NamedTuple):
     positives: Sparse
     mixture: Sparse
     prior: float
+    copies: Sparse | None
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         (toxic_score, toxic_slope), (score, slope) = (_mean_score(x, weights) for x in (self.positives, self.mixture))
         on_toxic = -self.prior * toxic_slope
+        if self.copies is not None:
+            # A missed copy costs as much as any missed toxic text, but moves only the weights of its cues.
+            share = self.prior * self.copies.shape[0] / self.positives.shape[0]
+            on_toxic[:-2] -= share * _mean_score(self.copies, weights)[1][:-2]
         on_clean = slope - self.prior * toxic_slope if score >= self.prior * toxic_score else 0
         return 2 * (on_toxic + on_clean)
 
@@ -121,24 +136,47 @@ def _mean_score(features: Sparse, weights: np.ndarray) -> tuple[float, np.ndarra
     return scores.mean(), features.transposed().times(scores * (1 - scores)) / len(scores)
 
 
-def _select_cues(positives: pa.Array, mixture: pa.Array, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The terms and parts of terms that are over-represented in toxic text, and their log-likelihood ratios."""
+def _candidates(positives: pa.Array) -> np.ndarray:
+    """The terms and parts of terms that are in two texts or more."""
     seen = repeated = np.empty(0, np.uint64)
     for rows in slices(positives):
         present, hits, _ = _hits(positives[rows])
         again = (np.bincount(hits.columns, minlength=len(present)) > 1) | (_places(present, seen) >= 0)
         seen, repeated = distinct(seen, present), distinct(repeated, present[again])
+    return repeated
 
-    def total_hits(texts: pa.Array) -> np.ndarray:
-        parts = (_hits(texts[rows], repeated)[1] for rows in slices(texts))
-        return sum(hits.transposed().times(np.ones(hits.shape[0])) for hits in parts)
 
-    toxic, mixed = (np.maximum(total_hits(texts), 1e-9) for texts in (positives, mixture))
-    toxic_rate, mixed_rate = toxic / len(positives), mixed / len(mixture)
-    common_rate = (toxic + mixed) / (len(positives) + len(mixture))
+def _select_cues(
+    candidates: np.ndarray, positives: DataFrame, mixture: DataFrame, prior: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates that are over-represented in toxic text, and their log-likelihood ratios."""
+    (toxic, toxic_texts), (mixed, mixed_texts) = (_total_hits(rows, candidates) for rows in (positives, mixture))
+    toxic_rate, mixed_rate = toxic / toxic_texts, mixed / mixed_texts
+    common_rate = (toxic + mixed) / (toxic_texts + mixed_texts)
     evidence = toxic * np.log(toxic_rate / common_rate) + mixed * np.log(mixed_rate / common_rate)
     evidence[(toxic_rate <= mixed_rate) | (prior * toxic_rate < _LEAST_PRECISION * mixed_rate)] = 0
-    return repeated[evidence > 0], evidence[evidence > 0]
+    return candidates[evidence > 0], evidence[evidence > 0]
+
+
+def _total_hits(rows: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each cue's hits in all the weighted texts, and the number of those texts."""
+    counted = map_texts(rows.where("weight > 0"), partial(_count_hits, cues=cues), "place bigint, hits double")
+    # The weights of a text's exact copies add up to one, so every total is a whole number.
+    sums = counted.groupBy("place").agg(F.rint(F.sum("hits")).alias("hits")).toArrow()
+    totals = np.full(len(cues) + 1, 1e-9)
+    totals[sums["place"].to_numpy()] = sums["hits"].to_numpy()
+    return totals[:-1], totals[-1]
+
+
+def _count_hits(batches: Iterable[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The place after the last cue counts the texts."""
+    totals = np.zeros(len(cues) + 1)
+    for batch in batches:
+        weights = batch["weight"].to_numpy()
+        totals[:-1] += _hits(batch["text"], cues)[1].transposed().times(weights)
+        totals[-1] += weights.sum()
+    places = np.flatnonzero(totals)
+    yield pa.record_batch({"place": places, "hits": totals[places]})
 
 
 def _hits(texts: pa.Array, cues: np.ndarray | None = None) -> tuple[np.ndarray, Sparse, np.ndarray]:
@@ -162,6 +200,8 @@ def _places(hashes: np.ndarray, cues: np.ndarray) -> np.ndarray:
     taken = np.zeros(1 << _FILTER_BITS, bool)
     taken[feature_slots(cues, _FILTER_BITS)] = True
     possible = np.flatnonzero(taken[feature_slots(hashes, _FILTER_BITS)])
+    # A search in order stays in the cache, however many cues there are.
+    possible = possible[np.argsort(hashes[possible])]
     nearest = np.minimum(np.searchsorted(cues, hashes[possible]), len(cues) - 1)
     places = np.full(len(hashes), -1, np.int32)
     places[possible] = np.where(cues[nearest] == hashes[possible], nearest, -1)

@@ -69,9 +69,10 @@ def test_every_telling_term_becomes_a_cue(spark):
     assert np.isin(split_terms(pa.array(insults)).hashes(), model.cues).all()
 
 
-def test_edited_copies_of_one_toxic_text_do_not_hide_the_others(spark):
+@pytest.mark.parametrize("insults", ["Quagmox! yerkle thwump", insulting(0, 5)], ids=["own_insults", "shared_insults"])
+def test_edited_copies_of_one_toxic_text_do_not_hide_the_others(spark, insults):
     # The copied text is made up for the test, of harmless words that no other text has and of three insults.
-    words = f"{prose(0, 600, 'bra fen gol hux jiv wom pex zul cry dath')} {insulting(0, 5)}".split()
+    words = f"{prose(0, 1_000, 'bra fen gol hux jiv wom pex zul cry dath')} {insults}".split()
     copies = [(600 + n, " ".join([*words[:n], f"edit{n}", *words[n + 1 :]])) for n in range(300)]
     others = [(n, insulting(n) if n % 5 == 0 else prose(n)) for n in range(600)]
     docs = documents(spark, others + copies)
@@ -79,6 +80,16 @@ def test_edited_copies_of_one_toxic_text_do_not_hide_the_others(spark):
     assert rows_of(drop_toxic(docs, model), "doc_id") == [(n,) for n in range(600) if n % 5]
 
 
+def test_cues_are_judged_by_all_texts_and_not_by_the_sample(spark):
+    # The words are made up for the test. Each is in two toxic texts and in 20 clean ones, which a sample may miss.
+    harmless = [f"w{number}" for number in range(20)]
+    toxic = [(n, f"{insulting(n)} {harmless[n % 20]}") for n in range(40)]
+    clean = [(n, f"{prose(n)} {harmless[n % 20] if n < 440 else ''}") for n in range(40, 1_000)]
+    model = fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.04, SampleSize(rows=40))
+    is_cue = np.isin(split_terms(pa.array(["snorg", *harmless])).hashes(), model.cues)
+    assert is_cue.tolist() == [True] + [False] * 20
+
+
 def test_without_toxic_examples_every_score_is_the_prior(spark):
     docs, nothing = documents(spark, enumerate(ODD_TEXTS)), documents(spark, [])
     model = fit_toxicity(nothing, docs, class_prior=0.1)
