@@ -42,7 +42,8 @@ def _bands(texts: pa.Array) -> pa.Array:
     trigrams, _ = terms.shingles(terms.hashes(), 3)
     filled = np.flatnonzero(terms.counts)
     bands = np.tile(_BAND_FACTORS[:, 0], (len(texts), 1))
-    for band, factors in zip(bands.T, _BAND_FACTORS):
-        for factor in factors:
-            band[filled] = scrambled(band[filled] + np.minimum.reduceat(trigrams * factor, terms.bounds[filled]))
+    starts, products = terms.bounds[filled], np.empty_like(trigrams)
+    for factors in _BAND_FACTORS.T:
+        least = [np.minimum.reduceat(np.multiply(trigrams, factor, out=products), starts) for factor in factors]
+        bands[filled] = scrambled(bands[filled] + np.stack(least, axis=1))
     return list_array(bands.ravel().view(np.int64), _BANDS * np.arange(len(texts) + 1))

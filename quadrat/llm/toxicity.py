@@ -16,22 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import bounds_of, count_pairs, distinct, ranges, slices
+from quadrat.llm.arrays import distinct, slices
 from quadrat.llm.copies import copy_weights, weighted_texts
 from quadrat.llm.corpus import SampleSize, map_texts, per_text, text_of, training_sample
+from quadrat.llm.cues import CueFinder, possible_cues
 from quadrat.llm.linear import Sparse, descend, sigmoid
-from quadrat.llm.words import feature_slots, split_terms
+from quadrat.llm.words import split_terms
 from quadrat.plans.lineage import scratch
 
-# Parts of words let a cue cover the inflections and compounds of a stem.
-_GRAM_BYTES = (5, 6, 7, 8)
-# A cue counts once for each different term that holds it, up to this.
-_MOST_HITS = 4
 # A cue must be in two toxic texts, and at least this share of its hits must be expected in toxic ones.
 _LEAST_PRECISION = 0.4
 _EDITED_PART = 8
 _TYPICAL_TERMS = 200
-_FILTER_BITS = 22
 
 
 class ToxicityModel(NamedTuple):
@@ -42,7 +38,19 @@ class ToxicityModel(NamedTuple):
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """From 0 to 1, for a slice of texts."""
-        return pa.array(sigmoid(_features(texts, self.cues).times(self.weights)))
+        return _Scorer(self).scores(texts)
+
+
+class _Scorer:
+    """Scores all slices of a task with one finder, which is made in that task."""
+
+    def __init__(self, model: ToxicityModel):
+        self._model = model
+        self._finder = None
+
+    def scores(self, texts: pa.Array) -> pa.Array:
+        self._finder = self._finder or CueFinder(self._model.cues)
+        return pa.array(sigmoid(_features(texts, self._finder).times(self._model.weights)))
 
 
 def fit_toxicity(
@@ -78,8 +86,9 @@ def fit_toxicity(
 
     # A weight costs as much as a fraction of one missed toxic text, and the more the weaker its cue's evidence.
     cost = np.concatenate([evidence**-0.5, [0.05, 0]]) * prior / len(positives)
-    copied = _features(edited, cues) if len(edited) else None
-    risk = _Risk(_features(positives, cues), _features(mixture, cues), prior, copied)
+    finder = CueFinder(cues)
+    copied = _features(edited, finder) if len(edited) else None
+    risk = _Risk(_features(positives, finder), _features(mixture, finder), prior, copied)
     start = np.append(np.zeros(len(cues)), _untrained(prior).weights)
     least = np.append(np.zeros(len(cues) + 1), -np.inf)
     return ToxicityModel(cues, descend(lambda weights: risk.gradient(weights) + cost, start, 300, 0.15, least))
@@ -91,12 +100,12 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text scores as an empty one, by the bias alone. Equal texts score equally, every row stays whatever its
     other columns hold, and no rows give no rows.
     """
-    return docs.withColumn("toxicity", per_text(model.scores, "double")(text_of()))
+    return docs.withColumn("toxicity", per_text(_Scorer(model).scores, "double")(text_of()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The rows, unchanged, that ``with_toxicity`` would score below the threshold."""
-    return docs.where(per_text(model.scores, "double")(text_of()) < threshold)
+    return docs.where(per_text(_Scorer(model).scores, "double")(text_of()) < threshold)
 
 
 def _uncertain(prior: float) -> float:
@@ -140,9 +149,11 @@ def _candidates(positives: pa.Array) -> np.ndarray:
     """The terms and parts of terms that are in two texts or more."""
     seen = repeated = np.empty(0, np.uint64)
     for rows in slices(positives):
-        present, hits, _ = _hits(positives[rows])
-        again = (np.bincount(hits.columns, minlength=len(present)) > 1) | (_places(present, seen) >= 0)
-        seen, repeated = distinct(seen, present), distinct(repeated, present[again])
+        terms = split_terms(positives[rows])
+        present = possible_cues(terms)
+        holders = np.bincount(CueFinder(present).hits(terms)[0].columns, minlength=len(present))
+        repeated = distinct(repeated, present[holders > 1], np.intersect1d(seen, present, assume_unique=True))
+        seen = distinct(seen, present)
     return repeated
 
 
@@ -170,48 +181,19 @@ def _total_hits(rows: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, float]:
 
 def _count_hits(batches: Iterable[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The place after the last cue counts the texts."""
-    totals = np.zeros(len(cues) + 1)
+    finder, totals = CueFinder(cues), np.zeros(len(cues) + 1)
     for batch in batches:
         weights = batch["weight"].to_numpy()
-        totals[:-1] += _hits(batch["text"], cues)[1].transposed().times(weights)
+        finder.add_hits(totals, batch["text"], weights)
         totals[-1] += weights.sum()
     places = np.flatnonzero(totals)
     yield pa.record_batch({"place": places, "hits": totals[places]})
 
 
-def _hits(texts: pa.Array, cues: np.ndarray | None = None) -> tuple[np.ndarray, Sparse, np.ndarray]:
-    """The cues, by default all that occur; their hits in each text; and each text's number of different terms."""
-    terms = split_terms(texts)
-    owners, hashes = terms.character_grams(_GRAM_BYTES, whole_words=True)
-    cues = distinct(hashes) if cues is None else cues
-    places = _places(hashes, cues)
-    owners, places, _ = count_pairs(owners[places >= 0], places[places >= 0])
-    cue_counts = np.bincount(owners, minlength=len(terms.vocabulary))
-
-    rows, used, _ = terms.bags()
-    held = places[ranges(bounds_of(cue_counts)[used], cue_counts[used])]
-    hit_rows, hit_cues, hits = count_pairs(np.repeat(rows, cue_counts[used]), held)
-    matrix = Sparse(hit_rows, hit_cues, np.minimum(hits, _MOST_HITS), (len(texts), len(cues)))
-    return cues, matrix, np.bincount(rows, minlength=len(texts))
-
-
-def _places(hashes: np.ndarray, cues: np.ndarray) -> np.ndarray:
-    """Where each hash is among the sorted cues, or -1. A table of their leading bits spares most the search."""
-    taken = np.zeros(1 << _FILTER_BITS, bool)
-    taken[feature_slots(cues, _FILTER_BITS)] = True
-    possible = np.flatnonzero(taken[feature_slots(hashes, _FILTER_BITS)])
-    # A search in order stays in the cache, however many cues there are.
-    possible = possible[np.argsort(hashes[possible])]
-    nearest = np.minimum(np.searchsorted(cues, hashes[possible]), len(cues) - 1)
-    places = np.full(len(hashes), -1, np.int32)
-    places[possible] = np.where(cues[nearest] == hashes[possible], nearest, -1)
-    return places
-
-
-def _features(texts: pa.Array, cues: np.ndarray) -> Sparse:
-    entries = []
+def _features(texts: pa.Array, finder: CueFinder) -> Sparse:
+    entries, cues = [], finder.cues
     for part in slices(texts):
-        _, hits, lengths = _hits(texts[part], cues)
+        hits, lengths = finder.hits(split_terms(texts[part]))
         rows = np.arange(part.start, part.stop)
         entries.append((rows[hits.rows], hits.columns, hits.values))
         entries.append((rows, np.full(len(rows), len(cues)), -np.log1p(lengths / _TYPICAL_TERMS)))

@@ -10,9 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from quadrat.llm.arrays import bounds_of, byte_grams, bytes_of, count_pairs, owners_of, ranges, scrambled
+from quadrat.llm.arrays import binary_array, bounds_of, byte_grams, bytes_of, count_pairs, owners_of, scrambled
 
-_BETWEEN_TERMS = r"[^\pL\pM\pN]+"
+# Whatever parts terms becomes a space. A table does that for ASCII, which leaves the slower pattern few matches.
+_ASCII_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_BETWEEN_TERMS = r"[^\pL\pM\pN ]+"
 
 
 class Words(NamedTuple):
@@ -64,12 +66,10 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array, lower_case: bool = True) -> Words:
     """Terms are the runs of letters and digits of any script."""
-    words = split_words(texts)
-    parts = _words_of(pc.split_pattern_regex(words.vocabulary, _BETWEEN_TERMS))
-    sizes = parts.counts[words.index]
-    index = parts.index[ranges(parts.bounds[words.index], sizes)]
-    terms = Words(parts.vocabulary, index, bounds_of(sizes)[words.bounds])
-    return lower_cased(terms) if lower_case else terms
+    data, bounds = bytes_of(texts)
+    spaced = binary_array(np.frombuffer(data.tobytes().translate(_ASCII_TO_SPACES), np.uint8), bounds)
+    spaced = pc.replace_substring_regex(spaced.view(pa.string()), _BETWEEN_TERMS, " ")
+    return split_words(pc.utf8_lower(spaced) if lower_case else spaced)
 
 
 def lower_cased(words: Words) -> Words:
