@@ -25,6 +25,13 @@ def whole_bucket(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch | None:
     return pa.concat_batches(filled) if filled else None
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers live on, and would carry it into every later job."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the heap that numpy uses too.
+    pa.system_memory_pool().release_unused()
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, end to end, and their bounds."""
     wide = texts.cast(pa.large_binary())

@@ -24,7 +24,8 @@ _BAND_FACTORS = (scrambled(np.arange(1, 4 * _BANDS + 1)) | np.uint64(1)).reshape
 def copy_weights(rows: DataFrame) -> DataFrame:
     """The ``digest`` of each ``text`` whose rows do not count in full, and the ``weight`` of each such row."""
     banded = rows.select(F.xxhash64("text").alias("digest"), per_text(_bands, "array<bigint>")("text").alias("bands"))
-    members = banded.select("digest", F.explode("bands").alias("band"))
+    # A plain explode first filters out empty lists, for which a second Python worker would compute all bands again.
+    members = banded.select("digest", F.explode_outer("bands").alias("band"))
     led = members.groupBy("band").agg(F.min("digest").alias("digest")).selectExpr("digest", "1 AS led", "0 AS copies")
     copies = rows.selectExpr("xxhash64(text) AS digest", "0 AS led", "1 AS copies")
     weight = F.when(F.sum("led") == _BANDS, 1 / F.sum("copies")).otherwise(0.0)

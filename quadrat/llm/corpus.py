@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import slices
+from quadrat.llm.arrays import release_memory, slices
 from quadrat.plans.frames import shuffle_tasks, small_table
 from quadrat.settings import Setting
 
@@ -62,7 +62,8 @@ def map_texts(rows: DataFrame, compute: Callable[..., Iterator[pa.RecordBatch]],
     _limit_arrow_batches(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return compute(batch[part] for batch in batches for part in slices(batch["text"]))
+        yield from compute(batch[part] for batch in batches for part in slices(batch["text"]))
+        release_memory()
 
     return rows.mapInArrow(in_slices, returns)
 
@@ -91,7 +92,9 @@ def training_sample(rows: DataFrame, size: SampleSize) -> pa.Table:
     totals = accumulate(row.bytes for row in drawn)
     lots = [(row.lot,) for row, total in zip(drawn, totals) if total <= size.text_bytes]
     chosen = lotted.join(F.broadcast(small_table(rows.sparkSession, lots, "lot bigint")), "lot", "left_semi")
-    return chosen.distinct().toArrow().sort_by("lot").drop_columns("lot")
+    sample = chosen.distinct().toArrow().sort_by("lot").drop_columns("lot")
+    release_memory()
+    return sample
 
 
 def _limit_arrow_batches(spark: SparkSession) -> None:

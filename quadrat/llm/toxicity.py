@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.arrays import distinct, slices
+from quadrat.llm.arrays import distinct, release_memory, slices
 from quadrat.llm.copies import copy_weights, weighted_texts
 from quadrat.llm.corpus import SampleSize, map_texts, per_text, text_of, training_sample
 from quadrat.llm.cues import CueFinder, possible_cues
@@ -84,6 +84,7 @@ def fit_toxicity(
         edited = training_sample(toxic.where("weight = 0").select("text"), smaller)["text"].combine_chunks()
         cues, evidence = _select_cues(_candidates(pa.concat_arrays([positives, edited])), toxic, unlabelled, prior)
 
+    release_memory()
     # A weight costs as much as a fraction of one missed toxic text, and the more the weaker its cue's evidence.
     cost = np.concatenate([evidence**-0.5, [0.05, 0]]) * prior / len(positives)
     finder = CueFinder(cues)

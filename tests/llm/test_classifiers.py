@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrat.llm import queries
+from quadrat.llm.copies import copy_weights
 from quadrat.llm.corpus import SampleSize, training_sample
 from quadrat.llm.quality import fit_quality, with_quality
 from quadrat.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
@@ -18,7 +20,7 @@ from quadrat.llm.words import split_terms
 from quadrat.plans.frames import small_table
 from tests.llm.brute_force import quality_signals
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_column
-from tests.support import rows_of, sample_data
+from tests.support import plan_of, rows_of, sample_data
 
 SIGNALS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -37,6 +39,13 @@ def test_a_training_sample_keeps_both_limits_and_ignores_copies_and_order(spark)
     assert 400 < sum(map(len, training_sample(docs, SampleSize(text_bytes=500))["text"].to_pylist())) <= 500
 
 
+def test_finding_copies_takes_one_python_worker_per_task(spark):
+    texts = [prose(1), prose(1), prose(2, 200), f"{prose(2, 200)} edited", prose(3), ""]
+    weights = copy_weights(documents(spark, enumerate(texts)))
+    assert len(re.findall(r"^\(\d+\) \w*(?:Python|Arrow)", plan_of(weights), re.MULTILINE)) == 1
+    assert rows_of(weights, "weight") == [(0.0,), (0.5,)]
+
+
 def test_toxicity_is_accurate_on_held_out_labels_and_does_not_depend_on_them(spark, tmp_path):
     source, labels = sample_data("sf0.01"), sample_column("labels", "doc_id", "toxic", "sf0.01")
     scores = rows_of(queries.toxicity_scores(spark, source))
