@@ -1,14 +1,18 @@
-"""Decide from measured sizes, never from estimates, whether a DataFrame may be broadcast."""
+"""Decide from measured sizes, never from estimates, whether a DataFrame may be broadcast and how many tasks it needs."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from quadrat.settings import BROADCAST_BYTES
+from quadrat.plans.frames import fan_out_tasks
+from quadrat.settings import BROADCAST_BYTES, ROWS_PER_SLICE
 
 _FIELD_BYTES = 8
+_HASHED_ROWS_PER_TASK = 300_000
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -26,3 +30,10 @@ def row_bytes(rows: DataFrame) -> Column:
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Measure the rows in one pass, and say whether that many copies of them are within the broadcast limit."""
     return copies * (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= BROADCAST_BYTES.of(rows)
+
+
+def tasks_to_hold(rows: DataFrame) -> int:
+    """Count narrow rows, and say how many tasks use the cluster and can each keep their share in a hash table."""
+    count = rows.count()
+    worthwhile = min(fan_out_tasks(rows), math.ceil(count / ROWS_PER_SLICE.of(rows)))
+    return max(1, worthwhile, math.ceil(count / _HASHED_ROWS_PER_TASK))

@@ -22,6 +22,7 @@ SLICES_PER_TASK = 4
 CROWDS_PER_SLICE = 4
 # This bounds the broadcast table of hot keys. Any further key holds a negligible share and is joined unsalted.
 MAX_HOT_KEYS = 100_000
+SALTS = ("_slice", "_task")
 
 Join = Callable[..., DataFrame]
 """Called like ``balanced_join``."""
@@ -51,13 +52,21 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     known = small_table(left.sparkSession, [], left.select(*keys).schema.toDDL()) if left.isStreaming else left
-    slices = checkpointed(_hot_key_slices(known, right, keys, split_right=how == "inner"))
+    tasks = shuffle_tasks(left)
+    slices = checkpointed(_hot_key_slices(known, right, keys, tasks, split_right=how == "inner"))
     if slices.isEmpty():
         return merge_join(left, right, keys, how)
-    salts = ["_slice", "_task"]
-    salted_left = _salt(left, slices, keys, own="left", other="right")
-    salted_right = _salt(right, slices, keys, own="right", other="left")
-    return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
+    salted_left = _salt(left, slices, keys, tasks, own="left", other="right")
+    salted_right = _salt(right, slices, keys, tasks, own="right", other="left")
+    return salted_left.join(salted_right.hint("merge"), [*keys, *SALTS], how).drop(*SALTS)
+
+
+def salted_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The shuffle of an inner ``salted_join``. Joining on the keys, the ``SALTS`` and any more then needs no other."""
+    # Only keys with more than one slice's share are cut, which are a few per task.
+    cut = _hot_key_slices(left, right, keys, tasks, split_right=True).where("_left_slices * _right_slices > 1")
+    slices = small_table(left.sparkSession, cut.collect(), cut.schema.toDDL())
+    return _salt(left, slices, keys, tasks, "left", "right"), _salt(right, slices, keys, tasks, "right", "left")
 
 
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -86,7 +95,7 @@ def deal_out_crowds(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     return quiet.unionByName(busy.repartition(fan_out_tasks(rows)))
 
 
-def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool) -> DataFrame:
+def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int, split_right: bool) -> DataFrame:
     """Into how many slices to cut each side of the hottest keys. The sample steers balance only, not results."""
     rows_per_slice = ROWS_PER_SLICE.of(left)
     rate = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
@@ -107,7 +116,7 @@ def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], spli
     )
     # Slices cost copies, so a key gets no more of them than its share of the pairs, or of the rows, calls for.
     share = "greatest(_work / sum(_work) OVER (), (_left + _right) / sum(_left + _right) OVER ())"
-    budgeted = hottest.selectExpr("*", f"{SLICES_PER_TASK * shuffle_tasks(left)} * {share} AS _budget")
+    budgeted = hottest.selectExpr("*", f"{SLICES_PER_TASK * tasks} * {share} AS _budget")
     slices = [
         f"int(ceil(least(_{side}, _{side} * sqrt(_budget / _work), _budget))) AS _{side}_slices"
         for side in ("left", "right")
@@ -115,9 +124,8 @@ def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], spli
     return budgeted.selectExpr(*keys, *slices)
 
 
-def _salt(rows: DataFrame, slices: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+def _salt(rows: DataFrame, slices: DataFrame, keys: Sequence[str], tasks: int, own: str, other: str) -> DataFrame:
     """Send a key's slices to consecutive tasks. Hashed, they would collide, or be merged again for their few bytes."""
-    tasks = shuffle_tasks(rows)
     lot = F.hash(F.spark_partition_id(), *rows.columns)
     salted = (
         rows.join(F.broadcast(slices), list(keys), "left")

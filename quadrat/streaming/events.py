@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, plus_seconds
 from quadrat.plans.frames import small_table
-from quadrat.plans.skew import balanced_join
+from quadrat.plans.sizing import fits_broadcast, tasks_to_hold
+from quadrat.plans.skew import broadcast_join
 from quadrat.sources.folders import subfolders
 from quadrat.sources.sinks import write_partitions
 from quadrat.sources.versioned import VersionedTables
@@ -48,7 +49,7 @@ class EventLog:
         first, last = (F.floor((F.col("t") + shift) / SECONDS_PER_HOUR) for shift in (-margin_seconds, margin_seconds))
         hours = [hour for (hour,) in events.select(F.explode(F.sequence(first, last))).distinct().collect()]
         earlier = self._read(hours, like=events).where(F.col("batch") < batch).drop("batch")
-        fresh = events.subtract(balanced_join(earlier, events, events.columns))
+        fresh = _unseen(events, earlier)
         times = {"hour": F.floor(F.col("t") / SECONDS_PER_HOUR), "day": day_of("t"), "batch": F.lit(batch)}
         write_partitions(fresh.withColumns(times), self.path, ["day", "batch"])
         return self._read(hours, like=events).withColumn("is_new", F.col("batch") == batch).drop("batch")
@@ -96,6 +97,15 @@ class DailyTable:
         return self._manifest().progress() or {"batch": -1, "slots": {}}
 
 
+def _unseen(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct events that equal no earlier one, in one shuffle. As in a join, a null equals nothing."""
+    columns = events.columns
+    known = broadcast_join(earlier, events, columns, "left_semi") if fits_broadcast(events) else earlier.dropna()
+    both = events.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
+    grouped = both.repartition(tasks_to_hold(both), *columns).groupBy(*columns)
+    return grouped.agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
+
+
 def _read_folders(spark: SparkSession, table: str, folders: Collection[str], schema: str) -> DataFrame:
     if not folders:
         return small_table(spark, [], schema)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrat.functions.clock import epoch_seconds
-from quadrat.functions.geometry import AS_CENTER, PLANE, SPACE_TIME, center_distance, circle_box
+from quadrat.functions.geometry import PLANE
+from quadrat.operators.following import new_following_pairs
 from quadrat.operators.grid import Grid, clip_to_grid
-from quadrat.operators.joins import box_join
 from quadrat.operators.parsing import timed_dropoffs, timed_pickups
 from quadrat.streaming.events import EventLog, is_timely
 from quadrat.streaming.job import StreamJob
@@ -55,19 +55,7 @@ class DropoffPickupMatches(StreamJob):
         return timely.select("trip_id", F.lit(is_pickup).alias("is_pickup"), *PLANE, second.alias("t"))
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
-        events = self._log.append(arrivals, batch, self._max_wait)
-        after_dropoffs = self._pairs(events.where("is_new AND NOT is_pickup"), events.where("is_pickup"), 0)
-        old_dropoffs = events.where("NOT is_new AND NOT is_pickup")
-        before_pickups = self._pairs(events.where("is_new AND is_pickup"), old_dropoffs, -self._max_wait)
-        matches = after_dropoffs.selectExpr(
-            "own_id AS dropoff_trip_id", "trip_id AS pickup_trip_id", "t - own_t AS wait_seconds", "distance"
-        ).union(before_pickups.selectExpr("trip_id", "own_id", "own_t - t", "distance"))
-        self._save_batch(matches, "matches", batch)
-
-    def _pairs(self, new: DataFrame, others: DataFrame, from_seconds: int) -> DataFrame:
-        """Each new event with the others close by in the one wait that starts ``from_seconds`` after it."""
-        start = F.col("own_t") + from_seconds
-        reaches = new.selectExpr("trip_id AS own_id", "t AS own_t", *PLANE).withColumnsRenamed(AS_CENTER)
-        reaches = reaches.withColumns({**circle_box(self._distance), "min_t": start, "max_t": start + self._max_wait})
-        pairs = box_join(reaches, others, SPACE_TIME).withColumn("distance", center_distance())
-        return pairs.where((F.col("distance") <= self._distance) & (F.col("trip_id") != F.col("own_id")))
+        events = self._log.append(arrivals, batch, self._max_wait).withColumnRenamed("trip_id", "id")
+        dropoffs, pickups = events.where("NOT is_pickup"), events.where("is_pickup")
+        pairs = new_following_pairs(dropoffs, pickups, self._distance, self._max_wait).where("earlier_id <> later_id")
+        self._save_batch(pairs.toDF("dropoff_trip_id", "pickup_trip_id", "wait_seconds", "distance"), "matches", batch)

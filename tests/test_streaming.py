@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from quadrat.streaming.matches import DropoffPickupMatches
 from quadrat.streaming.sources import arriving_lines, arriving_table
 from quadrat.streaming.spells import BusySpells
 from quadrat.streaming.windows import CellWindows
-from tests.support import arrow_table, intermediate_folders, raw_table, rows_of, trip
+from tests.support import arrow_table, intermediate_folders, raw_table, recorded_plans, rows_of, trip
 
 # Clocks in the session's time zone skip the hour that starts here.
 START = datetime(2012, 3, 11, 2)
@@ -184,3 +185,15 @@ def test_a_held_up_pickup_is_matched_without_rewriting_earlier_events(spark, tmp
     assert feed(job, [dropoff, pickup(2, 0), pickup(3, 9 * DAY)], [pickup(4, 20)]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "events")), "batch", "trip_id") == [(0, 1), (0, 2), (0, 3), (1, 4)]
     assert rows_of(spark.read.parquet(str(tmp_path / "matches")), "batch", "pickup_trip_id") == [(0, 2), (1, 4)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_large_batch_is_shuffled_once_for_the_log_and_once_per_side_for_the_matches(spark, tmp_path):
+    end = {"dropoff_time": str(at(30)), "dropoff_point": "(-73.985,40.755)"}
+    trips = [pickup(n, n, received=100, **end) for n in range(60)]
+    job = DropoffPickupMatches(spark, str(tmp_path))
+    with recorded_plans(spark) as plans:
+        feed(job, trips[::2], trips)
+    assert max(len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) for plan in plans) == 2
+    expected = [(one, other) for one in range(60) for other in range(30, 60) if one != other]
+    assert rows_of(job.matches(), "dropoff_trip_id", "pickup_trip_id") == expected
