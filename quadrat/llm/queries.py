@@ -15,7 +15,7 @@ from quadrat.llm.mixing import mix_sources, with_profile
 from quadrat.llm.packing import pack_pieces
 from quadrat.llm.quality import fit_quality, with_quality
 from quadrat.llm.sanitising import sanitise
-from quadrat.llm.suffix_dedup import remove_repeated_passages
+from quadrat.llm.suffix_dedup import find_repeated_words, remove_repeated_passages
 from quadrat.llm.tokens import token_pieces
 from quadrat.llm.top_k import fixed_point_vectors, top_inner_products
 from quadrat.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
@@ -98,14 +98,20 @@ def nearest_embeddings(spark: SparkSession, folder: str, query_every: int = 100)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return remove_repeated_passages(read_table(spark, folder, "documents")).selectExpr(
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words in repeats of over 50 words, including those with too few bytes to be removed.
+    """
+    docs = read_table(spark, folder, "documents")
+    words = find_repeated_words(docs).groupBy("doc_id").agg(F.expr("sum(end - start) AS n_repeated_words"))
+    removals = remove_repeated_passages(docs).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return removals.join(words.hint("shuffle_hash"), "doc_id", "left").fillna({"n_repeated_words": 0})
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

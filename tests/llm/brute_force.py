@@ -51,6 +51,20 @@ def repeated_passages(texts: Texts, width: int = 400) -> list[tuple]:
     return result
 
 
+def repeated_words(texts: Texts, length: int = 51) -> list[tuple[int, int, int]]:
+    """Per maximal span of words in repeated runs: its document, start and end."""
+    split = {doc_id: tuple((text or "").encode().split()) for doc_id, text in texts.items()}
+    counts = Counter(words[at : at + length] for words in split.values() for at in range(len(words) - length + 1))
+    result = []
+    for doc_id, words in sorted(split.items()):
+        covered = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if counts[words[at : at + length]] > 1:
+                covered[at : at + length] = b"\x01" * length
+        result += [(doc_id, *run.span()) for run in re.finditer(b"\x01+", covered)]
+    return result
+
+
 def quality_signals(text: str | None) -> tuple:
     """Words, their characters, symbols, repeated lines, words in repeated windows, and whether the rules fail it."""
     text = text or ""

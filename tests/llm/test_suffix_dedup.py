@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from quadrat.llm.queries import repeated_passages
 from quadrat.llm.string_sort import sort_strings
-from quadrat.llm.suffix_dedup import remove_repeated_passages
+from quadrat.llm.suffix_dedup import find_repeated_words, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_column
 from tests.support import rows_of, sample_data
@@ -33,13 +33,26 @@ def test_multikey_quicksort_gives_the_order_and_the_common_prefixes(strings):
 
 
 def test_the_sample_report_equals_brute_force(spark):
+    texts = sample_column("documents", "doc_id", "text")
+    words = dict.fromkeys(texts, 0)
+    for doc_id, start, end in brute_force.repeated_words(texts):
+        words[doc_id] += end - start
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force.repeated_passages(sample_column("documents", "doc_id", "text"))
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words[doc_id])
+        for doc_id, size, spans, kept in brute_force.repeated_passages(texts)
     ]
     assert rows_of(repeated_passages(spark, sample_data("sf0.001"))) == expected
 
 
+def test_a_repeat_of_over_fifty_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, fifty = prose(1, 51), prose(2, 50)
+    assert len(over) < 400
+    texts = [f"one {over} two", over.replace(" ", "\n"), f"three {fifty} four", fifty, prose(3, 500)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = rows_of(repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_repeated_words")
+    assert report == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
 @pytest.mark.usefixtures("small_buckets")
 @pytest.mark.parametrize("width", [3, 40])
 def test_repeats_are_found_across_bucket_boundaries(spark, width):
@@ -62,3 +75,27 @@ def test_the_length_limit_document_ends_overlaps_and_odd_rows(spark):
 
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+@pytest.mark.usefixtures("small_buckets")
+@pytest.mark.parametrize("length", [1, 12])
+def test_repeated_words_are_found_across_bucket_boundaries(spark, length):
+    chance = random.Random(length)
+    parts = [prose(size, size, "a é") for size in (2, 5, 10, 11, 12, 13, 30)]
+    texts = {n: " ".join(f"{chance.choice(parts)} {chance.randrange(900)}" for _ in range(6)) for n in range(100)}
+    assert rows_of(find_repeated_words(documents(spark, texts), length)) == brute_force.repeated_words(texts, length)
+
+
+def test_repeated_words_at_document_ends_in_overlaps_and_in_odd_rows(spark):
+    first, second, halves = prose(1, 51), prose(2, 51), prose(3, 80).split()
+    texts = [f"{first}\t {second}", first, second, *map(" ".join, (halves[:40], halves[40:], halves))]
+    texts = dict(enumerate([*texts, "x " * 52, "y " * 51, *ODD_TEXTS, f"{prose(4, 32_750)} {first} " + "ha " * 40_000]))
+    rows = [*texts.items(), (5, texts[5]), (1, None), (None, texts[5])]
+    result = rows_of(find_repeated_words(documents(spark, rows, "lone", "start", "span")))
+    assert result == brute_force.repeated_words(texts)
+    assert result[:-1] == [(0, 0, 102), (1, 0, 51), (2, 0, 51), (6, 0, 52)]
+
+
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: " "}])
+def test_no_words_give_no_spans(spark, texts):
+    assert find_repeated_words(documents(spark, texts)).collect() == []
