stream_dropoff_pickup_matches: read logged events twice, not six times

Symptom: Each batch read the events it had just logged six times, from many small files, and was broadcast whole to filter a few earlier rows.
Evidence: On 1.8 million trips, 31.9 million rows were read in 58 stages and 1,198 tasks; count, hot-tile sample and join each scanned both sides' rows once per side, and the broadcast took 197 MB.
Fix: The log is cut into files by side and time, so each side skips the other's files; counts taken while appending size the join; a batch is broadcast only against a larger log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1565 -> 1156 s, shuffle 2.00 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 6.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6767 -> 5133 s, shuffle 12.24 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 62.82 -> 41.44 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 235 -> 503 MB; with hot keys, at 1 GB of input CPU 1550 -> 1234 s, shuffle 2.00 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 6.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -20,10 +20,13 @@ _TILE_BITS = 4
 _LEAST_CELL = 1e-7
 
 
-def new_following_pairs(earlier: DataFrame, later: DataFrame, distance: float, max_wait: int) -> DataFrame:
+def new_following_pairs(
+    earlier: DataFrame, later: DataFrame, distance: float, max_wait: int, count: int | None = None
+) -> DataFrame:
     """``earlier_id, later_id, wait, distance`` of the events within ``distance``, and 0 to ``max_wait`` seconds apart.
 
     Both sides have ``id, x, y, t, is_new``, and are read more than once. Two events that are not new never meet.
+    Giving the ``count`` of both together, or an upper bound of it, saves one pass.
     """
     side = max(2 * distance, _LEAST_CELL)
     sizes = dict(zip(SPACE_TIME, (side, side, max(max_wait, 1))))
@@ -35,7 +38,7 @@ def new_following_pairs(earlier: DataFrame, later: DataFrame, distance: float, m
     tiles = F.array_distinct(F.array(*[_tile(*corner) for corner in product(*ends.values())]))
     probes = earlier.selectExpr("id AS earlier_id", "x AS center_x", "y AS center_y", "t AS start", "is_new")
     listed = later.select(F.col("id").alias("later_id"), *SPACE_TIME, "is_new", _tile(*cells.values()).alias("tile"))
-    tasks = tasks_to_hold(earlier.select("id").union(later.select("id")))
+    tasks = tasks_to_hold(earlier.select("id").union(later.select("id")), count)
     probes, listed = salted_sides(probes.withColumn("tile", F.explode(tiles)), listed, ["tile"], tasks)
 
     probes = probes.withColumn("is_new", F.expr("explode(if(is_new, array(true, false), array(true)))"))

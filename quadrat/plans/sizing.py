@@ -32,8 +32,11 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     return copies * (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= BROADCAST_BYTES.of(rows)
 
 
-def tasks_to_hold(rows: DataFrame) -> int:
-    """Count narrow rows, and say how many tasks use the cluster and can each keep their share in a hash table."""
-    count = rows.count()
+def tasks_to_hold(rows: DataFrame, count: int | None = None) -> int:
+    """Count narrow rows, and say how many tasks use the cluster and can each keep their share in a hash table.
+
+    A caller that has measured their ``count`` already, or an upper bound of it, saves the pass.
+    """
+    count = rows.count() if count is None else count
     worthwhile = min(fan_out_tasks(rows), math.ceil(count / ROWS_PER_SLICE.of(rows)))
     return max(1, worthwhile, math.ceil(count / _HASHED_ROWS_PER_TASK))

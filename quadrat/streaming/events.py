@@ -7,8 +7,9 @@ timely rows of a file that was held up. An event's time is ``t``, in ``epoch_sec
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from quadrat.sources.sinks import write_partitions
 from quadrat.sources.versioned import VersionedTables
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
+# Spark picks the borders of ranges from a sample, so a task needs room for more than an even share.
+_RANGE_HEADROOM = 1.25
 
 
 def is_timely(time: str) -> Column:
@@ -34,25 +37,41 @@ def day_of(seconds: str) -> Column:
     return F.floor(F.col(seconds) / SECONDS_PER_DAY)
 
 
+class Touched(NamedTuple):
+    """The ``events`` of the hours that a batch touches, with ``is_new`` for those it added; at most ``size`` rows."""
+
+    events: DataFrame
+    size: int
+
+
 @dataclass(frozen=True)
 class EventLog:
-    """Every distinct event, in a folder for its day and the batch that first brought it. It is only appended to."""
+    """Every distinct event, in a folder for its day and the batch that first brought it. It is only appended to.
+
+    A batch is cut into files by the columns ``kinds`` and then by time, so a filter on either skips whole files.
+    """
 
     spark: SparkSession
     path: str
+    kinds: Sequence[str] = ()
 
-    def append(self, events: DataFrame, batch: int, margin_seconds: int = 0) -> DataFrame:
+    def append(self, events: DataFrame, batch: int, margin_seconds: int = 0) -> Touched:
         """Add the events that are not there yet. A replayed batch rewrites its own folders, so nothing is doubled.
 
-        Returns the log of the hours within ``margin_seconds`` of these events, with ``is_new`` for those just added.
+        Returns the log of the hours within ``margin_seconds`` of these events.
         """
         first, last = (F.floor((F.col("t") + shift) / SECONDS_PER_HOUR) for shift in (-margin_seconds, margin_seconds))
-        hours = [hour for (hour,) in events.select(F.explode(F.sequence(first, last))).distinct().collect()]
+        counted = events.groupBy(first.alias("first"), last.alias("last")).count()
+        spans = counted.select(F.sequence("first", "last"), "count").collect()
+        hours = sorted({hour for span, _ in spans for hour in span or ()})
         earlier = self._read(hours, like=events).where(F.col("batch") < batch).drop("batch")
-        fresh = _unseen(events, earlier)
+        arrived, logged = sum(count for _, count in spans), earlier.count()
+
+        fresh = _unseen(events, earlier, arrived, logged, order=[*self.kinds, "t"])
         times = {"hour": F.floor(F.col("t") / SECONDS_PER_HOUR), "day": day_of("t"), "batch": F.lit(batch)}
         write_partitions(fresh.withColumns(times), self.path, ["day", "batch"])
-        return self._read(hours, like=events).withColumn("is_new", F.col("batch") == batch).drop("batch")
+        touched = self._read(hours, like=events).withColumn("is_new", F.col("batch") == batch).drop("batch")
+        return Touched(touched, arrived + logged)
 
     def _read(self, hours: Collection[int], like: DataFrame) -> DataFrame:
         days = {f"day={hour * SECONDS_PER_HOUR // SECONDS_PER_DAY}" for hour in hours}
@@ -97,12 +116,21 @@ class DailyTable:
         return self._manifest().progress() or {"batch": -1, "slots": {}}
 
 
-def _unseen(events: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The distinct events that equal no earlier one, in one shuffle. As in a join, a null equals nothing."""
+def _unseen(events: DataFrame, earlier: DataFrame, arrived: int, logged: int, order: Sequence[str]) -> DataFrame:
+    """The distinct events that equal no earlier one, in one shuffle into ranges of ``order``.
+
+    ``arrived`` and ``logged`` count the rows of the two. As in a join, a null equals nothing.
+    """
     columns = events.columns
-    known = broadcast_join(earlier, events, columns, "left_semi") if fits_broadcast(events) else earlier.dropna()
+    # Broadcasting the batch pays only if it keeps more rows than its own out of the shuffle.
+    if fits_broadcast(events) and logged > arrived:
+        known, groups = broadcast_join(earlier, events, columns, "left_semi"), arrived
+    else:
+        known, groups = earlier.dropna(), arrived + logged
     both = events.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
-    grouped = both.repartition(tasks_to_hold(both), *columns).groupBy(*columns)
+    # The other columns split even a single busy second over several tasks.
+    ranges = [*order, *[name for name in columns if name not in order]]
+    grouped = both.repartitionByRange(tasks_to_hold(both, int(groups * _RANGE_HEADROOM)), *ranges).groupBy(*columns)
     return grouped.agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
 
 

@@ -38,7 +38,7 @@ class DropoffPickupMatches(StreamJob):
         self._distance = distance
         self._max_wait = max_wait_seconds
         self._area = area
-        self._log = EventLog(spark, f"{folder}/events")
+        self._log = EventLog(spark, f"{folder}/events", kinds=["is_pickup"])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         dropoffs = self._events(timed_dropoffs(stream), "dropoff_ts", is_pickup=False)
@@ -55,7 +55,9 @@ class DropoffPickupMatches(StreamJob):
         return timely.select("trip_id", F.lit(is_pickup).alias("is_pickup"), *PLANE, second.alias("t"))
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
-        events = self._log.append(arrivals, batch, self._max_wait).withColumnRenamed("trip_id", "id")
+        touched = self._log.append(arrivals, batch, self._max_wait)
+        events = touched.events.withColumnRenamed("trip_id", "id")
         dropoffs, pickups = events.where("NOT is_pickup"), events.where("is_pickup")
-        pairs = new_following_pairs(dropoffs, pickups, self._distance, self._max_wait).where("earlier_id <> later_id")
+        near = new_following_pairs(dropoffs, pickups, self._distance, self._max_wait, touched.size)
+        pairs = near.where("earlier_id <> later_id")
         self._save_batch(pairs.toDF("dropoff_trip_id", "pickup_trip_id", "wait_seconds", "distance"), "matches", batch)

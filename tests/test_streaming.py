@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from quadrat.operators.parsing import valid_rectangles
+from quadrat.plans.frames import small_table
 from quadrat.streaming.alerts import GeofenceAlerts
+from quadrat.streaming.events import EventLog
 from quadrat.streaming.hotspots import LiveHotCells, LiveHotZones
 from quadrat.streaming.ingest import TripIngest
 from quadrat.streaming.job import StreamJob
@@ -197,3 +199,36 @@ def test_a_large_batch_is_shuffled_once_for_the_log_and_once_per_side_for_the_ma
     assert max(len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) for plan in plans) == 2
     expected = [(one, other) for one in range(60) for other in range(30, 60) if one != other]
     assert rows_of(job.matches(), "dropoff_trip_id", "pickup_trip_id") == expected
+
+
+def test_each_side_of_the_matches_is_read_from_the_log_only_to_find_hot_tiles_and_to_join(spark, tmp_path):
+    end = {"dropoff_time": str(at(30)), "dropoff_point": "(-73.985,40.755)"}
+    job = DropoffPickupMatches(spark, str(tmp_path))
+    with recorded_plans(spark) as plans:
+        feed(job, [pickup(1, 0, received=100, **end), pickup(2, 60)])
+    assert len(re.findall(r"ReadSchema: .*hour:bigint", "".join(plans))) == 4
+    assert rows_of(job.matches()) == [(1, 2, 30, 0.0)]
+
+
+@pytest.mark.parametrize("seconds", ["id * 100", "id DIV 8000"])
+def test_a_batch_is_logged_evenly_in_few_files_of_one_kind_even_if_all_is_in_one_second(spark, tmp_path, seconds):
+    events = spark.range(8_000).selectExpr("id", "id % 2 = 0 AS is_pickup", f"{seconds} AS t")
+    touched = EventLog(spark, str(tmp_path), kinds=["is_pickup"]).append(events, 0)
+    assert touched.size == touched.events.count() == 8_000
+    kinds = [pq.ParquetFile(file).read()["is_pickup"] for file in tmp_path.rglob("part-*")]
+    assert len(kinds) < 2 * len(list(tmp_path.glob("day=*"))) + 4
+    assert sum(len(of_file.unique()) > 1 for of_file in kinds) <= 1
+    assert max(map(len, kinds)) < 3_000
+
+
+@pytest.mark.parametrize(("others", "broadcasts"), [(0, 0), (20, 1)])
+def test_a_batch_with_nulls_and_repeats_is_broadcast_only_against_a_larger_log(spark, tmp_path, others, broadcasts):
+    log, schema = EventLog(spark, str(tmp_path)), "id bigint, t bigint"
+    log.append(small_table(spark, [(1, 5), (None, 5), *[(100 + n, 9) for n in range(others)]], schema), 0)
+    assert log.append(small_table(spark, [], schema), 1).events.isEmpty()
+    arrivals = [(1, 5), (1, 6), (2, 5), (2, 5), (None, 5), (None, 5), (3, None)]
+    with recorded_plans(spark) as plans:
+        touched = log.append(small_table(spark, arrivals, schema), 2)
+    assert sum("BroadcastExchange" in plan for plan in plans) == broadcasts
+    assert rows_of(touched.events.where("is_new"), "id", "t") == [(None, 5), (1, 6), (2, 5)]
+    assert touched.size >= touched.events.count() == 5 + others
