@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import (
@@ -19,6 +19,7 @@ from quadrat.functions.geometry import (
 )
 from quadrat.functions.logic import or_zero
 from quadrat.operators.crowds import Descent, candidates, farthest_in_node, nearest_in_node
+from quadrat.operators.meshes import observe_size
 from quadrat.plans.frames import spread, with_computed_once
 from quadrat.plans.lineage import checkpointed, stored
 from quadrat.plans.skew import balanced_join
@@ -109,15 +110,18 @@ def neighbor_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame:
 
 def companion_counts(events: DataFrame, key: str, distance: float, seconds: int) -> DataFrame:
     """For the ``key`` of each event (``x, y, t``), its ``companions``: the others within both limits."""
-    events = stored(events)
-    circles = events.withColumnsRenamed(AS_CENTER).withColumns(circle_box(distance))
-    cylinders = circles.selectExpr(key, *CENTER, *BOX, f"t - {seconds} AS min_t", f"t + {seconds} AS max_t")
+    centers, time = [f"center_{axis}" for axis in SPACE_TIME], F.col("center_t")
+    reach = {**circle_box(distance), "min_t": time - seconds, "max_t": time + seconds}
+    size = Observation()
+    measured = observe_size(events.select(key, *SPACE_TIME).toDF(key, *centers).withColumns(reach), size, SPACE_TIME)
+    events = stored(measured.select(key, *centers))
+    cylinders, points = events.withColumns(reach), events.select(*centers, F.expr("1L")).toDF(*SPACE_TIME, "weight")
     descent = Descent(
         prune=lambda pairs: pairs.where(nearest_in_node() <= distance).where("t <= max_t AND upper_t >= min_t"),
         settled=(farthest_in_node() <= distance) & F.expr("t >= min_t AND upper_t <= max_t"),
         axes=SPACE_TIME,
     )
-    found = candidates(cylinders, events.selectExpr(*SPACE_TIME, "1L AS weight"), descent)
+    found = candidates(cylinders, points, descent, size, self_join=True)
     near = found.where(box_contains(["t"]) & (center_distance() <= distance))
     return near.groupBy(key).agg((F.sum("weight") - 1).alias("companions"))
 

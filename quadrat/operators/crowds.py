@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
 from quadrat.operators.meshes import box_cells, cell_keys, fit_meshes, join_on_cells, point_cells
 from quadrat.plans.frames import fan_out_tasks, union_all
 from quadrat.plans.lineage import checkpointed, stored
-from quadrat.plans.skew import Join, join_sized_for
-from quadrat.settings import CROWD_ROWS
+from quadrat.plans.skew import SAMPLED_ROWS_PER_SLICE, Join, join_sized_for, salted_join
+from quadrat.settings import CROWD_ROWS, ROWS_PER_SLICE
 
 SAMPLED_ROWS_PER_CROWD = 32
 # A node is full above a quarter of a crowd's rows, and is then cut into parts of about an eighth of that.
@@ -58,28 +59,40 @@ def farthest_in_node() -> Column:
     return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")
 
 
-def candidates(shapes: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
+def candidates(
+    shapes: DataFrame, points: DataFrame, descent: Descent, size: Observation | None = None, self_join: bool = False
+) -> DataFrame:
     """Pair shapes, which have box columns, with the weighted points and settled nodes that may matter to them.
 
     The caller applies the exact test, to which a settled node answers like each of its points.
+
+    ``size`` is that of ``fit_meshes``. In a ``self_join`` the shapes are all alike and their ``center_<axis>`` are the
+    points, so one sample of the shapes shows the crowds and the hot keys of both sides.
     """
-    axes, keys = descent.axes, cell_keys(descent.axes)
-    meshed, meshes = fit_meshes(shapes, axes)
+    axes, keys, few_shapes = descent.axes, cell_keys(descent.axes), _few_shapes(shapes, descent)
+    meshed, meshes = fit_meshes(shapes, axes, size=size)
     listed, from_crowds = box_cells(meshed, axes), []
-    if busy := [mesh for mesh in meshes if mesh.boxes > _few_shapes(shapes, descent)]:
-        listed, from_crowds = split_off_crowds(listed, point_cells(points, busy, axes), keys, descent)
-    pair_by_pair = join_on_cells(point_cells(points, meshes, axes), listed, meshes, axes)
+    crowded, shuffled_join = None, salted_join
+    if busy := [mesh for mesh in meshes if mesh.boxes > few_shapes]:
+        if self_join:
+            loads = checkpointed(_self_join_loads(meshed, axes, few_shapes))
+            crowded = _crowded_cells(loads, keys, few_shapes)
+            shuffled_join = partial(salted_join, loads=_remaining_loads(loads, keys, few_shapes))
+        listed, from_crowds = split_off_crowds(listed, point_cells(points, busy, axes), keys, descent, crowded)
+    pair_by_pair = join_on_cells(point_cells(points, meshes, axes), listed, meshes, axes, shuffled_join=shuffled_join)
     return union_all([pair_by_pair.drop(*keys), *from_crowds])
 
 
 def split_off_crowds(
-    shapes: DataFrame, points: DataFrame, keys: Sequence[str], descent: Descent
+    shapes: DataFrame, points: DataFrame, keys: Sequence[str], descent: Descent, crowded: DataFrame | None = None
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Handle the crowded ones among the cells named by ``keys``.
+    """Handle the ``crowded`` ones among the cells named by ``keys``, which by default a sample of both sides finds.
 
     Returns the shapes of the other cells, which are left to a plain join, and the candidates found in crowds.
     """
-    crowded = checkpointed(_crowded_cells(shapes, points, keys, _few_shapes(shapes, descent)))
+    if crowded is None:
+        few_shapes = _few_shapes(shapes, descent)
+        crowded = checkpointed(_crowded_cells(_cell_loads(shapes, points, keys, few_shapes), keys, few_shapes))
     if crowded.isEmpty():
         return shapes, []
 
@@ -107,8 +120,8 @@ def _few_shapes(shapes: DataFrame, descent: Descent) -> int:
     return descent.few_shapes or CROWD_ROWS.of(shapes)
 
 
-def _crowded_cells(shapes: DataFrame, points: DataFrame, keys: Sequence[str], few_shapes: int) -> DataFrame:
-    """The keys of the cells that a sample shows to be crowded. A wrong guess costs time, but changes no result."""
+def _cell_loads(shapes: DataFrame, points: DataFrame, keys: Sequence[str], few_shapes: int) -> DataFrame:
+    """The ``_shapes`` and ``_points`` of each cell, from a sample. A wrong guess costs time, but changes no result."""
 
     def sampled(rows: DataFrame, threshold: int, name: str) -> DataFrame:
         rate = min(SAMPLED_ROWS_PER_CROWD / threshold, 1.0)
@@ -120,11 +133,36 @@ def _crowded_cells(shapes: DataFrame, points: DataFrame, keys: Sequence[str], fe
         shape_rows.unionByName(point_rows, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.sum("_shapes").alias("_shapes"), F.sum("_points").alias("_points"))
-        .where(f"_shapes > {few_shapes} AND _points > {crowd} AND _shapes * _points > {crowd * crowd}")
-        .select(*keys)
     )
 
 
+def _self_join_loads(meshed: DataFrame, axes: Sequence[str], few_shapes: int) -> DataFrame:
+    """The ``_cell_loads`` of the cells that may be crowded or hot, with the shapes' centres as the points."""
+    crowd, rows_per_slice = min(few_shapes, CROWD_ROWS.of(meshed)), ROWS_PER_SLICE.of(meshed)
+    rate = min(max(SAMPLED_ROWS_PER_CROWD / crowd, SAMPLED_ROWS_PER_SLICE / rows_per_slice), 1.0)
+    homes = [f"floor(center_{axis} / _size_{axis}) AS _home_{axis}" for axis in axes]
+    is_home = F.expr(" AND ".join(f"_cell_{axis} = _home_{axis}" for axis in axes))
+    cells = box_cells(meshed.sample(rate, seed=0).selectExpr("*", *homes), axes).groupBy(*cell_keys(axes))
+    loads = cells.agg((F.count("*") / rate).alias("_shapes"), (F.count_if(is_home) / rate).alias("_points"))
+    # A shape touches the cell of its centre, so no cell has more points than shapes.
+    return loads.where(F.col("_shapes") > min(crowd, rows_per_slice))
+
+
+def _is_crowded(loads: DataFrame, few_shapes: int) -> str:
+    crowd = CROWD_ROWS.of(loads)
+    return f"_shapes > {few_shapes} AND _points > {crowd} AND _shapes * _points > {crowd * crowd}"
+
+
+def _crowded_cells(loads: DataFrame, keys: Sequence[str], few_shapes: int) -> DataFrame:
+    return loads.where(_is_crowded(loads, few_shapes)).select(*keys)
+
+
+def _remaining_loads(loads: DataFrame, keys: Sequence[str], few_shapes: int) -> DataFrame:
+    """The ``loads`` of the salted join of all points with the shapes outside crowds."""
+    quiet_shapes = f"if({_is_crowded(loads, few_shapes)}, 0, _shapes)"
+    return loads.selectExpr(*keys, "_points AS _left_rows", f"{quiet_shapes} AS _right_rows")
+
+
 def _levels(
     points: DataFrame, nodes: DataFrame, keys: Sequence[str], axes: Sequence[str], join: Join
 ) -> Iterator[tuple[DataFrame, DataFrame | None]]:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import PLANE
@@ -58,20 +58,35 @@ def size_columns(axes: Sequence[str] = PLANE) -> list[str]:
     return [f"_size_{axis}" for axis in axes]
 
 
-def fit_meshes(boxes: DataFrame, axes: Sequence[str] = PLANE, halvings: int = 0) -> tuple[DataFrame, list[Mesh]]:
+def observe_size(boxes: DataFrame, size: Observation, axes: Sequence[str] = PLANE) -> DataFrame:
+    """The same boxes, all of about one size. Writing them notes their number, bytes and longest sides in ``size``."""
+    usable = _is_usable(axes)
+    sides = [F.expr(_exponent(f"max(if({usable}, max_{axis} - min_{axis}, 0))")).alias(axis) for axis in axes]
+    totals = F.count_if(F.expr(usable)).alias("boxes"), F.sum(row_bytes(boxes)).alias("bytes")
+    return boxes.observe(size, *sides, *totals)
+
+
+def fit_meshes(
+    boxes: DataFrame, axes: Sequence[str] = PLANE, halvings: int = 0, size: Observation | None = None
+) -> tuple[DataFrame, list[Mesh]]:
     """Choose meshes from a histogram of side lengths, in one pass over the boxes.
 
     Returns the boxes with their mesh (``_mesh`` and ``size_columns``) and at least one mesh, smallest first.
     Boxes with null, infinite or inverted bounds hold no point and are left out. Each of the ``halvings`` of the
     cells, which may be negative, trades more copies of a box for fewer needless tests.
+
+    Boxes that were written through ``observe_size`` need no pass: their ``size`` is the histogram's only row.
     """
-    usable = boxes.where(" AND ".join(f"max_{axis} - min_{axis} BETWEEN 0 AND 1e300" for axis in axes))
-    sides = [f"int(ceil(log2(greatest(max_{axis} - min_{axis}, pow(2, {SHORTEST_SIDE})))))" for axis in axes]
-    histogram = (
-        usable.groupBy(*[F.expr(side).alias(axis) for axis, side in zip(axes, sides)])
-        .agg(F.count("*").alias("boxes"), F.sum(row_bytes(usable)).alias("bytes"))
-        .collect()
-    )
+    usable = boxes.where(_is_usable(axes))
+    sides = [_exponent(f"max_{axis} - min_{axis}") for axis in axes]
+    if size is None:
+        histogram = (
+            usable.groupBy(*[F.expr(side).alias(axis) for axis, side in zip(axes, sides)])
+            .agg(F.count("*").alias("boxes"), F.sum(row_bytes(usable)).alias("bytes"))
+            .collect()
+        )
+    else:
+        histogram = [Row(**size.get)] if size.get["boxes"] else []
     usual = _usual_cell(histogram, axes)
 
     growths = [
@@ -141,6 +156,14 @@ def join_on_cells(
     return union_all([broadcast_join(probes, listed, keys, how), *shuffled])
 
 
+def _is_usable(axes: Sequence[str]) -> str:
+    return " AND ".join(f"max_{axis} - min_{axis} BETWEEN 0 AND 1e300" for axis in axes)
+
+
+def _exponent(length: str) -> str:
+    return f"int(ceil(log2(greatest({length}, pow(2, {SHORTEST_SIDE})))))"
+
+
 def _usual_cell(histogram: list[Row], axes: Sequence[str]) -> list[int]:
     """Half the median side if the copies that this takes are cheap, and otherwise the median side."""
     medians = [_median_side(histogram, axis) for axis in axes]

@@ -41,19 +41,24 @@ def join_sized_for(lookup: DataFrame, copies: int = 1) -> Join:
     return broadcast_join if fits_broadcast(lookup, copies) else salted_join
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", loads: DataFrame | None = None
+) -> DataFrame:
     """A shuffled inner or left join in which the pairs of each hot key are cut into a grid of tasks.
 
     A row picks one slice of its own side and is copied to every slice of the other, so every pair still meets
     exactly once. The pick is a hash of the row and its partition: copies scatter, and a retried task repeats it.
 
     ``left`` may be a stream. It cannot be sampled, so then only the keys that are hot in ``right`` are cut.
+    An inner join needs no sample if it is given ``loads``: the busy keys, with their ``_left_rows, _right_rows``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     known = small_table(left.sparkSession, [], left.select(*keys).schema.toDDL()) if left.isStreaming else left
     tasks = shuffle_tasks(left)
-    slices = checkpointed(_hot_key_slices(known, right, keys, tasks, split_right=how == "inner"))
+    if loads is None or how == "left":
+        loads = _key_loads(known, right, keys, split_right=how == "inner")
+    slices = checkpointed(_hot_key_slices(loads, keys, tasks))
     if slices.isEmpty():
         return merge_join(left, right, keys, how)
     salted_left = _salt(left, slices, keys, tasks, own="left", other="right")
@@ -63,8 +68,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 def salted_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> tuple[DataFrame, DataFrame]:
     """The shuffle of an inner ``salted_join``. Joining on the keys, the ``SALTS`` and any more then needs no other."""
+    loads = _key_loads(left, right, keys, split_right=True)
     # Only keys with more than one slice's share are cut, which are a few per task.
-    cut = _hot_key_slices(left, right, keys, tasks, split_right=True).where("_left_slices * _right_slices > 1")
+    cut = _hot_key_slices(loads, keys, tasks).where("_left_slices * _right_slices > 1")
     slices = small_table(left.sparkSession, cut.collect(), cut.schema.toDDL())
     return _salt(left, slices, keys, tasks, "left", "right"), _salt(right, slices, keys, tasks, "right", "left")
 
@@ -95,20 +101,26 @@ def deal_out_crowds(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     return quiet.unionByName(busy.repartition(fan_out_tasks(rows)))
 
 
-def _hot_key_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int, split_right: bool) -> DataFrame:
-    """Into how many slices to cut each side of the hottest keys. The sample steers balance only, not results."""
-    rows_per_slice = ROWS_PER_SLICE.of(left)
-    rate = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-
+def _key_loads(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool) -> DataFrame:
+    """About how many rows each key has on the sides that may be cut. The sample steers balance only, not results."""
+    rate = min(1.0, SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE.of(left))
     lefts = left.sample(rate, seed=0).selectExpr(*keys, "true AS _is_left")
     rights = right.sample(rate, seed=0).selectExpr(*keys, "false AS _is_left").where(F.lit(split_right))
-    hottest = (
+    return (
         lefts.unionByName(rights)
         .groupBy(*keys)
         .agg(
-            F.expr(f"greatest(count_if(_is_left) / {rate * rows_per_slice}D, 1) AS _left"),
-            F.expr(f"greatest(count_if(NOT _is_left) / {rate * rows_per_slice}D, 1) AS _right"),
+            F.expr(f"count_if(_is_left) / {rate}D AS _left_rows"),
+            F.expr(f"count_if(NOT _is_left) / {rate}D AS _right_rows"),
         )
+    )
+
+
+def _hot_key_slices(loads: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Into how many slices to cut each side of the hottest keys."""
+    filled = [f"greatest(_{side}_rows / {ROWS_PER_SLICE.of(loads)}D, 1) AS _{side}" for side in ("left", "right")]
+    hottest = (
+        loads.selectExpr(*keys, *filled)
         .selectExpr("*", "_left * _right AS _work")
         .where("_work > 1")
         .orderBy(F.desc("_work"))
