stream_busy_spells: read each batch from the event log once

Symptom: Each batch read its logged events twice, once only to list their days, and was measured for a broadcast that it would not use.
Evidence: On 1.8 million trips, 13.7 million rows were read in 55 stages; these two passes took 1.7 million rows and 12 stages.
Fix: The log names the days for which the batch wrote a folder and the merge takes that list; a batch is measured only when a broadcast could pay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 605 -> 554 s, shuffle 0.50 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 126 -> 143 MB; at 6 GB of input CPU 2176 -> 1660 s, shuffle 2.59 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 20.48 -> 18.20 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 684 -> 530 s, shuffle 0.50 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.13 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 126 -> 143 MB.

@@ -18,7 +18,7 @@ from quadrat.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, plus_seco
 from quadrat.plans.frames import small_table
 from quadrat.plans.sizing import fits_broadcast, tasks_to_hold
 from quadrat.plans.skew import broadcast_join
-from quadrat.sources.folders import subfolders
+from quadrat.sources.folders import exists, subfolders
 from quadrat.sources.sinks import write_partitions
 from quadrat.sources.versioned import VersionedTables
 
@@ -38,10 +38,14 @@ def day_of(seconds: str) -> Column:
 
 
 class Touched(NamedTuple):
-    """The ``events`` of the hours that a batch touches, with ``is_new`` for those it added; at most ``size`` rows."""
+    """The ``events`` of the hours that a batch touches, at most ``size`` rows.
+
+    Those that it added have ``is_new``, and ``new_days`` are their days.
+    """
 
     events: DataFrame
     size: int
+    new_days: list[str]
 
 
 @dataclass(frozen=True)
@@ -71,10 +75,11 @@ class EventLog:
         times = {"hour": F.floor(F.col("t") / SECONDS_PER_HOUR), "day": day_of("t"), "batch": F.lit(batch)}
         write_partitions(fresh.withColumns(times), self.path, ["day", "batch"])
         touched = self._read(hours, like=events).withColumn("is_new", F.col("batch") == batch).drop("batch")
-        return Touched(touched, arrived + logged)
+        new_days = [day for day in _days(hours) if exists(self.spark, f"{self.path}/day={day}/batch={batch}")]
+        return Touched(touched, arrived + logged, new_days)
 
     def _read(self, hours: Collection[int], like: DataFrame) -> DataFrame:
-        days = {f"day={hour * SECONDS_PER_HOUR // SECONDS_PER_DAY}" for hour in hours}
+        days = {f"day={day}" for day in _days(hours)}
         schema = f"{like.schema.toNullable().toDDL()}, hour bigint, day bigint, batch bigint"
         logged = _read_folders(self.spark, self.path, days.intersection(subfolders(self.spark, self.path)), schema)
         return logged.where(F.col("hour").isin(*hours)).drop("hour", "day")
@@ -97,12 +102,22 @@ class DailyTable:
         folders = [f"day={day}/slot={slot}" for day, slot in slots.items() if days is None or day in days]
         return _read_folders(self.spark, f"{self.path}/rows", folders, self.schema).drop("slot")
 
-    def merge(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the days that have ``changes`` by ``combine`` of their rows and those, unless the batch is done."""
+    def merge(
+        self,
+        changes: DataFrame,
+        batch: int,
+        combine: Callable[[DataFrame], DataFrame],
+        days: Collection[str] | None = None,
+    ) -> None:
+        """Replace the days that have ``changes`` by ``combine`` of their rows and those, unless the batch is done.
+
+        The changes are computed twice, unless the caller names exactly those ``days``.
+        """
         progress = self._progress()
         if progress["batch"] >= batch:
             return
-        days = [str(day) for (day,) in changes.select("day").distinct().collect()]
+        if days is None:
+            days = [str(day) for (day,) in changes.select("day").distinct().collect()]
         slots = {day: 1 - progress["slots"].get(day, 1) for day in days}
         slot = F.col("day").isin([int(day) for day in days if slots[day]]).cast("int")
         merged = combine(self.read(days).unionByName(changes)).withColumn("slot", slot)
@@ -116,6 +131,10 @@ class DailyTable:
         return self._manifest().progress() or {"batch": -1, "slots": {}}
 
 
+def _days(hours: Collection[int]) -> list[str]:
+    return sorted({str(hour * SECONDS_PER_HOUR // SECONDS_PER_DAY) for hour in hours})
+
+
 def _unseen(events: DataFrame, earlier: DataFrame, arrived: int, logged: int, order: Sequence[str]) -> DataFrame:
     """The distinct events that equal no earlier one, in one shuffle into ranges of ``order``.
 
@@ -123,7 +142,7 @@ def _unseen(events: DataFrame, earlier: DataFrame, arrived: int, logged: int, or
     """
     columns = events.columns
     # Broadcasting the batch pays only if it keeps more rows than its own out of the shuffle.
-    if fits_broadcast(events) and logged > arrived:
+    if logged > arrived and fits_broadcast(events):
         known, groups = broadcast_join(earlier, events, columns, "left_semi"), arrived
     else:
         known, groups = earlier.dropna(), arrived + logged

@@ -58,10 +58,14 @@ class BusySpells(StreamJob):
         )
 
     def _extend(self, arrivals: DataFrame, batch: int) -> None:
-        events = self._log.append(arrivals, batch).events.where("is_new")
+        def chained(rows: DataFrame) -> DataFrame:
+            return chain_intervals(rows, [*CELL, "day"], self._gap)
+
+        touched = self._log.append(arrivals, batch)
+        events = touched.events.where("is_new")
         slots = events.groupBy(*CELL, day_of("t").alias("day"), F.floor(F.col("t") / (self._gap + 1)).alias("slot"))
         fragments = slots.agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("pickups"))
-        self._spells.merge(fragments.drop("slot"), batch, lambda rows: chain_intervals(rows, [*CELL, "day"], self._gap))
+        self._spells.merge(fragments.drop("slot"), batch, chained, touched.new_days)
 
 
 def chain_intervals(pieces: DataFrame, by: Sequence[str], gap: int) -> DataFrame:

@@ -232,3 +232,22 @@ def test_a_batch_with_nulls_and_repeats_is_broadcast_only_against_a_larger_log(s
     assert sum("BroadcastExchange" in plan for plan in plans) == broadcasts
     assert rows_of(touched.events.where("is_new"), "id", "t") == [(None, 5), (1, 6), (2, 5)]
     assert touched.size >= touched.events.count() == 5 + others
+
+
+def test_the_spells_read_a_batch_from_the_log_once(spark, tmp_path):
+    job = BusySpells(spark, str(tmp_path))
+    with recorded_plans(spark) as plans:
+        feed(job, [pickup(1, 0), pickup(2, 60), pickup(3, DAY)])
+    assert len(re.findall(r"ReadSchema: .*hour:bigint", "".join(plans))) == 1
+    assert rows_of(job.spells(), "spell_start", "spell_end", "pickups") == [(START, at(60), 2)]
+
+
+def test_copies_and_unusable_trips_rewrite_no_day_of_spells_and_a_null_id_counts_once_per_batch(spark, tmp_path):
+    job, before_1970 = BusySpells(spark, str(tmp_path)), -20_000 * DAY
+    trips = [pickup(1, before_1970), pickup(1, before_1970 + 5), pickup(None, 0), pickup(None, 0)]
+    feed(job, trips, [trip(2, None), pickup(3, DAY, point=None)], trips)
+    assert rows_of(job.spells(), "spell_start", "spell_end", "pickups") == [
+        (at(before_1970), at(before_1970 + 5), 2),
+        (START, START, 2),
+    ]
+    assert [slot.name for slot in tmp_path.glob("spells/rows/day=-*/slot=*")] == ["slot=0"]
